@@ -24,10 +24,10 @@ def total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def revenue() -> Column:
-    """The aggregate `revenue`: the sum of the finite amounts of purchases."""
+def revenue(among: Column | bool = True) -> Column:
+    """The aggregate `revenue`: the sum of the finite amounts of the purchases `among` the rows."""
     amount = F.col("amount")
-    return total(F.when(is_type(PURCHASE) & is_finite(amount), amount)).alias("revenue")
+    return total(F.when(is_type(PURCHASE) & is_finite(amount) & among, amount)).alias("revenue")
 
 
 def activity() -> list[Column]:

@@ -85,6 +85,10 @@ class Sequences:
         """Keep only some rows; later steps see the remaining ones as neighbours."""
         return replace(self, _rows=self._rows.where(condition))
 
+    def with_column(self, name: str, value: Column) -> "Sequences":
+        """Add a column computed from each row alone."""
+        return replace(self, _rows=self._rows.withColumn(name, value))
+
     def with_previous(self, name: str, *columns: str) -> "Sequences":
         """Add the struct `name` with the `columns` of the key's preceding row, null for its first row."""
         value = F.struct(*columns)
