@@ -1,6 +1,7 @@
 """The tables of a warehouse and the checks that they must pass."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from tillhouse.operators.scd2 import latest_open_versions
 from tillhouse.plans.models import STAGING_COLUMNS
 from tillhouse.session import scratch_folder
 from tillhouse.sources.files import Folder
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import ParquetTable, StoredTable, View
 
 RAW_CHECKS = (
@@ -35,7 +37,7 @@ REJECTED_USER = schema.struct_of(user_key="long", run_at="timestamp", reason="st
 
 
 class Warehouse:
-    """Tables under one location, in the namespaces raw, staging, marts and snapshots.
+    """Tables under one location, in the namespaces raw, staging, marts, snapshots and live.
 
     The files are the state: any application can open the same location. Each table is also published in the
     catalog, as ``<catalog_prefix>marts.fact_events`` and so on, when it is created or replaced.
@@ -74,6 +76,9 @@ class Warehouse:
         path = f"{self.location}/{namespace}/{name}"
         return StoredTable(self.spark, path, columns, partition_by=partition_by, view=self.view(namespace, name))
 
+    def live_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.location}/live/{name}", columns, keys, self.view("live", name))
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream into this warehouse keeps its position by default."""
         return f"{self.location}/checkpoints/{stream}"

@@ -83,7 +83,11 @@ class ParquetTable:
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at its files. The view also shows later appends."""
         if self.view:
-            self.view.publish(self._select_sql(self._data_path()))
+            self.view.publish(self.select_sql())
+
+    def select_sql(self) -> str:
+        """A SQL query over the table's files."""
+        return self._select_sql(self._data_path())
 
     def _data_path(self) -> str | None:
         """Where the data files are, or None if there are none."""

@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import instant
+from tillhouse.functions.measures import revenue
 from tillhouse.functions.messages import decode_events, encode_events
 from tillhouse.plans.loading import EventSink, TableSink
+from tillhouse.plans.marts import adopt_events, mart_follower
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import EVENT_FIELDS, MESSAGE, MESSAGE_POSITION
 from tillhouse.session import scratch_folder
-from tillhouse.sources.inputs import RAW_EVENTS, TOPIC_MESSAGES
+from tillhouse.sources.inputs import RAW_EVENTS, TOPIC_MESSAGES, USER_HISTORY
+from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.topics import MessageFolder, Topic
+from tillhouse.streaming import live
 from tillhouse.streaming.catch_up import ingest_and_refresh
 from tillhouse.streaming.ingest import outcome_follower, quarantining_sink, start_ingest
+from tillhouse.streaming.monitor import fault_table, start_monitor
 from tillhouse.streaming.runner import start_batches
 
 RESTART_AT = datetime(2024, 3, 20, tzinfo=timezone.utc)
@@ -38,6 +43,12 @@ def _holding_raw_events(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _kept_current(table: live.LiveTable, data_dir: str) -> DataFrame:
+    sink = TableSink(table.warehouse.raw_events, followers=[table])
+    _ingest_from_earliest(table.warehouse.spark, data_dir, sink)
+    return table.read()
+
+
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's position and event fields; malformed messages stay, with nulls."""
     return decode_events(TOPIC_MESSAGES.read(spark, data_dir)).select(*MESSAGE_POSITION, *EVENT_FIELDS)
@@ -98,3 +109,57 @@ def ingest_to_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = C
     warehouse = Warehouse.scratch(spark)
     ingest_and_refresh(_topic(data_dir), warehouse, run_at)
     return warehouse.star()
+
+
+def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event counts and revenue, kept current from the topic."""
+    return _kept_current(live.HourlyKpis(Warehouse.scratch(spark)), data_dir)
+
+
+def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most viewed products over a sliding hour, kept current from the topic."""
+    return _kept_current(live.TrendingProducts(Warehouse.scratch(spark)), data_dir)
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions, extended and merged as the topic's events arrive."""
+    return _kept_current(live.Sessions(Warehouse.scratch(spark)), data_dir)
+
+
+def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's cart additions, matched with the purchases that follow within an hour."""
+    return _kept_current(live.CartConversions(Warehouse.scratch(spark)), data_dir)
+
+
+def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per buyer's segment, from the topic's purchases and the stored history."""
+    history = ParquetTable(spark, USER_HISTORY.path(data_dir), USER_HISTORY.schema)
+    return _kept_current(live.SegmentRevenue(Warehouse.scratch(spark), history), data_dir)
+
+
+def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's lifetime totals, built from the raw events and upserted from the topic."""
+    warehouse = _holding_raw_events(spark, data_dir)
+    totals = live.UserTotals(warehouse)
+    totals.start_from(warehouse.raw_events.read())
+    return _kept_current(totals, data_dir)
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, the topic's messages that will fail the warehouse checks."""
+    warehouse = Warehouse.scratch(spark)
+    faults = fault_table(warehouse)
+    start_monitor(_topic(data_dir).stream(spark), faults, warehouse.checkpoint("monitor")).awaitTermination()
+    return faults.read()
+
+
+def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, products and revenue per date and category, from marts that the topic has extended."""
+    warehouse = Warehouse.scratch(spark)
+    adopt_events(warehouse, RAW_EVENTS.read(spark, data_dir))
+    _ingest_from_earliest(spark, data_dir, quarantining_sink(warehouse, [mart_follower(warehouse)]))
+    return (
+        warehouse.star()
+        .groupBy("date_key", "category", "day_type")
+        .agg(F.count("*").alias("events"), F.count_distinct("product_key").alias("products"), revenue())
+    )
