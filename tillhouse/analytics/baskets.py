@@ -10,7 +10,7 @@ from tillhouse.functions.clock import event_date
 from tillhouse.functions.events import timed_events
 from tillhouse.operators.overlap import shared_groups
 from tillhouse.schema import PURCHASE
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
 
 
 class Baskets:
@@ -60,10 +60,10 @@ def frequent_sets(raw: DataFrame, min_baskets: int = 3, one_in: int = 2000) -> D
         .drop("basket"),
         "basket-lists",
     )
-    # FP-growth takes a share and rounds the count up; half a basket less keeps that exact in floating point.
+    # FP-growth takes the ceiling of a share of the lists; half a basket less keeps that exact in floating point.
     share = min(1.0, (threshold - 0.5) / max(lists.count(), 1))
-    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets.select(
+    model = FPGrowth(minSupport=share, numPartitions=shuffle_tasks(raw.sparkSession)).fit(lists)
+    return model.freqItemsets.select(
         F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("products"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),

@@ -45,6 +45,17 @@ def summarise_sessions(sessionized: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def view_moves(raw: DataFrame) -> DataFrame:
+    """The `count` of views of each `product_key` by the other product that they `came_from` within a session.
+
+    `came_from` is null for views that open a session or repeat the product viewed before.
+    """
+    views = user_steps(timed_events(raw, "user_key", "product_key", event_type=VIEW), "product_key").rows
+    earlier = F.col("before.product_key")
+    came_from = F.when(continues_session() & (earlier != F.col("product_key")), earlier)
+    return views.groupBy("product_key", came_from.alias("came_from")).count()
+
+
 def top_browse_paths(raw: DataFrame, places: int = 100) -> DataFrame:
     """The most frequent runs of three products viewed within a visit. Viewing a product again is no new step."""
     views = timed_events(raw, "user_key", "product_key", event_type=VIEW)

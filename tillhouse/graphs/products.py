@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
-from tillhouse.analytics.sessions import continues_session, user_steps
+from tillhouse.analytics.sessions import continues_session, user_steps, view_moves
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import is_type, total
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.fixed_point import solve_linear
-from tillhouse.schema import EVENT_TYPES, PURCHASE, VIEW
+from tillhouse.schema import EVENT_TYPES, PURCHASE
 from tillhouse.session import materialize
 
 
@@ -20,12 +20,7 @@ def pagerank(raw: DataFrame, damping: float = 0.85) -> DataFrame:
     that has none. Jumps thus add the same amount to every product, so the scores are solved for an amount
     of 1 and scaled to a sum of 1 afterwards.
     """
-    views = timed_events(raw, "user_key", "product_key", event_type=VIEW)
-    product, earlier = F.col("product_key"), F.col("before.product_key")
-    source = F.when(continues_session() & (earlier != product), earlier)
-    arrivals = materialize(
-        user_steps(views, "product_key").rows.groupBy(product.alias("node"), source.alias("source")).count(), "moves"
-    )
+    arrivals = materialize(view_moves(raw).toDF("node", "source", "count"), "moves")
     moves = arrivals.where(F.col("source").isNotNull())
     leaving = materialize(moves.groupBy("source").agg(F.sum("count").alias("leaving")), "departures")
     visits = solve_linear(

@@ -12,11 +12,11 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.session import SLICE_ROWS, setting
+from tillhouse.session import SLICE_ROWS, setting, shuffle_tasks
 
 # Bounds the sample, the list of cuts and every broadcast in this module, whatever the size of the input.
 MAX_SLICES = 16_384
@@ -138,22 +138,17 @@ def _same_key(one: Column, other: Column, keys: Sequence[str]) -> Column:
     return reduce(and_, (one[key].eqNullSafe(other[key]) for key in keys), one.isNotNull())
 
 
-def _slice_budget(spark: SparkSession) -> int:
-    shuffle_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = int(shuffle_tasks or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(SLICES_PER_TASK * tasks, MAX_SLICES)
-
-
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Evenly spaced positions within the keys that are larger than a slice, or None if no key is."""
     spark = rows.sparkSession
+    most_slices = min(SLICES_PER_TASK * shuffle_tasks(spark), MAX_SLICES)
     positions = rows.select(F.struct(*keys, *order).alias("position"))
 
     # The sampling rate keeps slices from being tiny; one row per hash cell keeps them from being too many.
     fingerprint = F.xxhash64("position")
     sample = (
         positions.sample(min(1.0, SAMPLES_PER_SLICE / setting(spark, SLICE_ROWS)), seed=0)
-        .groupBy(F.pmod(fingerprint, F.lit(SAMPLES_PER_SLICE * _slice_budget(spark))))
+        .groupBy(F.pmod(fingerprint, F.lit(SAMPLES_PER_SLICE * most_slices)))
         .agg(F.min_by("position", fingerprint).alias("position"))
         .agg(F.sort_array(F.collect_list("position")).alias("sorted"))
     )

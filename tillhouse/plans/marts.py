@@ -1,8 +1,8 @@
 """Writing the marts: in full from staging, or by adding what newly loaded events bring."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.events import identified_events
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans import models
 from tillhouse.plans.loading import Follower, Offer
@@ -40,7 +40,7 @@ def rebuild_marts(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
 
 def adopt_events(warehouse: Warehouse, raw: DataFrame) -> None:
     """Start an empty warehouse from another raw table: store its events that have an id and build their marts."""
-    events = raw.where(F.col("event_id").isNotNull())
+    events = identified_events(raw)
     run_together(
         warehouse.spark,
         [lambda: warehouse.raw_events.append(events, "adopted"), lambda: rebuild_marts(warehouse, models.stage(events))],
@@ -68,9 +68,9 @@ def extend_marts(warehouse: Warehouse, new_events: DataFrame, load_id: str) -> N
 
 
 def mart_follower(warehouse: Warehouse) -> Follower:
-    """Keeps the marts equal to a full rebuild as a sink that requires ids loads the raw table."""
+    """Keeps the marts equal to a full rebuild from the raw rows that have an id, as a sink loads them."""
 
     def follow(offer: Offer, inserted: DataFrame) -> None:
-        extend_marts(warehouse, inserted, offer.load_id)
+        extend_marts(warehouse, identified_events(inserted), offer.load_id)
 
     return follow

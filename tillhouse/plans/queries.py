@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.events import identified_events
 from tillhouse.operators import dedup
 from tillhouse.operators.checks import FAIL, PASS
 from tillhouse.plans import marts, models, snapshots
@@ -21,18 +22,13 @@ from tillhouse.sources.database import Database, DatabaseEventTable, embedded_da
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, RUN_AT, USER_EXTRACTS, USER_HISTORY
 
 
-def _over_raw_events(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that builds from the folder's raw events where they lie."""
-    return Warehouse.scratch(spark, raw_source=RAW_EVENTS.path(data_dir))
-
-
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stage(RAW_EVENTS.read(spark, data_dir))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events, declared as a source in the catalog and read by that name."""
-    source = _over_raw_events(spark, data_dir).source
+    source = Warehouse.scratch(spark).external_events(RAW_EVENTS.path(data_dir))
     source.publish()
     return source.view.read()
 
@@ -88,8 +84,8 @@ def database_insert_if_absent(spark: SparkSession, data_dir: str, database: Data
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: raw events with a timestamp and a date in place of epoch milliseconds."""
-    warehouse = _over_raw_events(spark, data_dir)
-    warehouse.publish_staging()
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publish_staging(warehouse.external_events(RAW_EVENTS.path(data_dir)))
     return warehouse.stg_events.read()
 
 
@@ -97,7 +93,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view, published before the event batches are loaded and read afterwards."""
     warehouse = Warehouse.scratch(spark)
     warehouse.raw_events.append(RAW_EVENTS.read(spark, data_dir))
-    warehouse.publish_staging()
+    warehouse.publish_staging(warehouse.raw_events)
     load_events(TableSink(warehouse.raw_events), EVENT_BATCHES.read(spark, data_dir))
     return warehouse.stg_events.read()
 
@@ -163,9 +159,9 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The report of one hourly refresh: a row for each relation built and each check run."""
-    warehouse = _over_raw_events(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     warehouse.dim_user_snapshot.append(USER_HISTORY.read(spark, data_dir))
-    return refresh(warehouse, run_at).to_frame(spark)
+    return refresh(warehouse, run_at, warehouse.external_events(RAW_EVENTS.path(data_dir))).to_frame(spark)
 
 
 def warehouse_refresh_recovery(spark: SparkSession, data_dir: str, first_run_at: datetime = RUN_AT) -> DataFrame:
@@ -175,7 +171,7 @@ def warehouse_refresh_recovery(spark: SparkSession, data_dir: str, first_run_at:
     the move of those rows to the quarantine, and catches up.
     """
     warehouse = Warehouse.scratch(spark)
-    warehouse.raw_events.append(RAW_EVENTS.read(spark, data_dir).where(F.col("event_id").isNotNull()))
+    warehouse.raw_events.append(identified_events(RAW_EVENTS.read(spark, data_dir)))
 
     def run(run_no: int) -> list[DataFrame]:
         report = refresh(warehouse, first_run_at + timedelta(hours=run_no - 1))

@@ -15,6 +15,7 @@ from tillhouse.plans.snapshots import snapshot_users
 from tillhouse.plans.warehouse import MART_CHECKS, RAW_CHECKS, Warehouse
 from tillhouse.schema import struct_of
 from tillhouse.session import local_rows, run_together
+from tillhouse.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -56,22 +57,24 @@ class RefreshReport:
 def refresh(
     warehouse: Warehouse,
     run_at: datetime,
+    source: ParquetTable | None = None,
     raw_checks: Sequence[Check] = RAW_CHECKS,
     mart_checks: Sequence[Check] = MART_CHECKS,
 ) -> RefreshReport:
-    """Rebuild staging and the marts from the raw table, and record its users as of `run_at`.
+    """Rebuild staging and the marts from the raw table, or another `source`, and record its users as of `run_at`.
 
     If a raw check fails nothing is changed. If a mart check fails the run has failed, but what it built stays.
     Every table is replaced in one step, so running again after a stop midway ends in the same state.
     """
+    source = source or warehouse.raw_events
     # One listing of the raw table serves the whole run: events that arrive meanwhile cannot slip past the gate.
-    raw = warehouse.source.read()
+    raw = source.read()
     gate = _checked({"raw_events": raw}, raw_checks)
     if any(step.status == FAIL for step in gate):
         builds = [Step(relation, "", BUILD, SKIPPED, None) for relation in BUILT_RELATIONS]
         verdicts = [Step(check.relation, check.column, check.name, SKIPPED, None) for check in mart_checks]
     else:
-        counts = _build(warehouse, raw, run_at)
+        counts = _build(warehouse, source, raw, run_at)
         builds = [Step(relation, "", BUILD, SUCCESS, counts[relation]) for relation in BUILT_RELATIONS]
         verdicts = _checked(warehouse.marts(), mart_checks)
 
@@ -81,14 +84,19 @@ def refresh(
     return report
 
 
+def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = RAW_CHECKS + MART_CHECKS) -> RefreshReport:
+    """Run the checks on the stored raw table and marts, without building anything."""
+    return RefreshReport(tuple(_checked({"raw_events": warehouse.raw_events.read(), **warehouse.marts()}, checks)))
+
+
 def _checked(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Step]:
     one_row_per_check = run_checks(relations, checks).collect()
     return [Step(row.relation, row.column_name, row.check_name, row.status, row.failures) for row in one_row_per_check]
 
 
-def _build(warehouse: Warehouse, raw: DataFrame, run_at: datetime) -> dict[str, int]:
+def _build(warehouse: Warehouse, source: ParquetTable, raw: DataFrame, run_at: datetime) -> dict[str, int]:
     def publish_staging() -> int:
-        warehouse.publish_staging()
+        warehouse.publish_staging(source)
         return raw.count()
 
     staged_rows, mart_rows, history_rows = run_together(

@@ -55,7 +55,7 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
 
     dates = materialize(rows.groupBy("event_date").count(), "date-sizes")
     row_count, date_count = dates.agg(total(F.col("count")), F.count("*")).first()
-    rows_per_file = max(1, row_count * file_bytes // stored_bytes)
+    rows_per_file = max(1, row_count * file_bytes // max(stored_bytes, 1))
     files = dates.select(F.col("event_date").alias("sized_date"), F.ceil(F.col("count") / rows_per_file).alias("files"))
 
     # There is at most one row of `files` per day of the calendar.

@@ -43,13 +43,13 @@ class Warehouse:
     catalog, as ``<catalog_prefix>marts.fact_events`` and so on, when it is created or replaced.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = "", raw_source: str | None = None):
-        """`raw_source` names Parquet data that another system loads, to build from instead of `raw_events`."""
+    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = ""):
         self.spark = spark
         self.location = Folder(spark, location).path
         self.catalog_prefix = catalog_prefix
 
         self.raw_events = self.table("raw", "events", schema.EVENT)
+        self.event_mirror = self.table("raw", "event_mirror", schema.EVENT)
         self.quarantined_messages = self.table("raw", "quarantined_messages", schema.MESSAGE)
         self.quarantined_events = self.table("raw", "quarantined_events", schema.EVENT)
         self.message_outcomes = self.table("raw", "message_outcomes", MESSAGE_OUTCOME)
@@ -60,14 +60,10 @@ class Warehouse:
         self.dim_user_snapshot = self.table("snapshots", "dim_user_snapshot", schema.USER_VERSION)
         self.rejected_users = self.table("snapshots", "rejected_users", REJECTED_USER)
 
-        self.source: ParquetTable = self.raw_events
-        if raw_source:
-            self.source = ParquetTable(spark, raw_source, schema.EVENT, view=self.view("raw", "source_events"))
-
     @classmethod
-    def scratch(cls, spark: SparkSession, raw_source: str | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in scratch space, under catalog names that no other warehouse uses."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_", raw_source)
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def view(self, namespace: str, name: str) -> View:
         return View(self.spark, self.catalog_prefix + namespace, f"{self.location}/{namespace}", name)
@@ -83,10 +79,25 @@ class Warehouse:
         """Where the named stream into this warehouse keeps its position by default."""
         return f"{self.location}/checkpoints/{stream}"
 
-    def publish_staging(self) -> None:
+    def external_events(self, path: str) -> ParquetTable:
+        """Raw events that another system keeps as Parquet, to build from where they lie."""
+        return ParquetTable(self.spark, path, schema.EVENT, view=self.view("raw", "external_events"))
+
+    def mirrored_events(self, events: DataFrame) -> ParquetTable:
+        """A fresh copy of raw events kept elsewhere, such as in a database, which a build then reads only once."""
+        self.event_mirror.replace(events)
+        return self.event_mirror
+
+    def publish_staging(self, raw: ParquetTable) -> None:
         """Publish the staging view. It stores no rows and shows whatever the raw table gains later."""
-        self.source.publish()
-        self.stg_events.publish(f"SELECT {', '.join(STAGING_COLUMNS)} FROM {self.source.view.qualified_name}")
+        raw.publish()
+        self.stg_events.publish(f"SELECT {', '.join(STAGING_COLUMNS)} FROM {raw.view.qualified_name}")
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables that no current version uses, for a retention policy to remove."""
+        folder = Folder(self.spark, self.location)
+        paths = (f"{self.location}/{found.removesuffix('/_pending')}" for found in folder.find("*/*/_pending"))
+        return [unused for path in paths for unused in StoredTable(self.spark, path, StructType()).superseded()]
 
     def marts(self) -> dict[str, DataFrame]:
         """The stored marts under the names that `MART_CHECKS` uses."""

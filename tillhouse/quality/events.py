@@ -2,13 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tillhouse.functions.measures import is_finite, is_type, total
 from tillhouse.schema import CART, EVENT_TYPES, PURCHASE
 
+KeyRange = tuple[int, int]
+
 # The inclusive ranges within which the producer sends its fields.
 USER_KEYS = (1, 1000)
 PRODUCT_KEYS = (1, 100)
@@ -18,10 +20,8 @@ PURCHASE_AMOUNTS = (10, 500)
 CENT_TOLERANCE = 1e-6
 
 
-def producer_rule_failures(
-    events: DataFrame, user_keys: tuple[int, int] = USER_KEYS, product_keys: tuple[int, int] = PRODUCT_KEYS
-) -> DataFrame:
-    """For each `rule` of the producer, the number of rows that break it. A null breaks its field's rule."""
+def broken_rules(user_keys: KeyRange = USER_KEYS, product_keys: KeyRange = PRODUCT_KEYS) -> dict[str, Column]:
+    """For each rule of the producer, whether an event breaks it. A null breaks the rule of its field's name."""
     quantity, amount = F.col("quantity"), F.col("amount")
     cents = amount % 1 * 100
     holds = {
@@ -34,8 +34,13 @@ def producer_rule_failures(
         "amount_cents": F.when(is_finite(amount), F.abs(cents - F.rint(cents)) / 100 <= CENT_TOLERANCE).otherwise(True),
         "event_ts": F.col("event_ts").isNotNull(),
     }
-    counts = events.agg(*(F.count_if(~rule.eqNullSafe(True)).alias(name) for name, rule in holds.items()))
-    return counts.unpivot([], list(holds), "rule", "failures")
+    return {name: ~rule.eqNullSafe(True) for name, rule in holds.items()}
+
+
+def rule_failures(events: DataFrame, broken: dict[str, Column]) -> DataFrame:
+    """For each named `rule`, the number of rows that break it, counted in one pass."""
+    counts = events.agg(*(F.count_if(condition).alias(name) for name, condition in broken.items()))
+    return counts.unpivot([], list(broken), "rule", "failures")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -43,11 +43,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_event_contract(
     spark: SparkSession,
     data_dir: str,
-    user_keys: tuple[int, int] = events.USER_KEYS,
-    product_keys: tuple[int, int] = events.PRODUCT_KEYS,
+    user_keys: events.KeyRange = events.USER_KEYS,
+    product_keys: events.KeyRange = events.PRODUCT_KEYS,
 ) -> DataFrame:
     """The number of stored events that break each of the producer's field rules."""
-    return events.producer_rule_failures(RAW_EVENTS.read(spark, data_dir), user_keys, product_keys)
+    return events.rule_failures(RAW_EVENTS.read(spark, data_dir), events.broken_rules(user_keys, product_keys))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
