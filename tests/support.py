@@ -5,16 +5,23 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.schema import EVENT_FIELDS
 from tillhouse.session import local_rows
 from tillhouse.statements import statement
 
 
+class Outage(Exception):
+    """A failure that a test provokes."""
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
@@ -23,6 +30,12 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return local_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def event(event_id: str | None, **fields: object) -> tuple:
+    """A raw row: a plain page view on 2024-03-01, except for the given fields."""
+    plain = dict(zip(EVENT_FIELDS, (event_id, 1, 1, "page_view", 0, 0.0, 1_709_251_200_000)))
+    return tuple((plain | fields).values())
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with every timestamp in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
@@ -37,6 +50,10 @@ def records_of(rows: DataFrame) -> list[dict]:
     return [dict(zip(rows.columns, row)) for row in rows_of(rows)]
 
 
+def pandas_of(rows: DataFrame) -> pd.DataFrame:
+    return pd.DataFrame(rows_of(rows), columns=rows.columns)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("" if isinstance(value, float) else str(value) + type(value).__name__ for value in row)
     return exact, tuple((math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float))
@@ -65,6 +82,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def usable_events(data_dir: str, *required: str) -> pd.DataFrame:
+    """The raw events with an id, a time and the `required` columns, and their date, week and category."""
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in required)
+    return run_sql(f"SELECT * EXCLUDE (moment) FROM ({statement('shop_events')}) WHERE {filled}", data_dir).to_pandas()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """`actual` has the column names, types and rows of the SQL's result."""
     found, expected = actual.toArrow(), run_sql(sql, data_dir)
@@ -96,6 +119,20 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing(target: object, method: str, after: bool = False) -> Iterator[None]:
+    """Make a method raise `Outage` for the length of a ``with`` block: instead of its work, or `after` it."""
+    original = getattr(target, method)
+
+    def broken(*args: object, **options: object) -> None:
+        if after:
+            original(*args, **options)
+        raise Outage(method)
+
+    with mock.patch.object(target, method, broken):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

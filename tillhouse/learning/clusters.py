@@ -47,7 +47,9 @@ def segment_by_behaviour(raw: DataFrame, clusters: int = 5, attempts: int = 4) -
     point = array_to_vector(F.array(*standardised))
 
     with cached(users.groupBy(*BEHAVIOUR).count().withColumn("features", point)) as points:
-        fits = (partial(KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3).fit, points) for seed in range(attempts))
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        k_means = partial(KMeans, k=clusters, weightCol="count", tol=1e-3, solver="row")
+        fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
         model = min(run_together(raw.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
 
     totals = [centre.sum() for centre in model.clusterCenters()]

@@ -62,7 +62,7 @@ def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -
     # An event becomes known a millisecond after it happened, which keeps a cart from seeing its own instant.
     time = F.col("event_ts")
     known = timed_events(raw, *SHOPPER_AND_PRODUCT).where(F.col("event_type").isin(CART, PURCHASE))
-    known = known.select("event_id", *SHOPPER_AND_PRODUCT, "event_type", (time + 1).alias("event_ts"))
+    known = known.select("event_id", *SHOPPER_AND_PRODUCT, "event_type", F.try_add(time, F.lit(1)).alias("event_ts"))
     for owner in ("user", "product"):
         counts = {
             f"{owner}_carts": running_sum(is_type(CART).cast("long")),

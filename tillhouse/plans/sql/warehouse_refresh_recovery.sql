@@ -1,7 +1,7 @@
 -- uses: stg_events, materialize_view
 WITH held AS (
     SELECT 1 AS run_no, * FROM stg_events WHERE event_id IS NOT NULL
-    UNION ALL SELECT 2, * FROM materialize_view
+    UNION ALL SELECT 2, * FROM (FROM materialize_view EXCEPT ALL FROM stg_events WHERE event_id IS NULL)
     UNION ALL SELECT 3, * FROM materialize_view WHERE event_id IS NOT NULL
 ), runs AS (
     SELECT

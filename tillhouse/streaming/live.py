@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT, journey_events, with_next_purchase
 from tillhouse.analytics.sessions import SESSION_GAP_MS
-from tillhouse.functions.clock import HOUR_MS, event_date, floor_div, hour_start
+from tillhouse.functions.clock import HOUR_MS, event_date, event_time, floor_div, hour_start
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import ACTIVITY, activity, revenue, sums
 from tillhouse.history.segments import with_reporting_segment
@@ -108,8 +108,8 @@ class WindowViews(SummedTable):
     rows_per_event = 4
 
     def totals(self, events: DataFrame) -> DataFrame:
-        on_time = F.col("appended_at") <= F.timestamp_millis(F.col("event_ts") + HOUR_MS)
-        window = F.window(F.timestamp_millis("event_ts"), "1 hour", "15 minutes")
+        on_time = F.col("appended_at") <= event_time() + F.expr("INTERVAL 1 HOUR")
+        window = F.window(event_time(), "1 hour", "15 minutes")
         views = timed_events(events, "product_key", event_type=VIEW).where(on_time).select(window, "product_key")
         return views.groupBy(F.col("window.start").alias("window_start"), "product_key").agg(F.count("*").alias("views"))
 
