@@ -55,6 +55,14 @@ def test_a_hot_key_at_one_instant_is_spread_over_tasks(spark):
     assert max(task.rows for task in tasks) < 60_000 / 4
 
 
+def test_the_plan_stays_small_with_a_thousand_slices(spark):
+    with settings(spark, {SLICE_ROWS: 16, "spark.sql.shuffle.partitions": 200}):
+        numbers = Sequences.of(spark.range(20_000), [], ["id"]).with_previous("before", "id")
+        summed = numbers.with_running(total=running_sum(F.col("id") - F.col("before.id"))).rows
+        assert plan_of(summed).count("CASE WHEN") < 200
+        assert summed.where("total = id").count() == 19_999
+
+
 def test_without_hot_keys_the_plan_is_one_plain_window(rows):
     plan = plan_of(Sequences.of(rows, ["key"], ["time", "n"]).with_previous("before", "n").rows)
     assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -109,7 +109,9 @@ class Sequences:
         return replace(self, _rows=rows)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *(["_slice"] if self._cuts else [])).orderBy(*self._order)
+        # `_continues` follows from the key and slice. Naming it lets a later step's carry skip all other rows.
+        slicing = ("_slice", "_continues") if self._cuts else ()
+        return Window.partitionBy(*self._keys, *slicing).orderBy(*self._order)
 
     def _join_carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Add the struct `_carried`: the aggregates of the row's key over all earlier slices."""
@@ -173,6 +175,8 @@ def _number_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     for bit in reversed(range(cuts.count.bit_length())):
         further = number + (1 << bit)
         rows = rows.withColumn("_slice", F.when(cuts[further - 1] <= position, further).otherwise(number))
+    # Filters stop at a generator. Pushed through the steps, one would triple in size with each of them.
+    rows = rows.withColumn("_slice", F.explode_outer(F.array(number)))
     return rows.withColumns(
         {
             "_resumes": F.when(_same_key(cuts[number - 1], position, keys), number),
