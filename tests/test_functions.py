@@ -31,6 +31,8 @@ PAYLOADS = [
     (b'{"EVENT_ID":"a"}', {}),
     (b'{"event_id":"a\xff"}', {}),
     (b'[{"event_id":"a"}]', {}),
+    (b'{"event_id":"a"} and more', {}),
+    (b"{'event_id':'a'}", {}),
     (b"not json", {}),
     (b"", {}),
     (None, {}),

@@ -47,9 +47,11 @@ def rolling_active_users(raw: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
 
 def cohort_retention(raw: DataFrame) -> DataFrame:
     """Per week of users' first events and week since: how many of them were active, and what they spent."""
-    user_weeks = timed_events(raw, "user_key").groupBy("user_key", week_start(event_date()).alias("week")).agg(revenue())
     cohort_weeks = (
-        user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_key")))
+        timed_events(raw, "user_key")
+        .groupBy("user_key", week_start(event_date()).alias("week"))
+        .agg(revenue())
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_key")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
         .agg(F.count("*").alias("active_users"), *sums("revenue"))
     )

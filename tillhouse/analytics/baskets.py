@@ -40,7 +40,8 @@ def bought_together(raw: DataFrame) -> DataFrame:
     """The product pairs that share at least two baskets, with the confidence and lift of the first for the second."""
     baskets = Baskets(raw)
     confidence = F.col("baskets") / F.col("baskets_a")
-    return baskets.pairs().withColumns({"confidence": confidence, "lift": confidence * baskets.count() / F.col("baskets_b")})
+    lift = confidence * baskets.count() / F.col("baskets_b")
+    return baskets.pairs().withColumns({"confidence": confidence, "lift": lift})
 
 
 def frequent_sets(raw: DataFrame, min_baskets: int = 3, one_in: int = 2000) -> DataFrame:

@@ -6,7 +6,9 @@ WITH RECURSIVE all_baskets AS (
     FROM basket_items
     WHERE product_baskets >= greatest(3, (SELECT n FROM all_baskets) / 2000)
     UNION ALL
-    SELECT user_key, event_date, list_append(items, product_key), count(*) OVER (PARTITION BY items, product_key) AS shared
+    SELECT
+        user_key, event_date, list_append(items, product_key),
+        count(*) OVER (PARTITION BY items, product_key) AS shared
     FROM held JOIN basket_items USING (user_key, event_date)
     WHERE product_key > items[-1]
     QUALIFY shared >= greatest(3, (SELECT n FROM all_baskets) / 2000)

@@ -5,7 +5,11 @@ WITH products AS (
     GROUP BY product_key
     HAVING round(sum(amount), 2) > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS place, sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS overall
+    SELECT
+        *,
+        row_number() OVER best_first AS place,
+        sum(revenue) OVER best_first AS so_far,
+        sum(revenue) OVER () AS overall
     FROM products
     WINDOW best_first AS (ORDER BY round(revenue, 2) DESC, product_key)
 )

@@ -51,7 +51,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
         load_batch_by_batch(DatabaseSink(_database_table(spark, args)), batches, args.load_id)
     else:
         warehouse = _warehouse(spark, args)
-        load_events(TableSink(warehouse.raw_events, followers=_followers(warehouse, args)), batches, load_id=args.load_id)
+        sink = TableSink(warehouse.raw_events, followers=_followers(warehouse, args))
+        load_events(sink, batches, load_id=args.load_id)
 
 
 def refresh_marts(spark: SparkSession, args: Arguments) -> int:
@@ -136,10 +137,14 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("catch-up", catch_up, _topic_options, _warehouse_options, _run_time_option)
     options.add_argument("--checkpoint", help="where the stream keeps its position; by default in the warehouse")
 
+    options = command("merge-users", merge_users, _warehouse_options)
+    options.add_argument("--extracts", required=True, help="Parquet lists of users with their extracted_at")
+
+    options = command("compact", compact, _warehouse_options)
+    options.add_argument("--file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20, help="default: %(default)s")
+
     command("check", check, _warehouse_options)
-    command("merge-users", merge_users, _warehouse_options).add_argument("--extracts", required=True, help="Parquet")
     command("quarantine", quarantine, _warehouse_options)
-    command("compact", compact, _warehouse_options).add_argument("--file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20)
     command("superseded", superseded, _warehouse_options)
 
     options = command("query", query)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import is_finite
 from tillhouse.schema import EVENT, EVENT_FIELDS
 
+JSON_SPACE = " \t\r\n"
+
 _NON_FINITE = r"NaN|[+-]?Infinity|[+-]INF"
 
 
@@ -14,6 +16,11 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def object_text() -> Column:
+    """The `payload_text` if it ends as a JSON object does. Spark's parsers would overlook what trails one."""
+    return F.when(F.btrim(F.col("payload").cast("string"), F.lit(JSON_SPACE)).endswith("}"), payload_text())
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """One binary `payload` per event. Null fields are written out, and non-finite amounts are bare words."""
     text = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
@@ -28,7 +35,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
     JSON object gives null in every field.
     """
     # Expanding through a generator keeps later filters from parsing the payload once per field they test.
-    parsed = messages.select("*", F.inline_outer(F.array(F.from_json(payload_text(), EVENT))))
+    fields = F.from_json(object_text(), EVENT, {"allowSingleQuotes": "false"})
+    parsed = messages.select("*", F.inline_outer(F.array(fields)))
 
     # Spark reads a quoted "NaN" as a number. It is text like any other, so the rare non-finite amounts are
     # read again with such strings blanked.

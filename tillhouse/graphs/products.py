@@ -43,7 +43,7 @@ def purchase_reach(raw: DataFrame) -> DataFrame:
     arrivals = materialize(user_steps(pages, "page").rows.groupBy(came_from.alias("node"), "page").count(), "moves")
 
     node, page, count = F.col("node"), F.col("page"), F.col("count")
-    outcomes = arrivals.select(node, F.when(page.isNull(), count).alias("bought"), F.when(page == node, count).alias("stayed"))
+    outcomes = arrivals.withColumns({"bought": F.when(page.isNull(), count), "stayed": F.when(page == node, count)})
     products = materialize(
         arrivals.select(page.alias("node"), count.alias("moves"))
         .unionByName(outcomes, allowMissingColumns=True)

@@ -52,10 +52,16 @@ def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
     }
     surprises = _fit_surprises(sessions, signals)
     score = sum(surprises.values(), F.lit(0.0))
-    strongest = F.greatest(*(F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    named = (F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items())
     return sessions.select(
-        "user_key", "session_start", "session_end", "events", score.alias("score"), strongest["name"].alias("reason")
-    ).withColumn("unusual", F.col("score") >= unusual_from)
+        "user_key",
+        "session_start",
+        "session_end",
+        "events",
+        score.alias("score"),
+        F.greatest(*named).signal.alias("reason"),
+        (score >= unusual_from).alias("unusual"),
+    )
 
 
 def _fit_surprises(rows: DataFrame, signals: dict[str, Column]) -> dict[str, Column]:

@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import event_date
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import activity, sums
-from tillhouse.session import cached, materialize, run_together
+from tillhouse.session import materialize, run_together
 
 BEHAVIOUR = ("views", "carts", "purchases", "active_days")
 
@@ -39,20 +40,27 @@ def segment_by_behaviour(raw: DataFrame, clusters: int = 5, attempts: int = 4) -
         user_days.groupBy("user_key").agg(*sums("views", "carts", "purchases"), F.count("*").alias("active_days")),
         "behaviour",
     )
-    logs = [F.log1p(name) for name in BEHAVIOUR]
-    count, means, spreads = users.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if not count:
+    if users.isEmpty():
         return Segmentation(users.withColumn("cluster_no", F.lit(0)))
-    standardised = ((log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
-    point = array_to_vector(F.array(*standardised))
 
-    with cached(users.groupBy(*BEHAVIOUR).count().withColumn("features", point)) as points:
-        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-        k_means = partial(KMeans, k=clusters, weightCol="count", tol=1e-3, solver="row")
-        fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
-        model = min(run_together(raw.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
+    point = _standardised(users, [F.log1p(name) for name in BEHAVIOUR])
+    points = materialize(users.groupBy(*BEHAVIOUR).count(), "points").withColumn("features", point)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = partial(KMeans, k=clusters, weightCol="count", tol=1e-3, solver="row")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
+    model = min(run_together(raw.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
 
-    totals = [centre.sum() for centre in model.clusterCenters()]
-    least_active_first = sorted(range(len(totals)), key=totals.__getitem__)
+    least_active_first = np.argsort(np.sum(model.clusterCenters(), axis=1)).tolist()
     cluster_no = (F.array_position(F.lit(least_active_first), F.col("prediction")) - 1).cast("int")
-    return Segmentation(model.transform(users.withColumn("features", point)).select(*users.columns, cluster_no.alias("cluster_no")))
+    assigned = model.transform(users.withColumn("features", point))
+    return Segmentation(assigned.select(*users.columns, cluster_no.alias("cluster_no")))
+
+
+def _standardised(rows: DataFrame, measures: list[Column]) -> Column:
+    """A vector of the measures scaled to mean 0 and variance 1 over `rows`; 0 for a constant measure."""
+    means, spreads = rows.agg(F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))).first()
+    scaled = (
+        (measure - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        for measure, mean, spread in zip(measures, means, spreads)
+    )
+    return array_to_vector(F.array(*scaled))

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sessions import view_moves
+from tillhouse.functions.measures import sums
 from tillhouse.operators.sequences import Sequences, running_sum
 from tillhouse.session import materialize, shuffle_tasks
 
@@ -20,7 +21,7 @@ def embed_products(raw: DataFrame, dimensions: int = 16, similar: int = 5, seed:
     arrivals = materialize(view_moves(raw), "moves")
     moves = arrivals.where(F.col("came_from").isNotNull()).select("product_key", "came_from", "count")
     both_ways = moves.union(moves.select("came_from", "product_key", "count")).toDF("product_key", "neighbour", "count")
-    neighbours = materialize(both_ways.groupBy("product_key", "neighbour").agg(F.sum("count").alias("count")), "neighbours")
+    neighbours = materialize(both_ways.groupBy("product_key", "neighbour").agg(*sums("count")), "neighbours")
     vectors = materialize(_factorise(neighbours, dimensions, seed), "vectors")
 
     scored = (
@@ -60,6 +61,7 @@ def _factorise(neighbours: DataFrame, dimensions: int, seed: int) -> DataFrame:
     )
     blocks = min(shuffle_tasks(neighbours.sparkSession), neighbours.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=dimensions, implicitPrefs=True, maxIter=8, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
-    factors = als.fit(ratings).itemFactors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"), dimensions)))
+    length = F.sqrt(_dot(F.col("features"), F.col("features"), dimensions))
+    factors = als.fit(ratings).itemFactors.withColumn("length", length)
     unit = F.transform("features", lambda part: part / F.col("length"))
     return ids.join(factors.where(F.col("length") > 0), "id").select("product_key", unit.alias("vector"))

@@ -9,7 +9,7 @@ from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT, journey_events, wi
 from tillhouse.functions.clock import DAY_MS, epoch_ms, floor_div
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import activity, is_type, total
-from tillhouse.learning.training import Evaluated, fit_probability, ranking_quality
+from tillhouse.learning.training import Evaluated, fit_probability, judge_ranking
 from tillhouse.operators.asof import running_as_of
 from tillhouse.operators.sequences import running_sum
 from tillhouse.quality.events import QUANTITIES
@@ -44,10 +44,11 @@ def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14
         .where(F.col("active_days") > 0),
         "user-features",
     )
-    features = {name: F.log1p(name) for name in ("views", "carts", "purchases", "active_days", "recent_days", "idle_days")}
+    measures = ("views", "carts", "purchases", "active_days", "recent_days", "idle_days")
+    features = {name: F.log1p(name) for name in measures}
     probability = fit_probability(users.where(F.col("asked_on") < 0), features, "purchased", penalty=0.02)
-    scored = users.where(F.col("asked_on") == 0).withColumns({"probability": probability, "baseline": features["purchases"]})
-    return ranking_quality(scored, "purchased", ["user_key", "purchased", "probability"])
+    held_out = users.where(F.col("asked_on") == 0)
+    return judge_ranking(held_out, "user_key", "purchased", probability, baseline=features["purchases"])
 
 
 def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -> Evaluated:
@@ -79,8 +80,8 @@ def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -
         "quantity": F.least(F.greatest("quantity", F.lit(0)), F.lit(QUANTITIES[1])),
     }
     probability = fit_probability(carts.where(time < epoch_ms(cutoff) - within_ms), features, "converted")
-    scored = carts.where(time >= epoch_ms(cutoff)).withColumns({"probability": probability, "baseline": features["user_rate"]})
-    return ranking_quality(scored, "converted", ["event_id", "converted", "probability"])
+    held_out = carts.where(time >= epoch_ms(cutoff))
+    return judge_ranking(held_out, "event_id", "converted", probability, baseline=features["user_rate"])
 
 
 def _smoothed_rate(owner: str, prior_carts: int) -> Column:

@@ -49,8 +49,8 @@ def recommend_products(raw: DataFrame, cutoff: datetime, places: int = 10, train
 
     score, candidates = run_together(raw.sparkSession, [fit, lambda: _candidates(known, places)])
     scored = candidates.withColumn("score", score)
-    best = _first(places, scored, F.desc("score"), "popularity_rank").select("user_key", "place", "product_key", "score")
-    best = materialize(best, "recommendations")
+    ranked = _first(places, scored, F.desc("score"), "popularity_rank")
+    best = materialize(ranked.select("user_key", "place", "product_key", "score"), "recommendations")
 
     def hits(offers: DataFrame) -> int:
         return _with_outcome(offers, events.where(time >= end)).where("bought").count()
@@ -62,8 +62,8 @@ def _candidates(events: DataFrame, places: int) -> DataFrame:
     """Each user's unbought products among those they touched and enough of the most popular to fill `places`."""
     touched = materialize(events.groupBy(*_PAIR).agg(*activity()).drop("revenue"), "touched-products")
     has_bought = F.col("purchases") > 0
-    users = touched.groupBy("user_key").agg(F.sum("events").alias("user_events"), F.count_if(has_bought).alias("user_bought"))
-    users = materialize(users, "shoppers")
+    habits = (F.sum("events").alias("user_events"), F.count_if(has_bought).alias("user_bought"))
+    users = materialize(touched.groupBy("user_key").agg(*habits), "shoppers")
     buyers = touched.groupBy("product_key").agg(F.count_if(has_bought).alias("buyers"))
     by_popularity = Sequences.of(buyers.withColumn("descending", -F.col("buyers")), [], ["descending", "product_key"])
     products = by_popularity.with_running(popularity_rank=running_sum(F.lit(1))).rows.drop("descending")

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached
+from tillhouse.session import materialize
 
 
 @dataclass(frozen=True)
@@ -39,26 +39,28 @@ def fit_probability(
     The expression applies to any rows with the columns that `features` read. Features named in `non_negative`
     can only raise the probability. Without examples of both outcomes it is their smoothed rate.
     """
-    vectors = examples.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features.values()))).alias("features"),
-        F.col(outcome).cast("double").alias("label"),
-    )
-    with cached(vectors):
-        count, positives = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, count):
-            return F.lit((positives + 1) / (count + 2))
-        regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5)
-        if non_negative:
-            bounds = [0.0 if name in non_negative else -math.inf for name in features]
-            regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
-        model = regression.fit(vectors)
+    values = F.array(*(feature.cast("double") for feature in features.values()))
+    table = materialize(examples.select(values.alias("values"), F.col(outcome).cast("int").alias("label")), "examples")
+    count, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
+
+    regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5)
+    if non_negative:
+        bounds = [0.0 if name in non_negative else -math.inf for name in features]
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
+    model = regression.fit(table.withColumn("features", array_to_vector(F.col("values"))))
 
     terms = (feature.cast("double") * float(weight) for feature, weight in zip(features.values(), model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def ranking_quality(scored: DataFrame, outcome: str, keep: Collection[str]) -> Evaluated:
-    """The area under the ROC curve of the columns `probability` and `baseline`, with the `keep` columns."""
-    labelled = scored.withColumn("label", F.col(outcome).cast("double"))
-    areas = (BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(labelled) for name in ("probability", "baseline"))
-    return Evaluated(scored.select(*keep), "area under the ROC curve", *areas)
+def judge_ranking(held_out: DataFrame, key: str, outcome: str, probability: Column, baseline: Column) -> Evaluated:
+    """Each row's key, outcome and `probability`, and how well that and a `baseline` score rank the outcomes."""
+
+    def area(score: Column) -> float:
+        scored = held_out.select(score.alias("rawPrediction"), F.col(outcome).cast("double").alias("label"))
+        return BinaryClassificationEvaluator().evaluate(scored)
+
+    predictions = held_out.select(key, outcome, probability.alias("probability"))
+    return Evaluated(predictions, "area under the ROC curve", area(probability), area(baseline))

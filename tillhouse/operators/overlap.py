@@ -21,10 +21,8 @@ def shared_groups(members: DataFrame, group: str, item: str, tile_items: int = T
     """
     members = members.select(F.col(group).alias("group"), F.col(item).alias("item"))
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    ranked = materialize(
-        members.join(materialize(sizes, "group-sizes"), "group").select("item", F.struct("size", "group").alias("rank")),
-        "members",
-    )
+    sized = members.join(materialize(sizes, "group-sizes"), "group")
+    ranked = materialize(sized.select("item", F.struct("size", "group").alias("rank")), "members")
     largest = materialize(ranked.groupBy("item").agg(F.max("rank").alias("largest")), "largest-groups")
 
     prefix = ranked.join(largest, "item").where(F.col("rank") != F.col("largest"))

@@ -114,7 +114,7 @@ def load_events(
 def load_batch_by_batch(sink: EventSink, batches: DataFrame, load_id: str | None = None) -> list[LoadReport]:
     """Load each `batch_id` on its own, in ascending order, so that a failure keeps the batches before it."""
     prefix = load_id or new_load_id()
-    batch_ids = batches.select("batch_id").distinct().orderBy("batch_id").toLocalIterator()
+    batch_ids = sorted(batches.select("batch_id").distinct().collect())
     return [
         load_events(sink, batches.where(F.col("batch_id") == batch_id), OFFER_ORDER, f"{prefix}-{batch_id}")
         for (batch_id,) in batch_ids

@@ -43,7 +43,10 @@ def adopt_events(warehouse: Warehouse, raw: DataFrame) -> None:
     events = identified_events(raw)
     run_together(
         warehouse.spark,
-        [lambda: warehouse.raw_events.append(events, "adopted"), lambda: rebuild_marts(warehouse, models.stage(events))],
+        [
+            lambda: warehouse.raw_events.append(events, "adopted"),
+            lambda: rebuild_marts(warehouse, models.stage(events)),
+        ],
     )
 
 

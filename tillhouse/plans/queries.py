@@ -180,9 +180,13 @@ def warehouse_refresh_recovery(spark: SparkSession, data_dir: str, first_run_at:
             **warehouse.marts(),
             "dim_user_snapshot": warehouse.dim_user_snapshot.read(),
         }
-        gate = F.lit(PASS if report.built else FAIL).alias("gate")
         return [
-            rows.agg(F.lit(run_no).alias("run_no"), F.lit(name).alias("relation"), gate, F.count("*").alias("row_count"))
+            rows.agg(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("relation"),
+                F.lit(PASS if report.built else FAIL).alias("gate"),
+                F.count("*").alias("row_count"),
+            )
             for name, rows in stored.items()
         ]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.messages import payload_text
+from tillhouse.functions.messages import object_text
 from tillhouse.schema import EVENT_FIELDS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -16,7 +16,7 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per top-level field name and JSON type: in how many messages and when it was seen, and if it is declared."""
-    documents = messages.select("appended_at", F.try_parse_json(_with_finite_numbers(payload_text())).alias("document"))
+    documents = messages.select("appended_at", F.try_parse_json(_with_finite_numbers(object_text())).alias("document"))
     fields = documents.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("document").outer()))
     return (
         fields.where(F.col("key").isNotNull())

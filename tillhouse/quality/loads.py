@@ -74,7 +74,8 @@ def discarded_conflicts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         offered.join(materialize(disputed, "disputed-ids"), "event_id")
         .where(content != kept)
-        .select("arrival_no", "batch_id", "event_id", "kept_from", F.concat_ws(",", *differing).alias("differing_fields"))
+        .withColumn("differing_fields", F.concat_ws(",", *differing))
+        .select("arrival_no", "batch_id", "event_id", "kept_from", "differing_fields")
     )
 
 

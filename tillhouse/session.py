@@ -19,9 +19,16 @@ BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
 SLICE_ROWS = "spark.tillhouse.sliceRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 32_768}
 
-# No result depends on these; they only make jobs faster.
+# No result depends on the settings below; they only make jobs faster. Cached rows are short-lived and mostly
+# ids, so compressing them costs more than it saves, and a small batch should not keep every shuffle partition.
+CACHE_TUNING = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _TUNING = {
+    **CACHE_TUNING,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

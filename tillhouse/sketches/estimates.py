@@ -42,7 +42,8 @@ def audience_overlap(raw: DataFrame) -> DataFrame:
     """Per week and pair of categories, the estimated users with events in either and in both."""
     per_category = (
         timed_events(raw, "user_key", "product_key")
-        .groupBy(week_start(event_date()).alias("week_start"), attributes.category(F.col("product_key")).alias("category"))
+        .withColumns({"week_start": week_start(event_date()), "category": attributes.category(F.col("product_key"))})
+        .groupBy("week_start", "category")
         .agg(F.hll_sketch_agg("user_key", LOG_REGISTERS).alias("users"))
     )
     weeks = per_category.groupBy("week_start").pivot("category", list(CATEGORIES)).agg(F.first("users"))

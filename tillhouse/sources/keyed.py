@@ -31,7 +31,8 @@ class KeyedTable:
         self.view = view
         self.max_updates = max_updates
         self.changes = StoredTable(spark, path, struct_of(schema, update_no="integer", deleted="boolean"))
-        self._is_current = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY update_no DESC) = 1 AND NOT deleted"
+        newest_first = f"PARTITION BY {', '.join(keys)} ORDER BY update_no DESC"
+        self._is_current = f"row_number() OVER ({newest_first}) = 1 AND NOT deleted"
 
     def has_load(self, load_id: str) -> bool:
         return self.changes.has_load(load_id)

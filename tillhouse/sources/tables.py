@@ -98,7 +98,8 @@ class ParquetTable:
             return self.spark.sql(self._select_sql(None))
         # Spark takes scans with the same path and options for the same data, even if a load came between them.
         options = {"recursiveFileLookup": self.partition_by is None, "listing": uuid.uuid4().hex}
-        return self.spark.read.schema(self.schema).options(**options).parquet(escape_glob(path)).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(escape_glob(path)).select(*self.schema.names)
 
     def _select_sql(self, path: str | None) -> str:
         columns = ", ".join(
@@ -149,11 +150,12 @@ class StoredTable(ParquetTable):
         versions = self._versions()
         if not versions:
             return self.replace(rows, load_id)
+        had_files = self._data_path() is not None
         pending = f"_pending/{uuid.uuid4().hex}"
         written = self._write(rows, pending)
         self.folder.rename(pending, f"{versions[-1]}/{_load_folder(load_id or new_load_id())}")
-        if self.partition_by:
-            # While a partitioned table is empty it has no files, so its view cannot name a folder yet.
+        if not had_files:
+            # An empty partitioned table has no files, so its view could not name a folder until now.
             self.publish()
         return written
 

@@ -12,6 +12,6 @@ def ingest_and_refresh(
     topic: Topic, warehouse: Warehouse, run_at: datetime, checkpoint: str | None = None
 ) -> RefreshReport:
     """Ingest what the topic has gained since the last run, quarantining messages without an id, and refresh."""
-    messages = topic.stream(warehouse.spark)
-    start_ingest(messages, quarantining_sink(warehouse), checkpoint or warehouse.checkpoint("ingest")).awaitTermination()
+    checkpoint = checkpoint or warehouse.checkpoint("ingest")
+    start_ingest(topic.stream(warehouse.spark), quarantining_sink(warehouse), checkpoint).awaitTermination()
     return refresh(warehouse, run_at)

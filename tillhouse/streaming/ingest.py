@@ -33,8 +33,8 @@ def start_ingest(
 
     def load(batch: DataFrame, load_id: str) -> None:
         # Only a message without an id can still need its payload, for the quarantine.
-        parsed = decode_events(batch).withColumn("payload", F.when(F.col("event_id").isNull(), F.col("payload")))
-        with cached(parsed):
+        needed_payload = F.when(F.col("event_id").isNull(), F.col("payload"))
+        with cached(decode_events(_on_every_core(batch)).withColumn("payload", needed_payload)) as parsed:
             report = load_events(sink, parsed, ARRIVAL_ORDER, load_id)
         if on_batch:
             on_batch(report)
@@ -65,7 +65,16 @@ def outcome_follower(warehouse: Warehouse) -> Follower:
     def record(offer: Offer, inserted: DataFrame) -> None:
         winners = inserted.select(*MESSAGE_POSITION, F.lit(INSERTED).alias("outcome"))
         otherwise = F.when(F.col("event_id").isNull(), QUARANTINED).otherwise(DUPLICATE)
-        outcomes = offer.rows.join(winners, list(MESSAGE_POSITION), "left")
-        warehouse.message_outcomes.append(outcomes.withColumn("outcome", F.coalesce("outcome", otherwise)), offer.load_id)
+        marked = offer.rows.join(winners, list(MESSAGE_POSITION), "left")
+        outcomes = marked.withColumn("outcome", F.coalesce("outcome", otherwise))
+        warehouse.message_outcomes.append(outcomes, offer.load_id)
 
     return record
+
+
+def _on_every_core(messages: DataFrame) -> DataFrame:
+    """Spread a batch that would leave most cores idle; parsing a message costs far more than moving it."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() > cores // 2:
+        return messages
+    return messages.repartition(cores, *MESSAGE_POSITION)

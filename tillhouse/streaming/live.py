@@ -22,6 +22,7 @@ from tillhouse.operators.joins import null_safe_join, semi_join
 from tillhouse.plans.loading import Offer
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import CART, PURCHASE, VIEW, struct_of
+from tillhouse.session import cached
 from tillhouse.sources.tables import ParquetTable
 
 _ACTIVITY_TYPES = {name: "double" if name == "revenue" else "long" for name in ACTIVITY}
@@ -56,20 +57,18 @@ class LiveTable(ABC):
 
 
 class SummedTable(LiveTable):
-    """A live table whose columns besides its keys are sums. Its first key must be of fixed width."""
-
-    rows_per_event: ClassVar[int] = 1
+    """A live table whose columns besides its keys are sums. Its first key is a period."""
 
     @abstractmethod
-    def totals(self, events: DataFrame) -> DataFrame:
+    def totals(self, events: DataFrame, at_most: int) -> DataFrame:
         """The table's rows for these events alone."""
 
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
-        added = self.totals(events)
-        nearby = self.table.lookup(added, self.keys[:1], self.rows_per_event * at_most)
-        stored = null_safe_join(nearby, added.select(*self.keys), self.keys, "left_semi")
-        measures = (name for name in self.schema.names if name not in self.keys)
-        self.table.upsert(added.unionByName(stored).groupBy(*self.keys).agg(*sums(*measures)), load_id)
+        measures = sums(*(name for name in self.schema.names if name not in self.keys))
+        with cached(self.totals(events, at_most)) as added:
+            same_periods = self.table.lookup(added, self.keys[:1], added.count())
+            stored = null_safe_join(same_periods, added.select(*self.keys), self.keys, "left_semi")
+            self.table.upsert(added.unionByName(stored).groupBy(*self.keys).agg(*measures), load_id)
 
 
 class HourlyKpis(SummedTable):
@@ -79,7 +78,7 @@ class HourlyKpis(SummedTable):
     schema = struct_of(hour_start="timestamp", **_ACTIVITY_TYPES)
     keys = ("hour_start",)
 
-    def totals(self, events: DataFrame) -> DataFrame:
+    def totals(self, events: DataFrame, at_most: int) -> DataFrame:
         return timed_events(events).groupBy(hour_start(F.col("event_ts")).alias("hour_start")).agg(*activity())
 
 
@@ -94,9 +93,14 @@ class SegmentRevenue(SummedTable):
         super().__init__(warehouse)
         self.history = history or warehouse.dim_user_snapshot
 
-    def totals(self, events: DataFrame) -> DataFrame:
-        purchases = with_reporting_segment(timed_events(events, event_type=PURCHASE), self.history.read())
-        return purchases.groupBy(event_date().alias("date_key"), "segment").agg(F.count("*").alias("purchases"), revenue())
+    def totals(self, events: DataFrame, at_most: int) -> DataFrame:
+        purchases = timed_events(events, event_type=PURCHASE)
+        buyers_history = semi_join(self.history.read(), purchases, ["user_key"], at_most)
+        return (
+            with_reporting_segment(purchases, buyers_history)
+            .groupBy(event_date().alias("date_key"), "segment")
+            .agg(F.count("*").alias("purchases"), revenue())
+        )
 
 
 class WindowViews(SummedTable):
@@ -105,13 +109,17 @@ class WindowViews(SummedTable):
     name = "window_views"
     schema = struct_of(window_start="timestamp", product_key="long", views="long")
     keys = ("window_start", "product_key")
-    rows_per_event = 4
+    windows_per_view = 4
 
-    def totals(self, events: DataFrame) -> DataFrame:
+    def windowed(self, events: DataFrame) -> DataFrame:
+        """The table's keys, once for each counted view and window that holds it."""
         on_time = F.col("appended_at") <= event_time() + F.expr("INTERVAL 1 HOUR")
-        window = F.window(event_time(), "1 hour", "15 minutes")
-        views = timed_events(events, "product_key", event_type=VIEW).where(on_time).select(window, "product_key")
-        return views.groupBy(F.col("window.start").alias("window_start"), "product_key").agg(F.count("*").alias("views"))
+        views = timed_events(events, "product_key", event_type=VIEW).where(on_time)
+        window = F.window(event_time(), "1 hour", f"{60 // self.windows_per_view} minutes")
+        return views.select(window.start.alias("window_start"), "product_key")
+
+    def totals(self, events: DataFrame, at_most: int) -> DataFrame:
+        return self.windowed(events).groupBy(*self.keys).agg(F.count("*").alias("views"))
 
 
 class TrendingProducts(LiveTable):
@@ -128,7 +136,7 @@ class TrendingProducts(LiveTable):
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
         counts = WindowViews(self.warehouse)
         counts.add(events, at_most, load_id)
-        touched = counts.table.lookup(counts.totals(events), ["window_start"], counts.rows_per_event * at_most)
+        touched = counts.table.lookup(counts.windowed(events), ["window_start"], counts.windows_per_view * at_most)
         most_first = Window.partitionBy("window_start").orderBy(F.desc("views"), "product_key")
         ranked = touched.withColumn("place", F.row_number().over(most_first))
         self.table.upsert(ranked.where(F.col("place") <= self.places), load_id)
@@ -151,24 +159,24 @@ class UserTotals(LiveTable):
     keys = ("user_key",)
 
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
-        time = F.timestamp_millis("event_ts")
-        singles = timed_events(events, "user_key").withColumns(
-            {"first_ts": time, "last_ts": time, "last_event_id": F.col("event_id"), "last_event_type": F.col("event_type")}
-        )
-        ends = (
-            F.min("first_ts").alias("first_ts"),
-            F.max(F.struct("last_ts", "last_event_id", "last_event_type")).alias("latest"),
+        usable = timed_events(events, "user_key").selectExpr(
+            "*",
+            "timestamp_millis(event_ts) AS first_ts",
+            "timestamp_millis(event_ts) AS last_ts",
+            "event_id AS last_event_id",
+            "event_type AS last_event_type",
         )
-
-        def per_user(rows: DataFrame, measures: list[Column]) -> DataFrame:
-            return rows.groupBy("user_key").agg(*ends, *measures).select("*", "latest.*").select(*self.schema.names)
-
-        parts = per_user(singles, activity()).unionByName(self.table.lookup(singles, self.keys, at_most))
-        self.table.upsert(per_user(parts, sums("events", "purchases", "revenue")), load_id)
+        parts = self._per_user(usable, activity()).unionByName(self.table.lookup(usable, self.keys, at_most))
+        self.table.upsert(self._per_user(parts, sums("events", "purchases", "revenue")), load_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_event_id")
 
+    def _per_user(self, rows: DataFrame, measures: list[Column]) -> DataFrame:
+        latest = F.max(F.struct("last_ts", "last_event_id", "last_event_type"))
+        users = rows.groupBy("user_key").agg(F.min("first_ts").alias("first_ts"), latest.alias("latest"), *measures)
+        return users.select("*", "latest.*").select(*self.schema.names)
+
 
 class Sessions(LiveTable):
     """User sessions, which late events extend and merge."""

@@ -47,7 +47,9 @@ def fault_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.live_table("hourly_faults", HOURLY_FAULTS, ["hour_start"])
 
 
-def start_monitor(messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_monitor(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Start keeping `hourly_faults` current in `table`.
 
     The streaming state is one row per hour, so it needs no watermark. A batch writes the new totals of the

@@ -6,6 +6,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import CACHE_TUNING
+
 
 def start_batches(
     stream: DataFrame,
@@ -23,6 +25,9 @@ def start_batches(
     query_id: Future[str] = Future()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the stream's own copy of the session, so the caller's settings stay as they are.
+        for name, value in CACHE_TUNING.items():
+            batch.sparkSession.conf.set(name, value)
         write(batch, f"{query_id.result()}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
