@@ -17,20 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import utc
 from tillhouse.functions.clock import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS, epoch_ms
-from tillhouse.schema import CART, EVENT_FIELDS, EVENT_TYPES, PURCHASE, VIEW
+from tillhouse.schema import CART, EVENT_FIELDS, EVENT_TYPES, MESSAGE, PURCHASE, VIEW
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, TOPIC_MESSAGES, USER_EXTRACTS, USER_HISTORY
 
 INPUT_TABLES = (RAW_EVENTS, TOPIC_MESSAGES, EVENT_BATCHES, USER_HISTORY, USER_EXTRACTS)
 
 FIRST_DAY = utc(2024, 2, 10)
-ODD_KEYS = (None, 0, -2, -7, 3_000_000_019, 2**63 - 1, -(2**63))
+LONG_LIMITS = (2**63 - 1, -(2**63))
+ODD_KEYS = (None, 0, -2, -7, 3_000_000_019, *LONG_LIMITS)
 ODD_VALUES = {
     "user_key": ODD_KEYS,
     "product_key": ODD_KEYS,
     "event_type": (None, "", "Purchase", "purchase ", "refund", "購入", "x" * 400),
     "quantity": (None, -1, 1000, 2**31 - 1),
     "amount": (None, math.nan, math.inf, -math.inf, -24.5, 0.001953125, 9000.0),
-    "event_ts": (None, -1, 0, 1_708_000_000, EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1, 2**63 - 1, -(2**63)),
+    "event_ts": (None, -1, 0, 1_708_000_000, EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS, LATEST_MS + 1, *LONG_LIMITS),
 }
 ODD_IDS = ("", " ", "a", "a ", "A", "café", "café", "\U0001f381", "￮", "relay/" * 40)
 BROKEN_PAYLOADS = (
@@ -76,7 +77,8 @@ def _raw_events(rng: random.Random) -> list[dict]:
     # A script that crosses midnight, and rows without an id that repeat.
     midnight = epoch_ms(FIRST_DAY) + 5 * DAY_MS
     for n in range(60):
-        events.append(_event(rng, f"burst-{n}") | {"user_key": 9, "event_type": VIEW, "event_ts": midnight + (n - 30) * 3000})
+        scripted = {"user_key": 9, "event_type": VIEW, "event_ts": midnight + (n - 30) * 3000}
+        events.append(_event(rng, f"burst-{n}") | scripted)
     unkeyed = [_event(rng, None) for _ in range(10)] + [dict.fromkeys(EVENT_FIELDS)]
     return events + unkeyed * 2
 
@@ -85,7 +87,8 @@ def _offers(rng: random.Random, stored: list[dict], count: int) -> list[dict]:
     offers = [_event(rng, event_id) for event_id in ODD_IDS]
     for n in range(count):
         earlier = rng.choice(rng.choice((stored, offers)))
-        choices = (_event(rng, "hot"), _event(rng, f"new-{n}"), earlier, _event(rng, earlier["event_id"]), _event(rng, None))
+        hot, new, conflicting = (_event(rng, event_id) for event_id in ("hot", f"new-{n}", earlier["event_id"]))
+        choices = (hot, new, earlier, conflicting, _event(rng, None))
         offers.append(rng.choices(choices, [30, 50, 8, 8, 4])[0])
     rng.shuffle(offers)
     return offers
@@ -103,7 +106,7 @@ def _topic_messages(rng: random.Random, stored: list[dict]) -> list[dict]:
             since_start = rng.randrange(45) * DAY_MS
         delay = rng.choice((0, 5, 5, 900, -2000, HOUR_MS, HOUR_MS + 1, 12 * DAY_MS))
         appended_at = FIRST_DAY + timedelta(milliseconds=since_start + delay, microseconds=rng.choice((0, 0, 1)))
-        messages.append({"partition_no": partition, "log_offset": offsets[partition], "appended_at": appended_at, "payload": payload})
+        messages.append(dict(zip(MESSAGE.names, (partition, offsets[partition], appended_at, payload))))
     return messages
 
 
@@ -143,7 +146,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         RAW_EVENTS.name: stored,
         TOPIC_MESSAGES.name: _topic_messages(rng, stored),
         EVENT_BATCHES.name: [
-            {"arrival_no": number, "batch_id": rng.choice((-1, 0, 4))} | offer for number, offer in zip(arrival_numbers, offers)
+            {"arrival_no": number, "batch_id": rng.choice((-1, 0, 4))} | offer
+            for number, offer in zip(arrival_numbers, offers)
         ],
         USER_HISTORY.name: _user_history(rng),
         USER_EXTRACTS.name: _user_extracts(rng),

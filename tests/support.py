@@ -56,7 +56,8 @@ def pandas_of(rows: DataFrame) -> pd.DataFrame:
 
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("" if isinstance(value, float) else str(value) + type(value).__name__ for value in row)
-    return exact, tuple((math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float))
+    floats = (value for value in row if isinstance(value, float))
+    return exact, tuple((True, 0.0) if math.isnan(value) else (False, value) for value in floats)
 
 
 def _same_value(one: object, other: object) -> bool:

@@ -28,7 +28,7 @@ def at_warehouse(warehouse):
     return "--warehouse", warehouse.location, "--catalog-prefix", warehouse.catalog_prefix
 
 
-def test_a_blocked_refresh_exits_unsuccessfully_until_it_is_unblocked(spark, run, stored, warehouse, at_warehouse, tmp_path):
+def test_a_blocked_refresh_fails_until_it_is_unblocked(spark, run, stored, warehouse, at_warehouse, tmp_path):
     topic = "--folder", tmp_path / "topic"
     assert run("publish", *topic, "--events", stored("events", [event("a"), event("a"), event(None)], EVENT)) == 0
     assert run("ingest", *topic, *at_warehouse, "--checkpoint", tmp_path / "position") == 0

@@ -37,7 +37,8 @@ def apply_in_turn(history: list[dict], extracts: list[tuple]) -> tuple[list[tupl
 
 
 def test_all_extracts_at_once_equal_one_run_each(spark, data_dir):
-    expected, _ = apply_in_turn(records_of(USER_HISTORY.read(spark, data_dir)), rows_of(USER_EXTRACTS.read(spark, data_dir)))
+    history, extracts = USER_HISTORY.read(spark, data_dir), USER_EXTRACTS.read(spark, data_dir)
+    expected, _ = apply_in_turn(records_of(history), rows_of(extracts))
     assert_same_rows(scd2_apply(spark, data_dir), expected)
 
 

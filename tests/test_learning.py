@@ -60,10 +60,12 @@ def test_propensity_beats_counting_purchases_without_seeing_the_future(raw, samp
 def test_cart_model_labels_every_later_cart(spark, data_dir):
     events = usable_events(data_dir, *PAIR)
     bought_at = events[events.event_type == PURCHASE].groupby(PAIR).event_ts.agg(list).to_dict()
-    expected = [
-        (cart.event_id, any(0 <= at - cart.event_ts <= DAY_MS for at in bought_at.get((cart.user_key, cart.product_key), [])))
-        for cart in events[(events.event_type == CART) & (events.event_ts >= CUTOFF_MS)].itertuples()
-    ]
+
+    def converted(cart):
+        return any(0 <= at - cart.event_ts <= DAY_MS for at in bought_at.get((cart.user_key, cart.product_key), []))
+
+    carts = events[(events.event_type == CART) & (events.event_ts >= CUTOFF_MS)]
+    expected = [(cart.event_id, converted(cart)) for cart in carts.itertuples()]
     found = rows_of(queries.cart_conversion_model(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(expected)
     assert all(0 <= row[2] <= 1 for row in found)
@@ -134,7 +136,8 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(raw, sample_da
     recent = events[(events.event_type == PURCHASE) & events.event_ts.between(CUTOFF_MS - 28 * DAY_MS, CUTOFF_MS - 1)]
 
     assert result.model == pytest.approx(((days.forecast - days.actual) ** 2).sum())
-    assert result.baseline == pytest.approx(((days.product_key.map(Counter(recent.product_key)) / 28 - days.actual) ** 2).sum())
+    recent_mean = days.product_key.map(Counter(recent.product_key)) / 28
+    assert result.baseline == pytest.approx(((recent_mean - days.actual) ** 2).sum())
     assert result.model < result.baseline
     blind = demand.forecast_demand(raw.where(F.col("event_ts") < CUTOFF_MS), CUTOFF)
     assert_same_rows(blind.predictions.drop("actual"), result.predictions.drop("actual"))
@@ -143,7 +146,8 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(raw, sample_da
 def test_behaviour_segments_are_tighter_than_activity_quintiles(spark, data_dir):
     events = usable_events(data_dir, "user_key")
     types, by_user = Counter(zip(events.user_key, events.event_type)), events.groupby("user_key")
-    expected = [(user, *(types[user, kind] for kind in EVENT_TYPES), days) for user, days in by_user.event_date.nunique().items()]
+    active_days = by_user.event_date.nunique()
+    expected = [(user, *(types[user, kind] for kind in EVENT_TYPES), days) for user, days in active_days.items()]
     found = queries.behaviour_segments(spark, data_dir)
     assert_same_rows(found.drop("cluster_no"), expected)
 
@@ -176,7 +180,8 @@ def test_every_viewed_product_gets_a_row_and_vectors_have_unit_length(spark, dat
 
 def test_similar_products_predict_later_browsing_better_than_popular_ones(raw):
     learned = pandas_of(embeddings.embed_products(raw.where(F.col("event_ts") < CUTOFF_MS))).dropna()
-    similar, popular = dict(zip(learned.product_key, learned.similar_products)), set(learned.nlargest(5, "views").product_key)
+    similar = dict(zip(learned.product_key, learned.similar_products))
+    popular = set(learned.nlargest(5, "views").product_key)
     moves = [move for move in rows_of(view_moves(raw.where(F.col("event_ts") >= CUTOFF_MS))) if move[1] in similar]
 
     hits = sum(count for product, came_from, count in moves if product in similar[came_from])
@@ -193,11 +198,10 @@ def test_every_session_gets_a_score(spark, data_dir):
 def test_planted_sessions_stand_out(spark, raw):
     # A script, a spending spree and a broken sender, all made up for the test.
     script = [event(f"s{n}", user_key=-101, event_ts=CUTOFF_MS + 500 * n) for n in range(300)]
-    spree = [
-        event(f"p{n}", user_key=-102, product_key=n, event_type=PURCHASE, quantity=5, amount=499.0, event_ts=CUTOFF_MS + 9000 * n * n)
-        for n in range(15)
-    ]
-    broken = [event(f"b{n}", user_key=-103, product_key=None, quantity=-1, event_ts=CUTOFF_MS + 9000 * n * n) for n in range(15)]
+    times = list(enumerate(CUTOFF_MS + 9000 * n * n for n in range(15)))
+    costly = {"event_type": PURCHASE, "quantity": 5, "amount": 499.0}
+    spree = [event(f"p{n}", user_key=-102, product_key=n, event_ts=at, **costly) for n, at in times]
+    broken = [event(f"b{n}", user_key=-103, product_key=None, quantity=-1, event_ts=at) for n, at in times]
 
     sessions = pandas_of(anomalies.score_sessions(raw.union(frame(spark, script + spree + broken, EVENT))))
     planted = sessions.set_index("user_key").loc[[-101, -102, -103]]

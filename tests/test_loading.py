@@ -8,8 +8,10 @@ from tillhouse.plans.loading import DatabaseSink, LoadReport, TableSink, load_ba
 from tillhouse.schema import EVENT, OFFERED_EVENT
 from tillhouse.sources.database import Database, DatabaseEventTable, embedded_database
 
+# Pairs of event id and quantity, in arrival order.
 BATCHES = {0: [("a", 1), ("b", 2), ("a", 9)], 2: [("b", 7), ("c", 3), ("b ", 5), (None, 4), (None, 4)]}
-STORED = [event(event_id, quantity=n) for event_id, n in [("a", 1), ("b", 2), ("c", 3), ("b ", 5), (None, 4), (None, 4)]]
+KEPT = [("a", 1), ("b", 2), ("c", 3), ("b ", 5), (None, 4), (None, 4)]
+STORED = [event(event_id, quantity=n) for event_id, n in KEPT]
 
 
 @pytest.fixture

@@ -81,7 +81,8 @@ def slow_walk(spark):
     for node, source, weight in weights:
         matrix[node, source] -= weight
     exact = np.linalg.solve(matrix, [base for _, base in bases])
-    return frame(spark, bases, "node long, base double"), frame(spark, weights, "node long, source long, weight double"), exact
+    weights = frame(spark, weights, "node long, source long, weight double")
+    return frame(spark, bases, "node long, base double"), weights, exact
 
 
 def test_solver_converges_where_plain_repetition_would_take_ages(slow_walk):

@@ -34,8 +34,12 @@ def loaded(spark, warehouse):
 def test_a_clean_refresh_publishes_every_relation(spark, loaded):
     report = refresh(loaded, NOON)
     assert report.succeeded and Counter(step.status for step in report.steps) == {"success": 5, "pass": 11}
-    for name in ("raw.events", "staging.stg_events", "marts.fact_events", "marts.dim_date", "snapshots.dim_user_snapshot"):
+
+    reopened = Warehouse(spark, loaded.location, f"{loaded.catalog_prefix}again_")
+    reopened.publish()
+    for name in ("raw.events", "staging.stg_events", "marts.fact_events", "snapshots.dim_user_snapshot"):
         assert spark.table(loaded.catalog_prefix + name).count() == 2
+        assert spark.table(reopened.catalog_prefix + name).count() == 2
 
 
 def test_a_failed_raw_check_changes_nothing(spark, loaded):
@@ -45,7 +49,8 @@ def test_a_failed_raw_check_changes_nothing(spark, loaded):
 
     report = refresh(loaded, ONE)
     assert not report.succeeded and not report.built
-    assert Counter((step.status, step.n) for step in report.steps) == {("fail", 1): 1, ("pass", 0): 1, ("skipped", None): 14}
+    outcomes = Counter((step.status, step.n) for step in report.steps)
+    assert outcomes == {("fail", 1): 1, ("pass", 0): 1, ("skipped", None): 14}
     assert contents(loaded) == before
 
 
@@ -103,8 +108,8 @@ def test_compaction_gives_each_date_the_files_that_it_needs(spark, warehouse):
     raw.append(frame(spark, rows, EVENT).repartition(20))
 
     compacted = compact_by_date(raw, file_bytes=raw.size() * 4 // 10)
-    folders = Counter(Path(path).parent.name for path in compacted.inputFiles())
-    assert folders == {"event_date=2024-03-01": 3, "event_date=1969-12-31": 1, "event_date=__HIVE_DEFAULT_PARTITION__": 1}
+    folders = Counter(Path(path).parent.name.removeprefix("event_date=") for path in compacted.inputFiles())
+    assert folders == {"2024-03-01": 3, "1969-12-31": 1, "__HIVE_DEFAULT_PARTITION__": 1}
 
     raw.append(frame(spark, CLEAN, EVENT))
     assert_same_rows(raw.view.read(), rows + CLEAN)

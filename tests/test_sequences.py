@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, settings, utc
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings, utc
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.sequences import Sequences, running_max, running_min, running_sum
 from tillhouse.operators.timeline import with_versions
@@ -46,13 +46,12 @@ def test_chained_steps_equal_plain_windows(rows, any_size, keys):
 
 
 def test_a_hot_key_at_one_instant_is_spread_over_tasks(spark):
-    hot = F.col("id") % 3 != 0
-    skewed = spark.range(60_000).select("id", F.when(hot, 0).otherwise(F.col("id")).alias("key"), F.lit(5).alias("time"))
+    skewed = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, id, 0) AS key", "5 AS time")
     with settings(spark, {SLICE_ROWS: 500, "spark.sql.adaptive.enabled": "false"}):
         numbered = Sequences.of(skewed, ["key"], ["time", "id"]).with_running(n=running_sum(F.lit(1))).rows
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n").alias("n")).collect()
-    assert max(task.n for task in tasks) == 40_001
-    assert max(task.rows for task in tasks) < 60_000 / 4
+        tasks = rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")))
+    assert max(last_number for _, _, last_number in tasks) == 40_001
+    assert max(size for _, size, _ in tasks) < 60_000 / 4
 
 
 def test_the_plan_stays_small_with_a_thousand_slices(spark):
@@ -79,12 +78,12 @@ def test_as_of_join_finds_the_nearest_row(spark, any_size, forward):
 
     def nearest(key, time):
         timed = [(at, n) for other, at, n in right if other == key and None not in (at, time)]
-        found = min((m for m in timed if m[0] >= time), default=None) if forward else max((m for m in timed if m[0] <= time), default=None)
-        return found and found[1]
+        matches = sorted((at, n) for at, n in timed if (at >= time if forward else at <= time))
+        return matches[0 if forward else -1][1] if matches else None
 
     schema = "key long, time long, n long"
     joined = as_of_join(frame(spark, left, schema), frame(spark, right, schema), ["key"], "time", "match", forward)
-    assert_same_rows(joined.select("n", "match.n").toDF("n", "match"), [(n, nearest(key, time)) for key, time, n in left])
+    assert_same_rows(joined.selectExpr("n", "match.n AS match"), [(n, nearest(key, time)) for key, time, n in left])
 
 
 def test_versions_resurface_when_later_ones_end(spark, any_size):
@@ -94,8 +93,9 @@ def test_versions_resurface_when_later_ones_end(spark, any_size):
         return None if number is None else utc(2024, 1, 1) + timedelta(hours=number)
 
     nested = [(1, start, 120 - start) for start in range(55)]
+    lengths = (-1, 0, 1, 2, 3, 9, 40)
     tangled = [
-        (rng.choice((2, 3, 4, None)), start, rng.choice((None, *(start + length for length in (-1, 0, 1, 2, 3, 9, 40)))))
+        (rng.choice((2, 3, 4, None)), start, rng.choice((None, *(start + length for length in lengths))))
         for start in rng.choices(range(100), k=120)
     ]
     versions = [(key, hour(start), f"v{n}", hour(end)) for n, (key, start, end) in enumerate(nested + tangled)]
@@ -114,6 +114,7 @@ def test_versions_resurface_when_later_ones_end(spark, any_size):
         )
         for key, at in probes
     ]
-    history = frame(spark, versions + versions[::9], "key long, valid_from timestamp, scd_id string, valid_to timestamp")
+    columns = "key long, valid_from timestamp, scd_id string, valid_to timestamp"
+    history = frame(spark, versions + versions[::9], columns)
     found = with_versions(frame(spark, probes, "key long, at timestamp"), history, "key", "at")
-    assert_same_rows(found.selectExpr("key", "at", "version_then.scd_id AS then", "version_now.scd_id AS now"), expected)
+    assert_same_rows(found.selectExpr("key", "at", "version_then.scd_id", "version_now.scd_id AS now"), expected)

@@ -14,10 +14,19 @@ from tillhouse.sources.tables import StoredTable
 from tillhouse.statements import statement
 
 
+def value_counts(data_dir: str, table: str, column: str) -> dict:
+    sql = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"
+    return dict(rows_of(run_sql(sql, data_dir)))
+
+
 def test_active_users_are_close_at_every_grain(spark, data_dir):
     events = usable_events(data_dir, "user_key")
-    starts = {"day": events.event_date, "week": events.week_start, "month": [day.replace(day=1) for day in events.event_date]}
-    exact = {(grain, start): users for grain in starts for start, users in events.groupby(starts[grain]).user_key.nunique().items()}
+    month_start = [day.replace(day=1) for day in events.event_date]
+    exact = {
+        (grain, start): users
+        for grain, starts in {"day": events.event_date, "week": events.week_start, "month": month_start}.items()
+        for start, users in events.groupby(starts).user_key.nunique().items()
+    }
     exact["all", None] = events.user_key.nunique()
 
     found = rows_of(queries.approx_active_users(spark, data_dir))
@@ -47,7 +56,10 @@ def test_audience_overlap_is_close(spark, data_dir):
 
 def test_quantiles_are_values_near_their_rank(spark, data_dir):
     category_of = {row[0]: row[3] for row in rows_of(run_sql(statement("dim_product"), data_dir))}
-    sql = "SELECT product_key, amount FROM raw_events WHERE event_id NOTNULL AND event_type = 'purchase' AND isfinite(amount)"
+    sql = """
+        SELECT product_key, amount FROM raw_events
+        WHERE event_id IS NOT NULL AND event_type = 'purchase' AND isfinite(amount)
+    """
     purchases = [(category_of[product], amount) for product, amount in rows_of(run_sql(sql, data_dir))]
 
     found = rows_of(queries.approx_amount_quantiles(spark, data_dir))
@@ -70,7 +82,7 @@ def assert_heavy_hitters(found: dict[int, int], counts: dict[int, int]) -> None:
 def test_heavy_hitters_are_all_found(spark, data_dir):
     found = rows_of(queries.approx_heavy_hitters(spark, data_dir))
     for key in ("user_key", "product_key"):
-        counts = dict(rows_of(run_sql(f"SELECT {key}, count(*) FROM raw_events WHERE {key} NOTNULL GROUP BY ALL", data_dir)))
+        counts = value_counts(data_dir, "raw_events", key)
         assert_heavy_hitters({value: events for name, value, events in found if name == key}, counts)
 
 
@@ -83,11 +95,10 @@ def test_heavy_hitters_stand_out_of_more_values_than_the_sketch_holds(spark):
 
 
 def test_the_id_screen_misses_no_stored_id(spark, data_dir):
-    stored = {event_id for (event_id,) in rows_of(run_sql("SELECT event_id FROM raw_events", data_dir))}
-    offered = rows_of(run_sql("SELECT event_id, count(*) FROM event_batches WHERE event_id NOTNULL GROUP BY ALL", data_dir))
+    stored, offered = (value_counts(data_dir, table, "event_id") for table in ("raw_events", "event_batches"))
 
     found = rows_of(queries.approx_stored_id_screen(spark, data_dir))
-    assert sorted(row[:2] for row in found) == sorted(offered)
+    assert sorted(row[:2] for row in found) == sorted(offered.items())
     assert all(maybe for event_id, _, maybe in found if event_id in stored)
     alarms = [maybe for event_id, _, maybe in found if event_id not in stored]
     assert sum(alarms) <= 0.02 * len(alarms) + 5

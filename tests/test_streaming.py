@@ -1,7 +1,6 @@
 """The streams over many micro-batches, with failures and restarts between and within them."""
 
 import time
-from contextlib import nullcontext
 from itertools import pairwise
 
 import pytest
@@ -52,7 +51,8 @@ def test_ingest_survives_failures_before_and_after_its_write(spark, awkward_data
     raw.append(RAW_EVENTS.read(spark, awkward_data))
 
     def start():
-        return start_ingest(inbox.stream(spark), TableSink(raw), warehouse.checkpoint("ingest"), on_batch=reports.append)
+        checkpoint = warehouse.checkpoint("ingest")
+        return start_ingest(inbox.stream(spark), TableSink(raw), checkpoint, on_batch=reports.append)
 
     feed(inbox, deliveries, start, [None, failing(raw, "append"), failing(raw, "append", after=True), None])
     start().awaitTermination()
@@ -93,7 +93,8 @@ def test_live_tables_do_not_depend_on_batches_or_restarts(spark, awkward_data, w
         "stream_segment_revenue": live.SegmentRevenue(warehouse),
     }
     sink = TableSink(warehouse.raw_events, followers=list(tables.values()))
-    outages = [None, failing(warehouse.raw_events, "append"), failing(tables["stream_trending_products"].table, "upsert"), None]
+    between_two_writes = failing(tables["stream_trending_products"].table, "upsert")
+    outages = [None, failing(warehouse.raw_events, "append"), between_two_writes, None]
     feed(inbox, deliveries, lambda: start_ingest(inbox.stream(spark), sink, warehouse.checkpoint("ingest")), outages)
 
     for name, table in tables.items():
@@ -104,7 +105,8 @@ def test_live_tables_do_not_depend_on_batches_or_restarts(spark, awkward_data, w
 def test_monitor_counts_each_message_once_across_restarts(spark, awkward_data, warehouse, inbox, deliveries):
     faults = fault_table(warehouse)
     outages = [None, failing(faults, "upsert"), failing(faults, "upsert", after=True), None]
-    feed(inbox, deliveries, lambda: start_monitor(inbox.stream(spark), faults, warehouse.checkpoint("monitor")), outages)
+    checkpoint = warehouse.checkpoint("monitor")
+    feed(inbox, deliveries, lambda: start_monitor(inbox.stream(spark), faults, checkpoint), outages)
     assert_matches_statement(faults.read(), "stream_quality_monitor", awkward_data)
 
 
@@ -114,9 +116,12 @@ def test_ingest_into_a_database_redoes_a_failed_batch_once(spark, warehouse, inb
     inbox.publish(encode_events(frame(spark, [event("a"), event(None)], EVENT)))
     inbox.publish(encode_events(frame(spark, [event("a", quantity=9), event("b")], EVENT)))
 
-    for outage, outcome in ((failing(table, "insert_unseen", after), pytest.raises(StreamingQueryException)), (nullcontext(),) * 2):
-        with outage, outcome:
-            start_ingest(inbox.stream(spark), DatabaseSink(table), warehouse.checkpoint("ingest")).awaitTermination()
+    def catch_up():
+        start_ingest(inbox.stream(spark), DatabaseSink(table), warehouse.checkpoint("ingest")).awaitTermination()
+
+    with failing(table, "insert_unseen", after), pytest.raises(StreamingQueryException):
+        catch_up()
+    catch_up()
     assert_same_rows(table.read(), [event("a"), event(None), event("b")])
 
 

@@ -54,3 +54,8 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users in each segment at the start of every day."""
     return segments.daily_headcount(USER_HISTORY.read(spark, data_dir))
+
+
+def segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history reduced to each user's unbroken stays in a segment, free of repeats and overlaps."""
+    return segments.spells(USER_HISTORY.read(spark, data_dir))

@@ -10,6 +10,7 @@ from tillhouse.history.integrity import neighbouring_versions
 from tillhouse.operators.scd2 import latest_versions
 from tillhouse.operators.sequences import Sequences
 from tillhouse.operators.timeline import in_force, timeline, with_versions
+from tillhouse.session import materialize
 
 # How reports label an event whose user had no segment at the time.
 UNKNOWN_SEGMENT = "Unknown"
@@ -57,6 +58,25 @@ def transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def spells(history: DataFrame) -> DataFrame:
+    """Each unbroken stay of a user in a segment, from `valid_from` until `valid_to`, which is null while it lasts.
+
+    Unlike the history's versions, spells never repeat or overlap, so a plain range join with them is safe.
+    """
+    stay = F.when(F.col("version").isNotNull(), F.struct("version.segment"))
+    steps = timeline(history, "user_key", ["segment"]).select("user_key", "since", stay.alias("stay"))
+    changes = (
+        Sequences.of(steps, ["user_key"], ["since"])
+        .with_previous("before", "stay")
+        .rows.where(~F.col("stay").eqNullSafe(F.col("before.stay")))
+        .select("user_key", "since", "stay", (-F.unix_micros("since")).alias("backwards"))
+    )
+    ended = Sequences.of(materialize(changes, "changes"), ["user_key"], ["backwards"]).with_previous("next", "since")
+    return ended.rows.where(F.col("stay").isNotNull()).selectExpr(
+        "user_key", "stay.segment", "since AS valid_from", "next.since AS valid_to"
+    )
+
+
 def daily_headcount(history: DataFrame) -> DataFrame:
     """The users in each segment at 00:00 UTC of every date through that of the latest version's start.
 

@@ -22,7 +22,7 @@ _EVENTS_FOR_RHYTHM = 6
 
 
 def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
-    """Every session with an outlier `score`, the signal that adds most to it as `reason`, and if it is `unusual`.
+    """Every session with an outlier `score`, whether it is `unusual`, and if so its strongest signal as `reason`.
 
     The model is the distribution of each signal over all sessions (Li et al., 2022). A signal adds 1 to the
     score if one session in ten reaches its value, 2 for one in a hundred, and so on. It needs no labels, and
@@ -43,7 +43,7 @@ def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
     minutes = (F.unix_millis("session_end") - F.unix_millis("session_start")) / MINUTE_MS
     signals = {
         "many_events": events,
-        "fast_pace": events / (minutes + 1),
+        "fast_pace": (events - 1) / (minutes + 1),
         "steady_rhythm": F.when(events >= _EVENTS_FOR_RHYTHM, pause / (F.col("pause_spread") + 1)),
         "repeated_products": events / F.greatest("products", F.lit(1)),
         "many_purchases": F.col("purchases"),
@@ -59,8 +59,8 @@ def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
         "session_end",
         "events",
         score.alias("score"),
-        F.greatest(*named).signal.alias("reason"),
         (score >= unusual_from).alias("unusual"),
+        F.when(score >= unusual_from, F.greatest(*named).signal).alias("reason"),
     )
 
 

@@ -103,11 +103,9 @@ def _timeline(versions: DataFrame, key: str) -> DataFrame:
 
     # A version that starts always wins; when one ends, an older one may come back into force.
     own = edges.select(key, "since", "edge", F.when(F.col("change") > 0, version).alias("version"))
-    return (
-        own.unionByName(_resurfacing(edges, key))
-        .groupBy(key, "since")
-        .agg(F.max(F.struct("edge", version)).version.alias("version"))
-    )
+    candidates = own.unionByName(_resurfacing(edges, key))
+    after_last_edge = F.max(F.struct("edge", version)).version
+    return materialize(candidates.groupBy(key, "since").agg(after_last_edge.alias("version")), "timeline")
 
 
 def _resurfacing(edges: DataFrame, key: str) -> DataFrame:

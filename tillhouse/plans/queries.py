@@ -26,6 +26,12 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stage(RAW_EVENTS.read(spark, data_dir))
 
 
+def _holding_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.dim_user_snapshot.append(USER_HISTORY.read(spark, data_dir))
+    return warehouse
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events, declared as a source in the catalog and read by that name."""
     source = Warehouse.scratch(spark).external_events(RAW_EVENTS.path(data_dir))
@@ -143,24 +149,26 @@ def scd2_initial(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
 
 def dim_user_snapshot(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The stored user history after merging in the users seen in raw events."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.dim_user_snapshot.append(USER_HISTORY.read(spark, data_dir))
+    warehouse = _holding_history(spark, data_dir)
     snapshots.snapshot_users(warehouse, RAW_EVENTS.read(spark, data_dir), run_at)
     return warehouse.dim_user_snapshot.read()
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user history after applying every pending extract in time order."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.dim_user_snapshot.append(USER_HISTORY.read(spark, data_dir))
+    warehouse = _holding_history(spark, data_dir)
     snapshots.apply_extracts(warehouse, USER_EXTRACTS.read(spark, data_dir))
     return warehouse.dim_user_snapshot.read()
 
 
+def rejected_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom each pending extract would have to leave alone, and why; a dry run of `scd2_apply`."""
+    return snapshots.merge_users(USER_HISTORY.read(spark, data_dir), USER_EXTRACTS.read(spark, data_dir)).rejected
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The report of one hourly refresh: a row for each relation built and each check run."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.dim_user_snapshot.append(USER_HISTORY.read(spark, data_dir))
+    warehouse = _holding_history(spark, data_dir)
     return refresh(warehouse, run_at, warehouse.external_events(RAW_EVENTS.path(data_dir))).to_frame(spark)
 
 

@@ -17,6 +17,11 @@ log = logging.getLogger(__name__)
 CHECKED_COLUMNS = ("segment",)
 
 
+def merge_users(history: DataFrame, extracts: DataFrame) -> scd2.HistoryMerge:
+    """What applying the extracts to the history gives, without storing it."""
+    return scd2.merge_extracts(history, extracts, "user_key", CHECKED_COLUMNS, "extracted_at")
+
+
 def apply_extracts(warehouse: Warehouse, extracts: DataFrame) -> int:
     """Merge user extracts into the stored history and return its new number of rows.
 
@@ -24,7 +29,7 @@ def apply_extracts(warehouse: Warehouse, extracts: DataFrame) -> int:
     is replaced in one step at the end, so a failure leaves the earlier one whole.
     """
     stored = warehouse.dim_user_snapshot
-    merge = scd2.merge_extracts(stored.read(), extracts, "user_key", CHECKED_COLUMNS, "extracted_at")
+    merge = merge_users(stored.read(), extracts)
     if not merge.rejected.isEmpty():
         reported = warehouse.rejected_users.read().select("user_key", "run_at")
         unreported = null_safe_join(merge.rejected, reported, ["user_key", "run_at"], "left_anti")

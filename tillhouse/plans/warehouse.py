@@ -93,11 +93,21 @@ class Warehouse:
         raw.publish()
         self.stg_events.publish(f"SELECT {', '.join(STAGING_COLUMNS)} FROM {raw.view.qualified_name}")
 
+    def publish(self) -> None:
+        """Enter the existing tables and the staging view in this session's catalog, if it does not persist them."""
+        for table in vars(self).values():
+            if isinstance(table, StoredTable) and table.exists():
+                table.publish()
+        self.publish_staging(self.raw_events)
+
     def superseded(self) -> list[str]:
         """The folders of all tables that no current version uses, for a retention policy to remove."""
-        folder = Folder(self.spark, self.location)
-        paths = (f"{self.location}/{found.removesuffix('/_pending')}" for found in folder.find("*/*/_pending"))
-        return [unused for path in paths for unused in StoredTable(self.spark, path, StructType()).superseded()]
+        tables = {version.rpartition("/")[0] for version in Folder(self.spark, self.location).find("*/*/version-*")}
+        return [
+            unused
+            for table in sorted(tables)
+            for unused in StoredTable(self.spark, f"{self.location}/{table}", StructType()).superseded()
+        ]
 
     def marts(self) -> dict[str, DataFrame]:
         """The stored marts under the names that `MART_CHECKS` uses."""

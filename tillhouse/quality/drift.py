@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.messages import object_text
+from tillhouse.functions.messages import JSON_SPACE, decode_events, object_text, payload_text
 from tillhouse.schema import EVENT_FIELDS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # From the end of the last match, all whole strings and other text up to a bare NaN or Infinity.
-_UP_TO_NON_FINITE = rf'\G((?:[^"NI]++|{_STRING})*+)(?:NaN|Infinity)'
+_UP_TO_NON_FINITE = rf'\G(?<before>(?:[^"NI]++|{_STRING})*+)(?:NaN|Infinity)'
 
 # JSON types by how the type of a Spark variant value starts. Every other type is a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
@@ -16,24 +16,40 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per top-level field name and JSON type: in how many messages and when it was seen, and if it is declared."""
-    documents = messages.select("appended_at", F.try_parse_json(_with_finite_numbers(object_text())).alias("document"))
+    documents = messages.select("appended_at", _parsed(object_text()).alias("document"))
     fields = documents.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("document").outer()))
     return (
         fields.where(F.col("key").isNotNull())
         .groupBy(F.col("key").alias("field_name"), _json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-        )
+        .agg(*_sightings())
         .withColumn("declared", F.col("field_name").isin(*EVENT_FIELDS))
     )
 
 
-def _with_finite_numbers(text: Column) -> Column:
-    """Senders write non-finite numbers as bare words, which the variant parser refuses; any number will do."""
+def missing_id_reasons(messages: DataFrame) -> DataFrame:
+    """Per `reason` for which messages yield no event id: how many there are and when they were seen."""
+    payload, text = F.col("payload"), payload_text()
+    reason = (
+        F.when(payload.isNull() | (F.length(payload) == 0), "empty")
+        .when(text.isNull(), "not_utf8")
+        .when(~F.btrim(text, F.lit(JSON_SPACE)).startswith("{"), "not_an_object")
+        .when(_parsed(object_text()).isNull(), "broken_object")
+        .when(F.is_variant_null(F.variant_get(_parsed(text), "$.event_id", "variant")), "null_id")
+        .otherwise("no_id_field")
+    )
+    unkeyed = decode_events(messages).where(F.col("event_id").isNull())
+    return unkeyed.withColumn("reason", reason).groupBy("reason").agg(*_sightings())
+
+
+def _sightings() -> list[Column]:
+    at = F.col("appended_at")
+    return [F.count("*").alias("messages"), F.min(at).alias("first_seen"), F.max(at).alias("last_seen")]
+
+
+def _parsed(text: Column) -> Column:
+    """JSON text as a variant, or null. That parser refuses bare non-finite numbers, so they are read as 0."""
     suspect = text.contains("NaN") | text.contains("Infinity")
-    return F.when(suspect, F.regexp_replace(text, _UP_TO_NON_FINITE, r"$1\0 ")).otherwise(text)
+    return F.try_parse_json(F.when(suspect, F.regexp_replace(text, _UP_TO_NON_FINITE, "${before}0")).otherwise(text))
 
 
 def _json_type(value: Column) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import hour_start
+from tillhouse.functions.clock import HOUR_MS, hour_start
 from tillhouse.functions.events import identified_events
+from tillhouse.functions.measures import sums
 from tillhouse.functions.messages import decode_events
 from tillhouse.operators.dedup import first_of_each_key
 from tillhouse.schema import ARRIVAL_ORDER, EVENT_FIELDS, OFFER_ORDER
@@ -91,3 +92,38 @@ def reconcile_topic(messages: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(F.col("stored") == F.col("sent")).alias("matching"),
         F.count_if(F.col("stored") != F.col("sent")).alias("differing"),
     )
+
+
+def redelivery_delays(messages: DataFrame) -> DataFrame:
+    """How many repeated ids had their last copy within each number of `hours` of the first, in powers of two.
+
+    This is how long ids must be remembered: forgetting them sooner would store the later copies again.
+    """
+    at = F.unix_micros("appended_at")
+    repeated = (
+        identified_events(decode_events(messages))
+        .groupBy("event_id")
+        .agg((F.count("*") - 1).alias("extra_copies"), ((F.max(at) - F.min(at)) / (HOUR_MS * 1000)).alias("span"))
+        .where(F.col("extra_copies") > 0)
+    )
+    whole_hours = F.ceil("span")
+    hours = F.when(whole_hours > 1, F.pow(2, F.length(F.bin(whole_hours - 1)))).otherwise(1).cast("long")
+    return repeated.groupBy(hours.alias("hours")).agg(F.count("*").alias("event_ids"), *sums("extra_copies"))
+
+
+def id_respellings(batches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that a load leaves stored under several `spellings`, which differ only in case, braces or padding.
+
+    Loading compares ids exactly, so each further spelling counts as another event.
+    """
+    ids = identified_events(stored.select("event_id").union(batches.select("event_id")))
+    plain = F.lower(F.btrim("event_id", F.lit(" {}"))).alias("plain_id")
+    return (
+        ids.groupBy(plain)
+        .agg(
+            F.count_distinct("event_id").alias("spellings"),
+            F.min("event_id").alias("first_spelling"),
+            F.max("event_id").alias("last_spelling"),
+        )
+        .where(F.col("spellings") > 1)
+    )

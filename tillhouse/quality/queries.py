@@ -88,3 +88,18 @@ def ingest_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types found in the topic's messages."""
     return drift.field_usage(TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the topic's messages without an event id have none, to tell broken senders from broken transport."""
+    return drift.missing_id_reasons(TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an id's first message its copies keep coming."""
+    return loads.redelivery_delays(TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def id_respellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored or offered ids that would be counted more than once because senders spell them differently."""
+    return loads.id_respellings(EVENT_BATCHES.read(spark, data_dir), RAW_EVENTS.read(spark, data_dir))
