@@ -143,6 +143,13 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(raw, sample_da
     assert_same_rows(blind.predictions.drop("actual"), result.predictions.drop("actual"))
 
 
+def test_forecast_ignores_lost_and_flooded_days(spark):
+    days = [day for day in range(1, 29) for _ in range({5: 0, 9: 500}.get(day, 2))]
+    sales = [event(f"e{n}", event_type=PURCHASE, event_ts=CUTOFF_MS - day * DAY_MS) for n, day in enumerate(days)]
+    forecast = pandas_of(demand.forecast_demand(frame(spark, sales, EVENT), CUTOFF).predictions).forecast
+    assert list(forecast) == pytest.approx([2] * 14)
+
+
 def test_behaviour_segments_are_tighter_than_activity_quintiles(spark, data_dir):
     events = usable_events(data_dir, "user_key")
     types, by_user = Counter(zip(events.user_key, events.event_type)), events.groupby("user_key")

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, event, frame
 from tillhouse.plans.loading import DatabaseSink, LoadReport, TableSink, load_batch_by_batch, load_events
@@ -60,6 +61,21 @@ def test_a_database_error_is_raised_and_leaves_no_part_of_the_batch(spark, datab
     assert not database_table.has_load("bad")
 
 
+def test_rows_staged_twice_by_a_repeated_task_are_stored_once(spark, database_table, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*args):
+        monkeypatch.undo()
+        write(*args)
+        write(*args)
+
+    rows = [event("a"), event(None), event(None)]
+    database_table.create_if_absent()
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    assert database_table.insert_unseen(frame(spark, rows, EVENT), "repeated") == 3
+    assert_same_rows(database_table.read(), rows)
+
+
 def test_a_database_keeps_long_text_whole(spark, database_table):
     rows = [event("id-" * 300 + " ", event_type="\U0001f381 long " * 9000), event("", event_type=""), event(" ")]
     database_table.create_if_absent()

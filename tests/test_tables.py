@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import Outage, assert_same_rows, failing, frame, plan_of
 from tillhouse.schema import struct_of
@@ -52,7 +51,7 @@ def test_a_read_is_a_snapshot(spark, table):
 
 def test_a_failed_write_shows_nothing(spark, table):
     table.append(frame(spark, ROWS, ROW))
-    breaks_late = spark.range(4, numPartitions=4).select("id", F.when(F.col("id") == 3, F.raise_error("lost")).cast("date").alias("day"))
+    breaks_late = spark.range(4, numPartitions=4).selectExpr("id", "date(if(id = 3, raise_error('lost'), NULL)) AS day")
     for write in (table.append, table.replace):
         with pytest.raises(PySparkException):
             write(breaks_late, "second")
@@ -88,7 +87,13 @@ def test_a_load_id_cannot_name_a_path(spark, table):
 def test_keyed_table_keeps_the_newest_change_through_folding(spark, warehouse, tmp_path):
     schema = struct_of(key="string", value="long")
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], warehouse.view("live", "values"), max_updates=2)
-    updates = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2}, ["b"]), ({None: 3}, ["a"]), ({"b": 4}, []), ({"a": 5}, [None])]
+    updates = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({"a": 2}, ["b"]),
+        ({None: 3}, ["a"]),
+        ({"b": 4}, []),
+        ({"a": 5}, [None]),
+    ]
     expected = {}
     for number, (changed, deleted) in enumerate(updates):
         table.upsert(frame(spark, changed.items(), schema), f"u{number}", frame(spark, zip(deleted), "key string"))

@@ -1,7 +1,7 @@
 """Forecasting each product's daily purchases as its own level times the shop's weekday pattern."""
 
 from datetime import datetime
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,16 @@ BASELINE_DAYS = 28
 # Each weekday's factor starts from this many imagined average days, which steadies it when history is short.
 _PRIOR_DAYS = 4
 
+# A day is a flood above this many times the median day, or a quiet day's purchases if the median is below that.
+_FLOOD_FACTOR = 4
+_QUIET_DAY = 5
+
 
 def forecast_demand(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) -> Evaluated:
     """The `actual` and `forecast` purchases on each day from `cutoff`, for every product purchased before it.
 
-    A product's level is its recency-weighted purchases per average day. Days on which the whole shop has no
-    purchase are taken for missing loads, not for missing demand. The baseline is the mean of the last four weeks.
+    A product's level is its recency-weighted purchases per average day, learned from the shop's ordinary days.
+    The baseline is the mean of the last four weeks.
     """
     day, count = F.col("day"), F.col("count")
     daily = materialize(
@@ -34,15 +38,15 @@ def forecast_demand(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
         .count(),
         "daily-purchases",
     )
-    in_history = day.between(-HISTORY_DAYS, -1)
-    shop_days = dict(daily.where(in_history).groupBy(day).agg(F.sum(count)).collect())
+    shop_totals = daily.where(day.between(-HISTORY_DAYS, -1)).groupBy(day).agg(F.sum(count))
+    shop_days = _ordinary_days(dict(shop_totals.collect()))
     factors = _weekday_factors(shop_days)
-    exposure = sum(_recency(past) * factors[past % 7] for past in sorted(shop_days)) or 1.0
+    exposure = sum(_recency(past) * factors[past % 7] for past in shop_days) or 1.0
 
     products = (
         daily.groupBy("product_key")
         .agg(
-            (total(F.when(in_history, count * _recency(day))) / exposure).alias("level"),
+            (total(F.when(day.isin(list(shop_days)), count * _recency(day))) / exposure).alias("level"),
             (total(F.when(day.between(-BASELINE_DAYS, -1), count)) / BASELINE_DAYS).alias("baseline"),
             F.array(*(total(F.when(day == ahead, count)) for ahead in range(horizon_days))).alias("actuals"),
             F.min(day).alias("first_day"),
@@ -59,6 +63,12 @@ def forecast_demand(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
     return Evaluated(days.select("product_key", "date_key", "actual", "forecast"), "sum of squared errors", *errors)
 
 
+def _ordinary_days(totals: dict[int, int]) -> dict[int, int]:
+    """The days that say something about demand: not those lost by a failed load, nor those flooded by a fault."""
+    flood = _FLOOD_FACTOR * max(median(totals.values() or [0]), _QUIET_DAY)
+    return {day: purchases for day, purchases in sorted(totals.items()) if purchases <= flood}
+
+
 def _recency(day: int | Column) -> float | Column:
     return 2 ** (day / HALF_LIFE_DAYS)
 

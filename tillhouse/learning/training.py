@@ -60,7 +60,7 @@ def judge_ranking(held_out: DataFrame, key: str, outcome: str, probability: Colu
 
     def area(score: Column) -> float:
         scored = held_out.select(score.alias("rawPrediction"), F.col(outcome).cast("double").alias("label"))
-        return BinaryClassificationEvaluator().evaluate(scored)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
 
     predictions = held_out.select(key, outcome, probability.alias("probability"))
     return Evaluated(predictions, "area under the ROC curve", area(probability), area(baseline))

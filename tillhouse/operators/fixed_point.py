@@ -31,12 +31,10 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float = 1e-11,
     recent results that leaves the least change (Anderson, 1965). Only their inner products are collected.
     That needs a fraction of the steps of plain repetition, above all where walks are slow to end.
     """
-    # The base is an ordinary term whose source is null, so that a step is one join and one aggregation.
-    terms = materialize(
-        weights.select("node", "source", "weight").unionByName(bases.select("node", "base"), allowMissingColumns=True),
-        "terms",
-    )
-    state = terms.where(F.col("base").isNotNull()).select("node", F.col("base").alias("value"))
+    # A base rides on a weightless term from its own node, so that a step is one join and one aggregation.
+    own = bases.selectExpr("node", "node AS source", "0D AS weight", "base")
+    terms = materialize(own.union(weights.selectExpr("node", "source", "weight", "0D AS base")), "terms")
+    state = terms.groupBy("node").agg(F.sum("base").alias("value"))
     remembered: list[int] = []
     for number in range(max_passes):
         remembered = [*remembered[1 - REMEMBERED_PASSES :], number]
@@ -49,11 +47,8 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float = 1e-11,
 
 
 def _step(values: DataFrame, terms: DataFrame) -> DataFrame:
-    passed_on = terms.join(values.toDF("source", "value"), "source").select(
-        "node", (F.col("weight") * F.col("value")).alias("term")
-    )
-    own = terms.where(F.col("base").isNotNull()).select("node", "base")
-    return passed_on.union(own).groupBy("node").agg(F.sum("term").alias("value"))
+    term = F.expr("base + weight * value")
+    return terms.join(values.toDF("source", "value"), "source").groupBy("node").agg(F.sum(term).alias("value"))
 
 
 def _run_pass(state: DataFrame, terms: DataFrame, remembered: list[int]) -> tuple[DataFrame, float, np.ndarray]:
@@ -63,11 +58,8 @@ def _run_pass(state: DataFrame, terms: DataFrame, remembered: list[int]) -> tupl
         values = _step(values, terms)
 
     result, change = f"result_{remembered[-1]}", f"change_{remembered[-1]}"
-    relative_change = (F.col(result) - F.col("value")) / F.greatest(F.abs(result), F.lit(1.0))
-    advanced = (
-        state.join(values.toDF("node", result), "node")
-        .withColumn(change, F.col(result) - F.col("value"))
-    )
+    advanced = state.join(values.toDF("node", result), "node").withColumn(change, F.col(result) - F.col("value"))
+    relative_change = F.col(change) / F.greatest(F.abs(result), F.lit(1.0))
     pairs = list(combinations_with_replacement(range(len(remembered)), 2))
     changes = [F.col(f"change_{number}") for number in remembered]
     measured = Observation()

@@ -49,15 +49,16 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
     replace the old ones. Returns them as stored, with their `event_date`.
     """
     loads, stored_bytes = table.loads(), table.size()
-    # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read().select("*", event_date().alias("event_date"), origin.alias("origin"))
-
-    dates = materialize(rows.groupBy("event_date").count(), "date-sizes")
+    dated = table.read().withColumn("event_date", event_date())
+    dates = materialize(dated.groupBy("event_date").count(), "date-sizes")
     row_count, date_count = dates.agg(total(F.col("count")), F.count("*")).first()
-    rows_per_file = max(1, row_count * file_bytes // max(stored_bytes, 1))
+    if not row_count:
+        return dated
+    rows_per_file = max(1, row_count * file_bytes // stored_bytes)
     files = dates.select(F.col("event_date").alias("sized_date"), F.ceil(F.col("count") / rows_per_file).alias("files"))
 
+    # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
+    rows = dated.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     # There is at most one row of `files` per day of the calendar.
     numbered = rows.join(F.broadcast(files), F.col("event_date").eqNullSafe(F.col("sized_date")))
     tasks = row_count // rows_per_file + max(1, min(date_count, table.spark.sparkContext.defaultParallelism))

@@ -147,13 +147,12 @@ class StoredTable(ParquetTable):
         """Add `rows` and return their number. A `load_id` that the table already has adds nothing."""
         if load_id and self.has_load(load_id):
             return 0
-        versions = self._versions()
-        if not versions:
+        if not self.exists():
             return self.replace(rows, load_id)
         had_files = self._data_path() is not None
         pending = f"_pending/{uuid.uuid4().hex}"
         written = self._write(rows, pending)
-        self.folder.rename(pending, f"{versions[-1]}/{_load_folder(load_id or new_load_id())}")
+        self.folder.rename(pending, f"{self._versions()[-1]}/{_load_folder(load_id or new_load_id())}")
         if not had_files:
             # An empty partitioned table has no files, so its view could not name a folder until now.
             self.publish()
