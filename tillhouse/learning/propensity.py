@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT, journey_events, with_next_purchase
-from tillhouse.functions.clock import DAY_MS, epoch_ms, floor_div
+from tillhouse.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_div
 from tillhouse.functions.events import timed_events
-from tillhouse.functions.measures import activity, is_type, total
+from tillhouse.functions.measures import activity, total
 from tillhouse.learning.training import Evaluated, fit_probability, judge_ranking
 from tillhouse.operators.asof import running_as_of
 from tillhouse.operators.sequences import running_sum
@@ -19,6 +19,9 @@ from tillhouse.session import materialize
 # An active day counts half as much this many days later.
 ACTIVITY_HALF_LIFE_DAYS = 10
 
+# More carts than this from one user in one hour share this much weight in training.
+SHOPPER_CARTS_PER_HOUR = 5
+
 
 def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) -> Evaluated:
     """For each user known before `cutoff`: whether they `purchased` in the days from it, and that `probability`.
@@ -54,37 +57,41 @@ def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14
 def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -> Evaluated:
     """For each cart addition from `cutoff` on: whether it `converted` in time, and that `probability`.
 
-    A cart's features are its quantity and how often its user and its product had converted before it. The
-    model learns from carts whose outcome was settled before the cutoff. The baseline is the user's rate alone.
+    A cart's features are its quantity and how often earlier carts of its user, and of its product, converted.
+    The model learns from carts whose outcome was settled before the cutoff. The baseline is the user's rate alone.
+    A script's flood of carts within one hour weighs no more than a shopper's few, in the rates and in training.
     """
-    carts = with_next_purchase(journey_events(raw, CART, "quantity"), journey_events(raw, PURCHASE), within_ms)
-    carts = carts.withColumn("converted", F.col("lag_ms").isNotNull()).drop("purchase_id", "lag_ms")
-
-    # An event becomes known a millisecond after it happened, which keeps a cart from seeing its own instant.
     time = F.col("event_ts")
-    known = timed_events(raw, *SHOPPER_AND_PRODUCT).where(F.col("event_type").isin(CART, PURCHASE))
-    known = known.select("event_id", *SHOPPER_AND_PRODUCT, "event_type", F.try_add(time, F.lit(1)).alias("event_ts"))
-    for owner in ("user", "product"):
-        counts = {
-            f"{owner}_carts": running_sum(is_type(CART).cast("long")),
-            f"{owner}_purchases": running_sum(is_type(PURCHASE).cast("long")),
-        }
-        carts = running_as_of(materialize(carts, "carts"), known, [f"{owner}_key"], "event_ts", **counts)
-        carts = carts.fillna(0, list(counts))
-    carts = materialize(carts, "cart-features")
+    matched = with_next_purchase(journey_events(raw, CART, "quantity"), journey_events(raw, PURCHASE), within_ms)
+    outcomes = {"converted": F.col("lag_ms").isNotNull(), "hour": floor_div(time, HOUR_MS)}
+    settled = materialize(matched.withColumns(outcomes).drop("purchase_id", "lag_ms"), "carts")
+    user_hours, product_hours = (_hourly_outcomes(settled, key) for key in SHOPPER_AND_PRODUCT)
 
+    carts = _with_past_rate(settled, user_hours, "user_key", "user_rate", within_ms, prior_hours=2)
+    carts = _with_past_rate(carts, product_hours, "product_key", "product_rate", within_ms, prior_hours=20)
     features = {
-        "user_rate": _smoothed_rate("user", prior_carts=4),
-        "product_rate": _smoothed_rate("product", prior_carts=20),
-        "user_carts": F.log1p("user_carts"),
+        "user_rate": F.col("user_rate"),
+        "product_rate": F.col("product_rate"),
         "quantity": F.least(F.greatest("quantity", F.lit(0)), F.lit(QUANTITIES[1])),
     }
-    probability = fit_probability(carts.where(time < epoch_ms(cutoff) - within_ms), features, "converted")
+    examples = carts.where(time < epoch_ms(cutoff) - within_ms).join(user_hours, ["user_key", "hour"])
+    weight = F.least(SHOPPER_CARTS_PER_HOUR / F.col("carts"), F.lit(1.0))
+    probability = fit_probability(examples, features, "converted", weight=weight)
     held_out = carts.where(time >= epoch_ms(cutoff))
     return judge_ranking(held_out, "event_id", "converted", probability, baseline=features["user_rate"])
 
 
-def _smoothed_rate(owner: str, prior_carts: int) -> Column:
-    """Purchases per cart, starting from `prior_carts` imagined carts of which half converted."""
-    rate = (F.col(f"{owner}_purchases") + prior_carts / 2) / (F.col(f"{owner}_carts") + prior_carts)
-    return F.least(rate, F.lit(1.0))
+def _hourly_outcomes(carts: DataFrame, key: str) -> DataFrame:
+    share = F.avg(F.col("converted").cast("int")).alias("share")
+    return materialize(carts.groupBy(key, "hour").agg(F.count("*").alias("carts"), share), "hourly-outcomes")
+
+
+def _with_past_rate(
+    carts: DataFrame, hours: DataFrame, key: str, name: str, within_ms: int, prior_hours: int
+) -> DataFrame:
+    """Add the mean share of the key's hours settled by the cart's time, and of `prior_hours` with a share of half."""
+    known = hours.withColumn("event_ts", (F.col("hour") + 1) * HOUR_MS + within_ms)
+    so_far = {"shares": running_sum(F.col("share")), "hours": running_sum(F.lit(1))}
+    totals = running_as_of(carts, known, [key], "event_ts", **so_far).fillna(0, list(so_far))
+    rate = (F.col("shares") + prior_hours / 2) / (F.col("hours") + prior_hours)
+    return materialize(totals.select(*carts.columns, rate.alias(name)), "cart-features")

@@ -33,6 +33,7 @@ def fit_probability(
     outcome: str,
     penalty: float = 0.01,
     non_negative: Collection[str] = (),
+    weight: Column | float = 1.0,
 ) -> Column:
     """Fit a ridge logistic regression of a boolean `outcome`, and return its probability as an expression.
 
@@ -40,18 +41,19 @@ def fit_probability(
     can only raise the probability. Without examples of both outcomes it is their smoothed rate.
     """
     values = F.array(*(feature.cast("double") for feature in features.values()))
-    table = materialize(examples.select(values.alias("values"), F.col(outcome).cast("int").alias("label")), "examples")
+    columns = (values.alias("values"), F.col(outcome).cast("int").alias("label"), F.lit(weight).alias("weight"))
+    table = materialize(examples.select(*columns), "examples")
     count, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
 
-    regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-5)
     if non_negative:
         bounds = [0.0 if name in non_negative else -math.inf for name in features]
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
     model = regression.fit(table.withColumn("features", array_to_vector(F.col("values"))))
 
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features.values(), model.coefficients))
+    terms = (feature.cast("double") * float(slope) for feature, slope in zip(features.values(), model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
