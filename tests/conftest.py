@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.shop import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import BROADCAST_BYTES, SLICE_ROWS, build_session
+from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small inputs take the paths of large ones: nothing fits a broadcast, and hot keys are sliced."""
-    with settings(spark, {BROADCAST_BYTES: -1, SLICE_ROWS: 16, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

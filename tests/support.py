@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.schema import EVENT_FIELDS
-from tillhouse.session import local_rows
+from tillhouse.session import BROADCAST_BYTES, SLICE_ROWS, local_rows
 from tillhouse.statements import statement
 
+# Makes small inputs take the paths of large ones: nothing fits a broadcast, and hot keys are sliced.
+AS_IF_LARGE = {BROADCAST_BYTES: -1, SLICE_ROWS: 16, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 class Outage(Exception):
     """A failure that a test provokes."""

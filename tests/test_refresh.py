@@ -42,6 +42,11 @@ def test_a_clean_refresh_publishes_every_relation(spark, loaded):
         assert spark.table(reopened.catalog_prefix + name).count() == 2
 
 
+def test_a_missing_raw_table_is_an_error(warehouse):
+    with pytest.raises(FileNotFoundError):
+        refresh(warehouse, NOON)
+
+
 def test_a_failed_raw_check_changes_nothing(spark, loaded):
     refresh(loaded, NOON)
     before = contents(loaded)

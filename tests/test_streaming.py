@@ -27,7 +27,7 @@ DELIVERY_ENDS = (utc(2000, 1, 1), utc(2024, 2, 18, 0, 30), utc(2024, 2, 26, 1),
 
 @pytest.fixture
 def inbox(tmp_path):
-    return MessageFolder(str(tmp_path / "inbox"))
+    return MessageFolder(str(tmp_path))
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_ingest_survives_failures_before_and_after_its_write(spark, awkward_data
 def test_quarantine_marts_and_totals_survive_failures(spark, awkward_data, warehouse, inbox, deliveries):
     adopt_events(warehouse, RAW_EVENTS.read(spark, awkward_data))
     totals = live.UserTotals(warehouse)
-    totals.start_from(warehouse.raw_events.read())
+    totals.create_if_absent()
     sink = quarantining_sink(warehouse, [outcome_follower(warehouse), mart_follower(warehouse), totals])
     outages = [failing(warehouse.raw_events, "append"), failing(warehouse.fact_events, "append"), None, None]
     feed(inbox, deliveries, lambda: start_ingest(inbox.stream(spark), sink, warehouse.checkpoint("ingest")), outages)
@@ -141,6 +141,11 @@ def test_a_running_ingest_picks_up_new_messages(spark, warehouse, inbox):
     assert sorted(rows_of(inbox.read(spark).select("partition_no", "log_offset"))) == [(0, 0), (0, 1), (0, 2)]
 
 
+def test_a_missing_message_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        MessageFolder(str(tmp_path / "mistyped")).stream(spark)
+
+
 def test_kafka_is_read_from_the_start_and_past_expired_offsets(spark):
     options = KafkaTopic("broker:9092", "clicks", {"maxOffsetsPerTrigger": "500"}).reader_options()
     assert options == {

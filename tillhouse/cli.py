@@ -19,10 +19,11 @@ from tillhouse.plans.upkeep import DEFAULT_FILE_BYTES, compact_by_date, quaranti
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database, DatabaseEventTable
+from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.topics import KafkaTopic, MessageFolder, Topic
 from tillhouse.streaming.catch_up import ingest_and_refresh
 from tillhouse.streaming.ingest import outcome_follower, quarantining_sink, start_ingest
-from tillhouse.streaming.live import LIVE_TABLES
+from tillhouse.streaming.live import LIVE_TABLES, open_live_tables
 from tillhouse.streaming.monitor import fault_table, start_monitor
 
 Arguments = argparse.Namespace
@@ -57,12 +58,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def refresh_marts(spark: SparkSession, args: Arguments) -> int:
     """Check the raw table, rebuild the marts, update the user history and check the marts."""
-    warehouse, source = _warehouse(spark, args), None
-    if args.jdbc_url:
-        source = warehouse.mirrored_events(_database_table(spark, args).read())
-    elif args.raw_events:
-        source = warehouse.external_events(args.raw_events)
-    return _print_report(refresh(warehouse, args.run_at, source))
+    warehouse = _warehouse(spark, args)
+    return _print_report(refresh(warehouse, args.run_at, _other_source(warehouse, args)))
 
 
 def catch_up(spark: SparkSession, args: Arguments) -> int:
@@ -72,7 +69,8 @@ def catch_up(spark: SparkSession, args: Arguments) -> int:
 
 def check(spark: SparkSession, args: Arguments) -> int:
     """Run the data checks on the stored raw table and marts."""
-    return _print_report(check_warehouse(_warehouse(spark, args)))
+    warehouse = _warehouse(spark, args)
+    return _print_report(check_warehouse(warehouse, _other_source(warehouse, args)))
 
 
 def merge_users(spark: SparkSession, args: Arguments) -> None:
@@ -129,10 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--batches", required=True, help="Parquet events with batch_id and arrival_no")
     options.add_argument("--load-id", help="a name for this load, under which it is safe to retry")
 
-    options = command("refresh", refresh_marts, _warehouse_options, _run_time_option, _database_options)
-    source = options.add_mutually_exclusive_group()
-    source.add_argument("--raw-events", help="build from these Parquet events instead of the warehouse's raw table")
-    source.add_argument("--jdbc-url", help="build from this database's raw.events instead")
+    command("refresh", refresh_marts, _warehouse_options, _source_options, _run_time_option)
+    command("check", check, _warehouse_options, _source_options)
 
     options = command("catch-up", catch_up, _topic_options, _warehouse_options, _run_time_option)
     options.add_argument("--checkpoint", help="where the stream keeps its position; by default in the warehouse")
@@ -143,7 +139,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("compact", compact, _warehouse_options)
     options.add_argument("--file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20, help="default: %(default)s")
 
-    command("check", check, _warehouse_options)
     command("quarantine", quarantine, _warehouse_options)
     command("superseded", superseded, _warehouse_options)
 
@@ -186,6 +181,13 @@ def _database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-properties", type=Path, help="a local file of NAME=VALUE lines, such as the password")
 
 
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group()
+    where.add_argument("--raw-events", help="read these Parquet events instead of the warehouse's raw table")
+    where.add_argument("--jdbc-url", help="read raw.events in this database instead")
+    _database_options(parser)
+
+
 def _target_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--warehouse", help="load the raw table of the warehouse at this location")
@@ -193,7 +195,7 @@ def _target_options(parser: argparse.ArgumentParser) -> None:
     _catalog_option(parser)
     _database_options(parser)
     parser.add_argument("--marts", action="store_true", help="extend the marts with each batch")
-    parser.add_argument("--live", nargs="+", default=[], choices=sorted(LIVE_TABLES), help="tables to keep current")
+    parser.add_argument("--live", nargs="+", default=[], choices=sorted(LIVE_TABLES), help="live tables to start")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -224,10 +226,14 @@ def _database_table(spark: SparkSession, args: Arguments) -> DatabaseEventTable:
     return DatabaseEventTable(spark, Database(args.jdbc_url, _name_values(lines)))
 
 
+def _other_source(warehouse: Warehouse, args: Arguments) -> ParquetTable | None:
+    if args.jdbc_url:
+        return warehouse.mirrored_events(_database_table(warehouse.spark, args).read())
+    return warehouse.external_events(args.raw_events) if args.raw_events else None
+
+
 def _followers(warehouse: Warehouse, args: Arguments) -> list[Follower]:
-    live_tables = [LIVE_TABLES[name](warehouse) for name in args.live]
-    for table in live_tables:
-        table.start_from(warehouse.raw_events.read())
+    live_tables = open_live_tables(warehouse, create=args.live)
     return [*live_tables, mart_follower(warehouse)] if args.marts else live_tables
 
 

@@ -34,6 +34,9 @@ class KeyedTable:
         newest_first = f"PARTITION BY {', '.join(keys)} ORDER BY update_no DESC"
         self._is_current = f"row_number() OVER ({newest_first}) = 1 AND NOT deleted"
 
+    def exists(self) -> bool:
+        return self.changes.exists()
+
     def has_load(self, load_id: str) -> bool:
         return self.changes.has_load(load_id)
 

@@ -82,8 +82,10 @@ class MessageFolder:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # A file stream takes a single file only when it is named by a pattern.
         parent, _, name = Folder(spark, self.path).path.rpartition("/")
+        if not Folder(spark, f"{parent}/").holds(escape_glob(name)):
+            raise FileNotFoundError(f"there are no messages at {self.path}")
+        # A file stream takes a single file only when it is named by a pattern.
         pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
         return spark.readStream.schema(MESSAGE).options(**self.options).parquet(pattern)
 

@@ -6,6 +6,7 @@ from tillhouse.plans.refresh import RefreshReport, refresh
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.ingest import quarantining_sink, start_ingest
+from tillhouse.streaming.live import open_live_tables
 
 
 def ingest_and_refresh(
@@ -13,5 +14,7 @@ def ingest_and_refresh(
 ) -> RefreshReport:
     """Ingest what the topic has gained since the last run, quarantining messages without an id, and refresh."""
     checkpoint = checkpoint or warehouse.checkpoint("ingest")
-    start_ingest(topic.stream(warehouse.spark), quarantining_sink(warehouse), checkpoint).awaitTermination()
+    sink = quarantining_sink(warehouse, open_live_tables(warehouse))
+    start_ingest(topic.stream(warehouse.spark), sink, checkpoint).awaitTermination()
+    warehouse.raw_events.create_if_absent()
     return refresh(warehouse, run_at)

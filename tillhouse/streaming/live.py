@@ -6,6 +6,7 @@ and cart on the executors for good. A batch looks up the rows it touches and wri
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,10 +44,11 @@ class LiveTable(ABC):
         if not self.table.has_load(offer.load_id):
             self.add(inserted, offer.size, offer.load_id)
 
-    def start_from(self, stored_events: DataFrame) -> None:
-        """Build the table from the events that were stored before it existed. Does nothing once it does."""
-        if not self.table.changes.exists():
-            self.add(stored_events, stored_events.count(), "stored-events")
+    def create_if_absent(self) -> None:
+        """Build the table from the events that the raw table already holds."""
+        if not self.table.exists():
+            stored = self.warehouse.raw_events.read()
+            self.add(stored, stored.count(), "stored-events")
 
     @abstractmethod
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
@@ -130,10 +132,10 @@ class TrendingProducts(LiveTable):
     keys = ("window_start", "place")
     places = 3
 
-    def start_from(self, stored_events: DataFrame) -> None:
-        """Stored events do not say when they arrived, so trends start with the stream."""
-
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+        if "appended_at" not in events.columns:
+            # Stored and backfilled events are not known to be on time, so only streamed ones make a trend.
+            return
         counts = WindowViews(self.warehouse)
         counts.add(events, at_most, load_id)
         touched = counts.table.lookup(counts.windowed(events), ["window_start"], counts.windows_per_view * at_most)
@@ -260,3 +262,12 @@ class CartConversions(LiveTable):
 LIVE_TABLES: dict[str, type[LiveTable]] = {
     table.name: table for table in (HourlyKpis, SegmentRevenue, TrendingProducts, UserTotals, Sessions, CartConversions)
 }
+
+
+def open_live_tables(warehouse: Warehouse, create: Collection[str] = ()) -> list[LiveTable]:
+    """The live tables that a load must update: those that exist, and the named ones, which are created."""
+    tables = [table(warehouse) for table in LIVE_TABLES.values()]
+    in_use = [live for live in tables if live.name in create or live.table.exists()]
+    for live in in_use:
+        live.create_if_absent()
+    return in_use

@@ -139,9 +139,8 @@ def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime totals, built from the raw events and upserted from the topic."""
-    warehouse = _holding_raw_events(spark, data_dir)
-    totals = live.UserTotals(warehouse)
-    totals.start_from(warehouse.raw_events.read())
+    totals = live.UserTotals(_holding_raw_events(spark, data_dir))
+    totals.create_if_absent()
     return _kept_current(totals, data_dir)
 
 
