@@ -43,7 +43,7 @@ def test_a_blocked_refresh_fails_until_it_is_unblocked(spark, run, stored, wareh
 
     batches = stored("batches", [(0, 0, *event("b", product_key=2))], OFFERED_EVENT)
     extracts = stored("extracts", [(1, "USER-1", "User 1", "Premium", utc(2024, 3, 3))], USER_EXTRACT)
-    assert run("load", *at_warehouse, "--batches", batches, "--marts") == 0
+    assert run("load", *at_warehouse, "--batches", batches, "--load-id", "backfill", "--marts") == 0
     assert run("merge-users", *at_warehouse, "--extracts", extracts) == 0
     assert run("check", *at_warehouse) == 0
 
@@ -62,7 +62,7 @@ def test_a_blocked_refresh_fails_until_it_is_unblocked(spark, run, stored, wareh
 def test_marts_can_be_built_from_a_database(spark, run, stored, warehouse, at_warehouse):
     database = "--jdbc-url", embedded_database(spark).url
     batches = stored("batches", [(0, 0, *event("a")), (1, 1, *event("a", quantity=2))], OFFERED_EVENT)
-    assert run("load", *database, "--batches", batches) == 0
+    assert run("load", *database, "--batches", batches, "--load-id", "backfill") == 0
     assert run("refresh", *at_warehouse, *database) == 0
     assert_same_rows(warehouse.fact_events.read().select("event_id", "quantity"), [("a", 0)])
 

@@ -125,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("load", load, _target_options)
     options.add_argument("--batches", required=True, help="Parquet events with batch_id and arrival_no")
-    options.add_argument("--load-id", help="a name for this load, under which it is safe to retry")
+    options.add_argument("--load-id", required=True, help="a new name for this load, and the same for its retries")
 
     command("refresh", refresh_marts, _warehouse_options, _source_options, _run_time_option)
     command("check", check, _warehouse_options, _source_options)

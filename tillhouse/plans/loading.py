@@ -102,8 +102,8 @@ def load_events(
 ) -> LoadReport:
     """Offer `rows` to `sink` as one batch. An empty batch does nothing, not even create the table.
 
-    Rows that have an id are never stored twice. Retrying under the same `load_id` does not repeat the rows
-    without one either.
+    Rows that have an id are never stored twice. Retry a failed load under the same `load_id`, so that rows
+    without one, and whatever the sink's followers had already written, are not repeated either.
     """
     offer = Offer(load_id or new_load_id(), rows, order, rows.count())
     inserted = sink.insert_if_absent(offer) if offer.size and not sink.has_load(offer.load_id) else 0

@@ -45,8 +45,10 @@ class LiveTable(ABC):
             self.add(inserted, offer.size, offer.load_id)
 
     def create_if_absent(self) -> None:
-        """Build the table from the events that the raw table already holds."""
-        if not self.table.exists():
+        """Build the table from the events that the raw table already holds; only publish it if it exists."""
+        if self.table.exists():
+            self.table.publish()
+        else:
             stored = self.warehouse.raw_events.read()
             self.add(stored, stored.count(), "stored-events")
 
@@ -241,19 +243,17 @@ class CartConversions(LiveTable):
         carts, purchases = journey_events(events, CART), journey_events(events, PURCHASE)
         stored_purchases = journey_events(self.warehouse.raw_events.read(), PURCHASE).withColumn("period", period)
         earlier_arrivals = semi_join(stored_purchases, in_periods(carts, 1), place, 2 * at_most).drop("period")
+        reopened = self.table.lookup(in_periods(purchases, -1), place, 2 * at_most)
 
         # A stored cart near a new purchase is matched again, with its present match among the candidates.
-        reopened = self.table.lookup(in_periods(purchases, -1), place, 2 * at_most)
         cart_ms = F.unix_millis("cart_ts")
-        matched = with_next_purchase(
-            carts.union(reopened.select("cart_id", *SHOPPER_AND_PRODUCT, cart_ms)),
-            purchases.unionByName(earlier_arrivals).union(
-                reopened.select("purchase_id", *SHOPPER_AND_PRODUCT, cart_ms + F.col("lag_ms"))
-            ),
-            self.within_ms,
-        )
-        renamed = {"cart_id": F.col("event_id"), "cart_ts": F.timestamp_millis("event_ts"), "period": period}
-        self.table.upsert(matched.withColumns(renamed), load_id)
+        old_carts = reopened.select("cart_id", *SHOPPER_AND_PRODUCT, cart_ms)
+        old_matches = reopened.select("purchase_id", *SHOPPER_AND_PRODUCT, cart_ms + F.col("lag_ms"))
+        with cached(reopened), cached(earlier_arrivals):
+            candidates = purchases.unionByName(earlier_arrivals).union(old_matches)
+            matched = with_next_purchase(carts.union(old_carts), candidates, self.within_ms)
+            renamed = {"cart_id": F.col("event_id"), "cart_ts": F.timestamp_millis("event_ts"), "period": period}
+            self.table.upsert(matched.withColumns(renamed), load_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("period")
