@@ -32,7 +32,8 @@ def at_warehouse(warehouse):
 def test_a_blocked_refresh_fails_until_it_is_unblocked(spark, run, stored, warehouse, at_warehouse, tmp_path):
     topic = "--folder", tmp_path / "topic"
     assert run("publish", *topic, "--events", stored("events", [event("a"), event("a"), event(None)], EVENT)) == 0
-    assert run("ingest", *topic, *at_warehouse, "--checkpoint", tmp_path / "position", "--live", *LIVE_TABLES) == 0
+    upkeep = "--marts", "--live", *LIVE_TABLES
+    assert run("ingest", *topic, *at_warehouse, "--checkpoint", tmp_path / "position", *upkeep) == 0
     assert run("monitor", *topic, *at_warehouse, "--checkpoint", tmp_path / "watch") == 0
     assert run("refresh", *at_warehouse) == 1
     assert run("check", *at_warehouse) == 1
@@ -43,7 +44,8 @@ def test_a_blocked_refresh_fails_until_it_is_unblocked(spark, run, stored, wareh
 
     batches = stored("batches", [(0, 0, *event("b", product_key=2))], OFFERED_EVENT)
     extracts = stored("extracts", [(1, "USER-1", "User 1", "Premium", utc(2024, 3, 3))], USER_EXTRACT)
-    assert run("load", *at_warehouse, "--batches", batches, "--load-id", "backfill", "--marts") == 0
+    assert run("load", *at_warehouse, "--batches", batches, "--load-id", "backfill") == 0
+    assert run("update-marts", *at_warehouse) == 0
     assert run("merge-users", *at_warehouse, "--extracts", extracts) == 0
     assert run("check", *at_warehouse) == 0
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import Outage, assert_same_rows, event, failing, frame, rows_of, utc
 from tillhouse.functions.clock import DAY_MS
 from tillhouse.plans import models
-from tillhouse.plans.loading import TableSink, load_events
-from tillhouse.plans.marts import adopt_events, mart_follower
+from tillhouse.plans.marts import update_marts
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.upkeep import RewriteAborted, compact_by_date, quarantine_unkeyed_events
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.schema import EVENT, OFFERED_EVENT
+from tillhouse.schema import EVENT
 
 NOON, ONE = utc(2024, 3, 1, 12), utc(2024, 3, 1, 13)
 CLEAN = [event("a"), event("b", user_key=2, product_key=2, event_ts=0)]
@@ -77,23 +76,39 @@ def test_a_retry_after_a_stop_midway_ends_like_a_clean_run(spark, loaded):
     assert contents(reopened) == contents(undisturbed)
 
 
-def test_a_backfill_extends_the_marts_once_without_rewriting_them(spark, warehouse):
-    adopt_events(warehouse, frame(spark, CLEAN, EVENT))
-    first_files = set(warehouse.fact_events.read().inputFiles())
-    late = [event("a", event_ts=5 * DAY_MS), event("c", product_key=None, event_ts=None), event("d", product_key=7)]
-    offered = frame(spark, [(n, 0, *row) for n, row in enumerate(late)], OFFERED_EVENT)
-    sink = TableSink(warehouse.raw_events, followers=[mart_follower(warehouse)])
-
-    with failing(warehouse.raw_events, "append"), pytest.raises(Outage):
-        load_events(sink, offered, load_id="backfill")
-    load_events(sink, offered, load_id="backfill")
-    load_events(sink, offered, load_id="once-more")
-
-    staged = models.stage(frame(spark, CLEAN + late[1:], EVENT))
+def assert_marts_hold(warehouse: Warehouse, events: list[tuple]) -> None:
+    staged = models.stage(frame(warehouse.spark, events, EVENT))
     assert_same_rows(warehouse.fact_events.read(), models.event_fact(staged))
     assert_same_rows(warehouse.dim_product.read(), models.product_dimension(staged))
     assert_same_rows(warehouse.dim_date.read(), models.date_dimension(staged))
-    assert first_files < set(warehouse.fact_events.read().inputFiles())
+
+
+def test_an_update_extends_the_marts_once_without_rewriting_them(spark, loaded):
+    refresh(loaded, NOON)
+    first_files = set(loaded.fact_events.read().inputFiles())
+    late = [event("c", product_key=None, event_ts=None), event("d", product_key=7, event_ts=5 * DAY_MS)]
+
+    loaded.raw_events.append(frame(spark, [late[0], event(None, product_key=99)], EVENT))
+    with failing(loaded.fact_events, "append"), pytest.raises(Outage):
+        update_marts(loaded)
+    loaded.raw_events.append(frame(spark, late[1:], EVENT))
+    assert [update_marts(loaded) for _ in range(2)] == [2, 0]
+
+    assert_marts_hold(loaded, CLEAN + late)
+    assert first_files < set(loaded.fact_events.read().inputFiles())
+
+
+def test_compaction_forces_a_rebuild_only_of_marts_that_were_behind(spark, loaded):
+    raw = loaded.raw_events
+    assert update_marts(loaded) == 2
+    compact_by_date(raw)
+    raw.append(frame(spark, [event("c")], EVENT))
+    assert update_marts(loaded) == 1
+
+    raw.append(frame(spark, [event("d", product_key=7)], EVENT))
+    compact_by_date(raw)
+    assert update_marts(loaded) == 4
+    assert_marts_hold(loaded, [*CLEAN, event("c"), event("d", product_key=7)])
 
 
 def test_quarantining_loses_and_doubles_nothing_when_retried(spark, loaded):

@@ -12,7 +12,7 @@ from tillhouse.functions.events import identified_events
 from tillhouse.functions.messages import decode_events, encode_events
 from tillhouse.plans import models
 from tillhouse.plans.loading import DatabaseSink, TableSink
-from tillhouse.plans.marts import adopt_events, mart_follower
+from tillhouse.plans.marts import update_marts
 from tillhouse.schema import EVENT, MESSAGE
 from tillhouse.sources.database import DatabaseEventTable, embedded_database
 from tillhouse.sources.inputs import RAW_EVENTS, TOPIC_MESSAGES, USER_HISTORY
@@ -63,15 +63,19 @@ def test_ingest_survives_failures_before_and_after_its_write(spark, awkward_data
 
 
 def test_quarantine_marts_and_totals_survive_failures(spark, awkward_data, warehouse, inbox, deliveries):
-    adopt_events(warehouse, RAW_EVENTS.read(spark, awkward_data))
-    totals = live.UserTotals(warehouse)
-    totals.create_if_absent()
-    sink = quarantining_sink(warehouse, [outcome_follower(warehouse), mart_follower(warehouse), totals])
+    warehouse.raw_events.append(identified_events(RAW_EVENTS.read(spark, awkward_data)))
+    (totals,) = live.open_live_tables(warehouse, create=["user_totals"])
+    sink = quarantining_sink(warehouse, [outcome_follower(warehouse), totals])
+
+    def start(stream="ingest"):
+        checkpoint = warehouse.checkpoint(stream)
+        return start_ingest(inbox.stream(spark), sink, checkpoint, on_batch=lambda _: update_marts(warehouse))
+
     outages = [failing(warehouse.raw_events, "append"), failing(warehouse.fact_events, "append"), None, None]
-    feed(inbox, deliveries, lambda: start_ingest(inbox.stream(spark), sink, warehouse.checkpoint("ingest")), outages)
+    feed(inbox, deliveries, start, outages)
     assert_matches_statement(warehouse.message_outcomes.read(), "stream_ingest_quarantine", awkward_data)
 
-    start_ingest(inbox.stream(spark), sink, warehouse.checkpoint("replay")).awaitTermination()
+    start("replay").awaitTermination()
     unkeyed = decode_events(inbox.read(spark)).where("event_id IS NULL").select(*MESSAGE.names)
     assert_same_rows(warehouse.quarantined_messages.read(), unkeyed)
     assert_matches_statement(totals.read(), "stream_user_totals", awkward_data)

@@ -12,7 +12,7 @@ from tillhouse import schema
 from tillhouse.catalogue import named_queries
 from tillhouse.functions.messages import encode_events
 from tillhouse.plans.loading import DatabaseSink, EventSink, Follower, TableSink, load_batch_by_batch, load_events
-from tillhouse.plans.marts import mart_follower
+from tillhouse.plans.marts import update_marts
 from tillhouse.plans.refresh import RefreshReport, check_warehouse, refresh
 from tillhouse.plans.snapshots import apply_extracts
 from tillhouse.plans.upkeep import DEFAULT_FILE_BYTES, compact_by_date, quarantine_unkeyed_events
@@ -36,7 +36,9 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into the raw table, storing each event id once."""
-    start_ingest(_topic(args).stream(spark), _ingest_sink(spark, args), args.checkpoint, args.every).awaitTermination()
+    messages, sink = _topic(args).stream(spark), _ingest_sink(spark, args)
+    on_batch = (lambda _: extend_marts(spark, args)) if args.marts else None
+    start_ingest(messages, sink, args.checkpoint, args.every, on_batch).awaitTermination()
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -52,7 +54,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
         load_batch_by_batch(DatabaseSink(_database_table(spark, args)), batches, args.load_id)
     else:
         warehouse = _warehouse(spark, args)
-        sink = TableSink(warehouse.raw_events, followers=_followers(warehouse, args))
+        sink = TableSink(warehouse.raw_events, open_live_tables(warehouse))
         load_events(sink, batches, load_id=args.load_id)
 
 
@@ -62,6 +64,11 @@ def refresh_marts(spark: SparkSession, args: Arguments) -> int:
     return _print_report(refresh(warehouse, args.run_at, _other_source(warehouse, args)))
 
 
+def extend_marts(spark: SparkSession, args: Arguments) -> None:
+    """Add what the raw table has gained to the marts, without rebuilding them."""
+    print(f"{update_marts(_warehouse(spark, args))} fact rows written")
+
+
 def catch_up(spark: SparkSession, args: Arguments) -> int:
     """Ingest what the topic has gained, with a quarantine, and then refresh."""
     return _print_report(ingest_and_refresh(_topic(args), _warehouse(spark, args), args.run_at, args.checkpoint))
@@ -120,6 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("ingest", ingest, _topic_options, _target_options, _stream_options)
     options.add_argument("--quarantine", action="store_true", help="divert messages without an event id")
     options.add_argument("--outcomes", action="store_true", help="quarantine, and record every message's outcome")
+    options.add_argument("--marts", action="store_true", help="update the marts after each batch")
+    options.add_argument("--live", nargs="+", default=[], choices=sorted(LIVE_TABLES), help="live tables to start")
 
     command("monitor", monitor, _topic_options, _warehouse_options, _stream_options)
 
@@ -128,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--load-id", required=True, help="a new name for this load, and the same for its retries")
 
     command("refresh", refresh_marts, _warehouse_options, _source_options, _run_time_option)
+    command("update-marts", extend_marts, _warehouse_options)
     command("check", check, _warehouse_options, _source_options)
 
     options = command("catch-up", catch_up, _topic_options, _warehouse_options, _run_time_option)
@@ -194,8 +204,6 @@ def _target_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--jdbc-url", help="load raw.events in this database")
     _catalog_option(parser)
     _database_options(parser)
-    parser.add_argument("--marts", action="store_true", help="extend the marts with each batch")
-    parser.add_argument("--live", nargs="+", default=[], choices=sorted(LIVE_TABLES), help="live tables to start")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -232,16 +240,11 @@ def _other_source(warehouse: Warehouse, args: Arguments) -> ParquetTable | None:
     return warehouse.external_events(args.raw_events) if args.raw_events else None
 
 
-def _followers(warehouse: Warehouse, args: Arguments) -> list[Follower]:
-    live_tables = open_live_tables(warehouse, create=args.live)
-    return [*live_tables, mart_follower(warehouse)] if args.marts else live_tables
-
-
 def _ingest_sink(spark: SparkSession, args: Arguments) -> EventSink:
     if args.jdbc_url:
         return DatabaseSink(_database_table(spark, args))
     warehouse = _warehouse(spark, args)
-    followers = _followers(warehouse, args)
+    followers: list[Follower] = [*open_live_tables(warehouse, create=args.live)]
     if args.outcomes:
         followers.append(outcome_follower(warehouse))
     if args.quarantine or args.outcomes:

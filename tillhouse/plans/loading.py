@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import first_write_wins, new_rows
+from tillhouse.operators.dedup import first_write_wins, new_rows, split_by_key
 from tillhouse.schema import OFFER_ORDER
 from tillhouse.session import cached, run_together
 from tillhouse.sources.database import DatabaseEventTable
@@ -58,17 +58,20 @@ class EventSink(Protocol):
 
 @dataclass(frozen=True)
 class TableSink:
-    """Loads a stored table. Rows without an id are all kept, unless `require_id` leaves them to a follower."""
+    """Loads a stored table. Rows without an id are all stored, unless there is a `divert` to take them instead."""
 
     table: StoredTable
-    require_id: bool = False
     followers: Sequence[Follower] = ()
+    divert: Callable[[Offer, DataFrame], object] | None = None
 
     def has_load(self, load_id: str) -> bool:
         return self.table.has_load(load_id)
 
     def insert_if_absent(self, offer: Offer) -> int:
-        rows = offer.rows.where(F.col("event_id").isNotNull()) if self.require_id else offer.rows
+        rows = offer.rows
+        if self.divert:
+            rows, unkeyed = split_by_key(rows, "event_id")
+            self.divert(offer, unkeyed)
         rows = rows.select(*offer.order, *(name for name in self.table.schema.names if name not in offer.order))
         if self.table.exists():
             inserted = new_rows(rows, self.table.read(), "event_id", offer.order, offer.size)

@@ -1,23 +1,23 @@
-"""Writing the marts: in full from staging, or by adding what newly loaded events bring."""
+"""Writing the marts: in full from staging, or by adding what the raw table has gained since.
+
+Each write to the fact carries, as its load id, the raw table's position that it brings the fact up to. The rows
+and the record of having added them thus take effect together.
+"""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.events import identified_events
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans import models
-from tillhouse.plans.loading import Follower, Offer
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.tables import StoredTable
 
-
-def _fact_by_date(staged: DataFrame) -> DataFrame:
-    """The fact of a raw table, whose ids are unique, laid out for few files per date. Large dates are split."""
-    return models.event_fact(staged, ids_are_unique=True).hint("rebalance", "date_key")
+_THROUGH = "through-"
 
 
-def rebuild_fact(warehouse: Warehouse, staged: DataFrame) -> int:
-    return warehouse.fact_events.replace(_fact_by_date(staged))
+def rebuild_fact(warehouse: Warehouse, staged: DataFrame, raw_position: int = 0) -> int:
+    return warehouse.fact_events.replace(_fact_by_date(staged), f"{_THROUGH}{raw_position}")
 
 
 def rebuild_products(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -28,52 +28,48 @@ def rebuild_dates(warehouse: Warehouse, staged: DataFrame) -> int:
     return warehouse.dim_date.replace(models.date_dimension(staged))
 
 
-def rebuild_marts(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
-    """Replace the fact and both dimensions from a staged raw table, and return their row counts by name."""
-    steps = {
-        "fact_events": lambda: rebuild_fact(warehouse, staged),
-        "dim_product": lambda: rebuild_products(warehouse, staged),
-        "dim_date": lambda: rebuild_dates(warehouse, staged),
-    }
-    return dict(zip(steps, run_together(warehouse.spark, steps.values())))
-
-
-def adopt_events(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Start an empty warehouse from another raw table: store its events that have an id and build their marts."""
-    events = identified_events(raw)
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.raw_events.append(events, "adopted"),
-            lambda: rebuild_marts(warehouse, models.stage(events)),
-        ],
+def rebuild_marts(warehouse: Warehouse, staged: DataFrame, raw_position: int = 0) -> dict[str, int]:
+    """Replace both dimensions and then the fact from a staged raw table, and return their row counts by name."""
+    products, dates = run_together(
+        warehouse.spark, [lambda: rebuild_products(warehouse, staged), lambda: rebuild_dates(warehouse, staged)]
     )
+    return {"dim_product": products, "dim_date": dates, "fact_events": rebuild_fact(warehouse, staged, raw_position)}
 
 
-def extend_marts(warehouse: Warehouse, new_events: DataFrame, load_id: str) -> None:
-    """Add raw events with ids that the fact lacks, without reading or rewriting the stored fact.
+def update_marts(warehouse: Warehouse) -> int:
+    """Make the marts equal to a rebuild from the raw rows that have an id, and return the fact rows written.
 
-    Dimension members are written before the fact rows that point at them. Repeating a `load_id` adds nothing.
+    Only the raw table's new loads are read, however old their events are, and the stored fact is neither read
+    nor rewritten. Marts that do not exist yet, or were behind when the raw table was rewritten, are rebuilt.
+    Dimension members are written before the fact rows that point at them, and a retry doubles nothing.
     """
-    staged = models.stage(new_events)
-
-    def add_members(table: StoredTable, members: DataFrame, key: str) -> None:
-        table.append(null_safe_join(members, table.read().select(key), [key], "left_anti"), load_id)
+    built_through = _built_through(warehouse.fact_events)
+    raw = warehouse.raw_events.snapshot(since=built_through)
+    staged = models.stage(identified_events(raw.rows))
+    if raw.is_whole:
+        return rebuild_marts(warehouse, staged, raw.position)["fact_events"]
+    if raw.position == built_through:
+        return 0
 
     run_together(
         warehouse.spark,
         [
-            lambda: add_members(warehouse.dim_product, models.product_dimension(staged), "product_key"),
-            lambda: add_members(warehouse.dim_date, models.date_dimension(staged), "event_date"),
+            lambda: _add_members(warehouse.dim_product, models.product_dimension(staged), "product_key"),
+            lambda: _add_members(warehouse.dim_date, models.date_dimension(staged), "event_date"),
         ],
     )
-    warehouse.fact_events.append(_fact_by_date(staged), load_id)
+    return warehouse.fact_events.append(_fact_by_date(staged), f"{_THROUGH}{raw.position}")
+
 
+def _built_through(fact: StoredTable) -> int:
+    loads = fact.loads()
+    return int(loads[-1].load_id.removeprefix(_THROUGH)) if loads else 0
 
-def mart_follower(warehouse: Warehouse) -> Follower:
-    """Keeps the marts equal to a full rebuild from the raw rows that have an id, as a sink loads them."""
 
-    def follow(offer: Offer, inserted: DataFrame) -> None:
-        extend_marts(warehouse, identified_events(inserted), offer.load_id)
+def _add_members(dimension: StoredTable, members: DataFrame, key: str) -> None:
+    dimension.append(null_safe_join(members, dimension.read().select(key), [key], "left_anti"))
 
-    return follow
+
+def _fact_by_date(staged: DataFrame) -> DataFrame:
+    """The fact of a raw table, whose ids are unique, laid out for few files per date. Large dates are split."""
+    return models.event_fact(staged, ids_are_unique=True).hint("rebalance", "date_key")

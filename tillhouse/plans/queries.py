@@ -209,7 +209,8 @@ def warehouse_refresh_recovery(spark: SparkSession, data_dir: str, first_run_at:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a backfill of the event batches has been added to the marts without a rebuild."""
     warehouse = Warehouse.scratch(spark)
-    marts.adopt_events(warehouse, RAW_EVENTS.read(spark, data_dir))
-    sink = TableSink(warehouse.raw_events, require_id=True, followers=[marts.mart_follower(warehouse)])
-    load_events(sink, EVENT_BATCHES.read(spark, data_dir), load_id="backfill")
+    warehouse.raw_events.append(identified_events(RAW_EVENTS.read(spark, data_dir)))
+    marts.update_marts(warehouse)
+    load_events(TableSink(warehouse.raw_events), identified_events(EVENT_BATCHES.read(spark, data_dir)))
+    marts.update_marts(warehouse)
     return warehouse.fact_events.read()

@@ -15,7 +15,7 @@ from tillhouse.plans.snapshots import snapshot_users
 from tillhouse.plans.warehouse import MART_CHECKS, RAW_CHECKS, Warehouse
 from tillhouse.schema import struct_of
 from tillhouse.session import local_rows, run_together
-from tillhouse.sources.tables import ParquetTable
+from tillhouse.sources.tables import ParquetTable, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +67,9 @@ def refresh(
     Every table is replaced in one step, so running again after a stop midway ends in the same state.
     """
     source = source or _own_raw_table(warehouse)
-    # One listing of the raw table serves the whole run: events that arrive meanwhile cannot slip past the gate.
-    raw = source.read()
-    gate = _checked({"raw_events": raw}, raw_checks)
+    # One snapshot of the raw table serves the whole run: events that arrive meanwhile cannot slip past the gate.
+    raw = source.snapshot()
+    gate = _checked({"raw_events": raw.rows}, raw_checks)
     if any(step.status == FAIL for step in gate):
         builds = [Step(relation, "", BUILD, SKIPPED, None) for relation in BUILT_RELATIONS]
         verdicts = [Step(check.relation, check.column, check.name, SKIPPED, None) for check in mart_checks]
@@ -104,13 +104,17 @@ def _checked(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> lis
     return [Step(row.relation, row.column_name, row.check_name, row.status, row.failures) for row in one_row_per_check]
 
 
-def _build(warehouse: Warehouse, source: ParquetTable, raw: DataFrame, run_at: datetime) -> dict[str, int]:
+def _build(warehouse: Warehouse, source: ParquetTable, raw: Snapshot, run_at: datetime) -> dict[str, int]:
     def publish_staging() -> int:
         warehouse.publish_staging(source)
-        return raw.count()
+        return raw.rows.count()
 
     staged_rows, mart_rows, history_rows = run_together(
         warehouse.spark,
-        [publish_staging, lambda: rebuild_marts(warehouse, stage(raw)), lambda: snapshot_users(warehouse, raw, run_at)],
+        [
+            publish_staging,
+            lambda: rebuild_marts(warehouse, stage(raw.rows), raw.position),
+            lambda: snapshot_users(warehouse, raw.rows, run_at),
+        ],
     )
     return {"stg_events": staged_rows, **mart_rows, "dim_user_snapshot": history_rows}

@@ -1,6 +1,5 @@
 """Jobs that rewrite the raw table. Stop its loaders first; a rewrite gives up if it sees one at work."""
 
-import hashlib
 import math
 from collections.abc import Callable
 
@@ -13,7 +12,7 @@ from tillhouse.operators.dedup import split_by_key
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import struct_of
 from tillhouse.session import materialize
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import Load, StoredTable
 
 DEFAULT_FILE_BYTES = 256 << 20
 
@@ -28,7 +27,7 @@ class RewriteAborted(RuntimeError):
 def quarantine_unkeyed_events(warehouse: Warehouse) -> int:
     """Move the raw rows without an id, which block every refresh, to a quarantine. Returns their number.
 
-    The quarantine is written first and under an id of the table's present state, so a retry after a stop
+    The quarantine is written first and under the raw table's present position, so a retry after a stop
     midway neither loses rows nor quarantines them twice.
     """
     raw = warehouse.raw_events
@@ -36,8 +35,7 @@ def quarantine_unkeyed_events(warehouse: Warehouse) -> int:
     keyed, unkeyed = split_by_key(raw.read(), "event_id")
     moved = unkeyed.count()
     if moved:
-        state = hashlib.sha256("\n".join(loads).encode()).hexdigest()[:32]
-        warehouse.quarantined_events.append(unkeyed, f"from-{state}")
+        warehouse.quarantined_events.append(unkeyed, f"through-{loads[-1].number}")
         raw.replace(keyed, verify=_holds_exactly(keyed.count(), raw, loads))
     return moved
 
@@ -59,8 +57,7 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
 
     # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
     rows = dated.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    # There is at most one row of `files` per day of the calendar.
-    numbered = rows.join(F.broadcast(files), F.col("event_date").eqNullSafe(F.col("sized_date")))
+    numbered = rows.join(files, F.col("event_date").eqNullSafe(F.col("sized_date")))
     tasks = row_count // rows_per_file + max(1, min(date_count, table.spark.sparkContext.defaultParallelism))
     arranged = numbered.repartition(tasks, "event_date", F.pmod("origin", "files"))
 
@@ -74,7 +71,7 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
     return by_date.read()
 
 
-def _holds_exactly(expected: int, table: StoredTable, loads: list[str]) -> Callable[[DataFrame], None]:
+def _holds_exactly(expected: int, table: StoredTable, loads: list[Load]) -> Callable[[DataFrame], None]:
     def verify(written: DataFrame) -> None:
         found = written.count()
         if found != expected:

@@ -14,7 +14,8 @@ from tillhouse.plans.models import STAGING_COLUMNS
 from tillhouse.session import scratch_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.tables import ParquetTable, StoredTable, View
+from tillhouse.sources.tables import ParquetTable, StoredTable
+from tillhouse.sources.views import View
 
 RAW_CHECKS = (
     Unique("raw_events", "event_id"),
@@ -70,7 +71,7 @@ class Warehouse:
 
     def table(self, namespace: str, name: str, columns: StructType, partition_by: str | None = None) -> StoredTable:
         path = f"{self.location}/{namespace}/{name}"
-        return StoredTable(self.spark, path, columns, partition_by=partition_by, view=self.view(namespace, name))
+        return StoredTable(self.spark, path, columns, self.view(namespace, name), partition_by)
 
     def live_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/live/{name}", columns, keys, self.view("live", name))

@@ -63,15 +63,14 @@ def lateness(messages: DataFrame, late_after_ms: int = HOUR_MS, percents: Sequen
         "delays",
     )
     delay, count = F.col("delay"), F.col("count")
-    dates = histogram.groupBy("append_date").agg(F.sum(count).alias("messages"))
+    dates = materialize(histogram.groupBy("append_date").agg(F.sum(count).alias("messages")), "dates")
     ranked = Sequences.of(histogram, ["append_date"], ["delay"]).with_running(at_most=running_sum(count)).rows
     percentiles = (
         F.min(F.when(F.col("at_most") * 100 >= F.col("messages") * percent, delay)).alias(f"p{percent}_ms")
         for percent in percents
     )
-    # There is at most one row of `dates` per day of the calendar.
     return (
-        ranked.join(F.broadcast(dates), "append_date")
+        ranked.join(dates, "append_date")
         .groupBy("append_date", "messages")
         .agg(
             total(F.when(delay < 0, count)).alias("early"),

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import semi_join
 from tillhouse.schema import struct_of
-from tillhouse.sources.tables import StoredTable, View
+from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.views import View
 
 # After this many updates the changes are folded together, which also bounds the stored rows of one key.
 MAX_UPDATES = 24

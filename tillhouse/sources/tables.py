@@ -1,6 +1,6 @@
 """Parquet tables whose writes become visible at once and can be repeated safely.
 
-A stored table is a folder of the form ``version-<n>/load=<id>/*.parquet``. Rows are first written under
+A stored table is a folder of the form ``version-<n>/load=<number>-<id>/*.parquet``. Rows are first written under
 ``_pending`` and then renamed into place: an append adds a load to the newest version, and a replacement adds
 a version. Readers therefore never see half a write, and a job may replace the table that it is reading.
 
@@ -10,7 +10,7 @@ Nothing is ever deleted; `StoredTable.superseded` lists what a retention policy
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,16 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder, escape_glob
+from tillhouse.sources.views import View, select_parquet
 
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _load_folder(load_id: str) -> str:
-    if not re.fullmatch(r"[\w.-]+", load_id):
-        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', not {load_id!r}")
-    return f"load={load_id}"
+# Versions and loads are numbered with this many digits, so that their folders sort in order.
+_DIGITS = 9
 
 
 def new_load_id() -> str:
@@ -36,49 +30,39 @@ def new_load_id() -> str:
 
 
 @dataclass(frozen=True)
-class View:
-    """A name in the catalog, inside a namespace that is created when the name is first published."""
+class Load:
+    """One write to a stored table: its place among all of the table's writes, its id and its relative folder."""
 
-    spark: SparkSession
-    namespace: str
-    namespace_location: str
-    name: str
+    number: int
+    load_id: str
+    folder: str
 
-    @property
-    def qualified_name(self) -> str:
-        return f"{_quoted(self.namespace)}.{_quoted(self.name)}"
 
-    def publish(self, query: str) -> None:
-        """Point the name at a SQL query. No rows are stored, and every read runs the query afresh."""
-        location = re.sub(r"(['\\])", r"\\\1", self.namespace_location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.namespace)} LOCATION '{location}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified_name} AS {query}")
+@dataclass(frozen=True)
+class Snapshot:
+    """A table's `rows` through the load numbered `position`: all of them, or only those that a reader lacks."""
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.qualified_name)
+    rows: DataFrame
+    position: int = 0
+    is_whole: bool = True
 
 
 class ParquetTable:
     """Existing Parquet data with a declared schema, which is only read."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        *,
-        partition_by: str | None = None,
-        view: View | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, view: View | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.partition_by = partition_by
         self.view = view
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._data_path())
+        return self.snapshot().rows
+
+    def snapshot(self) -> Snapshot:
+        reader = self.spark.read.schema(self.schema)
+        return Snapshot(reader.parquet(escape_glob(self.folder.path), recursiveFileLookup=True))
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at its files. The view also shows later appends."""
@@ -87,55 +71,58 @@ class ParquetTable:
 
     def select_sql(self) -> str:
         """A SQL query over the table's files."""
-        return self._select_sql(self._data_path())
-
-    def _data_path(self) -> str | None:
-        """Where the data files are, or None if there are none."""
-        return self.folder.path
-
-    def _scan(self, path: str | None) -> DataFrame:
-        if path is None:
-            return self.spark.sql(self._select_sql(None))
-        # Spark takes scans with the same path and options for the same data, even if a load came between them.
-        options = {"recursiveFileLookup": self.partition_by is None, "listing": uuid.uuid4().hex}
-        reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(escape_glob(path)).select(*self.schema.names)
-
-    def _select_sql(self, path: str | None) -> str:
-        columns = ", ".join(
-            f"CAST({_quoted(field.name) if path else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {_quoted(field.name)}"
-            for field in self.schema
-        )
-        if path is None:
-            return f"SELECT {columns} WHERE false"
-        options = "" if self.partition_by else " WITH ('recursiveFileLookup' = 'true')"
-        return f"SELECT {columns} FROM parquet.{_quoted(escape_glob(path))}{options}"
+        return select_parquet(self.schema, self.folder.path)
 
 
 class StoredTable(ParquetTable):
     """A table that this library writes. It reads as empty until the first write creates it."""
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        view: View | None = None,
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, view)
+        self.partition_by = partition_by
+
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.folder.holds("version-*")
 
-    def loads(self) -> list[str]:
-        """The folders, relative to the table, that make up its current content."""
-        versions = self._versions()
-        return self.folder.find(f"{versions[-1]}/load=*") if versions else []
+    def loads(self) -> list[Load]:
+        """The writes that make up the current content, oldest first."""
+        folders = self.folder.find(f"{self._version()}/load=*") if self.exists() else []
+        names = (folder.partition("=")[2].split("-", 1) for folder in folders)
+        return [Load(int(number), load_id, folder) for (number, load_id), folder in zip(names, folders)]
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id took effect, even if the table has been rewritten since."""
-        return self.folder.holds(f"version-*/{_load_folder(load_id)}")
+        return self.folder.holds(f"version-*/load={'?' * _DIGITS}-{_checked(load_id)}")
+
+    def snapshot(self, since: int = 0) -> Snapshot:
+        """The rows appended after the position of an earlier snapshot, or all rows if they cannot be told apart.
+
+        A replacement counts as a rewrite of the rows before it, and is nothing new to a reader who had them all.
+        """
+        loads = self.loads()
+        position = loads[-1].number if loads else 0
+        if 0 < since <= position and since >= loads[0].number - 1:
+            return Snapshot(self._scan([load.folder for load in loads[1:] if load.number > since]), position, False)
+        return Snapshot(self._scan([load.folder for load in loads]), position)
+
+    def select_sql(self) -> str:
+        path = f"{self.folder.path}/{self._version()}" if self._has_files() else None
+        return select_parquet(self.schema, path, partitioned=self.partition_by is not None)
 
     def size(self) -> int:
         """The bytes of the current content."""
-        versions = self._versions()
-        return self.folder.size(versions[-1]) if versions else 0
+        return self.folder.size(self._version()) if self.exists() else 0
 
     def superseded(self) -> list[str]:
         """The paths of earlier versions and of writes that have not finished."""
-        unused = self._versions()[:-1] + self.folder.find("_pending/*")
+        unused = self.folder.find("version-*")[:-1] + self.folder.find("_pending/*")
         return [f"{self.folder.path}/{relative}" for relative in unused]
 
     def create_if_absent(self) -> None:
@@ -149,12 +136,12 @@ class StoredTable(ParquetTable):
             return 0
         if not self.exists():
             return self.replace(rows, load_id)
-        had_files = self._data_path() is not None
+        had_files = self._has_files()
         pending = f"_pending/{uuid.uuid4().hex}"
         written = self._write(rows, pending)
-        self.folder.rename(pending, f"{self._versions()[-1]}/{_load_folder(load_id or new_load_id())}")
+        self.folder.rename(pending, f"{self._version()}/load={self._next_number()}-{load_id or new_load_id()}")
         if not had_files:
-            # An empty partitioned table has no files, so its view could not name a folder until now.
+            # Until now the view had no folder to name.
             self.publish()
         return written
 
@@ -170,31 +157,46 @@ class StoredTable(ParquetTable):
 
         `verify` receives the written rows before they take effect, and keeps the old content by raising.
         """
-        versions = self._versions()
-        number = int(versions[-1].removeprefix("version-")) + 1 if versions else 1
-        pending = f"_pending/{uuid.uuid4().hex}"
-        written = self._write(rows, f"{pending}/{_load_folder(load_id or new_load_id())}", rows_per_file)
+        number, pending = self._next_number(), f"_pending/{uuid.uuid4().hex}"
+        load = f"{pending}/load={number}-{_checked(load_id or new_load_id())}"
+        written = self._write(rows, load, rows_per_file)
         if verify:
-            verify(self._scan(f"{self.folder.path}/{pending}"))
-        self.folder.rename(pending, f"version-{number:09d}")
+            verify(self._scan([load]))
+        self.folder.rename(pending, f"version-{number}")
         self.publish()
         return written
 
-    def _versions(self) -> list[str]:
-        return self.folder.find("version-*")
+    def _version(self) -> str:
+        return self.folder.find("version-*")[-1]
+
+    def _next_number(self) -> str:
+        return f"{max((load.number for load in self.loads()), default=0) + 1:0{_DIGITS}d}"
 
-    def _data_path(self) -> str | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        if self.partition_by and not any(self.folder.holds(f"{load}/*=*") for load in self.loads()):
-            return None
-        return f"{self.folder.path}/{versions[-1]}"
+    def _has_files(self) -> bool:
+        """Spark writes a file even for no rows, except into partitions."""
+        if self.partition_by:
+            return any(self.folder.holds(f"{load.folder}/*=*") for load in self.loads())
+        return self.exists()
 
-    def _write(self, rows: DataFrame, relative: str, rows_per_file: int | None = None) -> int:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of load folders that lie side by side."""
+        if not folders:
+            return self.spark.sql(select_parquet(self.schema, None))
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        layout = {"basePath": paths[0].rpartition("/")[0]} if self.partition_by else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(self.schema).options(**layout)
+        return reader.parquet(*map(escape_glob, paths)).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, folder: str, rows_per_file: int | None = None) -> int:
         written = Observation()
         writer = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("rows")).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self.folder.path}/{relative}", partitionBy=self.partition_by)
+        writer.parquet(f"{self.folder.path}/{folder}", partitionBy=self.partition_by)
         return written.get["rows"]
+
+
+def _checked(load_id: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", load_id):
+        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', not {load_id!r}")
+    return load_id

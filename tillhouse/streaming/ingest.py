@@ -27,8 +27,8 @@ def start_ingest(
     """Start parsing a stream of messages and loading each micro-batch into `sink`, in arrival order.
 
     There is no watermark and no streaming state: the sink's stored ids are the state, so no event is too late
-    and no id is forgotten. Each batch's report is logged and passed to `on_batch`. See `start_batches` for
-    `checkpoint` and `interval`.
+    and no id is forgotten. Each batch's report is logged and passed to `on_batch`, which is part of the batch
+    and runs again if it fails. See `start_batches` for `checkpoint` and `interval`.
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -49,14 +49,13 @@ def quarantining_sink(warehouse: Warehouse, followers: Sequence[Follower] = ())
     """
     quarantine = warehouse.quarantined_messages
 
-    def divert(offer: Offer, inserted: DataFrame) -> None:
-        diverted = offer.rows.where(F.col("event_id").isNull())
+    def divert(offer: Offer, diverted: DataFrame) -> None:
         if quarantine.exists():
             held = semi_join(quarantine.read(), diverted, ARRIVAL_ORDER, offer.size)
             diverted = diverted.join(held, list(ARRIVAL_ORDER), "left_anti")
         quarantine.append(diverted, offer.load_id)
 
-    return TableSink(warehouse.raw_events, require_id=True, followers=[divert, *followers])
+    return TableSink(warehouse.raw_events, followers, divert)
 
 
 def outcome_follower(warehouse: Warehouse) -> Follower:

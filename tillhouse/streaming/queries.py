@@ -12,7 +12,7 @@ from tillhouse.functions.clock import instant
 from tillhouse.functions.measures import revenue
 from tillhouse.functions.messages import decode_events, encode_events
 from tillhouse.plans.loading import EventSink, TableSink
-from tillhouse.plans.marts import adopt_events, mart_follower
+from tillhouse.plans.marts import update_marts
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import EVENT_FIELDS, MESSAGE, MESSAGE_POSITION
 from tillhouse.session import scratch_folder
@@ -154,9 +154,14 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, products and revenue per date and category, from marts that the topic has extended."""
-    warehouse = Warehouse.scratch(spark)
-    adopt_events(warehouse, RAW_EVENTS.read(spark, data_dir))
-    _ingest_from_earliest(spark, data_dir, quarantining_sink(warehouse, [mart_follower(warehouse)]))
+    warehouse = _holding_raw_events(spark, data_dir)
+    update_marts(warehouse)
+    start_ingest(
+        _topic(data_dir).stream(spark),
+        quarantining_sink(warehouse),
+        warehouse.checkpoint("ingest"),
+        on_batch=lambda _: update_marts(warehouse),
+    ).awaitTermination()
     return (
         warehouse.star()
         .groupBy("date_key", "category", "day_type")
