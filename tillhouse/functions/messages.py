@@ -18,7 +18,9 @@ def payload_text() -> Column:
 
 def object_text() -> Column:
     """The `payload_text` if it ends as a JSON object does. Spark's parsers would overlook what trails one."""
-    return F.when(F.btrim(F.col("payload").cast("string"), F.lit(JSON_SPACE)).endswith("}"), payload_text())
+    text = F.col("payload").cast("string")
+    # Trimming is slow, and hardly any message needs it.
+    return F.when(text.endswith("}") | F.btrim(text, F.lit(JSON_SPACE)).endswith("}"), payload_text())
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.operators import scd2
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans.models import current_users
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ def apply_extracts(warehouse: Warehouse, extracts: DataFrame) -> int:
 def snapshot_users(warehouse: Warehouse, events: DataFrame, run_at: datetime) -> int:
     """Record the users seen in `events` as of `run_at`, and return the history's new number of rows."""
     users = current_users(events)
-    if warehouse.dim_user_snapshot.exists():
-        return apply_extracts(warehouse, users.withColumn("extracted_at", instant(run_at)))
-    return warehouse.dim_user_snapshot.replace(scd2.open_versions(users, "user_key", instant(run_at)))
+    if not warehouse.dim_user_snapshot.exists():
+        return warehouse.dim_user_snapshot.replace(scd2.open_versions(users, "user_key", instant(run_at)))
+    # Within one plan Spark would skip the cheap reduction to users and sort every event for the merge instead.
+    return apply_extracts(warehouse, materialize(users, "users").withColumn("extracted_at", instant(run_at)))
