@@ -1,60 +1,72 @@
 """Finding the pairs of items that share several groups, such as products that share baskets."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.session import materialize
 
-# A larger group is cut into tiles of about this many items, and a task pairs two tiles at a time.
+# A larger group is cut into tiles of about this many items, which are paired two tiles at a time.
 TILE_ITEMS = 256
+PAIRS_PER_TASK = 20_000_000
 
 
 def shared_groups(members: DataFrame, group: str, item: str, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Every pair `item_a` < `item_b` that shares at least two groups, with the exact number `shared`.
 
-    `members` holds each (group, item) once and is read several times, so it should be materialized.
+    `members` holds each (group, item) once and is read twice, so it should be materialized.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two items that share two groups also share
     one that is the largest of neither, so each item's largest group is left out when candidates are formed,
     and one huge group yields no pairs at all. Of the groups left out, only the smaller of the two items'
     largest can hold both, which a single lookup per candidate settles.
     """
-    members = members.select(F.col(group).alias("group"), F.col(item).alias("item"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = members.join(materialize(sizes, "group-sizes"), "group")
-    ranked = materialize(sized.select("item", F.struct("size", "group").alias("rank")), "members")
-    largest = materialize(ranked.groupBy("item").agg(F.max("rank").alias("largest")), "largest-groups")
+    sized = _with_sized_groups(members.select(F.col(group).alias("key"), F.col(item).alias("item")))
+    largest = materialize(sized.groupBy("item").agg(F.max("group").alias("largest")), "largest-groups")
+    prefixes = sized.join(largest, "item").where(F.col("group") != F.col("largest")).drop("largest")
 
-    prefix = ranked.join(largest, "item").where(F.col("rank") != F.col("largest"))
     candidates = (
-        _pairs_by_tile(prefix, tile_items)
+        _pairs_by_tile(prefixes, tile_items)
         .groupBy("item_a", "item_b")
         .count()
         .join(largest.toDF("item_a", "largest_a"), "item_a")
         .join(largest.toDF("item_b", "largest_b"), "item_b")
     )
-    left_out = {
-        "rank": F.least("largest_a", "largest_b"),
+    open_question = {
+        "group": F.least("largest_a", "largest_b"),
         "item": F.when(F.col("largest_a") <= F.col("largest_b"), F.col("item_b")).otherwise(F.col("item_a")),
     }
-    settled = candidates.withColumns(left_out).join(ranked.withColumn("holds_both", F.lit(1)), list(left_out), "left")
+    answers = sized.withColumn("holds_both", F.lit(1))
+    settled = candidates.withColumns(open_question).join(answers, ["group", "item"], "left")
     shared = F.col("count") + F.coalesce("holds_both", F.lit(0))
     return settled.select("item_a", "item_b", shared.alias("shared")).where(F.col("shared") > 1)
 
 
+def _with_sized_groups(members: DataFrame) -> DataFrame:
+    """The `item` and `group` of the members of groups of two or more. Groups are structs that sort by size."""
+    sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
+    return materialize(members.join(sizes, "key").select("item", F.struct("size", "key").alias("group")), "members")
+
+
 def _pairs_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
-    """One row per group and candidate pair, formed from lists of bounded length."""
-    tiles = F.ceil(F.col("rank.size") / tile_items)
-    tile, partner = F.pmod(F.xxhash64("item"), tiles), F.col("partner")
+    """One row per group and pair of its given members, formed from lists of bounded length."""
+    # Spark sizes tasks by the bytes they read, which here say nothing about the pairs they produce.
+    pairs_at_most = members.agg(total(F.col("group.size") / 2)).first()[0]
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs_at_most / PAIRS_PER_TASK))
 
-    def items_of(which: Column) -> Column:
-        return F.collect_list(F.when(tile == which, F.col("item")))
+    def items_in(tile: str) -> Column:
+        return F.collect_list(F.when(F.col("tile") == F.col(tile), F.col("item")))
 
-    low, high = F.least(tile, partner), F.greatest(tile, partner)
+    tiles = F.ceil(F.col("group.size") / tile_items)
     tile_pairs = (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy("rank", low.alias("low"), high.alias("high"))
-        .agg(items_of(low).alias("ones"), items_of(high).alias("others"))
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .repartition(tasks, "group", "low", "high")
+        .groupBy("group", "low", "high")
+        .agg(items_in("low").alias("ones"), items_in("high").alias("others"))
     )
     one, other = F.col("one"), F.col("other")
     return (
