@@ -1,6 +1,7 @@
 """Solving ``value = base + weights x value`` over a graph, as random walks require."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -9,12 +10,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.session import cached, materialize
 
 log = logging.getLogger(__name__)
 
 STEPS_PER_PASS = 4
 REMEMBERED_PASSES = 8
+TERMS_PER_TASK = 250_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class NotConverged(RuntimeError):
@@ -34,11 +39,25 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float = 1e-11,
     # A base rides on a weightless term from its own node, so that a step is one join and one aggregation.
     own = bases.selectExpr("node", "node AS source", "0D AS weight", "base")
     terms = materialize(own.union(weights.selectExpr("node", "source", "weight", "0D AS base")), "terms")
-    state = terms.groupBy("node").agg(F.sum("base").alias("value"))
+    start = terms.groupBy("node").agg(F.sum("base").alias("value"))
+    if not fits_broadcast(terms.sparkSession, start.count()):
+        return _iterate(start, lambda values: _step(values, terms), tolerance, max_passes)
+
+    # While the values fit a broadcast, the terms can stay in place by node and no step shuffles anything.
+    with cached(terms.repartition(terms.count() // TERMS_PER_TASK + 1, "node")) as by_node:
+        return _iterate(start, lambda values: _step(F.broadcast(values), by_node), tolerance, max_passes)
+
+
+def _step(values: DataFrame, terms: DataFrame) -> DataFrame:
+    term = F.expr("base + weight * value")
+    return terms.join(values.toDF("source", "value"), "source").groupBy("node").agg(F.sum(term).alias("value"))
+
+
+def _iterate(state: DataFrame, step: Step, tolerance: float, max_passes: int) -> DataFrame:
     remembered: list[int] = []
     for number in range(max_passes):
-        remembered = [*remembered[1 - REMEMBERED_PASSES :], number]
-        state, largest_change, products = _run_pass(state, terms, remembered)
+        remembered = [*remembered, number][-REMEMBERED_PASSES:]
+        state, largest_change, products = _run_pass(state, step, remembered)
         if largest_change <= tolerance:
             log.info("converged after %d steps", (number + 1) * STEPS_PER_PASS)
             return state.select("node", F.col(f"result_{number}").alias("value"))
@@ -46,16 +65,11 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float = 1e-11,
     raise NotConverged(f"values still change by {largest_change:.3g} after {max_passes} passes")
 
 
-def _step(values: DataFrame, terms: DataFrame) -> DataFrame:
-    term = F.expr("base + weight * value")
-    return terms.join(values.toDF("source", "value"), "source").groupBy("node").agg(F.sum(term).alias("value"))
-
-
-def _run_pass(state: DataFrame, terms: DataFrame, remembered: list[int]) -> tuple[DataFrame, float, np.ndarray]:
+def _run_pass(state: DataFrame, step: Step, remembered: list[int]) -> tuple[DataFrame, float, np.ndarray]:
     """Add the newest pass's result and change. Also returns its largest change and the changes' inner products."""
     values = state.select("node", "value")
     for _ in range(STEPS_PER_PASS):
-        values = _step(values, terms)
+        values = step(values)
 
     result, change = f"result_{remembered[-1]}", f"change_{remembered[-1]}"
     advanced = state.join(values.toDF("node", result), "node").withColumn(change, F.col(result) - F.col("value"))
