@@ -23,6 +23,7 @@ class Baskets:
         self.products = materialize(self.items.groupBy("product_key").agg(F.count("*").alias("baskets")), "products")
 
     def count(self) -> int:
+        """The number of baskets, of any size."""
         return self.items.select("basket.*").distinct().count()
 
     def pairs(self) -> DataFrame:

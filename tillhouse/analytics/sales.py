@@ -8,6 +8,7 @@ from tillhouse.functions.clock import HOUR_MS, event_date, floor_div, utc_date,
 from tillhouse.functions.events import identified_events, timed_events
 from tillhouse.functions.measures import activity, is_type, revenue, sums, total
 from tillhouse.history.segments import with_reporting_segment
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import Sequences, running_sum
 from tillhouse.schema import CATEGORIES, PURCHASE
 from tillhouse.session import materialize
@@ -47,6 +48,7 @@ def weekly_traffic_profile(raw: DataFrame) -> DataFrame:
         .agg(*activity())
         .withColumn("date", utc_date(hour * HOUR_MS))
     )
+    # Marking each date's first hour with events lets the same aggregation count the dates.
     observed = hourly.select(
         attributes.day_of_week(F.col("date")).alias("day_of_week"),
         F.pmod(hour, F.lit(24)).cast("int").alias("hour_of_day"),
@@ -122,11 +124,8 @@ def top_products(raw: DataFrame, places: int = 5) -> DataFrame:
         .groupBy(week_start(event_date()).alias("week_start"), "product_key")
         .agg(attributes.category(F.col("product_key")).alias("category"), F.count("*").alias("purchases"), revenue())
     )
-    # Spark keeps only each task's best rows of a group ahead of this window's shuffle.
-    best_first = Window.partitionBy("week_start", "category").orderBy(F.round("revenue", 2).desc(), "product_key")
-    return weekly.select(
-        "week_start", "category", F.row_number().over(best_first).alias("place"), "product_key", "purchases", "revenue"
-    ).where(F.col("place") <= places)
+    best = top_per_group(weekly, ["week_start", "category"], [F.round("revenue", 2).desc(), "product_key"], places)
+    return best.select("week_start", "category", "place", "product_key", "purchases", "revenue")
 
 
 def product_conversion(raw: DataFrame) -> DataFrame:

@@ -37,16 +37,13 @@ def purchase_reach(raw: DataFrame) -> DataFrame:
     Every view or cart is one move: to the next event's product, to a purchase, or out of the shop when the
     session ends. Moves that stay on a product only delay the outcome and are left out of the equations.
     """
-    events = timed_events(raw, "user_key", "product_key").where(F.col("event_type").isin(*EVENT_TYPES))
-    pages = events.withColumn("page", F.when(~is_type(PURCHASE), F.col("product_key")))
-    came_from = F.when(continues_session(), F.col("before.page"))
-    arrivals = materialize(user_steps(pages, "page").rows.groupBy(came_from.alias("node"), "page").count(), "moves")
-
     node, page, count = F.col("node"), F.col("page"), F.col("count")
+    arrivals = materialize(_page_arrivals(raw), "moves")
+    # Each arrival on a page leads to one move from it; those that arrive nowhere are the exits.
+    visits = arrivals.select(page.alias("node"), count.alias("moves"))
     outcomes = arrivals.withColumns({"bought": F.when(page.isNull(), count), "stayed": F.when(page == node, count)})
     products = materialize(
-        arrivals.select(page.alias("node"), count.alias("moves"))
-        .unionByName(outcomes, allowMissingColumns=True)
+        visits.unionByName(outcomes, allowMissingColumns=True)
         .where(node.isNotNull())
         .groupBy(node)
         .agg(*(total(F.col(name)).alias(name) for name in ("moves", "bought", "stayed"))),
@@ -62,6 +59,17 @@ def purchase_reach(raw: DataFrame) -> DataFrame:
     return products.join(chances, "node").select(node.alias("product_key"), "moves", probability.alias("probability"))
 
 
+def _page_arrivals(raw: DataFrame) -> DataFrame:
+    """The `count` of events by their `page` and that of their session's previous event, `node`.
+
+    The page of a view or cart is its product. A purchase has none.
+    """
+    events = timed_events(raw, "user_key", "product_key").where(F.col("event_type").isin(*EVENT_TYPES))
+    pages = events.withColumn("page", F.when(~is_type(PURCHASE), F.col("product_key")))
+    came_from = F.when(continues_session(), F.col("before.page"))
+    return user_steps(pages, "page").rows.groupBy(came_from.alias("node"), "page").count()
+
+
 def purchase_groups(raw: DataFrame, min_percent: int = 2) -> DataFrame:
     """Each purchased product's group, named by its smallest product, among those linked directly or indirectly.
 

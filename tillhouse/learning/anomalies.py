@@ -28,29 +28,8 @@ def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
     score if one session in ten reaches its value, 2 for one in a hundred, and so on. It needs no labels, and
     the outliers themselves barely move it.
     """
-    broken = broken_rules()
-    is_broken = reduce(or_, (broken[rule] for rule in ("event_type", "quantity", "amount", "amount_cents")))
-    sessions = materialize(
-        summarise_sessions(
-            sessionize(raw),
-            F.count_if(is_broken | F.col("product_key").isNull()).alias("broken_events"),
-            F.avg("pause_ms").alias("mean_pause"),
-            F.stddev_pop("pause_ms").alias("pause_spread"),
-        ),
-        "sessions",
-    )
-    events, pause = F.col("events"), F.col("mean_pause")
-    minutes = (F.unix_millis("session_end") - F.unix_millis("session_start")) / MINUTE_MS
-    signals = {
-        "many_events": events,
-        "fast_pace": (events - 1) / (minutes + 1),
-        "steady_rhythm": F.when(events >= _EVENTS_FOR_RHYTHM, pause / (F.col("pause_spread") + 1)),
-        "repeated_products": events / F.greatest("products", F.lit(1)),
-        "many_purchases": F.col("purchases"),
-        "high_spend": F.abs("revenue"),
-        "broken_events": F.col("broken_events"),
-    }
-    surprises = _fit_surprises(sessions, signals)
+    sessions = materialize(_described_sessions(raw), "sessions")
+    surprises = _fit_surprises(sessions, _signals())
     score = sum(surprises.values(), F.lit(0.0))
     named = (F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items())
     return sessions.select(
@@ -64,6 +43,32 @@ def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
     )
 
 
+def _described_sessions(raw: DataFrame) -> DataFrame:
+    broken = broken_rules()
+    is_broken = reduce(or_, (broken[rule] for rule in ("event_type", "quantity", "amount", "amount_cents")))
+    return summarise_sessions(
+        sessionize(raw),
+        F.count_if(is_broken | F.col("product_key").isNull()).alias("broken_events"),
+        F.avg("pause_ms").alias("mean_pause"),
+        F.stddev_pop("pause_ms").alias("pause_spread"),
+    )
+
+
+def _signals() -> dict[str, Column]:
+    """Measures of a session that are high for scripts, for fraud or for broken senders."""
+    events = F.col("events")
+    minutes = (F.unix_millis("session_end") - F.unix_millis("session_start")) / MINUTE_MS
+    return {
+        "many_events": events,
+        "fast_pace": (events - 1) / (minutes + 1),
+        "steady_rhythm": F.when(events >= _EVENTS_FOR_RHYTHM, F.col("mean_pause") / (F.col("pause_spread") + 1)),
+        "repeated_products": events / F.greatest("products", F.lit(1)),
+        "many_purchases": F.col("purchases"),
+        "high_spend": F.abs("revenue"),
+        "broken_events": F.col("broken_events"),
+    }
+
+
 def _fit_surprises(rows: DataFrame, signals: dict[str, Column]) -> dict[str, Column]:
     """For each non-negative signal, an expression for minus log10 of the share of rows in its bin or a higher one."""
     bins = {

@@ -1,12 +1,12 @@
 """A vector per product, close for products that shoppers view in the same surroundings."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sessions import view_moves
 from tillhouse.functions.measures import sums
-from tillhouse.operators.sequences import Sequences, running_sum
+from tillhouse.operators.ranking import numbered, top_per_group
 from tillhouse.session import materialize, shuffle_tasks
 
 
@@ -23,22 +23,27 @@ def embed_products(raw: DataFrame, dimensions: int = 16, similar: int = 5, seed:
     both_ways = moves.union(moves.select("came_from", "product_key", "count")).toDF("product_key", "neighbour", "count")
     neighbours = materialize(both_ways.groupBy("product_key", "neighbour").agg(*sums("count")), "neighbours")
     vectors = materialize(_factorise(neighbours, dimensions, seed), "vectors")
+    return (
+        arrivals.groupBy("product_key")
+        .agg(F.sum("count").alias("views"))
+        .join(vectors, "product_key", "left")
+        .join(_closest(neighbours, vectors, dimensions, similar), "product_key", "left")
+    )
+
 
+def _closest(neighbours: DataFrame, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
+    """Each product's `similar_products` among its neighbours and their `similarities`, closest first."""
     scored = (
         neighbours.join(vectors, "product_key")
         .join(vectors.toDF("neighbour", "other"), "neighbour")
         .select("product_key", "neighbour", _dot(F.col("vector"), F.col("other"), dimensions).alias("similarity"))
     )
-    place = F.row_number().over(Window.partitionBy("product_key").orderBy(F.desc("similarity"), "neighbour"))
-    closest = (
-        scored.withColumn("place", place)
-        .where(F.col("place") <= similar)
+    return (
+        top_per_group(scored, ["product_key"], [F.desc("similarity"), "neighbour"], places)
         .groupBy("product_key")
         .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("closest"))
         .selectExpr("product_key", "closest.neighbour AS similar_products", "closest.similarity AS similarities")
     )
-    viewed = arrivals.groupBy("product_key").agg(F.sum("count").alias("views"))
-    return viewed.join(vectors, "product_key", "left").join(closest, "product_key", "left")
 
 
 def _dot(one: Column, other: Column, dimensions: int) -> Column:
@@ -52,8 +57,7 @@ def _factorise(neighbours: DataFrame, dimensions: int, seed: int) -> DataFrame:
         return products.withColumn("vector", F.lit(None).cast("array<double>"))
 
     # ALS takes 32-bit ids, so the 64-bit keys are numbered.
-    numbered = Sequences.of(products, [], ["product_key"]).with_running(id=running_sum(F.lit(1))).rows
-    ids = materialize(numbered.select("product_key", F.col("id").cast("int")), "product-numbers")
+    ids = materialize(numbered(products, ["product_key"], "id"), "product-numbers")
     ratings = (
         neighbours.join(ids.toDF("product_key", "user"), "product_key")
         .join(ids.toDF("neighbour", "item"), "neighbour")

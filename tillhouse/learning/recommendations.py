@@ -8,7 +8,7 @@ of user and product needs a score.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT
@@ -16,7 +16,7 @@ from tillhouse.functions.clock import DAY_MS, epoch_ms
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import activity, is_type
 from tillhouse.learning.training import Evaluated, fit_probability
-from tillhouse.operators.sequences import Sequences, running_sum
+from tillhouse.operators.ranking import numbered, top_per_group
 from tillhouse.schema import EVENT_TYPES, PURCHASE
 from tillhouse.session import materialize, run_together
 
@@ -30,32 +30,35 @@ def recommend_products(raw: DataFrame, cutoff: datetime, places: int = 10, train
     recommendation bought from the cutoff on; the baseline recommends the products with the most buyers.
     """
     events = timed_events(raw, *_PAIR).where(F.col("event_type").isin(*EVENT_TYPES))
-    time, end = F.col("event_ts"), epoch_ms(cutoff)
-    known, start = events.where(time < end), end - training_days * DAY_MS
-
-    def fit() -> Column:
-        earlier = _candidates(known.where(time < start), places)
-        appeal = {
-            "popularity": F.log1p("buyers"),
-            "touched": F.col("views") + F.col("carts") > 0,
-            "views": F.log1p("views"),
-            "carts": F.log1p("carts"),
-        }
-        # These do not reorder one user's products, but keep users who browse much and buy little from
-        # teaching the ranker that views mean nothing.
-        habits = {"user_events": F.log1p("user_events"), "user_bought": F.log1p("user_bought")}
-        examples = _with_outcome(earlier, known.where(time >= start))
-        return fit_probability(examples, appeal | habits, "bought", penalty=1e-4, non_negative=appeal)
-
-    score, candidates = run_together(raw.sparkSession, [fit, lambda: _candidates(known, places)])
-    scored = candidates.withColumn("score", score)
-    ranked = _first(places, scored, F.desc("score"), "popularity_rank")
-    best = materialize(ranked.select("user_key", "place", "product_key", "score"), "recommendations")
-
-    def hits(offers: DataFrame) -> int:
-        return _with_outcome(offers, events.where(time >= end)).where("bought").count()
+    end = epoch_ms(cutoff)
+    known, held_out = events.where(F.col("event_ts") < end), events.where(F.col("event_ts") >= end)
+    score, candidates = run_together(
+        raw.sparkSession,
+        [lambda: _fit_ranker(known, end - training_days * DAY_MS, places), lambda: _candidates(known, places)],
+    )
 
-    return Evaluated(best, "hits", hits(best), hits(_first(places, candidates, "popularity_rank")))
+    scored = candidates.withColumn("score", score)
+    personal = top_per_group(scored, ["user_key"], [F.desc("score"), "popularity_rank"], places)
+    personal = materialize(personal.select("user_key", "place", "product_key", "score"), "recommendations")
+    popular = top_per_group(candidates, ["user_key"], ["popularity_rank"], places)
+    hits = (_with_outcome(offers, held_out).where("bought").count() for offers in (personal, popular))
+    return Evaluated(personal, "hits", *hits)
+
+
+def _fit_ranker(events: DataFrame, split_ms: int, places: int) -> Column:
+    """The chance that a candidate is bought, learned from those at `split_ms` and the purchases that followed."""
+    appeal = {
+        "popularity": F.log1p("buyers"),
+        "touched": F.col("views") + F.col("carts") > 0,
+        "views": F.log1p("views"),
+        "carts": F.log1p("carts"),
+    }
+    # These do not reorder one user's products, but keep users who browse much and buy little from teaching the
+    # ranker that views mean nothing.
+    habits = {"user_events": F.log1p("user_events"), "user_bought": F.log1p("user_bought")}
+    earlier = F.col("event_ts") < split_ms
+    examples = _with_outcome(_candidates(events.where(earlier), places), events.where(~earlier))
+    return fit_probability(examples, appeal | habits, "bought", penalty=1e-4, non_negative=appeal)
 
 
 def _candidates(events: DataFrame, places: int) -> DataFrame:
@@ -65,9 +68,8 @@ def _candidates(events: DataFrame, places: int) -> DataFrame:
     habits = (F.sum("events").alias("user_events"), F.count_if(has_bought).alias("user_bought"))
     users = materialize(touched.groupBy("user_key").agg(*habits), "shoppers")
     buyers = touched.groupBy("product_key").agg(F.count_if(has_bought).alias("buyers"))
-    by_popularity = Sequences.of(buyers.withColumn("descending", -F.col("buyers")), [], ["descending", "product_key"])
-    products = by_popularity.with_running(popularity_rank=running_sum(F.lit(1))).rows.drop("descending")
-    products = materialize(products, "popularity")
+    ranked = numbered(buyers.withColumn("negated", -F.col("buyers")), ["negated", "product_key"], "popularity_rank")
+    products = materialize(ranked.drop("negated"), "popularity")
 
     ranks = F.explode(F.sequence(F.lit(1), F.col("user_bought") + places)).alias("popularity_rank")
     popular = users.select("user_key", ranks).join(products, "popularity_rank").select(*_PAIR)
@@ -83,8 +85,3 @@ def _candidates(events: DataFrame, places: int) -> DataFrame:
 def _with_outcome(pairs: DataFrame, later_events: DataFrame) -> DataFrame:
     purchased = later_events.where(is_type(PURCHASE)).select(*_PAIR).distinct().withColumn("bought", F.lit(True))
     return pairs.join(purchased, _PAIR, "left").fillna(False, ["bought"])
-
-
-def _first(places: int, candidates: DataFrame, *order: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("user_key").orderBy(*order))
-    return candidates.withColumn("place", place).where(F.col("place") <= places)

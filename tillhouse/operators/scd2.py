@@ -30,6 +30,7 @@ class HistoryMerge:
 
 
 def is_open() -> Column:
+    """Whether a version has no end yet."""
     return F.col("valid_to").isNull()
 
 

@@ -23,6 +23,7 @@ _BEFORE_ANY_TIME = -(1 << 63)
 
 
 def in_force(valid_from: Column, valid_to: Column, moment: Column) -> Column:
+    """Whether a version has started and not ended at `moment`."""
     return (valid_from <= moment) & (valid_to.isNull() | (valid_to > moment))
 
 
@@ -116,25 +117,35 @@ def _resurfacing(edges: DataFrame, key: str) -> DataFrame:
     within a version's span cover that span, and an edge lies in one block of each size, so the two sides
     meet in an equi-join on logarithmically many blocks.
     """
-    edge, starts, width = F.col("edge"), F.col("change") > 0, F.col("width")
-
-    def widths_up_to(limit: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.length(F.bin(limit)) - 1)
-        return F.explode(F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("long"))).alias("width")
-
-    spans = edges.groupBy(key, "version").agg(F.min(edge).alias("start"), F.max(F.when(~starts, edge)).alias("end"))
-    start, end = F.col("start"), F.coalesce("end", F.col("last_end") + 1)
-    ends = edges.where(~starts & (F.col("in_force") > 0))
+    edge = F.col("edge")
+    ends = edges.where("change < 0 AND in_force > 0")
     last_ends = materialize(ends.groupBy(key).agg(F.max(edge).alias("last_end")), "last-ends")
-    first_block, last_block = start + F.pmod(-start, width), end - end % width - width
-    blocks = (
-        spans.join(last_ends, key)
-        .where(end > start)
-        .select("*", widths_up_to(end - start))
-        .where(first_block <= last_block)
-        .select(key, "version", width, F.explode(F.array(first_block, last_block)).alias("block"))
-        .groupBy(key, width, "block")
-        .agg(F.max("version").alias("version"))
+
+    # A span runs from a version's start up to, but not including, its end; an open one past every end of interest.
+    spans = (
+        edges.join(last_ends, key)
+        .groupBy(key, "version", "last_end")
+        .agg(F.min(edge).alias("start"), F.max(F.when(F.col("change") < 0, edge)).alias("end"))
+        .withColumn("end", F.coalesce("end", F.col("last_end") + 1))
     )
-    probes = ends.select(key, "since", edge, widths_up_to(edge)).withColumn("block", edge - edge % width)
-    return probes.join(materialize(blocks, "version-blocks"), [key, "width", "block"]).drop("width", "block")
+    winners = _covering_blocks(spans).groupBy(key, "width", "block").agg(F.max("version").alias("version"))
+    probes = ends.select(key, "since", edge, _widths_up_to(edge)).withColumn("block", edge - edge % F.col("width"))
+    return probes.join(materialize(winners, "version-blocks"), [key, "width", "block"]).drop("width", "block")
+
+
+def _covering_blocks(spans: DataFrame) -> DataFrame:
+    """Each span once per `width` and first edge, `block`, of its first and last whole block of that width."""
+    start, end, width = F.col("start"), F.col("end"), F.col("width")
+    first, last = start + F.pmod(-start, width), end - end % width - width
+    return (
+        spans.where(end > start)
+        .select("*", _widths_up_to(end - start))
+        .where(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+    )
+
+
+def _widths_up_to(limit: Column) -> Column:
+    """A generator of the `width`s 1, 2, 4, ... that do not exceed a positive `limit`."""
+    powers = F.sequence(F.lit(0), F.length(F.bin(limit)) - 1)
+    return F.explode(F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("long"))).alias("width")

@@ -17,14 +17,17 @@ _THROUGH = "through-"
 
 
 def rebuild_fact(warehouse: Warehouse, staged: DataFrame, raw_position: int = 0) -> int:
+    """Replace the fact and count its rows. `raw_position` is 0 unless `staged` is of the warehouse's raw table."""
     return warehouse.fact_events.replace(_fact_by_date(staged), f"{_THROUGH}{raw_position}")
 
 
 def rebuild_products(warehouse: Warehouse, staged: DataFrame) -> int:
+    """Replace the product dimension and count its rows."""
     return warehouse.dim_product.replace(models.product_dimension(staged))
 
 
 def rebuild_dates(warehouse: Warehouse, staged: DataFrame) -> int:
+    """Replace the date dimension and count its rows."""
     return warehouse.dim_date.replace(models.date_dimension(staged))
 
 

@@ -1,6 +1,7 @@
 """The warehouse's batch jobs, run on the tables of a data folder.
 
-Each job that writes gets an empty warehouse in scratch space and returns what it stored, as read back.
+Each job that writes gets an empty warehouse in scratch space and returns what it stored, as read back. The
+commands ``load``, ``refresh``, ``update-marts`` and ``merge-users`` run the same jobs on a lasting warehouse.
 """
 
 from datetime import datetime, timedelta

@@ -1,6 +1,6 @@
 """A table that is updated by key without being rewritten for every update."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,12 @@ class KeyedTable:
         return self.changes.has_load(load_id)
 
     def read(self) -> DataFrame:
-        return self._current(self.changes.read())
+        """The current rows."""
+        return self._current(lambda changes: changes)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], wanted_at_most: int) -> DataFrame:
         """The current rows that match `wanted` in the fixed-width columns `on`, which no update may change."""
-        return self._current(semi_join(self.changes.read(), wanted, on, wanted_at_most))
+        return self._current(lambda changes: semi_join(changes, wanted, on, wanted_at_most))
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove other `deleted_keys`, all at once. A known `load_id` does nothing."""
@@ -71,8 +72,11 @@ class KeyedTable:
             flagged = f"SELECT *, {self._is_current} AS is_current FROM ({self.changes.select_sql()})"
             self.view.publish(f"SELECT {', '.join(self.schema.names)} FROM ({flagged}) WHERE is_current")
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self._newest(changes) if len(self.changes.loads()) > 1 else changes.select(*self.schema.names)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        loads, changes = self.changes.loads(), self.changes.snapshot()
+        just_folded = loads and loads[0].number == changes.position
+        rows = narrow(changes.rows)
+        return rows.select(*self.schema.names) if just_folded else self._newest(rows)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return changes.withColumn("is_current", F.expr(self._is_current)).where("is_current").select(*self.schema.names)

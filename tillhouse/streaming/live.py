@@ -20,6 +20,7 @@ from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import ACTIVITY, activity, revenue, sums
 from tillhouse.history.segments import with_reporting_segment
 from tillhouse.operators.joins import null_safe_join, semi_join
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.loading import Offer
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import CART, PURCHASE, VIEW, struct_of
@@ -141,9 +142,8 @@ class TrendingProducts(LiveTable):
         counts = WindowViews(self.warehouse)
         counts.add(events, at_most, load_id)
         touched = counts.table.lookup(counts.windowed(events), ["window_start"], counts.windows_per_view * at_most)
-        most_first = Window.partitionBy("window_start").orderBy(F.desc("views"), "product_key")
-        ranked = touched.withColumn("place", F.row_number().over(most_first))
-        self.table.upsert(ranked.where(F.col("place") <= self.places), load_id)
+        most_viewed = top_per_group(touched, ["window_start"], [F.desc("views"), "product_key"], self.places)
+        self.table.upsert(most_viewed, load_id)
 
 
 class UserTotals(LiveTable):
@@ -190,31 +190,35 @@ class Sessions(LiveTable):
     keys = ("user_key", "session_start")
 
     def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
-        # Events within a slot as long as the gap always share a session. Summing them first leaves a user with
-        # at most one piece per slot, like the stored sessions, however many events they send.
         usable = timed_events(events, "user_key")
-        arrived = usable.groupBy("user_key", floor_div(F.col("event_ts"), SESSION_GAP_MS)).agg(
+        stored = self.table.lookup(usable, ["user_key"], at_most).withColumn("is_new", F.lit(False))
+        pieces = self._with_merged_start(stored.unionByName(self._new_pieces(usable)))
+        changed = (
+            pieces.groupBy("user_key", F.col("merged_start").alias("session_start"))
+            .agg(F.max("session_end").alias("session_end"), *sums(*ACTIVITY), F.bool_or("is_new").alias("changed"))
+            .where("changed")
+        )
+        absorbed = pieces.where("NOT is_new AND session_start <> merged_start").select(*self.keys)
+        self.table.upsert(changed, load_id, deleted_keys=absorbed)
+
+    def _new_pieces(self, events: DataFrame) -> DataFrame:
+        """One session per user and slot as long as the gap, within which events always belong together."""
+        slots = events.groupBy("user_key", floor_div(F.col("event_ts"), SESSION_GAP_MS)).agg(
             F.timestamp_millis(F.min("event_ts")).alias("session_start"),
             F.timestamp_millis(F.max("event_ts")).alias("session_end"),
             *activity(),
         )
-        stored = self.table.lookup(usable, ["user_key"], at_most).withColumn("is_new", F.lit(False))
-        pieces = stored.unionByName(arrived.select(*self.schema.names, F.lit(True).alias("is_new")))
+        return slots.select(*self.schema.names, F.lit(True).alias("is_new"))
 
+    @staticmethod
+    def _with_merged_start(pieces: DataFrame) -> DataFrame:
+        """Add where each piece's session starts. A user has at most two pieces per slot, however busy they are."""
         start = F.col("session_start")
         in_order = Window.partitionBy("user_key").orderBy(start, "is_new")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         joins_earlier = (F.unix_millis(start) - F.unix_millis(reached) <= SESSION_GAP_MS).eqNullSafe(True)
-        placed = pieces.withColumn("opens_at", F.when(~joins_earlier, start)).withColumn(
-            "merged_start", F.max("opens_at").over(in_order)
-        )
-        changed = (
-            placed.groupBy("user_key", F.col("merged_start").alias("session_start"))
-            .agg(F.max("session_end").alias("session_end"), *sums(*ACTIVITY), F.bool_or("is_new").alias("changed"))
-            .where("changed")
-        )
-        absorbed = placed.where(~F.col("is_new") & (start != F.col("merged_start"))).select(*self.keys)
-        self.table.upsert(changed, load_id, absorbed)
+        openings = pieces.withColumn("opens_at", F.when(~joins_earlier, start))
+        return openings.withColumn("merged_start", F.max("opens_at").over(in_order))
 
 
 class CartConversions(LiveTable):

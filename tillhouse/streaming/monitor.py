@@ -44,6 +44,7 @@ def hourly_faults(messages: DataFrame) -> DataFrame:
 
 
 def fault_table(warehouse: Warehouse) -> KeyedTable:
+    """Where a warehouse keeps the `hourly_faults`."""
     return warehouse.live_table("hourly_faults", HOURLY_FAULTS, ["hour_start"])
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up with the messages of a data folder.
 
-Each job gets an empty warehouse in scratch space and returns what it stored, as read back.
+Each job gets an empty warehouse in scratch space and returns what it stored, as read back. The commands
+``ingest``, ``monitor`` and ``catch-up`` run the same jobs on a lasting warehouse and continue from their checkpoints.
 """
 
 from datetime import datetime, timezone
