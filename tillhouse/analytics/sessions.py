@@ -23,16 +23,22 @@ def user_steps(events: DataFrame, *remembered: str) -> Sequences:
 
 
 def continues_session(gap_ms: int = SESSION_GAP_MS) -> Column:
-    """Whether one of the `user_steps` follows the previous one closely enough to share its session."""
+    """Whether an event follows the one `before` it closely enough to share its session."""
     return (F.col("event_ts") - F.col("before.event_ts") <= gap_ms).eqNullSafe(True)
 
 
 def sessionize(raw: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Add each event's `session_start`, and `pause_ms` since the session's previous event if there is one."""
+    # The order among equal times does not matter here, so a short hash is shuffled in place of the id.
+    events = timed_events(raw, "user_key").withColumn("tie", F.hash("event_id"))
     continues = continues_session(gap_ms)
-    start = F.when(~continues, F.timestamp_millis("event_ts"))
-    events = user_steps(timed_events(raw, "user_key")).with_running(session_start=running_max(start)).rows
-    return events.withColumn("pause_ms", F.when(continues, F.col("event_ts") - F.col("before.event_ts"))).drop("before")
+    return (
+        Sequences.of(events, ["user_key"], ["event_ts", "tie"])
+        .with_previous("before", "event_ts")
+        .with_running(session_start=running_max(F.when(~continues, F.timestamp_millis("event_ts"))))
+        .rows.withColumn("pause_ms", F.when(continues, F.col("event_ts") - F.col("before.event_ts")))
+        .drop("before", "tie")
+    )
 
 
 def summarise_sessions(sessionized: DataFrame, *extra: Column) -> DataFrame:

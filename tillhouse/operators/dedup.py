@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.joins import possible_matches
 
 
 def distinct_rows(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
@@ -50,27 +50,12 @@ def first_write_wins(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
 def without_stored_keys(offered: DataFrame, stored: DataFrame, key: str, offered_at_most: int) -> DataFrame:
     """The `offered` rows, of which there are at most `offered_at_most`, whose key is null or not in `stored`."""
     keyed, unkeyed = split_by_key(offered, key)
-    return unkeyed.unionByName(keyed.join(_rival_keys(keyed, stored, key, offered_at_most), key, "left_anti"))
+    rivals = possible_matches(stored.select(key), keyed, key, offered_at_most)
+    return unkeyed.unionByName(keyed.join(rivals, key, "left_anti"))
 
 
-def new_rows(
-    offered: DataFrame, stored: DataFrame, key: str, order: Sequence[str], offered_at_most: int
-) -> DataFrame:
+def new_rows(offered: DataFrame, stored: DataFrame, key: str, order: Sequence[str], offered_at_most: int) -> DataFrame:
     """What an insert that skips conflicts adds: each unseen key's first row, and every row without a key."""
     keyed, unkeyed = split_by_key(offered, key)
-    rivals = _rival_keys(keyed, stored, key, offered_at_most)
+    rivals = possible_matches(stored.select(key), keyed, key, offered_at_most)
     return unkeyed.unionByName(first_of_each_key(keyed, key, order).join(rivals, key, "left_anti"))
-
-
-def _rival_keys(offered: DataFrame, stored: DataFrame, key: str, offered_at_most: int) -> DataFrame:
-    """The stored keys that offered rows may conflict with.
-
-    An anti join cannot broadcast its left side, so on its own it would shuffle every stored key for every
-    small batch. The hashes of a small batch's keys, whose size is known however long the keys are, filter
-    the stored keys during their scan instead.
-    """
-    stored_keys = stored.select(key)
-    if not fits_broadcast(offered.sparkSession, offered_at_most):
-        return stored_keys
-    hashes = F.broadcast(offered.select(F.xxhash64(key).alias("_offered_hash")))
-    return stored_keys.join(hashes, F.xxhash64(key) == F.col("_offered_hash"), "left_semi")

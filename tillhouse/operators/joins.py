@@ -27,6 +27,19 @@ def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_at
     return rows.join(wanted_keys, list(keys), "left_semi")
 
 
+def possible_matches(table: DataFrame, batch: DataFrame, key: str, batch_at_most: int) -> DataFrame:
+    """Rows of `table` that include all whose `key` occurs in `batch`, to join the batch against.
+
+    A left or anti join cannot broadcast its left side, so on its own it would shuffle the whole table for every
+    small batch. The hashes of a small batch's keys, whose size is known however long the keys are, filter the
+    table during its scan instead. For a large batch the table is returned whole.
+    """
+    if not fits_broadcast(table.sparkSession, batch_at_most):
+        return table
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_batch_hash")))
+    return table.join(hashes, F.xxhash64(key) == F.col("_batch_hash"), "left_semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided join in which a null key matches a null key. The keys come from `left`."""
     renamed = {key: f"_right_{key}" for key in keys}

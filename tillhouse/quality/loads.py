@@ -8,6 +8,7 @@ from tillhouse.functions.events import identified_events
 from tillhouse.functions.measures import sums
 from tillhouse.functions.messages import decode_events
 from tillhouse.operators.dedup import first_of_each_key
+from tillhouse.operators.joins import possible_matches
 from tillhouse.schema import ARRIVAL_ORDER, EVENT_FIELDS, OFFER_ORDER
 from tillhouse.session import materialize
 
@@ -28,8 +29,9 @@ def batch_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     first_offers = copies.groupBy("event_id").agg(
         F.min("batch_id").alias("batch_id"), F.min_by("copies", "batch_id").alias("copies")
     )
+    stored = possible_matches(stored, batches, "event_id", batches.count())
     unseen = (
-        first_offers.join(stored.select("event_id"), "event_id", "left_anti")
+        first_offers.join(stored, "event_id", "left_anti")
         .groupBy("batch_id")
         .agg(F.count("*").alias("new_ids"), F.sum(F.col("copies") - 1).alias("repeated_in_batch"))
     )
@@ -59,6 +61,7 @@ def discarded_conflicts(batches: DataFrame, stored: DataFrame) -> DataFrame:
         F.min_by("content", F.struct(*OFFER_ORDER)).alias("first"),
         (F.min("content") != F.max("content")).alias("offers_differ"),
     )
+    stored = possible_matches(stored, batches, "event_id", batches.count())
     first, held = F.col("first"), F.col("stored")
     disputed = (
         per_id.join(stored.select("event_id", _content().alias("stored")), "event_id", "left")
@@ -117,9 +120,12 @@ def id_respellings(batches: DataFrame, stored: DataFrame) -> DataFrame:
     Loading compares ids exactly, so each further spelling counts as another event.
     """
     ids = identified_events(stored.select("event_id").union(batches.select("event_id")))
-    plain = F.lower(F.btrim("event_id", F.lit(" {}"))).alias("plain_id")
+    ids = ids.withColumn("plain_id", F.lower(F.btrim("event_id", F.lit(" {}"))))
+    # Of two spellings at least one is not the plain one, and those are rare.
+    respelled = materialize(ids.where("event_id <> plain_id").select("plain_id").distinct(), "respelled-ids")
     return (
-        ids.groupBy(plain)
+        ids.join(respelled, "plain_id", "left_semi")
+        .groupBy("plain_id")
         .agg(
             F.count_distinct("event_id").alias("spellings"),
             F.min("event_id").alias("first_spelling"),
