@@ -44,6 +44,8 @@ def test_a_clean_refresh_publishes_every_relation(spark, loaded):
 def test_a_missing_raw_table_is_an_error(warehouse):
     with pytest.raises(FileNotFoundError):
         refresh(warehouse, NOON)
+    with pytest.raises(FileNotFoundError):
+        update_marts(warehouse)
 
 
 def test_a_failed_raw_check_changes_nothing(spark, loaded):
@@ -139,6 +141,13 @@ def test_compaction_gives_each_date_the_files_that_it_needs(spark, warehouse):
     assert again.where(F.col("event_date").isNull()).count() == 1
 
 
+def test_rewrites_keep_the_newest_load_id_in_the_current_version(spark, loaded):
+    loaded.raw_events.append(frame(spark, [event(None)], EVENT), "newest")
+    quarantine_unkeyed_events(loaded)
+    compact_by_date(loaded.raw_events)
+    assert [load.load_id for load in loaded.raw_events.loads()] == ["newest"]
+
+
 def test_compaction_gives_up_if_rows_arrive_meanwhile(spark, loaded, monkeypatch):
     raw, read = loaded.raw_events, loaded.raw_events.read
 

@@ -106,6 +106,25 @@ def test_live_tables_do_not_depend_on_batches_or_restarts(spark, awkward_data, w
     assert tables["stream_sessions"].table.changes.read().where("deleted").count() > 0
 
 
+def test_a_checkpoint_lost_halfway_through_a_batch_doubles_nothing(spark, awkward_data, warehouse, inbox, deliveries):
+    kpis, trending = live.open_live_tables(warehouse, create=["hourly_kpis", "trending_products"])
+    sink = TableSink(warehouse.raw_events, [kpis, trending])
+
+    def catch_up(stream):
+        start_ingest(inbox.stream(spark), sink, warehouse.checkpoint(stream)).awaitTermination()
+
+    inbox.deliver(deliveries[0])
+    catch_up("lost")
+    inbox.deliver(deliveries[1])
+    with failing(warehouse.raw_events, "append"), pytest.raises(StreamingQueryException):
+        catch_up("lost")
+    inbox.deliver(deliveries[2].union(deliveries[3]))
+    catch_up("replay")
+
+    assert_matches_statement(kpis.read(), "stream_hourly_kpis", awkward_data)
+    assert_matches_statement(trending.read(), "stream_trending_products", awkward_data)
+
+
 def test_monitor_counts_each_message_once_across_restarts(spark, awkward_data, warehouse, inbox, deliveries):
     faults = fault_table(warehouse)
     outages = [None, failing(faults, "upsert"), failing(faults, "upsert", after=True), None]

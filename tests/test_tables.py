@@ -104,3 +104,15 @@ def test_keyed_table_keeps_the_newest_change_through_folding(spark, warehouse, t
 
     table.upsert(frame(spark, [("a", 99)], schema), "u1")
     assert_same_rows(table.read(), expected.items())
+
+
+def test_an_undone_update_can_be_made_again(spark, tmp_path):
+    schema = struct_of(key="string", value="long")
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_updates=2)
+    table.upsert(frame(spark, [("a", 1), ("b", 1)], schema), "first")
+    for value in (2, 3):
+        table.upsert(frame(spark, [("a", value)], schema), "second", frame(spark, [("b",)], "key string"))
+        assert_same_rows(table.read(), [("a", value)])
+        table.undo_last_update()
+        table.undo_last_update()
+        assert_same_rows(table.read(), [("a", 1), ("b", 1)])

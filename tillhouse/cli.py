@@ -11,7 +11,15 @@ from pyspark.sql import SparkSession
 from tillhouse import schema
 from tillhouse.catalogue import named_queries
 from tillhouse.functions.messages import encode_events
-from tillhouse.plans.loading import DatabaseSink, EventSink, Follower, TableSink, load_batch_by_batch, load_events
+from tillhouse.plans.loading import (
+    DatabaseSink,
+    EventSink,
+    Follower,
+    LoadReport,
+    TableSink,
+    load_batch_by_batch,
+    load_events,
+)
 from tillhouse.plans.marts import update_marts
 from tillhouse.plans.refresh import RefreshReport, check_warehouse, refresh
 from tillhouse.plans.snapshots import apply_extracts
@@ -36,8 +44,12 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into the raw table, storing each event id once."""
+
+    def on_batch(report: LoadReport) -> None:
+        if args.marts and report.offered:
+            extend_marts(spark, args)
+
     messages, sink = _topic(args).stream(spark), _ingest_sink(spark, args)
-    on_batch = (lambda _: extend_marts(spark, args)) if args.marts else None
     start_ingest(messages, sink, args.checkpoint, args.every, on_batch).awaitTermination()
 
 

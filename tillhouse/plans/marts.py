@@ -47,7 +47,7 @@ def update_marts(warehouse: Warehouse) -> int:
     Dimension members are written before the fact rows that point at them, and a retry doubles nothing.
     """
     built_through = _built_through(warehouse.fact_events)
-    raw = warehouse.raw_events.snapshot(since=built_through)
+    raw = warehouse.existing_raw_events().snapshot(since=built_through)
     staged = models.stage(identified_events(raw.rows))
     if raw.is_whole:
         return rebuild_marts(warehouse, staged, raw.position)["fact_events"]

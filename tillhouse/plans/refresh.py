@@ -66,7 +66,7 @@ def refresh(
     If a raw check fails nothing is changed. If a mart check fails the run has failed, but what it built stays.
     Every table is replaced in one step, so running again after a stop midway ends in the same state.
     """
-    source = source or _own_raw_table(warehouse)
+    source = source or warehouse.existing_raw_events()
     # One snapshot of the raw table serves the whole run: events that arrive meanwhile cannot slip past the gate.
     raw = source.snapshot()
     gate = _checked({"raw_events": raw.rows}, raw_checks)
@@ -88,17 +88,10 @@ def check_warehouse(
     warehouse: Warehouse, source: ParquetTable | None = None, checks: Sequence[Check] = RAW_CHECKS + MART_CHECKS
 ) -> RefreshReport:
     """Run the checks on the raw table, or another `source`, and the stored marts, without building anything."""
-    raw = (source or _own_raw_table(warehouse)).read()
+    raw = (source or warehouse.existing_raw_events()).read()
     return RefreshReport(tuple(_checked({"raw_events": raw, **warehouse.marts()}, checks)))
 
 
-def _own_raw_table(warehouse: Warehouse) -> ParquetTable:
-    """The warehouse's raw table. A missing one would pass every check and empty the marts, so it is an error."""
-    if not warehouse.raw_events.exists():
-        raise FileNotFoundError(f"there is no raw table at {warehouse.raw_events.folder.path}")
-    return warehouse.raw_events
-
-
 def _checked(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Step]:
     one_row_per_check = run_checks(relations, checks).collect()
     return [Step(row.relation, row.column_name, row.check_name, row.status, row.failures) for row in one_row_per_check]

@@ -1,7 +1,6 @@
 """Jobs that rewrite the raw table. Stop its loaders first; a rewrite gives up if it sees one at work."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ def quarantine_unkeyed_events(warehouse: Warehouse) -> int:
     moved = unkeyed.count()
     if moved:
         warehouse.quarantined_events.append(unkeyed, f"through-{loads[-1].number}")
-        raw.replace(keyed, verify=_holds_exactly(keyed.count(), raw, loads))
+        _rewrite(raw, loads, keyed, keyed.count())
     return moved
 
 
@@ -64,14 +63,20 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
     by_date = StoredTable(
         table.spark, table.folder.path, struct_of(table.schema, event_date="date"), partition_by="event_date"
     )
-    by_date.replace(
-        arranged, rows_per_file=math.ceil(rows_per_file * _FILE_SLACK), verify=_holds_exactly(row_count, table, loads)
-    )
+    _rewrite(by_date, loads, arranged, row_count, math.ceil(rows_per_file * _FILE_SLACK))
     table.publish()
     return by_date.read()
 
 
-def _holds_exactly(expected: int, table: StoredTable, loads: list[Load]) -> Callable[[DataFrame], None]:
+def _rewrite(
+    table: StoredTable, loads: list[Load], rows: DataFrame, expected: int, rows_per_file: int | None = None
+) -> None:
+    """Replace the table's `loads` with the `expected` number of `rows`.
+
+    The rewrite takes over the newest load's id, which a restarted stream and the live tables will ask for, so
+    that they find it even after the old version has been removed.
+    """
+
     def verify(written: DataFrame) -> None:
         found = written.count()
         if found != expected:
@@ -79,4 +84,4 @@ def _holds_exactly(expected: int, table: StoredTable, loads: list[Load]) -> Call
         if table.loads() != loads:
             raise RewriteAborted(f"{table.folder.path} was loaded while it was being rewritten")
 
-    return verify
+    table.replace(rows, loads[-1].load_id, rows_per_file=rows_per_file, verify=verify)

@@ -80,6 +80,12 @@ class Warehouse:
         """Where the named stream into this warehouse keeps its position by default."""
         return f"{self.location}/checkpoints/{stream}"
 
+    def existing_raw_events(self) -> StoredTable:
+        """The raw table to build from. A missing one would pass every check and empty the marts, so it is an error."""
+        if not self.raw_events.exists():
+            raise FileNotFoundError(f"there is no raw table at {self.raw_events.folder.path}")
+        return self.raw_events
+
     def external_events(self, path: str) -> ParquetTable:
         """Raw events that another system keeps as Parquet, to build from where they lie."""
         return ParquetTable(self.spark, path, schema.EVENT, view=self.view("raw", "external_events"))

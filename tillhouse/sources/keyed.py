@@ -14,6 +14,8 @@ from tillhouse.sources.views import View
 # After this many updates the changes are folded together, which also bounds the stored rows of one key.
 MAX_UPDATES = 24
 
+_UPDATE, _UNDO = "update-", "undo-"
+
 
 class KeyedTable:
     """One row per key, stored as appended changes of which the newest counts."""
@@ -38,8 +40,15 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.changes.exists()
 
-    def has_load(self, load_id: str) -> bool:
-        return self.changes.has_load(load_id)
+    def has_update(self, load_id: str) -> bool:
+        """Whether an update with this id took effect and was not undone."""
+        applied, undone = (self.changes.count_loads(prefix + load_id) for prefix in (_UPDATE, _UNDO))
+        return applied > undone
+
+    def last_update(self) -> str | None:
+        """The load id of the last write, if that was an `upsert` with one."""
+        loads = self.changes.loads()
+        return loads[-1].load_id.removeprefix(_UPDATE) if loads and loads[-1].load_id.startswith(_UPDATE) else None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -51,20 +60,24 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove other `deleted_keys`, all at once. A known `load_id` does nothing."""
-        if load_id and self.has_load(load_id):
+        if load_id and self.has_update(load_id):
             return
+        if len(self.changes.loads()) >= self.max_updates:
+            self._fold(self.changes.read())
+
         update_no = len(self.changes.loads())
         update = _marked(rows.select(*self.schema.names), update_no)
         if update_no and deleted_keys is not None:
             update = update.unionByName(_marked(deleted_keys, update_no, deleted=True), allowMissingColumns=True)
+        self.changes.append(update, _UPDATE + load_id if load_id else None, again=True)
+        if update_no == 0:
+            self.publish()
 
-        if 0 < update_no < self.max_updates:
-            self.changes.append(update, load_id)
-            return
-        if update_no:
-            update = _marked(self._newest(self.changes.read().unionByName(update)), 0)
-        self.changes.replace(update, load_id)
-        self.publish()
+    def undo_last_update(self) -> None:
+        """Return to the rows as they were before the `last_update`, if there is one."""
+        if load_id := self.last_update():
+            earlier = self.changes.read().where(F.col("update_no") < len(self.changes.loads()) - 1)
+            self._fold(earlier, _UNDO + load_id)
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at its current rows."""
@@ -72,6 +85,10 @@ class KeyedTable:
             flagged = f"SELECT *, {self._is_current} AS is_current FROM ({self.changes.select_sql()})"
             self.view.publish(f"SELECT {', '.join(self.schema.names)} FROM ({flagged}) WHERE is_current")
 
+    def _fold(self, changes: DataFrame, load_id: str | None = None) -> None:
+        self.changes.replace(_marked(self._newest(changes), 0), load_id)
+        self.publish()
+
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         loads, changes = self.changes.loads(), self.changes.snapshot()
         just_folded = loads and loads[0].number == changes.position

@@ -99,7 +99,11 @@ class StoredTable(ParquetTable):
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id took effect, even if the table has been rewritten since."""
-        return self.folder.holds(f"version-*/load={'?' * _DIGITS}-{_checked(load_id)}")
+        return self.count_loads(load_id) > 0
+
+    def count_loads(self, load_id: str) -> int:
+        """How many writes had this id, in all versions."""
+        return len(self.folder.find(f"version-*/load={'?' * _DIGITS}-{_checked(load_id)}"))
 
     def snapshot(self, since: int = 0) -> Snapshot:
         """The rows appended after the position of an earlier snapshot, or all rows if they cannot be told apart.
@@ -130,9 +134,9 @@ class StoredTable(ParquetTable):
         if not self.exists():
             self.replace(self.read())
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add `rows` and return their number. A `load_id` that the table already has adds nothing."""
-        if load_id and self.has_load(load_id):
+    def append(self, rows: DataFrame, load_id: str | None = None, again: bool = False) -> int:
+        """Add `rows` and return their number. A `load_id` that the table has seen adds nothing, unless `again`."""
+        if load_id and self.has_load(load_id) and not again:
             return 0
         if not self.exists():
             return self.replace(rows, load_id)

@@ -42,19 +42,26 @@ class LiveTable(ABC):
         self.table = warehouse.live_table(self.name, self.schema, self.keys)
 
     def __call__(self, offer: Offer, inserted: DataFrame) -> None:
-        if not self.table.has_load(offer.load_id):
+        self.undo_abandoned_update(offer.load_id)
+        if not self.table.has_update(offer.load_id):
             self.add(inserted, offer.size, offer.load_id)
 
+    def undo_abandoned_update(self, current_id: str) -> None:
+        """Take back the update of a load that failed before it reached the raw table and is not being retried."""
+        last_id = self.table.last_update()
+        if last_id not in (None, current_id) and not self.warehouse.raw_events.has_load(last_id):
+            self.table.undo_last_update()
+
     def create_if_absent(self) -> None:
         """Build the table from the events that the raw table already holds; only publish it if it exists."""
         if self.table.exists():
             self.table.publish()
         else:
             stored = self.warehouse.raw_events.read()
-            self.add(stored, stored.count(), "stored-events")
+            self.add(stored, stored.count(), None)
 
     @abstractmethod
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         """Bring the table up to date with `at_most` events that it has not seen."""
 
     def read(self) -> DataFrame:
@@ -68,7 +75,7 @@ class SummedTable(LiveTable):
     def totals(self, events: DataFrame, at_most: int) -> DataFrame:
         """The table's rows for these events alone."""
 
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         measures = sums(*(name for name in self.schema.names if name not in self.keys))
         with cached(self.totals(events, at_most)) as added:
             same_periods = self.table.lookup(added, self.keys[:1], added.count())
@@ -118,7 +125,9 @@ class WindowViews(SummedTable):
 
     def windowed(self, events: DataFrame) -> DataFrame:
         """The table's keys, once for each counted view and window that holds it."""
-        on_time = F.col("appended_at") <= event_time() + F.expr("INTERVAL 1 HOUR")
+        # Stored and backfilled events do not say when they arrived, so only streamed ones can be on time.
+        streamed = "appended_at" in events.columns
+        on_time = F.col("appended_at") <= event_time() + F.expr("INTERVAL 1 HOUR") if streamed else F.lit(False)
         views = timed_events(events, "product_key", event_type=VIEW).where(on_time)
         window = F.window(event_time(), "1 hour", f"{60 // self.windows_per_view} minutes")
         return views.select(window.start.alias("window_start"), "product_key")
@@ -135,11 +144,16 @@ class TrendingProducts(LiveTable):
     keys = ("window_start", "place")
     places = 3
 
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
-        if "appended_at" not in events.columns:
-            # Stored and backfilled events are not known to be on time, so only streamed ones make a trend.
-            return
-        counts = WindowViews(self.warehouse)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.counts = WindowViews(warehouse)
+
+    def undo_abandoned_update(self, current_id: str) -> None:
+        super().undo_abandoned_update(current_id)
+        self.counts.undo_abandoned_update(current_id)
+
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
+        counts = self.counts
         counts.add(events, at_most, load_id)
         touched = counts.table.lookup(counts.windowed(events), ["window_start"], counts.windows_per_view * at_most)
         most_viewed = top_per_group(touched, ["window_start"], [F.desc("views"), "product_key"], self.places)
@@ -162,7 +176,7 @@ class UserTotals(LiveTable):
     )
     keys = ("user_key",)
 
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         usable = timed_events(events, "user_key").selectExpr(
             "*",
             "timestamp_millis(event_ts) AS first_ts",
@@ -189,7 +203,7 @@ class Sessions(LiveTable):
     schema = struct_of(user_key="long", session_start="timestamp", session_end="timestamp", **_ACTIVITY_TYPES)
     keys = ("user_key", "session_start")
 
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         usable = timed_events(events, "user_key")
         stored = self.table.lookup(usable, ["user_key"], at_most).withColumn("is_new", F.lit(False))
         pieces = self._with_merged_start(stored.unionByName(self._new_pieces(usable)))
@@ -237,7 +251,7 @@ class CartConversions(LiveTable):
     keys = ("cart_id",)
     within_ms = HOUR_MS
 
-    def add(self, events: DataFrame, at_most: int, load_id: str) -> None:
+    def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         # A cart and its purchase lie in the same period or in consecutive ones, which narrows both lookups.
         period, place = floor_div(F.col("event_ts"), self.within_ms), (*SHOPPER_AND_PRODUCT, "period")
 
