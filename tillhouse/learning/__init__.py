@@ -1 +1 @@
-"""Models learned from raw events. Those that predict are trained before a cutoff and judged after it."""
+"""Models learned from raw events. Those that predict are trained before a cutoff and evaluated after it."""

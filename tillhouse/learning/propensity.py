@@ -9,7 +9,7 @@ from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT, journey_events, wi
 from tillhouse.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_div
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import activity, total
-from tillhouse.learning.training import Evaluated, fit_probability, judge_ranking
+from tillhouse.learning.training import Evaluated, fit_probability, evaluate_ranking
 from tillhouse.operators.asof import running_as_of
 from tillhouse.operators.sequences import running_sum
 from tillhouse.quality.events import QUANTITIES
@@ -51,7 +51,7 @@ def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14
     features = {name: F.log1p(name) for name in measures}
     probability = fit_probability(users.where(F.col("asked_on") < 0), features, "purchased", penalty=0.02)
     held_out = users.where(F.col("asked_on") == 0)
-    return judge_ranking(held_out, "user_key", "purchased", probability, baseline=features["purchases"])
+    return evaluate_ranking(held_out, "user_key", "purchased", probability, baseline=features["purchases"])
 
 
 def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -> Evaluated:
@@ -78,7 +78,7 @@ def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -
     weight = F.least(SHOPPER_CARTS_PER_HOUR / F.col("carts"), F.lit(1.0))
     probability = fit_probability(examples, features, "converted", weight=weight)
     held_out = carts.where(time >= epoch_ms(cutoff))
-    return judge_ranking(held_out, "event_id", "converted", probability, baseline=features["user_rate"])
+    return evaluate_ranking(held_out, "event_id", "converted", probability, baseline=features["user_rate"])
 
 
 def _hourly_outcomes(carts: DataFrame, key: str) -> DataFrame:

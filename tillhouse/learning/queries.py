@@ -11,7 +11,7 @@ from tillhouse.sources.inputs import RAW_EVENTS
 
 log = logging.getLogger(__name__)
 
-# By default, models learn from the events before this instant and are judged on those from it on.
+# By default, models learn from the events before this instant and are evaluated on those from it on.
 CUTOFF = datetime(2024, 2, 26, tzinfo=timezone.utc)
 
 

@@ -57,7 +57,7 @@ def fit_probability(
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def judge_ranking(held_out: DataFrame, key: str, outcome: str, probability: Column, baseline: Column) -> Evaluated:
+def evaluate_ranking(held_out: DataFrame, key: str, outcome: str, probability: Column, baseline: Column) -> Evaluated:
     """Each row's key, outcome and `probability`, and how well that and a `baseline` score rank the outcomes."""
 
     def area(score: Column) -> float:

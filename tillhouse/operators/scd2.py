@@ -102,7 +102,7 @@ def merge_extracts(
 
     first_runs = changes.where("is_first").select(key, "checked", "run_at", "next_change_at")
     agrees = F.struct(*checked) == F.col("checked")
-    reviewed = null_safe_join(still_open, first_runs, [key], "left").withColumn(
+    updated = null_safe_join(still_open, first_runs, [key], "left").withColumn(
         "valid_to", F.when(agrees, F.col("next_change_at")).otherwise(F.col("run_at"))
     )
 
@@ -113,7 +113,7 @@ def merge_extracts(
 
     columns = history.columns
     return HistoryMerge(
-        history=history.where(~is_open()).union(reviewed.select(columns)).union(opened.select(columns)),
+        history=history.where(~is_open()).union(updated.select(columns)).union(opened.select(columns)),
         rejected=runs.where(F.col("reason").isNotNull()).select(key, "run_at", "reason"),
     )
 
@@ -137,7 +137,7 @@ def _decisive_runs(
     reason = F.when(F.col("conflict"), CONFLICTING_ROWS).when(
         F.col("open_since") >= F.col("run_at"), NOT_AFTER_OPEN_VERSION
     )
-    judged = null_safe_join(listed, newest_open, [key], "left").select(
+    labelled = null_safe_join(listed, newest_open, [key], "left").select(
         key, "run_at", "row", _checked_of(checked).alias("checked"), reason.alias("reason")
     )
 
@@ -145,7 +145,7 @@ def _decisive_runs(
     in_run_order = Window.partitionBy(key, "reason").orderBy("run_at")
     before = F.lag("checked").over(in_run_order)
     return (
-        judged.withColumns({"is_first": before.isNull(), "differs": ~before.eqNullSafe(F.col("checked"))})
+        labelled.withColumns({"is_first": before.isNull(), "differs": ~before.eqNullSafe(F.col("checked"))})
         .where(F.col("differs") | F.col("reason").isNotNull())
         .withColumn("next_change_at", F.lead("run_at").over(in_run_order))
         .drop("differs")

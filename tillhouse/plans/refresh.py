@@ -72,13 +72,13 @@ def refresh(
     gate = _checked({"raw_events": raw.rows}, raw_checks)
     if any(step.status == FAIL for step in gate):
         builds = [Step(relation, "", BUILD, SKIPPED, None) for relation in BUILT_RELATIONS]
-        verdicts = [Step(check.relation, check.column, check.name, SKIPPED, None) for check in mart_checks]
+        results = [Step(check.relation, check.column, check.name, SKIPPED, None) for check in mart_checks]
     else:
         counts = _build(warehouse, source, raw, run_at)
         builds = [Step(relation, "", BUILD, SUCCESS, counts[relation]) for relation in BUILT_RELATIONS]
-        verdicts = _checked(warehouse.marts(), mart_checks)
+        results = _checked(warehouse.marts(), mart_checks)
 
-    report = RefreshReport((*gate, *builds, *verdicts))
+    report = RefreshReport((*gate, *builds, *results))
     for step in report.steps:
         log.log(logging.WARNING if step.status == FAIL else logging.INFO, "%s %s %s: %s (%s)", *step)
     return report

@@ -23,7 +23,7 @@ def _content() -> Column:
 def batch_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the rows that loading it into `stored` would insert or skip, and why.
 
-    An unseen id is new only in the first batch that offers it, so all batches are judged in one pass.
+    An unseen id is new only in the first batch that offers it, so all batches are counted in one pass.
     """
     copies = identified_events(batches).groupBy("event_id", "batch_id").agg(F.count("*").alias("copies"))
     first_offers = copies.groupBy("event_id").agg(

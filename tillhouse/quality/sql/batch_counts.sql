@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT
         batch_id,
         CASE
@@ -18,5 +18,5 @@ SELECT
     count(*) FILTER (fate = 'repeated') AS repeated_in_batch,
     count(*) FILTER (fate = 'new') AS new_ids,
     count(*) FILTER (fate IN ('new', 'without_id')) AS inserted
-FROM judged
+FROM labelled
 GROUP BY batch_id
