@@ -98,19 +98,20 @@ def _timeline(versions: DataFrame, key: str) -> DataFrame:
         .where(F.col("since").isNotNull())
     )
     numbered = Sequences.of(edges, [key], ["since", "change", "scd_id"]).with_running(
-        edge=running_sum(F.lit(1)), in_force=running_sum(F.col("change"))
+        edge=running_sum(F.lit(1)),
+        latest_open=running_max(F.when(version.valid_to.isNull(), version)),
+        yet_to_end=running_sum(F.when(version.valid_to.isNotNull(), F.col("change"))),
     )
-    edges = materialize(numbered.rows, "version-edges")
-
-    # A version that starts always wins; when one ends, an older one may come back into force.
-    own = edges.select(key, "since", "edge", F.when(F.col("change") > 0, version).alias("version"))
-    candidates = own.unionByName(_resurfacing(edges, key))
+    # A version that starts always wins. When one ends, an older one may come back: an open one, or one that ends later.
+    contender = F.when(F.col("change") > 0, version).otherwise(F.col("latest_open"))
+    edges = materialize(numbered.rows.withColumn("contender", contender).drop("latest_open", "scd_id"), "version-edges")
+    contenders = edges.selectExpr(key, "since", "edge", "contender AS version").unionByName(_ending_later(edges, key))
     after_last_edge = F.max(F.struct("edge", version)).version
-    return materialize(candidates.groupBy(key, "since").agg(after_last_edge.alias("version")), "timeline")
+    return materialize(contenders.groupBy(key, "since").agg(after_last_edge.alias("version")), "timeline")
 
 
-def _resurfacing(edges: DataFrame, key: str) -> DataFrame:
-    """For each end that leaves other versions in force, a few of them that include the winner.
+def _ending_later(edges: DataFrame, key: str) -> DataFrame:
+    """For each end that falls within other closed versions, a few of those that include the latest.
 
     Comparing every end with every version would be quadratic in a key's versions. Instead, a key's numbered
     edges are grouped into aligned blocks of 1, 2, 4, ... edges. The first and last whole block of each size
@@ -118,23 +119,15 @@ def _resurfacing(edges: DataFrame, key: str) -> DataFrame:
     meet in an equi-join on logarithmically many blocks.
     """
     edge = F.col("edge")
-    ends = edges.where("change < 0 AND in_force > 0")
-    last_ends = materialize(ends.groupBy(key).agg(F.max(edge).alias("last_end")), "last-ends")
-
-    # A span runs from a version's start up to, but not including, its end; an open one past every end of interest.
-    spans = (
-        edges.join(last_ends, key)
-        .groupBy(key, "version", "last_end")
-        .agg(F.min(edge).alias("start"), F.max(F.when(F.col("change") < 0, edge)).alias("end"))
-        .withColumn("end", F.coalesce("end", F.col("last_end") + 1))
-    )
+    spans = edges.groupBy(key, "version").agg((F.min(edge) + 1).alias("start"), F.max(edge).alias("end"))
     winners = _covering_blocks(spans).groupBy(key, "width", "block").agg(F.max("version").alias("version"))
+    ends = edges.where("change < 0 AND yet_to_end > 0")
     probes = ends.select(key, "since", edge, _widths_up_to(edge)).withColumn("block", edge - edge % F.col("width"))
     return probes.join(materialize(winners, "version-blocks"), [key, "width", "block"]).drop("width", "block")
 
 
 def _covering_blocks(spans: DataFrame) -> DataFrame:
-    """Each span once per `width` and first edge, `block`, of its first and last whole block of that width."""
+    """The first and last whole block of each `width` from `start` until `end`, named by its first edge, `block`."""
     start, end, width = F.col("start"), F.col("end"), F.col("width")
     first, last = start + F.pmod(-start, width), end - end % width - width
     return (

@@ -19,7 +19,7 @@ from tillhouse.functions.clock import HOUR_MS, event_date, event_time, floor_div
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import ACTIVITY, activity, revenue, sums
 from tillhouse.history.segments import with_reporting_segment
-from tillhouse.operators.joins import null_safe_join, semi_join
+from tillhouse.operators.joins import null_safe_join, possible_matches, semi_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.loading import Offer
 from tillhouse.plans.warehouse import Warehouse
@@ -107,7 +107,7 @@ class SegmentRevenue(SummedTable):
 
     def totals(self, events: DataFrame, at_most: int) -> DataFrame:
         purchases = timed_events(events, event_type=PURCHASE)
-        buyers_history = semi_join(self.history.read(), purchases, ["user_key"], at_most)
+        buyers_history = possible_matches(self.history.read(), purchases, "user_key", at_most)
         return (
             with_reporting_segment(purchases, buyers_history)
             .groupBy(event_date().alias("date_key"), "segment")
