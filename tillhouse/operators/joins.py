@@ -16,15 +16,14 @@ def fits_broadcast(spark: SparkSession, rows: int, extra_bytes: int = 0) -> bool
     return rows * BROADCAST_ROW_BYTES + extra_bytes <= setting(spark, BROADCAST_BYTES)
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_at_most: int) -> DataFrame:
-    """The `rows` whose fixed-width `keys` occur in `wanted`, which has at most `wanted_at_most` rows.
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Fixed-width `rows`, marked for broadcast if `at_most` of them fit, and otherwise left to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows
 
-    A small `wanted` filters the scan of `rows` in place; a large one is joined through a shuffle.
-    """
-    wanted_keys = wanted.select(*keys).distinct()
-    if fits_broadcast(rows.sparkSession, wanted_at_most):
-        wanted_keys = F.broadcast(wanted_keys)
-    return rows.join(wanted_keys, list(keys), "left_semi")
+
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_at_most: int) -> DataFrame:
+    """The `rows` whose fixed-width `keys` occur in `wanted`, which has at most `wanted_at_most` rows."""
+    return rows.join(broadcast_if_small(wanted.select(*keys).distinct(), wanted_at_most), list(keys), "left_semi")
 
 
 def possible_matches(table: DataFrame, batch: DataFrame, key: str, batch_at_most: int) -> DataFrame:

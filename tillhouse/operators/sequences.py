@@ -72,7 +72,8 @@ class Sequences:
         """Sample `rows` to find and cut the hot keys. Without `keys` all rows form one sequence.
 
         Rows that tie in `order` stay in one slice, so end it with a column that tells rows apart. `rows` is
-        evaluated more than once; materialize it first if it is costly or holds floating-point sums.
+        evaluated more than once; materialize it first if it is costly, holds floating-point sums, or comes from a
+        join on the keys, whose partitioning Spark would keep.
         """
         cuts = _find_cuts(rows, keys, order)
         return cls(_number_slices(rows, keys, order, cuts) if cuts else rows, tuple(keys), tuple(order), cuts)

@@ -9,6 +9,7 @@ from tillhouse.functions.clock import HOUR_MS, floor_div, has_time, utc_date
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import total
 from tillhouse.functions.messages import decode_events
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.sequences import Sequences, running_sum
 from tillhouse.session import materialize
 
@@ -63,14 +64,14 @@ def lateness(messages: DataFrame, late_after_ms: int = HOUR_MS, percents: Sequen
         "delays",
     )
     delay, count = F.col("delay"), F.col("count")
-    dates = materialize(histogram.groupBy("append_date").agg(F.sum(count).alias("messages")), "dates")
+    dates = histogram.groupBy("append_date").agg(F.sum(count).alias("messages"))
     ranked = Sequences.of(histogram, ["append_date"], ["delay"]).with_running(at_most=running_sum(count)).rows
     percentiles = (
         F.min(F.when(F.col("at_most") * 100 >= F.col("messages") * percent, delay)).alias(f"p{percent}_ms")
         for percent in percents
     )
     return (
-        ranked.join(dates, "append_date")
+        ranked.join(broadcast_if_small(dates, dates.count()), "append_date")
         .groupBy("append_date", "messages")
         .agg(
             total(F.when(delay < 0, count)).alias("early"),

@@ -153,11 +153,11 @@ class TrendingProducts(LiveTable):
         self.counts.undo_abandoned_update(current_id)
 
     def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
-        counts = self.counts
-        counts.add(events, at_most, load_id)
-        touched = counts.table.lookup(counts.windowed(events), ["window_start"], counts.windows_per_view * at_most)
-        most_viewed = top_per_group(touched, ["window_start"], [F.desc("views"), "product_key"], self.places)
-        self.table.upsert(most_viewed, load_id)
+        self.counts.add(events, at_most, load_id)
+        with cached(self.counts.windowed(events).select("window_start").distinct()) as windows:
+            touched = self.counts.table.lookup(windows, ["window_start"], windows.count())
+            most_viewed = top_per_group(touched, ["window_start"], [F.desc("views"), "product_key"], self.places)
+            self.table.upsert(most_viewed, load_id)
 
 
 class UserTotals(LiveTable):
