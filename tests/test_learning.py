@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, event, frame, pandas_of, rows_of, run_sql, usable_events
-from tillhouse.analytics.sessions import view_moves
+from tillhouse.analytics.sessions import burst_users, view_moves
 from tillhouse.functions.clock import DAY_MS, epoch_ms
 from tillhouse.learning import anomalies, clusters, demand, embeddings, propensity, queries, recommendations
 from tillhouse.learning.queries import CUTOFF
@@ -202,6 +202,14 @@ def test_every_session_gets_a_score(spark, data_dir):
     assert all(0 <= score < np.inf for (score,) in rows_of(found.select("score")))
 
 
+def test_sessions_with_bursts_are_among_the_few_unusual_ones(raw):
+    sessions = pandas_of(anomalies.score_sessions(raw))
+    matched = sessions.merge(pandas_of(burst_users(raw)))
+    scripted = matched[matched.first_burst_ts.between(matched.session_start, matched.session_end)]
+    assert len(scripted) > 0 and scripted.unusual.all()
+    assert sessions.unusual.mean() < 0.02
+
+
 def test_planted_sessions_stand_out(spark, raw):
     # A script, a spending spree and a broken sender, all made up for the test.
     script = [event(f"s{n}", user_key=-101, event_ts=CUTOFF_MS + 500 * n) for n in range(300)]

@@ -21,25 +21,25 @@ _LAST_BIN = 255
 _EVENTS_FOR_RHYTHM = 6
 
 
-def score_sessions(raw: DataFrame, unusual_from: float = 6.0) -> DataFrame:
+def score_sessions(raw: DataFrame, unusual_from: float = 2.5) -> DataFrame:
     """Every session with an outlier `score`, whether it is `unusual`, and if so its strongest signal as `reason`.
 
-    The model is the distribution of each signal over all sessions (Li et al., 2022). A signal adds 1 to the
-    score if one session in ten reaches its value, 2 for one in a hundred, and so on. It needs no labels, and
-    the outliers themselves barely move it.
+    The model is the distribution of each signal over all sessions; it needs no labels. A signal scores 1 if one
+    session in ten reaches its value, 2 for one in a hundred, and so on. A session takes its highest score and not
+    their sum, since an ordinary long visit is somewhat high in many signals and a script extreme in a few.
     """
     sessions = materialize(_described_sessions(raw), "sessions")
     surprises = _fit_surprises(sessions, _signals())
-    score = sum(surprises.values(), F.lit(0.0))
-    named = (F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items())
-    return sessions.select(
+    named = (F.struct(value.alias("score"), F.lit(name).alias("signal")) for name, value in surprises.items())
+    unusual = F.col("strongest.score") >= unusual_from
+    return sessions.withColumn("strongest", F.greatest(*named)).select(
         "user_key",
         "session_start",
         "session_end",
         "events",
-        score.alias("score"),
-        (score >= unusual_from).alias("unusual"),
-        F.when(score >= unusual_from, F.greatest(*named).signal).alias("reason"),
+        "strongest.score",
+        unusual.alias("unusual"),
+        F.when(unusual, F.col("strongest.signal")).alias("reason"),
     )
 
 
