@@ -21,15 +21,15 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def key_of(id_column: str = "doc_id", text_column: str = "text") -> list[Column]:
-    """The columns of `KEY`."""
+def key_of(id_column: str, *content_columns: str) -> list[Column]:
+    """The columns of `KEY` for rows that an id and some strings identify."""
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_ID))
-    return [doc.alias("doc"), F.xxhash64(text_of(text_column)).alias("version")]
+    return [doc.alias("doc"), F.xxhash64(*map(text_of, content_columns)).alias("version")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only `KEY` and a non-null `text`, which frees all other names for an operator's own use."""
-    return docs.select(*key_of(), text_of().alias("text"))
+    return docs.select(*key_of("doc_id", "text"), text_of().alias("text"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -52,7 +52,7 @@ def attach(
     caller goes on to use it.
     """
     doc, version, found = (unused_name(rows, name) for name in ("_doc", "_version", "_found"))
-    keyed = rows.withColumns(dict(zip((doc, version), key or key_of())))
+    keyed = rows.withColumns(dict(zip((doc, version), key or key_of("doc_id", "text"))))
     packed = findings.select(F.col("doc").alias(doc), F.col("version").alias(version), F.struct("*").alias(found))
     return keyed.join(packed, [doc, version], "left").withColumns(columns(F.col(found))).drop(doc, version, found)
 

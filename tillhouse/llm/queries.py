@@ -1,13 +1,25 @@
 """The corpus operators applied to the tables of a data folder, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_benchmark_leaks
 from tillhouse.llm.documents import BLANKS
+from tillhouse.llm.html_extraction import extract_main_text
+from tillhouse.llm.language import identify_languages, learn_languages
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import remove_similar_lines
+from tillhouse.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.simhash_dedup import group_near_duplicates
 from tillhouse.llm.substring_dedup import remove_repeated_passages
-from tillhouse.llm.tables import DOCUMENTS
+from tillhouse.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+# One document in this many is kept out of the language models, to measure them on.
+FOLDS = 5
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +41,80 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_similar_lines(DOCUMENTS.read(spark, data_dir), threshold=0.8)
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the base phrases stand, the labels of those and of all matches, and the best similarity."""
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
+
+    scanned = scan_licenses(DOCUMENTS.read(spark, data_dir))
+    return scanned.withColumn("base", F.filter("licenses", lambda span: span["is_phrase"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max("licenses.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from the labels of those that are not `held_out`."""
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0)
+    predicted = identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "match_bytes", "lang_accepted")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's signals and verdict, with its source as the host. `base_failed`: too short or repetitive."""
+    judged = judge_quality(DOCUMENTS.read(spark, data_dir), host_column="source")
+    base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_passages"]))
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+        "host_failure_rate",
+        "host_kept",
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(PAGES.read(spark, data_dir))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_lines")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of their decoding, and the bytes that the pieces span."""
+    model = default_piece_model()
+    coded = decode_pieces(encode_pieces(DOCUMENTS.read(spark, data_dir), model), model)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.array_max("offsets") - F.array_min("offsets")).cast("long").alias("n_source_bytes"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and the best similarity."""
+    scanned = find_benchmark_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return scanned.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_leaks"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("leaks.item_id")).cast("array<string>")).alias("items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def default_piece_model(folder: str | None = None) -> PieceModel:
+    """The model `PIECE_MODEL_FILE` in `folder`, or in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return PieceModel.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
