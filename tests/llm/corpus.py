@@ -2,10 +2,15 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import frame, records_of
+from tillhouse.llm.tables import DOCUMENTS
 
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "one", "Ünï cødé wörds 漢字 😀", "a\x0bb\x0cc\rd\x1ce\x00f", "12 34 !!"]
 
@@ -19,6 +24,13 @@ def with_ids(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) ->
     return frame(spark, rows, "doc_id long, text string").repartition(partitions)
 
 
+def write_documents(folder: Path, texts: Iterable[str | None]) -> str:
+    """Make `folder` a data folder whose documents have the given texts."""
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DOCUMENTS.schema)), folder / "documents.parquet")
+    return str(folder)
+
+
 def by_id(rows: DataFrame, id_column: str = "doc_id") -> list[dict]:
     """The rows in the order of their ids, null last."""
     return sorted(records_of(rows), key=lambda row: (row[id_column] is None, row[id_column]))
