@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, event, frame, rows_of, utc
 from tillhouse.functions.clock import EARLIEST_MS, LATEST_MS, instant, utc_text
 from tillhouse.functions.messages import decode_events
 from tillhouse.plans import models
-from tillhouse.schema import EVENT, EVENT_FIELDS
+from tillhouse.quality.drift import field_usage, missing_id_reasons
+from tillhouse.schema import EVENT, EVENT_FIELDS, MESSAGE
 from tillhouse.sources.inputs import RAW_EVENTS
 from tillhouse.streaming.queries import publish_events
 
@@ -32,6 +33,14 @@ PAYLOADS = [
     (b'{"event_id":"a\xff"}', {}),
     (b'[{"event_id":"a"}]', {}),
     (b'{"event_id":"a"} and more', {}),
+    (b'{"event_id":"a"} junk }', {}),
+    (b'{"event_id":"a","user_key":1}}', {}),
+    (b'{"event_id":"a"}{"event_id":"b"}', {}),
+    (b'{"event_id":"a"},{"event_id":"b"}', {}),
+    (b'{"event_id":"a"},0]}', {}),
+    (b'{"event_id":"}{ \\"}","more":{"a":[{}]},"amount":NaN}', {"event_id": '}{ "}', "amount": math.nan}),
+    (b'{"event_id":"a","amount":"\\u004EaN"}', {"event_id": "a"}),
+    (b'{"amount":1e999}', {"amount": math.inf}),
     (b"{'event_id':'a'}", {}),
     (b"not json", {}),
     (b"", {}),
@@ -45,6 +54,16 @@ def test_decoding_keeps_what_is_readable(spark):
     assert_same_rows(decode_events(messages).drop("payload"), expected)
 
 
+def test_audits_count_trailing_text_as_broken_and_an_escaped_nan_as_a_string(spark):
+    # Broken on purpose.
+    trailing = [b'{"event_id":"a"} junk }', b'{"event_id":"a","user_key":1}}', b'{"event_id":"a"}{"event_id":"b"}']
+    payloads = [*trailing, b'{"event_id":"a","amount":"\\u004EaN"}']
+    messages = frame(spark, [(0, n, utc(2024, 3, 1), payload) for n, payload in enumerate(payloads)], MESSAGE)
+    usage = field_usage(messages).select("field_name", "json_type", "messages")
+    assert_same_rows(usage, [("event_id", "string", 1), ("amount", "string", 1)])
+    assert_same_rows(missing_id_reasons(messages).select("reason", "messages"), [("broken_object", 3)])
+
+
 def test_a_payload_cut_anywhere_gives_only_nulls(spark):
     whole = b'{"context": {"a": [1]}, "event_id": "x", "user_key": "7", "product_key": {"b": 2}, "amount": 1.5}'
     messages = frame(spark, [(whole[:length],) for length in range(len(whole))], "payload binary")

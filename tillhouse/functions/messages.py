@@ -17,10 +17,16 @@ def payload_text() -> Column:
 
 
 def object_text() -> Column:
-    """The `payload_text` if it ends as a JSON object does. Spark's parsers would overlook what trails one."""
+    """The `payload_text` if nothing trails its first JSON value, which Spark's parsers would overlook.
+
+    Nearly every message has its only closing brace at the end. Any other is put into an array ahead of its own hash,
+    which must then come out as the second element.
+    """
     text = F.col("payload").cast("string")
-    # Trimming is slow, and hardly any message needs it.
-    return F.when(text.endswith("}") | F.btrim(text, F.lit(JSON_SPACE)).endswith("}"), payload_text())
+    closes_once = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), _with_finite_numbers(text), F.lit(","), seal, F.lit("]"))
+    return F.when(closes_once | (F.get_json_object(sealed, "$[1]") == seal), payload_text())
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -40,10 +46,22 @@ def decode_events(messages: DataFrame) -> DataFrame:
     fields = F.from_json(object_text(), EVENT, {"allowSingleQuotes": "false"})
     parsed = messages.select("*", F.inline_outer(F.array(fields)))
 
-    # Spark reads a quoted "NaN" as a number. It is text like any other, so the rare non-finite amounts are
-    # read again with such strings blanked.
-    blanked = F.regexp_replace(payload_text(), f'"(?:{_NON_FINITE})"', '""')
-    amount = F.col("amount")
-    return parsed.withColumn(
-        "amount", F.when(~is_finite(amount), F.from_json(blanked, "amount double")["amount"]).otherwise(amount)
-    )
+    # Spark reads a quoted "NaN" as a number, so the JSON type of the rare non-finite amounts is looked up.
+    written = F.try_variant_get(F.try_parse_json(_with_finite_numbers(payload_text())), "$.amount", "variant")
+    is_text = ~is_finite(F.col("amount")) & (F.schema_of_variant(written) == "STRING")
+    return parsed.withColumn("amount", F.when(F.col("amount").isNotNull() & is_text, None).otherwise(F.col("amount")))
+
+
+def decode_repaired(messages: DataFrame) -> DataFrame:
+    """`decode_events` with two repairs: field names may have any ASCII case, and an array may wrap the one object."""
+    text = F.regexp_replace(payload_text(), rf"(?s)\A[{JSON_SPACE}]*\[(.*)\][{JSON_SPACE}]*\z", "$1")
+    for name in EVENT_FIELDS:
+        letters = "".join(rf"(?:{letter}|\\u{ord(letter):04x}|\\u{ord(letter.upper()):04x})" for letter in name)
+        text = F.regexp_replace(text, f'(?i)"{letters}"(?=[{JSON_SPACE}]*:)', f'"{name}"')
+    repaired = messages.withColumns({"_untouched": F.col("payload"), "payload": text.cast("binary")})
+    return decode_events(repaired).withColumn("payload", F.col("_untouched")).drop("_untouched")
+
+
+def _with_finite_numbers(text: Column) -> Column:
+    """JSON text of the same structure for the parsers that refuse bare non-finite numbers."""
+    return F.regexp_replace(text, _NON_FINITE, "0")
