@@ -1,5 +1,7 @@
 """The models against simple baselines on held-out events, and their blindness to those events."""
 
+import logging
+import re
 from collections import Counter
 
 import numpy as np
@@ -73,10 +75,12 @@ def test_cart_model_labels_every_later_cart(spark, data_dir):
 
 def test_cart_model_beats_the_users_rate_from_earlier_events_alone(raw, sample_data):
     events = usable_events(sample_data, *PAIR)
-    carts = pandas_of(propensity.cart_conversion(raw, CUTOFF).predictions).merge(events)
+    result = propensity.cart_conversion(raw, CUTOFF)
+    carts = pandas_of(result.predictions).merge(events)
     earlier = Counter(zip(*events[events.event_ts < CUTOFF_MS][["user_key", "event_type"]].T.values))
     rate = carts.user_key.map(lambda user: (earlier[user, PURCHASE] + 1) / (earlier[user, CART] + 2))
     assert area_under_curve(carts.converted, carts.probability) > area_under_curve(carts.converted, rate)
+    assert result.baseline == pytest.approx(area_under_curve(carts.converted, rate))
 
     horizon = CUTOFF_MS + 2 * DAY_MS
     blind = propensity.cart_conversion(raw.where(F.col("event_ts") < horizon), CUTOFF).predictions
@@ -84,7 +88,8 @@ def test_cart_model_beats_the_users_rate_from_earlier_events_alone(raw, sample_d
     assert_same_rows(blind.drop("converted"), zip(early_carts.event_id, early_carts.probability))
 
 
-def test_recommendations_fill_ten_places_with_unbought_known_products(spark, data_dir):
+def test_recommendations_fill_ten_places_with_unbought_known_products(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 4)
     events = usable_events(data_dir, *PAIR)
     known = events[(events.event_ts < CUTOFF_MS) & events.event_type.isin(EVENT_TYPES)]
     products, bought = set(known.product_key), pairs_of(known[known.event_type == PURCHASE])
@@ -143,11 +148,35 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(raw, sample_da
     assert_same_rows(blind.predictions.drop("actual"), result.predictions.drop("actual"))
 
 
-def test_forecast_ignores_lost_and_flooded_days(spark):
-    days = [day for day in range(1, 29) for _ in range({5: 0, 9: 500}.get(day, 2))]
-    sales = [event(f"e{n}", event_type=PURCHASE, event_ts=CUTOFF_MS - day * DAY_MS) for n, day in enumerate(days)]
-    forecast = pandas_of(demand.forecast_demand(frame(spark, sales, EVENT), CUTOFF).predictions).forecast
-    assert list(forecast) == pytest.approx([2] * 14)
+@pytest.mark.parametrize(
+    "sold_on",
+    [lambda day: 10 if day < -28 else 50 + day % 3, lambda day: 100 if day % 7 > 4 else 10],
+    ids=["sudden growth", "busy weekends"],
+)
+def test_forecast_learns_from_unusually_busy_days(spark, sold_on):
+    days = [day for day in range(-60, 14) for _ in range(sold_on(day))]
+    sales = [event(f"e{n}", event_type=PURCHASE, event_ts=CUTOFF_MS + day * DAY_MS) for n, day in enumerate(days)]
+    result = demand.forecast_demand(frame(spark, sales, EVENT), CUTOFF)
+    assert result.model <= 1.05 * result.baseline
+    assert list(pandas_of(result.predictions).sort_values("date_key").forecast) == pytest.approx(
+        [sold_on(day) for day in range(14)], abs=15
+    )
+
+
+def test_stray_old_purchases_do_not_steer_the_forecast(spark, raw):
+    ages = [*range(100, 160), 700_000]
+    strays = [event(f"stray{age}", event_type=PURCHASE, event_ts=CUTOFF_MS - age * DAY_MS) for age in ages]
+    result = demand.forecast_demand(raw.union(frame(spark, strays, EVENT)), CUTOFF)
+    days = pandas_of(result.predictions)
+    assert result.model <= 1.05 * result.baseline and days.forecast.sum() == pytest.approx(days.actual.sum(), rel=0.3)
+
+
+def test_queries_report_their_models(spark, awkward_data, caplog):
+    with caplog.at_level(logging.INFO, queries.log.name):
+        queries.product_demand_forecast(spark, awkward_data)
+        queries.behaviour_segments(spark, awkward_data)
+    assert re.search(r"demand forecast .* errors [\d.]+, baseline [\d.]+", caplog.text)
+    assert caplog.text.count("behaviour segment: {'cluster_no'") == 5
 
 
 def test_behaviour_segments_are_tighter_than_activity_quintiles(spark, data_dir):
@@ -184,6 +213,20 @@ def test_every_viewed_product_gets_a_row_and_vectors_have_unit_length(spark, dat
         assert product.product_key not in product.similar_products
         assert list(product.similarities) == sorted(product.similarities, reverse=True)
 
+    vectors = np.stack(found.dropna().vector)
+    fifth_nearest = np.sort(vectors @ vectors.T)[:, -6]
+    assert np.mean(np.stack(found.dropna().similarities) >= fifth_nearest[:, None] - 1e-9) >= 0.95
+
+
+def test_products_with_the_same_neighbours_are_similar_though_never_adjacent(spark):
+    paths = [(hub, 100 + hub, hub + 1) for hub in range(30)] + [(3, twin, 17) for twin in (201, 202)]
+    views = [(user, product, step) for user, path in enumerate(paths) for step, product in enumerate(path)]
+    views.append((len(paths) - 1, 999, DAY_MS))
+    rows = [event(f"v{n}", user_key=user, product_key=key, event_ts=at) for n, (user, key, at) in enumerate(views)]
+    similar = pandas_of(embeddings.embed_products(frame(spark, rows, EVENT))).set_index("product_key").similar_products
+    assert similar[201][0] == 202 and similar[202][0] == 201
+    assert len(similar[999]) == 5 and {3, 17, 202} & set(similar[999])
+
 
 def test_similar_products_predict_later_browsing_better_than_popular_ones(raw):
     learned = pandas_of(embeddings.embed_products(raw.where(F.col("event_ts") < CUTOFF_MS))).dropna()

@@ -1,83 +1,90 @@
 """Forecasting each product's daily purchases as its own level times the shop's weekday pattern."""
 
 from datetime import datetime
-from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import DAY_MS, epoch_ms, floor_div, utc_date
 from tillhouse.functions.events import timed_events
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import sums, total
 from tillhouse.learning.training import Evaluated
 from tillhouse.schema import PURCHASE
 from tillhouse.session import materialize
 
-HISTORY_DAYS = 364
-HALF_LIFE_DAYS = 28
 BASELINE_DAYS = 28
 
-# Each weekday's factor starts from this many imagined average days, which steadies it when history is short.
-_PRIOR_DAYS = 4
+# Each weekday's factor is drawn towards 1 with this share of an average weekday's weight.
+_PRIOR_SHARE = 0.25
 
-# A day is a flood above this many times the median day, or a quiet day's purchases if the median is below that.
-_FLOOD_FACTOR = 4
-_QUIET_DAY = 5
 
-
-def forecast_demand(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) -> Evaluated:
+def forecast_demand(raw: DataFrame, cutoff: datetime, horizon_days: int = 14, half_life_days: float = 28) -> Evaluated:
     """The `actual` and `forecast` purchases on each day from `cutoff`, for every product purchased before it.
 
-    A product's level is its recency-weighted purchases per average day, learned from the shop's ordinary days.
-    The baseline is the mean of the last four weeks.
+    The model learns from every earlier purchase, which counts half as much after `half_life_days`. The baseline is
+    the mean of the last four weeks. The forecast moves from the baseline towards the model only as far as that paid
+    off in the last `horizon_days` before the cutoff, so a model that a change of level has misled is not followed.
     """
-    day, count = F.col("day"), F.col("count")
     daily = materialize(
         timed_events(raw, "product_key", event_type=PURCHASE)
         .groupBy("product_key", floor_div(F.col("event_ts") - epoch_ms(cutoff), DAY_MS).alias("day"))
         .count(),
         "daily-purchases",
     )
-    shop_totals = daily.where(day.between(-HISTORY_DAYS, -1)).groupBy(day).agg(F.sum(count))
-    shop_days = _ordinary_days(dict(shop_totals.collect()))
-    factors = _weekday_factors(shop_days)
-    exposure = sum(_recency(past) * factors[past % 7] for past in shop_days) or 1.0
-
-    products = (
-        daily.groupBy("product_key")
-        .agg(
-            (total(F.when(day.isin(list(shop_days)), count * _recency(day))) / exposure).alias("level"),
-            (total(F.when(day.between(-BASELINE_DAYS, -1), count)) / BASELINE_DAYS).alias("baseline"),
-            F.array(*(total(F.when(day == ahead, count)) for ahead in range(horizon_days))).alias("actuals"),
-            F.min(day).alias("first_day"),
-        )
-        .where(F.col("first_day") < 0)
-    )
-    days = products.select("*", F.posexplode("actuals").alias("day", "actual")).withColumns(
+    backtest = _predictions(daily.withColumn("day", F.col("day") + horizon_days), horizon_days, half_life_days)
+    days = _predictions(daily, horizon_days, half_life_days).withColumns(
         {
-            "date_key": F.date_add(utc_date(F.lit(epoch_ms(cutoff))), day),
-            "forecast": F.col("level") * F.get(F.lit(factors), day % 7),
+            "date_key": F.date_add(utc_date(F.lit(epoch_ms(cutoff))), F.col("day")),
+            "forecast": F.col("baseline") + _trust(backtest) * (F.col("model") - F.col("baseline")),
         }
     )
     errors = days.agg(*(total(F.pow(F.col(name) - F.col("actual"), 2)) for name in ("forecast", "baseline"))).first()
     return Evaluated(days.select("product_key", "date_key", "actual", "forecast"), "sum of squared errors", *errors)
 
 
-def _ordinary_days(totals: dict[int, int]) -> dict[int, int]:
-    """The days that say something about demand: not those lost by a failed load, nor those flooded by a fault."""
-    flood = _FLOOD_FACTOR * max(median(totals.values() or [0]), _QUIET_DAY)
-    return {day: purchases for day, purchases in sorted(totals.items()) if purchases <= flood}
-
+def _predictions(daily: DataFrame, horizon_days: int, half_life_days: float) -> DataFrame:
+    """Per product and `day` from 0: its `actual` purchases, and the `model` and `baseline` from the days before 0."""
+    day, count = F.col("day"), F.col("count")
+    weighted = daily.withColumn("recency", F.when(day < 0, 2 ** (day / half_life_days)))
+    factors, exposure = _weekday_pattern(weighted.where(day < 0))
+    products = weighted.groupBy("product_key").agg(
+        (total(count * F.col("recency")) / exposure).alias("level"),
+        (total(F.when(day.between(-BASELINE_DAYS, -1), count)) / BASELINE_DAYS).alias("baseline"),
+        F.array(*(total(F.when(day == ahead, count)) for ahead in range(horizon_days))).alias("actuals"),
+        F.min(day).alias("first_day"),
+    )
+    days = products.where(F.col("first_day") < 0).select("*", F.posexplode("actuals").alias("day", "actual"))
+    return days.withColumn("model", F.col("level") * F.get(F.lit(factors), day % 7))
 
-def _recency(day: int | Column) -> float | Column:
-    return 2 ** (day / HALF_LIFE_DAYS)
 
+def _weekday_pattern(past: DataFrame) -> tuple[list[float], float]:
+    """How busy each weekday is, starting with that of day 0, and the weighted number of average days observed.
 
-def _weekday_factors(shop_days: dict[int, int]) -> list[float]:
-    """How busy each day of the week is against an average day, starting with the cutoff's weekday."""
-    average = fmean(shop_days.values()) if shop_days else 1.0
-    factors = []
-    for weekday in range(7):
-        observed = [purchases / average for day, purchases in shop_days.items() if day % 7 == weekday]
-        factors.append(fmean(observed + [1.0] * _PRIOR_DAYS))
-    return factors
+    A day is compared with its own week, so growth does not pass for a pattern. A day on which the whole shop sold
+    nothing is taken for a lost load and not for an observation.
+    """
+    day, recency = F.col("day"), F.col("recency")
+    shop_days = past.groupBy(day, recency).agg(*sums("count"))
+    weekdays = (
+        shop_days.withColumn("usual", F.avg("count").over(Window.partitionBy(floor_div(day, 7))))
+        .groupBy(F.pmod(day, F.lit(7)).alias("weekday"))
+        .agg(F.sum(recency * F.col("count")), F.sum(recency * F.col("usual")).alias("usual"), F.sum(recency))
+        .collect()
+    )
+    prior = _PRIOR_SHARE * sum(row.usual for row in weekdays) / 7 or 1.0
+    factors, exposure = [1.0] * 7, 0.0
+    for weekday, seen, usual, days in weekdays:
+        factors[weekday] = (seen + prior) / (usual + prior)
+        exposure += days * factors[weekday]
+    return factors, max(exposure, 1.0)
+
+
+def _trust(backtest: DataFrame) -> float:
+    """The least-squares weight of the model against the baseline, less its standard error, between 0 and 1."""
+    proposed, needed = F.col("model") - F.col("baseline"), F.col("actual") - F.col("baseline")
+    spread, agreement = backtest.agg(total(proposed * proposed), total(proposed * needed)).first()
+    if not spread:
+        return 0.0
+    weight = agreement / spread
+    (noise,) = backtest.agg(F.sqrt(total(F.pow(proposed * (needed - weight * proposed), 2)))).first()
+    return min(max(weight - noise / spread, 0.0), 1.0)

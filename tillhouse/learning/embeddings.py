@@ -1,12 +1,16 @@
 """A vector per product, close for products that shoppers view in the same surroundings."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT
 from tillhouse.analytics.sessions import view_moves
+from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import sums
-from tillhouse.operators.ranking import numbered, top_per_group
+from tillhouse.operators.neighbours import dot, nearest_neighbours
+from tillhouse.operators.ranking import numbered
+from tillhouse.schema import VIEW
 from tillhouse.session import materialize, shuffle_tasks
 
 
@@ -15,39 +19,43 @@ def embed_products(raw: DataFrame, dimensions: int = 16, similar: int = 5, seed:
 
     Alternating least squares factorises the table of how often two products are viewed one after the other in
     a session (Hu, Koren and Volinsky, 2008), so training sees one row per pair however long sessions are, and
-    the vectors stay distributed. A product's similar ones are the closest of those ever viewed next to it. One
-    that was only viewed alone has no vector.
+    the vectors stay distributed. A product that was only viewed alone is placed by what else its viewers looked at,
+    and has no vector if that was nothing. Similar products are searched for among all vectors.
     """
     arrivals = materialize(view_moves(raw), "moves")
     moves = arrivals.where(F.col("came_from").isNotNull()).select("product_key", "came_from", "count")
     both_ways = moves.union(moves.select("came_from", "product_key", "count")).toDF("product_key", "neighbour", "count")
     neighbours = materialize(both_ways.groupBy("product_key", "neighbour").agg(*sums("count")), "neighbours")
-    vectors = materialize(_factorise(neighbours, dimensions, seed), "vectors")
+    learned = materialize(_factorise(neighbours, dimensions, seed), "learned-vectors")
+    vectors = learned.union(materialize(_placed_by_viewers(raw, learned, dimensions), "placed-vectors"))
+    closest = (
+        nearest_neighbours(vectors, "product_key", dimensions, similar, seed=seed)
+        .groupBy("product_key")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("closest"))
+        .selectExpr("product_key", "closest.neighbour AS similar_products", "closest.similarity AS similarities")
+    )
     return (
         arrivals.groupBy("product_key")
         .agg(F.sum("count").alias("views"))
         .join(vectors, "product_key", "left")
-        .join(_closest(neighbours, vectors, dimensions, similar), "product_key", "left")
+        .join(closest, "product_key", "left")
     )
 
 
-def _closest(neighbours: DataFrame, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
-    """Each product's `similar_products` among its neighbours and their `similarities`, closest first."""
-    scored = (
-        neighbours.join(vectors, "product_key")
-        .join(vectors.toDF("neighbour", "other"), "neighbour")
-        .select("product_key", "neighbour", _dot(F.col("vector"), F.col("other"), dimensions).alias("similarity"))
-    )
-    return (
-        top_per_group(scored, ["product_key"], [F.desc("similarity"), "neighbour"], places)
-        .groupBy("product_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("closest"))
-        .selectExpr("product_key", "closest.neighbour AS similar_products", "closest.similarity AS similarities")
-    )
+def _placed_by_viewers(raw: DataFrame, learned: DataFrame, dimensions: int) -> DataFrame:
+    """For each product without a learned vector, the mean of its viewers' mean vectors."""
+    viewed = timed_events(raw, *SHOPPER_AND_PRODUCT, event_type=VIEW).select(*SHOPPER_AND_PRODUCT).distinct()
+    viewed = materialize(viewed, "viewed-products")
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions))).alias("vector")
+    tastes = materialize(viewed.join(learned, "product_key").groupBy("user_key").agg(mean), "tastes")
+    unplaced = viewed.join(learned, "product_key", "left_anti")
+    return _with_unit_length(unplaced.join(tastes, "user_key").groupBy("product_key").agg(mean), dimensions)
 
 
-def _dot(one: Column, other: Column, dimensions: int) -> Column:
-    return sum((one[axis].cast("double") * other[axis] for axis in range(dimensions)), F.lit(0.0))
+def _with_unit_length(vectors: DataFrame, dimensions: int) -> DataFrame:
+    measured = vectors.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"), dimensions)))
+    unit = F.transform("vector", lambda part: part / F.col("length"))
+    return measured.where(F.col("length") > 0).select("product_key", unit.alias("vector"))
 
 
 def _factorise(neighbours: DataFrame, dimensions: int, seed: int) -> DataFrame:
@@ -65,7 +73,4 @@ def _factorise(neighbours: DataFrame, dimensions: int, seed: int) -> DataFrame:
     )
     blocks = min(shuffle_tasks(neighbours.sparkSession), neighbours.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=dimensions, implicitPrefs=True, maxIter=8, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
-    length = F.sqrt(_dot(F.col("features"), F.col("features"), dimensions))
-    factors = als.fit(ratings).itemFactors.withColumn("length", length)
-    unit = F.transform("features", lambda part: part / F.col("length"))
-    return ids.join(factors.where(F.col("length") > 0), "id").select("product_key", unit.alias("vector"))
+    return _with_unit_length(ids.join(als.fit(ratings).itemFactors.toDF("id", "vector"), "id"), dimensions)

@@ -19,9 +19,6 @@ from tillhouse.session import materialize
 # An active day counts half as much this many days later.
 ACTIVITY_HALF_LIFE_DAYS = 10
 
-# More carts than this from one user in one hour share this much weight in training.
-SHOPPER_CARTS_PER_HOUR = 5
-
 
 def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14) -> Evaluated:
     """For each user known before `cutoff`: whether they `purchased` in the days from it, and that `probability`.
@@ -54,12 +51,15 @@ def purchase_propensity(raw: DataFrame, cutoff: datetime, horizon_days: int = 14
     return evaluate_ranking(held_out, "user_key", "purchased", probability, baseline=features["purchases"])
 
 
-def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -> Evaluated:
+def cart_conversion(
+    raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS, max_hour_weight: float = 5
+) -> Evaluated:
     """For each cart addition from `cutoff` on: whether it `converted` in time, and that `probability`.
 
     A cart's features are its quantity and how often earlier carts of its user, and of its product, converted.
-    The model learns from carts whose outcome was settled before the cutoff. The baseline is the user's rate alone.
-    A script's flood of carts within one hour weighs no more than a shopper's few, in the rates and in training.
+    The model learns from carts whose outcome was settled before the cutoff. One user's carts of one hour weigh
+    at most `max_hour_weight` together, which keeps scripts from steering it; with infinity all carts count alike.
+    The baseline is the user's (purchases + 1) / (carts + 2) before the cutoff.
     """
     time = F.col("event_ts")
     matched = with_next_purchase(journey_events(raw, CART, "quantity"), journey_events(raw, PURCHASE), within_ms)
@@ -75,10 +75,13 @@ def cart_conversion(raw: DataFrame, cutoff: datetime, within_ms: int = DAY_MS) -
         "quantity": F.least(F.greatest("quantity", F.lit(0)), F.lit(QUANTITIES[1])),
     }
     examples = carts.where(time < epoch_ms(cutoff) - within_ms).join(user_hours, ["user_key", "hour"])
-    weight = F.least(SHOPPER_CARTS_PER_HOUR / F.col("carts"), F.lit(1.0))
+    weight = F.least(max_hour_weight / F.col("carts"), F.lit(1.0))
     probability = fit_probability(examples, features, "converted", weight=weight)
-    held_out = carts.where(time >= epoch_ms(cutoff))
-    return evaluate_ranking(held_out, "event_id", "converted", probability, baseline=features["user_rate"])
+
+    users = timed_events(raw, *SHOPPER_AND_PRODUCT).where(time < epoch_ms(cutoff)).groupBy("user_key").agg(*activity())
+    habits = materialize(users.selectExpr("user_key", "(purchases + 1) / (carts + 2) AS habit"), "habits")
+    held_out = carts.where(time >= epoch_ms(cutoff)).join(habits, "user_key", "left").fillna(0.5, ["habit"])
+    return evaluate_ranking(held_out, "event_id", "converted", probability, baseline=F.col("habit"))
 
 
 def _hourly_outcomes(carts: DataFrame, key: str) -> DataFrame:

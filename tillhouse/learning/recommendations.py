@@ -18,7 +18,9 @@ from tillhouse.functions.measures import activity, is_type
 from tillhouse.learning.training import Evaluated, fit_probability
 from tillhouse.operators.ranking import numbered, top_per_group
 from tillhouse.schema import EVENT_TYPES, PURCHASE
-from tillhouse.session import materialize, run_together
+from tillhouse.session import materialize, run_together, shuffle_tasks
+
+RANKS_PER_BLOCK = 4096
 
 _PAIR = list(SHOPPER_AND_PRODUCT)
 
@@ -71,8 +73,7 @@ def _candidates(events: DataFrame, places: int) -> DataFrame:
     ranked = numbered(buyers.withColumn("negated", -F.col("buyers")), ["negated", "product_key"], "popularity_rank")
     products = materialize(ranked.drop("negated"), "popularity")
 
-    ranks = F.explode(F.sequence(F.lit(1), F.col("user_bought") + places)).alias("popularity_rank")
-    popular = users.select("user_key", ranks).join(products, "popularity_rank").select(*_PAIR)
+    popular = _ranks_to_offer(users, places).join(products, "popularity_rank").select(*_PAIR)
     return (
         touched.join(popular, _PAIR, "full")
         .fillna(0, ["views", "carts", "purchases"])
@@ -82,6 +83,15 @@ def _candidates(events: DataFrame, places: int) -> DataFrame:
     )
 
 
+def _ranks_to_offer(users: DataFrame, places: int) -> DataFrame:
+    """Each user's ranks from 1 to `places` beyond what they bought, in blocks that spread a heavy buyer over tasks."""
+    needed = users.select("user_key", (F.col("user_bought") + places).alias("last"))
+    blocks = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(RANKS_PER_BLOCK))))
+    spread = blocks.repartition(shuffle_tasks(users.sparkSession), "user_key", "first")
+    ranks = F.sequence("first", F.least("last", F.col("first") + RANKS_PER_BLOCK - 1))
+    return spread.select("user_key", F.explode(ranks).alias("popularity_rank"))
+
+
 def _with_outcome(pairs: DataFrame, later_events: DataFrame) -> DataFrame:
     purchased = later_events.where(is_type(PURCHASE)).select(*_PAIR).distinct().withColumn("bought", F.lit(True))
     return pairs.join(purchased, _PAIR, "left").fillna(False, ["bought"])
