@@ -12,7 +12,7 @@ from tillhouse.operators import dedup
 from tillhouse.operators.checks import AcceptedValues, NotNull, Unique, run_checks
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.fixed_point import NotConverged, solve_linear
-from tillhouse.operators.overlap import shared_groups
+from tillhouse.operators.overlap import shared_groups, similar_item_links
 
 
 def test_new_rows_keep_the_first_whole_row_and_every_null_key(spark, any_size):
@@ -94,3 +94,29 @@ def test_solver_converges_where_plain_repetition_would_take_ages(slow_walk):
 def test_solver_raises_rather_than_return_unsettled_values(slow_walk):
     with pytest.raises(NotConverged):
         solve_linear(*slow_walk[:2], max_passes=1)
+
+
+@pytest.mark.parametrize("min_percent", [2, 45])
+def test_links_between_twins_connect_what_all_similar_pairs_do(spark, min_percent):
+    chance = random.Random(min_percent)
+    kinds = [set(chance.sample(range(25), chance.randint(1, 5))) for _ in range(25)]
+    groups = {key: chance.choice(kinds) | {100 * key - n for n in range(chance.randrange(4))} for key in range(1, 90)}
+
+    def reach(links):
+        found = {item: {item} for item in groups}
+        for one, other in links:
+            merged = found[one] | found[other]
+            found.update(dict.fromkeys(merged, merged))
+        return found
+
+    def is_similar(one, other):
+        return len(one & other) >= 2 and 100 * len(one & other) >= min_percent * len(one | other)
+
+    members = frame(spark, [(key, item) for item in groups for key in groups[item]], "basket long, product long")
+    links = similar_item_links(members, "basket", "product", min_percent).collect()
+    assert reach(links) == reach((a, b) for a in groups for b in groups if is_similar(groups[a], groups[b]))
+
+
+def test_huge_groups_of_the_same_items_need_one_link_per_item(spark):
+    members = spark.range(150_000).selectExpr("id % 3 AS basket", "id div 3 AS product")
+    assert similar_item_links(members, "basket", "product", 2).where("leader = 0").count() == 50_000

@@ -9,6 +9,7 @@ from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import is_type, total
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.fixed_point import solve_linear
+from tillhouse.operators.overlap import similar_item_links
 from tillhouse.schema import EVENT_TYPES, PURCHASE
 from tillhouse.session import materialize
 
@@ -76,8 +77,7 @@ def purchase_groups(raw: DataFrame, min_percent: int = 2) -> DataFrame:
     Two products are linked if they share at least two baskets and `min_percent` of those that hold either.
     """
     baskets = Baskets(raw)
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    links = baskets.pairs().where(F.col("baskets") * 100 >= either * min_percent).select("product_a", "product_b")
+    links = similar_item_links(baskets.items, "basket", "product_key", min_percent)
     roots = smallest_connected(links).toDF("product_key", "group_key")
     sizes = materialize(roots.groupBy("group_key").agg((F.count("*") + 1).alias("group_size")), "group-sizes")
     return (

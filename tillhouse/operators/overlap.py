@@ -13,10 +13,13 @@ TILE_ITEMS = 256
 PAIRS_PER_TASK = 20_000_000
 
 
-def shared_groups(members: DataFrame, group: str, item: str, tile_items: int = TILE_ITEMS) -> DataFrame:
+def shared_groups(
+    members: DataFrame, group: str, item: str, tile_items: int = TILE_ITEMS, among: Column | bool = True
+) -> DataFrame:
     """Every pair `item_a` < `item_b` that shares at least two groups, with the exact number `shared`.
 
-    `members` holds each (group, item) once and is read twice, so it should be materialized.
+    `members` holds each (group, item) once and is read twice, so it should be materialized. Pairs that fail the
+    condition `among`, on `item_a` and `item_b`, are dropped before they are shuffled.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two items that share two groups also share
     one that is the largest of neither, so each item's largest group is left out when candidates are formed,
@@ -29,6 +32,7 @@ def shared_groups(members: DataFrame, group: str, item: str, tile_items: int = T
 
     candidates = (
         _pairs_by_tile(prefixes, tile_items)
+        .where(F.lit(among))
         .groupBy("item_a", "item_b")
         .count()
         .join(largest.toDF("item_a", "largest_a"), "item_a")
@@ -44,6 +48,37 @@ def shared_groups(members: DataFrame, group: str, item: str, tile_items: int = T
     return settled.select("item_a", "item_b", shared.alias("shared")).where(F.col("shared") > 1)
 
 
+def similar_item_links(members: DataFrame, group: str, item: str, min_percent: int) -> DataFrame:
+    """Links that connect the same items as all pairs that share two groups and `min_percent` of those with either.
+
+    Items are twins if they are in equally many groups, and in the same ones as far as these have other members. Twins
+    have the same partners, so only one of them is paired, and several huge groups of the same items yield few pairs.
+    """
+    members = members.select(F.col(group).alias("key"), F.col(item).alias("item"))
+    sized = _with_sized_groups(members)
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)))
+    items = sized.groupBy("item").agg(F.count("*").alias("shared"), signature.alias("signature")).where("shared > 1")
+    items = materialize(items.join(members.groupBy("item").agg(F.count("*").alias("groups")), "item"), "signatures")
+    kind = ["signature", "shared", "groups"]
+    leaders = materialize(items.groupBy(kind).agg(F.min("item").alias("leader")), "twin-leaders")
+
+    def is_similar(shared: Column, groups: Column, other_groups: Column) -> Column:
+        return shared * 100 >= (groups + other_groups - shared) * min_percent
+
+    led = sized.join(leaders, F.col("item") == F.col("leader")).withColumn("item", F.struct("groups", "leader"))
+    fewer, more = F.col("item_a.groups"), F.col("item_b.groups")
+    led = materialize(led.select("group", "item"), "leader-groups")
+    pairs = shared_groups(led, "group", "item", among=is_similar(fewer, fewer, more))
+    links = pairs.where(is_similar(F.col("shared"), fewer, more)).select("item_a.leader", "item_b.leader")
+    links = materialize(links.toDF("item", "leader"), "leader-links")
+
+    # Twins are connected if they are similar to each other, or to any third item.
+    alike = leaders.where(is_similar(F.col("shared"), F.col("groups"), F.col("groups"))).select("leader")
+    connected = alike.union(links.select("item")).union(links.select("leader")).distinct()
+    twins = items.join(materialize(leaders.join(connected, "leader"), "linked-leaders"), kind)
+    return links.union(twins.select("item", "leader"))
+
+
 def _with_sized_groups(members: DataFrame) -> DataFrame:
     """The `item` and `group` of the members of groups of two or more. Groups are structs that sort by size."""
     sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
