@@ -116,3 +116,32 @@ def test_an_undone_update_can_be_made_again(spark, tmp_path):
         table.undo_last_update()
         table.undo_last_update()
         assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+
+
+def test_small_loads_are_merged_without_losing_rows_ids_or_positions(spark, warehouse, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "odd {a,b}"), ROW, warehouse.view("raw", "rows"), max_loads=3)
+    rows = [(number, None) for number in range(1, 11)]
+    for row in rows:
+        table.append(frame(spark, [row], ROW), f"batch-{row[0]}")
+        assert len(table.loads()) <= 5
+
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.view.read(), rows)
+    assert [table.count_loads(f"batch-{number}") for number in range(12)] == [0] + [1] * 10 + [0]
+    for since in (1, 4, 9, 10):
+        assert_same_rows(table.snapshot(since).rows, rows[since:])
+    in_use = {f"{table.folder.path}/{load.folder}" for load in table.loads()}
+    assert table.superseded() and not any(load.startswith(old) for old in table.superseded() for load in in_use)
+
+
+def test_small_updates_leave_the_bulk_of_a_keyed_table_in_place(spark, warehouse, tmp_path):
+    schema = struct_of(key="long", value="long")
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], warehouse.view("live", "values"), max_updates=3)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    bulk = table.changes.loads()[0]
+    for value in range(6):
+        table.upsert(frame(spark, [(7, value)], schema), f"u{value}")
+    assert table.changes.loads()[0] == bulk and len(table.changes.loads()) <= 4
+    assert_same_rows(table.view.read().where("key = 7"), [(7, 5)])
+    table.undo_last_update()
+    assert_same_rows(table.view.read().where("key = 7"), [(7, 4)])

@@ -15,6 +15,10 @@ BLOOM_FILTER = struct_of(word="long", bits="long", words="long")
 # Two bytes per key, for about 0.4 percent of false positives.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
+# With more keys per word than this, about a third of all other keys would pass.
+MAX_KEYS_PER_WORD = 16
+
+_WORDS_PER_ROW = 1024
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -34,6 +38,18 @@ def screen(rows: DataFrame, bloom_filter: DataFrame, key: str, name: str) -> Dat
     return probed.select(*rows.columns, F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key)).alias(name))
 
 
+def screen_in_place(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
+    """The `rows` that pass a broadcast filter, of `words` 64-bit words, of the values of `key` in `wanted`."""
+    blank = rows.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    marks = blank.union(wanted.select(_word(key, words), _bits(key)))
+    filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
+    packed = filled.groupBy(F.floor(F.col("word") / _WORDS_PER_ROW).alias("_row")).agg(in_order.alias("_words"))
+    word = _word(key, words)
+    passes = F.get("_words", (word % _WORDS_PER_ROW).cast("int")).bitwiseAND(_bits(key)) == _bits(key)
+    return rows.join(F.broadcast(packed), (F.floor(word / _WORDS_PER_ROW) == F.col("_row")) & passes, "left_semi")
+
+
 def _word(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators import bloom
 from tillhouse.session import BROADCAST_BYTES, setting
 
 # What a row of a few fixed-width columns costs in a broadcast hash table.
@@ -31,10 +32,13 @@ def possible_matches(table: DataFrame, batch: DataFrame, key: str, batch_at_most
 
     A left or anti join cannot broadcast its left side, so on its own it would shuffle the whole table for every
     small batch. The hashes of a small batch's keys, whose size is known however long the keys are, filter the
-    table during its scan instead. For a large batch the table is returned whole.
+    table during its scan instead. A larger batch sends a Bloom filter that is no larger than the broadcast limit. Only
+    if that would be too crowded to help, at over two keys per byte, is the table returned whole.
     """
     if not fits_broadcast(table.sparkSession, batch_at_most):
-        return table
+        words = min(batch_at_most // bloom.KEYS_PER_WORD + 1, setting(table.sparkSession, BROADCAST_BYTES) // 8)
+        helps = batch_at_most <= words * bloom.MAX_KEYS_PER_WORD
+        return bloom.screen_in_place(table, batch, key, words) if helps else table
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_batch_hash")))
     return table.join(hashes, F.xxhash64(key) == F.col("_batch_hash"), "left_semi")
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -15,15 +16,21 @@ class Folder:
     """A folder, which need not exist yet, and the paths below it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(given).toString()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative glob pattern."""
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._glob(pattern))
+        depth, matches = pattern.count("/") + 1, self._glob(pattern)
+        if not matches:
+            return []
+        # One string for all matches, since every call into the JVM costs as much as listing a folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def holds(self, pattern: str) -> bool:
         """Whether anything matches a relative glob pattern."""
@@ -41,5 +48,16 @@ class Folder:
         if not self._files.rename(old, new):
             raise OSError(f"could not rename {self.path}/{source} to {target}")
 
+    def mark(self, relative: str) -> None:
+        """Record a fact as an empty folder, unless it is there already."""
+        self._files.mkdirs(self._new_path(f"{self.path}/{relative}"))
+
+    def delete(self, relative: str) -> None:
+        """Remove a relative path with all below it. Callers may pass only what they have written themselves."""
+        self._files.delete(self._new_path(f"{self.path}/{relative}"), True)
+
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self._jvm._gateway_client)
+
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []

@@ -2,23 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import semi_join
 from tillhouse.schema import struct_of
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import MAX_LOADS, StoredTable
 from tillhouse.sources.views import View
 
-# After this many updates the changes are folded together, which also bounds the stored rows of one key.
-MAX_UPDATES = 24
-
 _UPDATE, _UNDO = "update-", "undo-"
 
 
 class KeyedTable:
-    """One row per key, stored as appended changes of which the newest counts."""
+    """One row per key, stored as appended changes of which the newest counts.
+
+    Every `max_updates` updates, the changes are merged among themselves. They are folded into the table's bulk only
+    once they have half its size, and the bulk is kept in the order of `sort_by`, so that a lookup that is limited on
+    this column skips most files.
+    """
 
     def __init__(
         self,
@@ -27,13 +29,16 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         view: View | None = None,
-        max_updates: int = MAX_UPDATES,
+        max_updates: int = MAX_LOADS,
+        sort_by: str | None = None,
     ):
         self.schema = schema
         self.keys = tuple(keys)
         self.view = view
         self.max_updates = max_updates
-        self.changes = StoredTable(spark, path, struct_of(schema, update_no="integer", deleted="boolean"))
+        self.sort_by = sort_by
+        columns = struct_of(schema, update_no="integer", deleted="boolean")
+        self.changes = StoredTable(spark, path, columns, max_loads=max_updates)
         newest_first = f"PARTITION BY {', '.join(keys)} ORDER BY update_no DESC"
         self._is_current = f"row_number() OVER ({newest_first}) = 1 AND NOT deleted"
 
@@ -54,29 +59,36 @@ class KeyedTable:
         """The current rows."""
         return self._current(lambda changes: changes)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], wanted_at_most: int) -> DataFrame:
-        """The current rows that match `wanted` in the fixed-width columns `on`, which no update may change."""
-        return self._current(lambda changes: semi_join(changes, wanted, on, wanted_at_most))
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str], wanted_at_most: int, within: Column | bool = True
+    ) -> DataFrame:
+        """The current rows that match `wanted` in the fixed-width columns `on`, which no update may change.
+
+        The condition `within` reaches the scan. If it holds for a change of a key, it must hold for all later ones.
+        """
+        return self._current(lambda changes: semi_join(changes.where(F.lit(within)), wanted, on, wanted_at_most))
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove other `deleted_keys`, all at once. A known `load_id` does nothing."""
         if load_id and self.has_update(load_id):
             return
-        if len(self.changes.loads()) >= self.max_updates:
+        loads = self.changes.loads()
+        if len(loads) >= self.max_updates and 2 * self.changes.size() >= 3 * self.changes.folder.size(loads[0].folder):
             self._fold(self.changes.read())
+            loads = self.changes.loads()
 
-        update_no = len(self.changes.loads())
+        update_no = loads[-1].number if loads else 0
         update = _marked(rows.select(*self.schema.names), update_no)
         if update_no and deleted_keys is not None:
             update = update.unionByName(_marked(deleted_keys, update_no, deleted=True), allowMissingColumns=True)
         self.changes.append(update, _UPDATE + load_id if load_id else None, again=True)
-        if update_no == 0:
+        if not loads or self.changes.loads()[-1].version != loads[-1].version:
             self.publish()
 
     def undo_last_update(self) -> None:
         """Return to the rows as they were before the `last_update`, if there is one."""
         if load_id := self.last_update():
-            earlier = self.changes.read().where(F.col("update_no") < len(self.changes.loads()) - 1)
+            earlier = self.changes.read().where(F.col("update_no") < self.changes.loads()[-1].number - 1)
             self._fold(earlier, _UNDO + load_id)
 
     def publish(self) -> None:
@@ -86,14 +98,14 @@ class KeyedTable:
             self.view.publish(f"SELECT {', '.join(self.schema.names)} FROM ({flagged}) WHERE is_current")
 
     def _fold(self, changes: DataFrame, load_id: str | None = None) -> None:
-        self.changes.replace(_marked(self._newest(changes), 0), load_id)
+        rows = self._newest(changes)
+        self.changes.replace(_marked(rows.sort(self.sort_by) if self.sort_by else rows, 0), load_id)
         self.publish()
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        loads, changes = self.changes.loads(), self.changes.snapshot()
-        just_folded = loads and loads[0].number == changes.position
+        changes = self.changes.snapshot()
         rows = narrow(changes.rows)
-        return rows.select(*self.schema.names) if just_folded else self._newest(rows)
+        return rows.select(*self.schema.names) if changes.position <= 1 else self._newest(rows)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return changes.withColumn("is_current", F.expr(self._is_current)).where("is_current").select(*self.schema.names)

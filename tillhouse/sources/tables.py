@@ -4,10 +4,15 @@ A stored table is a folder of the form ``version-<n>/load=<number>-<id>/*.parque
 ``_pending`` and then renamed into place: an append adds a load to the newest version, and a replacement adds
 a version. Readers therefore never see half a write, and a job may replace the table that it is reading.
 
+A stream would pile up loads without end, so a version that has gathered enough is followed by one in which the small
+loads are merged. That version names the loads that it leaves where they are, as empty folders under ``_kept``. The ids
+of all earlier versions' loads are empty folders under ``_ids``. So a write costs the same after any number.
+
 This needs what a streaming checkpoint needs, a file system with atomic renames, and one writer per table.
-Nothing is ever deleted; `StoredTable.superseded` lists what a retention policy may remove.
+No write deletes anything; `StoredTable.superseded` lists what a retention policy may remove.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,12 +22,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.schema import struct_of
 from tillhouse.sources.files import Folder, escape_glob
 from tillhouse.sources.views import View, select_parquet
 
 # Versions and loads are numbered with this many digits, so that their folders sort in order.
 _DIGITS = 9
 
+# Loads are merged once a version has this many, except those that already have this many bytes.
+MAX_LOADS = 16
+LARGE_LOAD_BYTES = 128 << 20
+
+# In a merged load, each row has the number of the load that it came with.
+_ORIGIN = "_load_number"
+
 
 def new_load_id() -> str:
     """An id for a load that will not be retried."""
@@ -37,6 +50,10 @@ class Load:
     load_id: str
     folder: str
 
+    @property
+    def version(self) -> str:
+        return self.folder.partition("/")[0]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -71,7 +88,7 @@ class ParquetTable:
 
     def select_sql(self) -> str:
         """A SQL query over the table's files."""
-        return select_parquet(self.schema, self.folder.path)
+        return select_parquet(self.schema, escape_glob(self.folder.path))
 
 
 class StoredTable(ParquetTable):
@@ -84,18 +101,23 @@ class StoredTable(ParquetTable):
         schema: StructType,
         view: View | None = None,
         partition_by: str | None = None,
+        max_loads: int = MAX_LOADS,
     ):
         super().__init__(spark, path, schema, view)
         self.partition_by = partition_by
+        self.max_loads = max_loads
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return self.folder.holds("version-*")
 
     def loads(self) -> list[Load]:
-        """The writes that make up the current content, oldest first."""
-        folders = self.folder.find(f"{self._version()}/load=*") if self.exists() else []
+        """The writes that make up the current content, oldest first. A merged load is named after its newest part."""
+        versions = self.folder.find("version-*")
+        folders = self._kept(versions[-1]) + self.folder.find(f"{versions[-1]}/load=*") if versions else []
         names = (folder.partition("=")[2].split("-", 1) for folder in folders)
-        return [Load(int(number), load_id, folder) for (number, load_id), folder in zip(names, folders)]
+        loads = (Load(int(number), load_id, folder) for (number, load_id), folder in zip(names, folders))
+        return sorted(loads, key=lambda load: load.number)
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id took effect, even if the table has been rewritten since."""
@@ -103,7 +125,8 @@ class StoredTable(ParquetTable):
 
     def count_loads(self, load_id: str) -> int:
         """How many writes had this id, in all versions."""
-        return len(self.folder.find(f"version-*/load={'?' * _DIGITS}-{_checked(load_id)}"))
+        earlier = {int(mark.rpartition("/")[2]) for mark in self.folder.find(f"_ids/id-{_checked(load_id)}/*")}
+        return len(earlier | {load.number for load in self.loads() if load.load_id == load_id})
 
     def snapshot(self, since: int = 0) -> Snapshot:
         """The rows appended after the position of an earlier snapshot, or all rows if they cannot be told apart.
@@ -113,21 +136,32 @@ class StoredTable(ParquetTable):
         loads = self.loads()
         position = loads[-1].number if loads else 0
         if 0 < since <= position and since >= loads[0].number - 1:
-            return Snapshot(self._scan([load.folder for load in loads[1:] if load.number > since]), position, False)
+            newer = self._scan([load.folder for load in loads[1:] if load.number > since], with_origin=True)
+            unseen = newer.where(F.col(_ORIGIN).isNull() | (F.col(_ORIGIN) > since))
+            return Snapshot(unseen.drop(_ORIGIN), position, False)
         return Snapshot(self._scan([load.folder for load in loads]), position)
 
     def select_sql(self) -> str:
-        path = f"{self.folder.path}/{self._version()}" if self._has_files() else None
-        return select_parquet(self.schema, path, partitioned=self.partition_by is not None)
+        if not self._has_files():
+            return select_parquet(self.schema, None)
+        version = self._version()
+        kept = self._kept(version)
+        folders = "{" + ",".join([*kept, version]) + "}" if kept else version
+        return select_parquet(self.schema, f"{escape_glob(self.folder.path)}/{folders}", self.partition_by is not None)
 
     def size(self) -> int:
         """The bytes of the current content."""
-        return self.folder.size(self._version()) if self.exists() else 0
+        return sum(self.folder.size(load.folder) for load in self.loads())
 
     def superseded(self) -> list[str]:
-        """The paths of earlier versions and of writes that have not finished."""
-        unused = self.folder.find("version-*")[:-1] + self.folder.find("_pending/*")
-        return [f"{self.folder.path}/{relative}" for relative in unused]
+        """The paths of earlier versions, or of those of their loads that are not kept, and of unfinished writes."""
+        return [f"{self.folder.path}/{relative}" for relative in self._unused()]
+
+    def discard_own_superseded(self) -> None:
+        """Delete the superseded folders that hold nothing but what this very object wrote."""
+        for unused in self._unused():
+            if self._own_folders.issuperset([unused, *self.folder.find(f"{unused}/load=*")]):
+                self.folder.delete(unused)
 
     def create_if_absent(self) -> None:
         """Create the table without rows. An existing table is left alone."""
@@ -138,12 +172,18 @@ class StoredTable(ParquetTable):
         """Add `rows` and return their number. A `load_id` that the table has seen adds nothing, unless `again`."""
         if load_id and self.has_load(load_id) and not again:
             return 0
-        if not self.exists():
+        loads = self.loads()
+        if not loads:
             return self.replace(rows, load_id)
+        version = loads[-1].version
+        if not self.partition_by and sum(load.version == version for load in loads) >= self.max_loads:
+            version = self._merge_small(loads)
         had_files = self._has_files()
         pending = f"_pending/{uuid.uuid4().hex}"
-        written = self._write(rows, pending)
-        self.folder.rename(pending, f"{self._version()}/load={self._next_number()}-{load_id or new_load_id()}")
+        target = f"{version}/{_load_folder(loads[-1].number + 1, load_id)}"
+        written = self._write(self._conformed(rows), pending)
+        self.folder.rename(pending, target)
+        self._own_folders.add(target)
         if not had_files:
             # Until now the view had no folder to name.
             self.publish()
@@ -161,20 +201,64 @@ class StoredTable(ParquetTable):
 
         `verify` receives the written rows before they take effect, and keeps the old content by raising.
         """
-        number, pending = self._next_number(), f"_pending/{uuid.uuid4().hex}"
-        load = f"{pending}/load={number}-{_checked(load_id or new_load_id())}"
-        written = self._write(rows, load, rows_per_file)
+        loads, pending = self.loads(), f"_pending/{uuid.uuid4().hex}"
+        number = loads[-1].number + 1 if loads else 1
+        load = f"{pending}/{_load_folder(number, load_id)}"
+        written = self._write(self._conformed(rows), load, rows_per_file)
         if verify:
             verify(self._scan([load]))
-        self.folder.rename(pending, f"version-{number}")
-        self.publish()
+        self._start_version(pending, number, loads)
         return written
 
+    def _merge_small(self, loads: list[Load]) -> str:
+        """Start a version with the same rows in fewer loads, and return the current version.
+
+        An earlier merged load joins in once the newer rows have half its size, so a row is rewritten only a logarithmic
+        number of times. The first load stays apart, since it marks where the table was last replaced.
+        """
+        newest, merged, merged_bytes = loads[-1], [], 0
+        for load in reversed(loads[1:]):
+            size = self.folder.size(load.folder)
+            if size >= LARGE_LOAD_BYTES or (load.version != newest.version and size > 2 * merged_bytes):
+                break
+            merged.append(load)
+            merged_bytes += size
+        if len(merged) < max(2, self.max_loads // 2):
+            return newest.version
+
+        pending = f"_pending/{uuid.uuid4().hex}"
+        own_number = F.regexp_extract("_metadata.file_path", r".*/load=(\d+)-", 1).cast("long")
+        rows = self._scan([load.folder for load in merged], with_origin=True)
+        rows = rows.withColumn(_ORIGIN, F.coalesce(_ORIGIN, own_number))
+        files = max(1, math.ceil(merged_bytes / LARGE_LOAD_BYTES))
+        self._write(rows.coalesce(files), f"{pending}/{_load_folder(newest.number, newest.load_id)}")
+        for load in loads[: -len(merged)]:
+            self.folder.mark(f"{pending}/_kept/{load.folder}")
+        return self._start_version(pending, newest.number, loads)
+
+    def _start_version(self, pending: str, number: int, earlier: list[Load]) -> str:
+        for load in earlier:
+            if load.version == earlier[-1].version:
+                self.folder.mark(f"_ids/id-{load.load_id}/{load.number}")
+        version = f"version-{number:0{_DIGITS}d}"
+        self.folder.rename(pending, version)
+        self._own_folders.update([version, *self.folder.find(f"{version}/load=*")])
+        self.publish()
+        return version
+
     def _version(self) -> str:
         return self.folder.find("version-*")[-1]
 
-    def _next_number(self) -> str:
-        return f"{max((load.number for load in self.loads()), default=0) + 1:0{_DIGITS}d}"
+    def _kept(self, version: str) -> list[str]:
+        """The folders of the earlier loads that belong to a version."""
+        return [mark.partition("/_kept/")[2] for mark in self.folder.find(f"{version}/_kept/*/*")]
+
+    def _unused(self) -> list[str]:
+        loads, unused = self.loads(), []
+        folders, versions = {load.folder for load in loads}, {load.version for load in loads}
+        for version in self.folder.find("version-*"):
+            unused += self.folder.find(f"{version}/load=*") if version in versions else [version]
+        return [folder for folder in unused if folder not in folders] + self.folder.find("_pending/*")
 
     def _has_files(self) -> bool:
         """Spark writes a file even for no rows, except into partitions."""
@@ -182,24 +266,33 @@ class StoredTable(ParquetTable):
             return any(self.folder.holds(f"{load.folder}/*=*") for load in self.loads())
         return self.exists()
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of load folders that lie side by side."""
+    def _scan(self, folders: Sequence[str], with_origin: bool = False) -> DataFrame:
+        """The rows of some load folders, which lie side by side if the table is partitioned."""
+        schema = struct_of(self.schema, **{_ORIGIN: "long"}) if with_origin else self.schema
         if not folders:
-            return self.spark.sql(select_parquet(self.schema, None))
+            return self.spark.sql(select_parquet(schema, None))
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
         layout = {"basePath": paths[0].rpartition("/")[0]} if self.partition_by else {"recursiveFileLookup": True}
-        reader = self.spark.read.schema(self.schema).options(**layout)
-        return reader.parquet(*map(escape_glob, paths)).select(*self.schema.names)
+        reader = self.spark.read.schema(schema).options(**layout)
+        return reader.parquet(*map(escape_glob, paths)).select(*schema.names)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _write(self, rows: DataFrame, folder: str, rows_per_file: int | None = None) -> int:
+        self._own_folders.update([folder, folder.partition("/load=")[0]])
         written = Observation()
-        writer = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("rows")).write
+        writer = rows.observe(written, F.count("*").alias("rows")).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self.folder.path}/{folder}", partitionBy=self.partition_by)
         return written.get["rows"]
 
 
+def _load_folder(number: int, load_id: str | None) -> str:
+    return f"load={number:0{_DIGITS}d}-{_checked(load_id or new_load_id())}"
+
+
 def _checked(load_id: str) -> str:
     if not re.fullmatch(r"[\w.-]+", load_id):
         raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', not {load_id!r}")

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import escape_glob
-
 
 @dataclass(frozen=True)
 class View:
@@ -32,16 +30,16 @@ class View:
         return self.spark.table(self.qualified_name)
 
 
-def select_parquet(schema: StructType, path: str | None, partitioned: bool = False) -> str:
-    """A SQL query for the Parquet files below `path`, or for no rows if there is no path."""
+def select_parquet(schema: StructType, glob: str | None, partitioned: bool = False) -> str:
+    """A SQL query for the Parquet files below the matches of a glob, or for no rows without one."""
     columns = ", ".join(
-        f"CAST({_quoted(field.name) if path else 'NULL'} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        f"CAST({_quoted(field.name) if glob else 'NULL'} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
         for field in schema
     )
-    if path is None:
+    if glob is None:
         return f"SELECT {columns} WHERE false"
     options = "" if partitioned else " WITH ('recursiveFileLookup' = 'true')"
-    return f"SELECT {columns} FROM parquet.{_quoted(escape_glob(path))}{options}"
+    return f"SELECT {columns} FROM parquet.{_quoted(glob)}{options}"
 
 
 def _quoted(identifier: str) -> str:
