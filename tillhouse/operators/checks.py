@@ -76,10 +76,15 @@ class NotNull(Check):
         return total(F.when(self.is_violated(), F.col("n_records")))
 
 
-def run_checks(relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+def run_checks(
+    relations: Mapping[str, DataFrame],
+    checks: Iterable[Check],
+    null_or_repeated: Mapping[tuple[str, str], DataFrame] | None = None,
+) -> DataFrame:
     """One row per check: `relation`, `column_name`, `check_name`, its number of `failures` and a `status`.
 
-    All checks of a column share one pass over that column.
+    All checks of a column share one pass over that column. If the caller already has a table with all rows in which a
+    relation's column is `null_or_repeated`, it is read instead where the checks ask for nothing else.
     """
     by_column: dict[tuple[str, str], list[Check]] = defaultdict(list)
     for check in checks:
@@ -87,7 +92,12 @@ def run_checks(relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> D
     if not by_column:
         raise ValueError("there are no checks to run")
 
-    results = (_check_column(relations[relation], column, group) for (relation, column), group in by_column.items())
+    results = []
+    for (relation, column), group in by_column.items():
+        rows = relations[relation]
+        if null_or_repeated and all(isinstance(check, Unique | NotNull) for check in group):
+            rows = null_or_repeated.get((relation, column), rows)
+        results.append(_check_column(rows, column, group))
     report = reduce(DataFrame.unionByName, results)
     return report.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(FAIL))
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import possible_matches
+from tillhouse.operators.joins import broadcast_if_small, possible_matches
+from tillhouse.session import materialize
 
 
 def distinct_rows(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
@@ -34,6 +35,15 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col(key).isNotNull()), rows.where(F.col(key).isNull())
 
 
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is filled and certainly unique, and the rest. Only the keys' hashes are counted."""
+    keyed, unkeyed = split_by_key(rows, key)
+    hashes = keyed.groupBy(F.xxhash64(key).alias("_hash")).count().where("count > 1").drop("count")
+    hashes = materialize(hashes, "repeated-hashes")
+    repeated, matches = broadcast_if_small(hashes, hashes.count()), F.xxhash64(key) == F.col("_hash")
+    return keyed.join(repeated, matches, "left_anti"), unkeyed.union(keyed.join(repeated, matches, "left_semi"))
+
+
 def first_of_each_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The first whole row by `order` of each non-null key. Each task keeps one row per key before the shuffle."""
     others = [name for name in rows.columns if name != key and name not in order]

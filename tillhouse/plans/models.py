@@ -24,10 +24,15 @@ def stage(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*STAGING_COLUMNS)
 
 
+def fact_rows(staged: DataFrame) -> DataFrame:
+    """Staged events, row for row, under the fact's column names."""
+    renamed = staged.withColumnsRenamed({"event_date": "date_key", "event_timestamp": "event_ts"})
+    return renamed.select(*FACT_EVENT.names)
+
+
 def event_fact(staged: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """One row per distinct staged event. If `ids_are_unique`, rows that have an id need no shuffle."""
-    renamed = staged.withColumnsRenamed({"event_date": "date_key", "event_timestamp": "event_ts"})
-    return distinct_rows(renamed.select(*FACT_EVENT.names), "event_id" if ids_are_unique else None)
+    return distinct_rows(fact_rows(staged), "event_id" if ids_are_unique else None)
 
 
 def product_dimension(events: DataFrame) -> DataFrame:

@@ -5,24 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.checks import AcceptedValues, Check, NotNull, Unique, run_checks
+from tillhouse.operators.dedup import distinct_keys, split_by_repeats
 from tillhouse.plans import models
 from tillhouse.plans.warehouse import MART_CHECKS, RAW_CHECKS
 from tillhouse.quality import delivery, drift, events, loads
 from tillhouse.schema import EVENT_TYPES
+from tillhouse.session import materialize
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, TOPIC_MESSAGES
 
 
 def check_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = RAW_CHECKS + MART_CHECKS) -> DataFrame:
-    """The failures of each warehouse check, on the raw events and the marts that they would give."""
+    """The failures of each warehouse check, on the raw events and the marts that they would give.
+
+    Ids are counted once, by hash. Only rows whose id is null or whose hash repeats can be copies, or can fail a check
+    that ids are unique and filled, so only these are compared whole. One more scan serves both dimensions.
+    """
     raw = RAW_EVENTS.read(spark, data_dir)
-    staged = models.stage(raw)
+    singles, suspects = split_by_repeats(raw, "event_id")
+    suspects = materialize(suspects, "suspect-events")
+    suspect_facts = models.event_fact(models.stage(suspects))
+    members = materialize(distinct_keys(models.stage(raw), "product_key", "event_date"), "dimension-members")
     relations = {
         "raw_events": raw,
-        "fact_events": models.event_fact(staged),
-        "dim_product": models.product_dimension(staged),
-        "dim_date": models.date_dimension(staged),
+        "fact_events": models.fact_rows(models.stage(singles)).union(suspect_facts),
+        "dim_product": models.product_dimension(members),
+        "dim_date": models.date_dimension(members),
     }
-    return run_checks(relations, checks)
+    offenders = {("raw_events", "event_id"): suspects, ("fact_events", "event_id"): suspect_facts}
+    return run_checks(relations, checks, offenders)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
