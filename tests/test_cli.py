@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, event, frame, utc
 from tillhouse import cli
 from tillhouse.schema import EVENT, OFFERED_EVENT, USER_EXTRACT
 from tillhouse.sources.database import embedded_database
-from tillhouse.streaming.live import LIVE_TABLES
+from tillhouse.streaming.live import LIVE_TABLES, open_live_tables
 
 
 @pytest.fixture
@@ -77,3 +77,49 @@ def test_a_named_query_is_written_where_asked(spark, run, awkward_data, tmp_path
 def test_warehouse_options_are_refused_for_a_database(run):
     with pytest.raises(SystemExit):
         run("ingest", "--folder", "topic", "--jdbc-url", "jdbc:derby:none", "--checkpoint", "position", "--quarantine")
+
+
+def test_checks_and_snapshot_columns_come_from_a_file(spark, run, stored, warehouse, at_warehouse, tmp_path):
+    warehouse.raw_events.append(frame(spark, [event("a", amount=None)], EVENT))
+    file = tmp_path / "settings.toml"
+    file.write_text('[snapshots.dim_user_snapshot]\nkey = "user_key"\nchecked = ["segment", "user_name"]')
+    assert run("refresh", *at_warehouse, "--settings", file, "--run-at", "2024-03-02") == 0
+    renamed = stored("extracts", [(1, "USER-1", "Renamed", "New", utc(2024, 3, 3))], USER_EXTRACT)
+    assert run("merge-users", *at_warehouse, "--settings", file, "--extracts", renamed) == 0
+    versions = warehouse.dim_user_snapshot.read().select("user_name", "valid_to")
+    assert_same_rows(versions, [("User 1", utc(2024, 3, 3)), ("Renamed", None)])
+
+    file.write_text('[checks.fact_events]\namount = ["not_null"]')
+    assert run("check", *at_warehouse, "--settings", file) == 1
+    assert run("refresh", *at_warehouse, "--settings", file) == 1
+
+
+@pytest.mark.parametrize(
+    ("declaration", "complaint"),
+    [
+        ('[checks.orders]\nevent_id = ["unique"]', "unknown relation 'orders'"),
+        ('[checks.stg_events]\nevent_ts = ["unique"]', "unknown column of stg_events 'event_ts'"),
+        ('[checks.dim_date]\nyear = ["positive"]', "unknown check 'positive'"),
+        ('[snapshots.mails]\nkey = "mail"\nchecked = ["segment"]', "unknown key column 'mail'"),
+        ('[snapshots.mails]\nkey = "user_id"\nchecked = ["mail"]', "unknown checked column 'mail'"),
+        ('[snapshots."../up"]\nkey = "user_id"\nchecked = ["segment"]', "cannot be the name"),
+    ],
+)
+def test_faulty_settings_are_refused(run, tmp_path, capsys, declaration, complaint):
+    (tmp_path / "settings.toml").write_text(declaration)
+    with pytest.raises(SystemExit):
+        run("refresh", "--warehouse", tmp_path, "--settings", tmp_path / "settings.toml")
+    assert complaint in capsys.readouterr().err
+
+
+def test_erasure_covers_live_tables_and_names_what_it_may_not_delete(run, stored, warehouse, at_warehouse, capsys):
+    warehouse.raw_events.append(frame(warehouse.spark, [event("a"), event("b", user_key=2)], EVENT))
+    (totals,) = open_live_tables(warehouse, create=["user_totals"])
+    assert run("erase", *at_warehouse, "--users", stored("users", [(2,)], "user_key long")) == 1
+    assert_same_rows(totals.table.view.read().select("user_key"), [(1,)])
+    listed = [line.rpartition(" ")[2] for line in capsys.readouterr().out.splitlines() if "still to delete" in line]
+    assert sorted(listed) == warehouse.superseded() and len(listed) == 2
+
+    assert run("recover", *at_warehouse) == 0
+    assert run("expire", *at_warehouse, "--before", "2025-01-01") == 0
+    assert warehouse.raw_events.read().isEmpty()

@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 
 from tests.support import Outage, assert_same_rows, failing, frame, records_of, rows_of, utc
 from tillhouse.operators.scd2 import CONFLICTING_ROWS, NOT_AFTER_OPEN_VERSION
-from tillhouse.plans.queries import scd2_apply
+from tillhouse.plans.queries import declared_snapshots, scd2_apply
 from tillhouse.plans.snapshots import apply_extracts
 from tillhouse.schema import USER, USER_EXTRACT, USER_VERSION
 from tillhouse.sources.inputs import USER_EXTRACTS, USER_HISTORY
 
 
-def apply_in_turn(history: list[dict], extracts: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+def apply_in_turn(
+    history: list[dict], extracts: list[tuple], by: str = "user_key", checked: tuple[str, ...] = ("segment",)
+) -> tuple[list[tuple], list[tuple]]:
     """The final history and the rejections, one run and one key at a time."""
     listed = defaultdict(set)
     for *user, run_at in extracts:
-        listed[run_at, user[0]].add(tuple(user))
+        listed[run_at, user[USER.names.index(by)]].add(tuple(user))
 
     rejected = []
     for (run_at, key), users in sorted(listed.items(), key=lambda entry: entry[0][0]):
-        still_open = [version for version in history if version["user_key"] == key and version["valid_to"] is None]
+        still_open = [version for version in history if version[by] == key and version["valid_to"] is None]
         if len(users) > 1 or any(version["valid_from"] >= run_at for version in still_open):
             rejected.append((key, run_at, CONFLICTING_ROWS if len(users) > 1 else NOT_AFTER_OPEN_VERSION))
             continue
         user = dict(zip(USER.names, *users))
         for version in still_open:
-            if version["segment"] != user["segment"]:
+            if any(version[name] != user[name] for name in checked):
                 version["valid_to"] = run_at
         if all(version["valid_to"] for version in still_open):
             scd_id = hashlib.md5(f"{'' if key is None else key}|{run_at:%Y-%m-%d %H:%M:%S.%f}".encode()).hexdigest()
@@ -42,6 +44,14 @@ def test_all_extracts_at_once_equal_one_run_each(spark, data_dir):
     assert_same_rows(scd2_apply(spark, data_dir), expected)
 
 
+def test_declared_keys_and_columns_follow_the_same_rules(spark, data_dir):
+    history, extracts = records_of(USER_HISTORY.read(spark, data_dir)), rows_of(USER_EXTRACTS.read(spark, data_dir))
+    profiles, _ = apply_in_turn(history, extracts, "user_key", ("segment", "user_name"))
+    names, _ = apply_in_turn([], extracts, "user_id", ("user_name",))
+    expected = [("profiles", *row) for row in profiles] + [("names", *row) for row in names]
+    assert_same_rows(declared_snapshots(spark, data_dir), expected)
+
+
 def test_runs_can_be_split_stopped_and_repeated(spark, awkward_data, warehouse):
     history, extracts = USER_HISTORY.read(spark, awkward_data), USER_EXTRACTS.read(spark, awkward_data)
     expected, rejected = apply_in_turn(records_of(history), rows_of(extracts))

@@ -1,17 +1,23 @@
 """What the core jobs read and shuffle, and where scratch data may go."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, event, frame, plan_of, settings
 from tillhouse.analytics.sales import top_products
+from tillhouse.functions.clock import HOUR_MS, WEEK_MS
 from tillhouse.functions.messages import decode_events
 from tillhouse.operators.dedup import new_rows
+from tillhouse.operators.joins import possible_matches
 from tillhouse.plans import models
-from tillhouse.schema import OFFER_ORDER
-from tillhouse.session import scratch_folder
+from tillhouse.plans.loading import TableSink, load_events
+from tillhouse.quality.queries import check_suite
+from tillhouse.schema import CART, EVENT, OFFER_ORDER, OFFERED_EVENT, PURCHASE
+from tillhouse.session import BROADCAST_BYTES, scratch_folder
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, TOPIC_MESSAGES
+from tillhouse.streaming import live
 
 
 @pytest.fixture
@@ -65,3 +71,46 @@ def test_a_cluster_needs_a_shared_folder():
     assert scratch_folder(shared, "rows").startswith("hdfs:///shared/tillhouse-app/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "rows")
+
+
+def test_a_batch_too_large_to_broadcast_still_screens_the_stored_ids_in_their_scan(spark, sample_data, raw):
+    batch = EVENT_BATCHES.read(spark, sample_data).select("event_id")
+    with settings(spark, {BROADCAST_BYTES: 2 * batch.count()}):
+        rivals = possible_matches(raw.select("event_id"), batch, "event_id", batch.count())
+    assert "Exchange" not in plan_of(rivals).partition("BroadcastExchange")[0]
+    matches = set(raw.join(batch, "event_id", "left_semi").select("event_id").collect())
+    assert matches <= set(rivals.collect()) and rivals.count() < len(matches) + raw.count() / 50
+
+
+def test_the_check_suite_compares_only_suspect_rows_whole(spark, tmp_path):
+    rows = [event("a"), event("a"), event("b"), event("b", quantity=1), event("c"), event(None), event(None)]
+    frame(spark, rows, EVENT).write.parquet(RAW_EVENTS.path(str(tmp_path)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        report = check_suite(spark, str(tmp_path))
+        (raw_scan,) = [line for line in plan_of(report).splitlines() if "raw_events.parquet" in line]
+    assert raw_scan.endswith("ReadSchema: struct<event_id:string,event_type:string>")
+    failures = {"raw_events": 2, "fact_events": 1}
+    expected = [(relation, check, n) for relation, n in failures.items() for check in ("unique", "not_null")]
+    assert_same_rows(report.where("failures > 0").select("relation", "check_name", "failures"), expected)
+
+
+def test_live_lookups_are_limited_in_the_scan_and_still_reach_back_weeks(spark, warehouse):
+    def load(*events):
+        load_events(sink, frame(spark, [(n, 0, *row) for n, row in enumerate(events)], OFFERED_EVENT))
+
+    def pushed_filters(rows):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+            return "".join(re.findall(r"PushedFilters: \[[^]]*", plan_of(rows)))
+
+    sessions, carts = live.Sessions(warehouse), live.CartConversions(warehouse)
+    sink, weeks = TableSink(warehouse.raw_events, [sessions, carts]), 3 * WEEK_MS
+    load(event("view", event_ts=0), event("buy", event_type=PURCHASE, event_ts=HOUR_MS), event("x", event_ts=WEEK_MS))
+    batch = [event("late", event_type=CART, event_ts=HOUR_MS // 2), event("now", event_ts=weeks)]
+    nearby = sessions.within_reach(frame(spark, batch, EVENT), len(batch))
+    assert "GreaterThanOrEqual(session_end" in pushed_filters(nearby) and nearby.count() == 2
+    purchases = carts.purchases_after(frame(spark, batch[:1], EVENT))
+    assert f"LessThanOrEqual(event_ts,{HOUR_MS * 3 // 2})" in pushed_filters(purchases)
+
+    load(*batch)
+    assert_same_rows(sessions.read().select("events"), [(3,), (1,), (1,)])
+    assert_same_rows(carts.read().select("cart_id", "purchase_id"), [("late", "buy")])

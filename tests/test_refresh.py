@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 
 from tests.support import Outage, assert_same_rows, event, failing, frame, rows_of, utc
 from tillhouse.functions.clock import DAY_MS
+from tillhouse.operators.checks import NotNull
 from tillhouse.plans import models
 from tillhouse.plans.marts import update_marts
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.refresh import MARTS, refresh
+from tillhouse.plans.settings import Settings
 from tillhouse.plans.upkeep import RewriteAborted, compact_by_date, quarantine_unkeyed_events
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import MART_CHECKS, Warehouse
 from tillhouse.schema import EVENT
+from tillhouse.sources.tables import StoredTable
 
 NOON, ONE = utc(2024, 3, 1, 12), utc(2024, 3, 1, 13)
 CLEAN = [event("a"), event("b", user_key=2, product_key=2, event_ts=0)]
 
 
 def contents(warehouse: Warehouse) -> dict[str, Counter]:
-    tables = {**warehouse.marts(), "history": warehouse.dim_user_snapshot.read()}
-    return {name: Counter(rows_of(rows)) for name, rows in tables.items()}
+    """The rows of every stored table."""
+    tables = {name: table for name, table in vars(warehouse).items() if isinstance(table, StoredTable)}
+    return {name: Counter(rows_of(table.read()) if table.exists() else []) for name, table in tables.items()}
 
 
 @pytest.fixture
@@ -69,13 +73,25 @@ def test_a_failed_mart_check_fails_the_run_but_keeps_the_marts(spark, loaded):
 
 def test_a_retry_after_a_stop_midway_ends_like_a_clean_run(spark, loaded):
     undisturbed = Warehouse.scratch(spark)
-    expected = refresh(undisturbed, NOON, undisturbed.mirrored_events(loaded.raw_events.read()))
+    undisturbed.raw_events.append(loaded.raw_events.read())
+    expected = refresh(undisturbed, NOON)
 
     with failing(loaded.dim_date, "replace"), pytest.raises(Outage):
         refresh(loaded, NOON)
     reopened = Warehouse(spark, loaded.location, loaded.catalog_prefix)
-    assert refresh(reopened, NOON) == expected
-    assert contents(reopened) == contents(undisturbed)
+    for _ in ("retry", "rerun"):
+        assert refresh(reopened, NOON) == expected
+        assert contents(reopened) == contents(undisturbed)
+
+
+def test_a_failed_staging_check_holds_back_the_marts_but_not_the_history(spark, loaded):
+    refresh(loaded, NOON)
+    loaded.raw_events.append(frame(spark, [event("c", user_key=3, event_ts=None)], EVENT))
+    before = contents(loaded)
+
+    report = refresh(loaded, ONE, settings=Settings((*MART_CHECKS, NotNull("stg_events", "event_date"))))
+    assert {step.relation for step in report.steps if step.status == "skipped"} == set(MARTS) and not report.succeeded
+    assert [name for name, rows in contents(loaded).items() if rows != before[name]] == ["dim_user_snapshot"]
 
 
 def assert_marts_hold(warehouse: Warehouse, events: list[tuple]) -> None:

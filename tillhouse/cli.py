@@ -11,17 +11,20 @@ from pyspark.sql import SparkSession
 from tillhouse import schema
 from tillhouse.catalogue import named_queries
 from tillhouse.functions.messages import encode_events
+from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.loading import (
     DatabaseSink,
     EventSink,
     Follower,
     LoadReport,
-    TableSink,
     load_batch_by_batch,
     load_events,
+    warehouse_sink,
 )
 from tillhouse.plans.marts import update_marts
 from tillhouse.plans.refresh import RefreshReport, check_warehouse, refresh
+from tillhouse.plans.retention import expire_events
+from tillhouse.plans.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.plans.snapshots import apply_extracts
 from tillhouse.plans.upkeep import DEFAULT_FILE_BYTES, compact_by_date, quarantine_unkeyed_events
 from tillhouse.plans.warehouse import Warehouse
@@ -33,6 +36,7 @@ from tillhouse.streaming.catch_up import ingest_and_refresh
 from tillhouse.streaming.ingest import outcome_follower, quarantining_sink, start_ingest
 from tillhouse.streaming.live import LIVE_TABLES, open_live_tables
 from tillhouse.streaming.monitor import fault_table, start_monitor
+from tillhouse.streaming.recovery import recover_quarantine
 
 Arguments = argparse.Namespace
 
@@ -66,14 +70,14 @@ def load(spark: SparkSession, args: Arguments) -> None:
         load_batch_by_batch(DatabaseSink(_database_table(spark, args)), batches, args.load_id)
     else:
         warehouse = _warehouse(spark, args)
-        sink = TableSink(warehouse.raw_events, open_live_tables(warehouse))
+        sink = warehouse_sink(warehouse, open_live_tables(warehouse))
         load_events(sink, batches, load_id=args.load_id)
 
 
 def refresh_marts(spark: SparkSession, args: Arguments) -> int:
     """Check the raw table, rebuild the marts, update the user history and check the marts."""
     warehouse = _warehouse(spark, args)
-    return _print_report(refresh(warehouse, args.run_at, _other_source(warehouse, args)))
+    return _print_report(refresh(warehouse, args.run_at, _other_source(warehouse, args), args.settings))
 
 
 def extend_marts(spark: SparkSession, args: Arguments) -> None:
@@ -83,19 +87,21 @@ def extend_marts(spark: SparkSession, args: Arguments) -> None:
 
 def catch_up(spark: SparkSession, args: Arguments) -> int:
     """Ingest what the topic has gained, with a quarantine, and then refresh."""
-    return _print_report(ingest_and_refresh(_topic(args), _warehouse(spark, args), args.run_at, args.checkpoint))
+    warehouse = _warehouse(spark, args)
+    return _print_report(ingest_and_refresh(_topic(args), warehouse, args.run_at, args.checkpoint, args.settings))
 
 
 def check(spark: SparkSession, args: Arguments) -> int:
-    """Run the data checks on the stored raw table and marts."""
+    """Run the data checks on the stored raw table, marts and histories."""
     warehouse = _warehouse(spark, args)
-    return _print_report(check_warehouse(warehouse, _other_source(warehouse, args)))
+    return _print_report(check_warehouse(warehouse, _other_source(warehouse, args), args.settings))
 
 
 def merge_users(spark: SparkSession, args: Arguments) -> None:
-    """Apply user extracts to the type-2 history."""
+    """Apply user extracts to each type-2 history."""
     extracts = spark.read.schema(schema.USER_EXTRACT).parquet(args.extracts)
-    print(f"the history holds {apply_extracts(_warehouse(spark, args), extracts)} versions")
+    for snapshot in args.settings.snapshots:
+        print(f"{snapshot.name} holds {apply_extracts(_warehouse(spark, args), extracts, snapshot)} versions")
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -103,6 +109,36 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
     print(f"{quarantine_unkeyed_events(_warehouse(spark, args))} rows moved")
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined messages that can be repaired."""
+    warehouse = _warehouse(spark, args)
+    outcomes = recover_quarantine(warehouse, open_live_tables(warehouse)).groupBy("outcome").count()
+    for outcome, messages in sorted(outcomes.collect()):
+        print(f"{messages} {outcome}")
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Reduce old raw events to daily totals."""
+    print(f"{expire_events(_warehouse(spark, args), args.before)} rows expired")
+
+
+def erase(spark: SparkSession, args: Arguments) -> int:
+    """Erase users for good. Lists the superseded copies that you must still delete, and fails until they are gone."""
+    warehouse = _warehouse(spark, args)
+    personal = [live for live in open_live_tables(warehouse) if "user_key" in live.schema.names]
+    for live in personal:
+        live.undo_abandoned_update()
+    users = spark.read.parquet(args.users)
+    report = erase_users(warehouse, users, args.settings, [live.table.changes for live in personal])
+    for live in personal:
+        live.table.publish()
+    for table, rows in report.removed.items():
+        print(f"{rows} rows removed from {table}")
+    for path in report.copies:
+        print(f"still to delete: {path}")
+    return 1 if report.copies else 0
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the raw table into well-sized files by event date."""
     compact_by_date(_warehouse(spark, args).raw_events, args.file_mb << 20)
@@ -148,20 +184,27 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--batches", required=True, help="Parquet events with batch_id and arrival_no")
     options.add_argument("--load-id", required=True, help="a new name for this load, and the same for its retries")
 
-    command("refresh", refresh_marts, _warehouse_options, _source_options, _run_time_option)
+    command("refresh", refresh_marts, _warehouse_options, _source_options, _run_time_option, _settings_option)
     command("update-marts", extend_marts, _warehouse_options)
-    command("check", check, _warehouse_options, _source_options)
+    command("check", check, _warehouse_options, _source_options, _settings_option)
 
-    options = command("catch-up", catch_up, _topic_options, _warehouse_options, _run_time_option)
+    options = command("catch-up", catch_up, _topic_options, _warehouse_options, _run_time_option, _settings_option)
     options.add_argument("--checkpoint", help="where the stream keeps its position; by default in the warehouse")
 
-    options = command("merge-users", merge_users, _warehouse_options)
+    options = command("merge-users", merge_users, _warehouse_options, _settings_option)
     options.add_argument("--extracts", required=True, help="Parquet lists of users with their extracted_at")
 
     options = command("compact", compact, _warehouse_options)
     options.add_argument("--file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20, help="default: %(default)s")
 
+    options = command("expire", expire, _warehouse_options)
+    options.add_argument("--before", required=True, type=datetime.fromisoformat, help="ISO time, UTC by default")
+
+    options = command("erase", erase, _warehouse_options, _settings_option)
+    options.add_argument("--users", required=True, help="Parquet rows with a user_key")
+
     command("quarantine", quarantine, _warehouse_options)
+    command("recover", recover, _warehouse_options)
     command("superseded", superseded, _warehouse_options)
 
     options = command("query", query)
@@ -228,6 +271,17 @@ def _run_time_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-at", type=datetime.fromisoformat, default=now, help="ISO time, UTC unless it has a zone")
 
 
+def _settings_option(parser: argparse.ArgumentParser) -> None:
+    def settings(path: str) -> Settings:
+        try:
+            return Settings.from_file(path)
+        except (OSError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    purpose = "a local TOML file that declares the checks and snapshots"
+    parser.add_argument("--settings", type=settings, default=DEFAULT_SETTINGS, help=purpose)
+
+
 def _name_values(lines: Iterable[str]) -> dict[str, str]:
     return dict(line.split("=", 1) for line in lines if line.strip())
 
@@ -261,7 +315,7 @@ def _ingest_sink(spark: SparkSession, args: Arguments) -> EventSink:
         followers.append(outcome_follower(warehouse))
     if args.quarantine or args.outcomes:
         return quarantining_sink(warehouse, followers)
-    return TableSink(warehouse.raw_events, followers=followers)
+    return warehouse_sink(warehouse, followers)
 
 
 def _print_report(report: RefreshReport) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.events import identified_events
 from tillhouse.history import integrity, segments
 from tillhouse.operators import scd2
-from tillhouse.plans.snapshots import CHECKED_COLUMNS
+from tillhouse.plans.settings import USER_SEGMENTS
 from tillhouse.sources.inputs import RAW_EVENTS, USER_EXTRACTS, USER_HISTORY
 
 LOOK_BACK_TO = datetime(2024, 2, 15, tzinfo=timezone.utc)
@@ -19,7 +19,7 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = USER_EXTRACTS.read(spark, data_dir)
     latest = extracts.where(F.col("extracted_at") == extracts.agg(F.max("extracted_at")).scalar())
     labelled = scd2.detect_changes(
-        latest.drop("extracted_at"), USER_HISTORY.read(spark, data_dir), "user_key", CHECKED_COLUMNS
+        latest.drop("extracted_at"), USER_HISTORY.read(spark, data_dir), USER_SEGMENTS.key, USER_SEGMENTS.checked
     )
     return labelled.selectExpr("user_key", "change", "old.segment AS old_segment", "new.segment AS new_segment")
 

@@ -7,13 +7,14 @@ comes again, and even after a stream's checkpoint is lost.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_write_wins, new_rows, split_by_key
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import OFFER_ORDER
 from tillhouse.session import cached, run_together
 from tillhouse.sources.database import DatabaseEventTable
@@ -58,25 +59,45 @@ class EventSink(Protocol):
 
 @dataclass(frozen=True)
 class TableSink:
-    """Loads a stored table. Rows without an id are all stored, unless there is a `divert` to take them instead."""
+    """Loads a stored table. Rows without an id are all stored, unless there is a `divert` to take them instead.
+
+    `retired_ids` count as stored. No row of `erased_users` is stored or diverted; if one is the first with its id,
+    the id is retired, just as if the row had been stored and erased.
+    """
 
     table: StoredTable
     followers: Sequence[Follower] = ()
-    divert: Callable[[Offer, DataFrame], object] | None = None
+    divert: Follower | None = None
+    retired_ids: StoredTable | None = None
+    erased_users: StoredTable | None = None
 
     def has_load(self, load_id: str) -> bool:
         return self.table.has_load(load_id)
 
+    def unseen(self, rows: DataFrame, order: Sequence[str], at_most: int) -> DataFrame:
+        """The first of `at_most` rows for each id that is neither stored nor retired, and all rows without an id."""
+        rows = rows.select(*order, *(name for name in self.table.schema.names if name not in order))
+        tables = (self.table, self.retired_ids)
+        known = [table.read().select("event_id") for table in tables if table and table.exists()]
+        if not known:
+            return first_write_wins(rows, "event_id", order)
+        return new_rows(rows, reduce(DataFrame.union, known), "event_id", order, at_most)
+
     def insert_if_absent(self, offer: Offer) -> int:
-        rows = offer.rows
+        rows, erased = offer.rows, None
+        if self.erased_users and self.erased_users.exists():
+            erased = self.erased_users.read()
         if self.divert:
             rows, unkeyed = split_by_key(rows, "event_id")
-            self.divert(offer, unkeyed)
-        rows = rows.select(*offer.order, *(name for name in self.table.schema.names if name not in offer.order))
-        if self.table.exists():
-            inserted = new_rows(rows, self.table.read(), "event_id", offer.order, offer.size)
-        else:
-            inserted = first_write_wins(rows, "event_id", offer.order)
+            self.divert(offer, unkeyed if erased is None else unkeyed.join(erased, "user_key", "left_anti"))
+        unseen = self.unseen(rows, offer.order, offer.size)
+        if erased is None:
+            return self._insert(offer, unseen)
+        with cached(unseen):
+            self.retired_ids.append(unseen.dropna(subset="event_id").join(erased, "user_key", "left_semi"))
+            return self._insert(offer, unseen.join(erased, "user_key", "left_anti"))
+
+    def _insert(self, offer: Offer, inserted: DataFrame) -> int:
         if not self.followers:
             return self.table.append(inserted, offer.load_id)
 
@@ -86,6 +107,13 @@ class TableSink:
             return self.table.append(inserted, offer.load_id)
 
 
+def warehouse_sink(
+    warehouse: Warehouse, followers: Sequence[Follower] = (), divert: Follower | None = None
+) -> TableSink:
+    """The sink for a warehouse's raw table, which respects what has expired or been erased."""
+    return TableSink(warehouse.raw_events, followers, divert, warehouse.retired_ids, warehouse.erased_users)
+
+
 @dataclass(frozen=True)
 class DatabaseSink:
     """Loads a database table, one transaction per batch."""

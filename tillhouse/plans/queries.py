@@ -4,8 +4,10 @@ Each job that writes gets an empty warehouse in scratch space and returns what i
 commands ``load``, ``refresh``, ``update-marts`` and ``merge-users`` run the same jobs on a lasting warehouse.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.events import identified_events
 from tillhouse.operators import dedup
 from tillhouse.operators.checks import FAIL, PASS
-from tillhouse.plans import marts, models, snapshots
-from tillhouse.plans.loading import DatabaseSink, TableSink, load_batch_by_batch, load_events
+from tillhouse.plans import marts, models, retention, snapshots
+from tillhouse.plans.loading import DatabaseSink, TableSink, load_batch_by_batch, load_events, warehouse_sink
 from tillhouse.plans.refresh import refresh
+from tillhouse.plans.settings import USER_SEGMENTS, Settings
 from tillhouse.plans.upkeep import quarantine_unkeyed_events
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import EVENT_FIELDS, OFFER_ORDER
 from tillhouse.sources.database import Database, DatabaseEventTable, embedded_database
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, RUN_AT, USER_EXTRACTS, USER_HISTORY
 
+EXAMPLES = Path(__file__).with_name("examples")
+RETENTION_HORIZON = datetime(2024, 2, 19, tzinfo=timezone.utc)
+
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stage(RAW_EVENTS.read(spark, data_dir))
@@ -215,3 +221,44 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load_events(TableSink(warehouse.raw_events), identified_events(EVENT_BATCHES.read(spark, data_dir)))
     marts.update_marts(warehouse)
     return warehouse.fact_events.read()
+
+
+def declared_checks_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings_files: Sequence[Path] = (EXAMPLES / "strict_checks.toml", EXAMPLES / "gated_staging.toml"),
+    run_at: datetime = RUN_AT,
+) -> DataFrame:
+    """The reports of refreshing one warehouse under the checks of each settings file in turn, numbered by `run_no`."""
+    warehouse = _holding_history(spark, data_dir)
+    source = warehouse.external_events(RAW_EVENTS.path(data_dir))
+    reports = (refresh(warehouse, run_at, source, Settings.from_file(path)).to_frame(spark) for path in settings_files)
+    numbered = (report.select(F.lit(run_no).alias("run_no"), "*") for run_no, report in enumerate(reports, 1))
+    return reduce(DataFrame.union, numbered)
+
+
+def declared_snapshots(
+    spark: SparkSession, data_dir: str, settings_file: Path = EXAMPLES / "renames.toml", continued: str = "profiles"
+) -> DataFrame:
+    """The histories that a settings file adds, each under its `snapshot_name`, after applying every pending extract.
+
+    The snapshot named `continued` starts from the stored user history, and the others start empty.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.history(continued).append(USER_HISTORY.read(spark, data_dir))
+    histories = []
+    for snapshot in Settings.from_file(settings_file).snapshots:
+        if snapshot != USER_SEGMENTS:
+            snapshots.apply_extracts(warehouse, USER_EXTRACTS.read(spark, data_dir), snapshot)
+            histories.append(warehouse.history(snapshot.name).read().select(F.lit(snapshot.name), "*"))
+    return reduce(DataFrame.union, histories).toDF("snapshot_name", *USER_HISTORY.schema.names)
+
+
+def raw_retention(spark: SparkSession, data_dir: str, horizon: datetime = RETENTION_HORIZON) -> DataFrame:
+    """Daily totals of all events, when those before `horizon` expire both before and after the event batches load."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw_events.append(RAW_EVENTS.read(spark, data_dir))
+    retention.expire_events(warehouse, horizon)
+    load_events(warehouse_sink(warehouse), EVENT_BATCHES.read(spark, data_dir))
+    retention.expire_events(warehouse, horizon)
+    return retention.all_time_totals(warehouse)

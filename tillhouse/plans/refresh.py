@@ -1,9 +1,11 @@
-"""The hourly refresh: check the raw table, rebuild everything that derives from it, and check the marts."""
+"""The hourly refresh: rebuild everything that derives from the raw table, checking each relation on the way."""
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.checks import FAIL, Check, run_checks
 from tillhouse.plans.marts import rebuild_marts
 from tillhouse.plans.models import stage
+from tillhouse.plans.settings import DEFAULT_SETTINGS, Settings, UserSnapshot
 from tillhouse.plans.snapshots import snapshot_users
-from tillhouse.plans.warehouse import MART_CHECKS, RAW_CHECKS, Warehouse
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import struct_of
 from tillhouse.session import local_rows, run_together
 from tillhouse.sources.tables import ParquetTable, Snapshot
 
 log = logging.getLogger(__name__)
 
-BUILT_RELATIONS = ("stg_events", "fact_events", "dim_product", "dim_date", "dim_user_snapshot")
+MARTS = ("fact_events", "dim_product", "dim_date")
 BUILD, SUCCESS, SKIPPED = "build", "success", "skipped"
 
 _REPORT = struct_of(relation="string", column_name="string", action="string", status="string", n="long")
@@ -43,71 +46,86 @@ class RefreshReport:
 
     @property
     def built(self) -> bool:
-        """Whether the raw table passed its checks, so that the relations were rebuilt."""
+        """Whether no failed check kept a relation from being rebuilt."""
         return all(step.status != SKIPPED for step in self.steps)
 
     @property
     def succeeded(self) -> bool:
-        return all(step.status != FAIL for step in self.steps)
+        return _passed(self.steps)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_rows(spark, self.steps, _REPORT)
 
 
 def refresh(
-    warehouse: Warehouse,
-    run_at: datetime,
-    source: ParquetTable | None = None,
-    raw_checks: Sequence[Check] = RAW_CHECKS,
-    mart_checks: Sequence[Check] = MART_CHECKS,
+    warehouse: Warehouse, run_at: datetime, source: ParquetTable | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> RefreshReport:
     """Rebuild staging and the marts from the raw table, or another `source`, and record its users as of `run_at`.
 
-    If a raw check fails nothing is changed. If a mart check fails the run has failed, but what it built stays.
+    Staging and the histories derive from the raw table, and the marts from staging. A failed check fails the run and
+    skips whatever derives from the checked relation, which stays as it was; everything else is built and checked.
     Every table is replaced in one step, so running again after a stop midway ends in the same state.
     """
     source = source or warehouse.existing_raw_events()
     # One snapshot of the raw table serves the whole run: events that arrive meanwhile cannot slip past the gate.
     raw = source.snapshot()
-    gate = _checked({"raw_events": raw.rows}, raw_checks)
-    if any(step.status == FAIL for step in gate):
-        builds = [Step(relation, "", BUILD, SKIPPED, None) for relation in BUILT_RELATIONS]
-        results = [Step(check.relation, check.column, check.name, SKIPPED, None) for check in mart_checks]
-    else:
-        counts = _build(warehouse, source, raw, run_at)
-        builds = [Step(relation, "", BUILD, SUCCESS, counts[relation]) for relation in BUILT_RELATIONS]
-        results = _checked(warehouse.marts(), mart_checks)
-
-    report = RefreshReport((*gate, *builds, *results))
+    done = _checked({"raw_events": raw.rows}, settings.checks)
+    if _passed(done):
+        branches = [partial(_build_marts, warehouse, source, raw, settings.checks)]
+        for snapshot in settings.snapshots:
+            branches.append(partial(_build_history, warehouse, raw, run_at, snapshot, settings.checks))
+        done += chain.from_iterable(run_together(warehouse.spark, branches))
+
+    reached = {"raw_events", *(step.relation for step in done)}
+    planned = [(name, "", BUILD) for name in ("stg_events", *MARTS, *(one.name for one in settings.snapshots))]
+    planned += [(check.relation, check.column, check.name) for check in settings.checks]
+    report = RefreshReport((*done, *(Step(*step, SKIPPED, None) for step in planned if step[0] not in reached)))
     for step in report.steps:
         log.log(logging.WARNING if step.status == FAIL else logging.INFO, "%s %s %s: %s (%s)", *step)
     return report
 
 
 def check_warehouse(
-    warehouse: Warehouse, source: ParquetTable | None = None, checks: Sequence[Check] = RAW_CHECKS + MART_CHECKS
+    warehouse: Warehouse, source: ParquetTable | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> RefreshReport:
-    """Run the checks on the raw table, or another `source`, and the stored marts, without building anything."""
+    """Run the checks on the raw table, or another `source`, and the stored relations, without building anything."""
     raw = (source or warehouse.existing_raw_events()).read()
-    return RefreshReport(tuple(_checked({"raw_events": raw, **warehouse.marts()}, checks)))
+    histories = {snapshot.name: warehouse.history(snapshot.name).read() for snapshot in settings.snapshots}
+    relations = {"raw_events": raw, "stg_events": stage(raw), **warehouse.marts(), **histories}
+    return RefreshReport(tuple(_checked(relations, settings.checks)))
+
+
+def _passed(steps: Sequence[Step]) -> bool:
+    return all(step.status != FAIL for step in steps)
 
 
 def _checked(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Step]:
-    one_row_per_check = run_checks(relations, checks).collect()
+    """The results of those `checks` that concern the given relations."""
+    checks = [check for check in checks if check.relation in relations]
+    one_row_per_check = run_checks(relations, checks).collect() if checks else []
     return [Step(row.relation, row.column_name, row.check_name, row.status, row.failures) for row in one_row_per_check]
 
 
-def _build(warehouse: Warehouse, source: ParquetTable, raw: Snapshot, run_at: datetime) -> dict[str, int]:
-    def publish_staging() -> int:
+def _build_marts(warehouse: Warehouse, source: ParquetTable, raw: Snapshot, checks: Sequence[Check]) -> list[Step]:
+    def publish_staging() -> list[Step]:
         warehouse.publish_staging(source)
-        return raw.rows.count()
-
-    staged_rows, mart_rows, history_rows = run_together(
-        warehouse.spark,
-        [
-            publish_staging,
-            lambda: rebuild_marts(warehouse, stage(raw.rows), raw.position),
-            lambda: snapshot_users(warehouse, raw.rows, run_at),
-        ],
-    )
-    return {"stg_events": staged_rows, **mart_rows, "dim_user_snapshot": history_rows}
+        return [Step("stg_events", "", BUILD, SUCCESS, raw.rows.count())]
+
+    def check_and_build() -> list[Step]:
+        staged = stage(raw.rows)
+        steps = _checked({"stg_events": staged}, checks)
+        if _passed(steps):
+            counts = rebuild_marts(warehouse, staged, raw.position)
+            steps += [Step(name, "", BUILD, SUCCESS, counts[name]) for name in MARTS]
+            steps += _checked(warehouse.marts(), checks)
+        return steps
+
+    staging, marts = run_together(warehouse.spark, [publish_staging, check_and_build])
+    return staging + marts
+
+
+def _build_history(
+    warehouse: Warehouse, raw: Snapshot, run_at: datetime, snapshot: UserSnapshot, checks: Sequence[Check]
+) -> list[Step]:
+    built = Step(snapshot.name, "", BUILD, SUCCESS, snapshot_users(warehouse, raw.rows, run_at, snapshot))
+    return [built, *_checked({snapshot.name: warehouse.history(snapshot.name).read()}, checks)]

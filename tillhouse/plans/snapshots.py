@@ -1,4 +1,4 @@
-"""Keeping the stored type-2 history of users and their segments."""
+"""Keeping the stored type-2 histories of users."""
 
 import logging
 from datetime import datetime
@@ -9,40 +9,59 @@ from tillhouse.functions.clock import instant
 from tillhouse.operators import scd2
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans.models import current_users
+from tillhouse.plans.settings import USER_SEGMENTS, UserSnapshot
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
-# A user gets a new version only when one of these columns changes.
-CHECKED_COLUMNS = ("segment",)
 
-
-def merge_users(history: DataFrame, extracts: DataFrame) -> scd2.HistoryMerge:
+def merge_users(history: DataFrame, extracts: DataFrame, snapshot: UserSnapshot = USER_SEGMENTS) -> scd2.HistoryMerge:
     """What applying the extracts to the history gives, without storing it."""
-    return scd2.merge_extracts(history, extracts, "user_key", CHECKED_COLUMNS, "extracted_at")
+    return scd2.merge_extracts(history, extracts, snapshot.key, snapshot.checked, "extracted_at")
 
 
-def apply_extracts(warehouse: Warehouse, extracts: DataFrame) -> int:
-    """Merge user extracts into the stored history and return its new number of rows.
+def apply_extracts(warehouse: Warehouse, extracts: DataFrame, snapshot: UserSnapshot = USER_SEGMENTS) -> int:
+    """Merge user extracts, but for erased users, into a stored history and return its new number of rows.
 
-    Keys that a run has to leave alone go to `rejected_users` with the run's time and the reason. The history
-    is replaced in one step at the end, so a failure leaves the earlier one whole.
+    Keys that a run has to leave alone go to the snapshot's table of rejections with the run's time and the reason.
+    The history is replaced in one step at the end, so a failure leaves the earlier one whole.
     """
-    stored = warehouse.dim_user_snapshot
-    merge = merge_users(stored.read(), extracts)
-    if not merge.rejected.isEmpty():
-        reported = warehouse.rejected_users.read().select("user_key", "run_at")
-        unreported = null_safe_join(merge.rejected, reported, ["user_key", "run_at"], "left_anti")
-        rejections = warehouse.rejected_users.append(unreported)
-        log.warning("%d user keys were left alone; see %s", rejections, warehouse.rejected_users.folder.path)
+    stored = warehouse.history(snapshot.name)
+    if warehouse.erased_users.exists():
+        extracts = extracts.join(warehouse.erased_users.read(), "user_key", "left_anti")
+    merge = merge_users(stored.read(), extracts, snapshot)
+    _report(warehouse, snapshot, merge.rejected)
     return stored.replace(merge.history)
 
 
-def snapshot_users(warehouse: Warehouse, events: DataFrame, run_at: datetime) -> int:
-    """Record the users seen in `events` as of `run_at`, and return the history's new number of rows."""
-    users = current_users(events)
-    if not warehouse.dim_user_snapshot.exists():
-        return warehouse.dim_user_snapshot.replace(scd2.open_versions(users, "user_key", instant(run_at)))
+def snapshot_users(
+    warehouse: Warehouse, events: DataFrame, run_at: datetime, snapshot: UserSnapshot = USER_SEGMENTS
+) -> int:
+    """Record the users seen in `events` as of `run_at`, and return the history's new number of rows.
+
+    A repeated run finds the versions that it opened before. Those are its own work, not rejections.
+    """
+    stored, users = warehouse.history(snapshot.name), current_users(events)
+    if snapshot.key == "user_key" and not stored.exists():
+        return stored.replace(scd2.open_versions(users, snapshot.key, instant(run_at)))
     # Within one plan Spark would skip the cheap reduction to users and sort every event for the merge instead.
-    return apply_extracts(warehouse, materialize(users, "users").withColumn("extracted_at", instant(run_at)))
+    users, history = materialize(users, "users"), stored.read()
+    merge = merge_users(history, users.withColumn("extracted_at", instant(run_at)), snapshot)
+    opened_now = history.where(scd2.is_open() & (history["valid_from"] == instant(run_at)))
+    recorded = null_safe_join(users, opened_now, [snapshot.key, *snapshot.checked], "left_semi")
+    _report(warehouse, snapshot, merge.rejected, except_for=recorded)
+    return stored.replace(merge.history)
+
+
+def _report(
+    warehouse: Warehouse, snapshot: UserSnapshot, rejected: DataFrame, except_for: DataFrame | None = None
+) -> None:
+    """Add the rejections that are not yet on record, other than those of the keys in `except_for`."""
+    if rejected.isEmpty():
+        return
+    if except_for is not None:
+        rejected = null_safe_join(rejected, except_for, [snapshot.key], "left_anti")
+    table = warehouse.rejections(snapshot.name, snapshot.key)
+    if added := table.append(null_safe_join(rejected, table.read(), [snapshot.key, "run_at"], "left_anti")):
+        log.warning("%d keys of %s were left alone; see %s", added, snapshot.name, table.folder.path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import event_date
 from tillhouse.functions.measures import total
-from tillhouse.operators.dedup import split_by_key
+from tillhouse.operators.dedup import split_by_key, without_stored_keys
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import struct_of
 from tillhouse.session import materialize
@@ -35,7 +35,7 @@ def quarantine_unkeyed_events(warehouse: Warehouse) -> int:
     moved = unkeyed.count()
     if moved:
         warehouse.quarantined_events.append(unkeyed, f"through-{loads[-1].number}")
-        _rewrite(raw, loads, keyed, keyed.count())
+        rewrite(raw, loads, keyed, keyed.count())
     return moved
 
 
@@ -63,18 +63,28 @@ def compact_by_date(table: StoredTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
     by_date = StoredTable(
         table.spark, table.folder.path, struct_of(table.schema, event_date="date"), partition_by="event_date"
     )
-    _rewrite(by_date, loads, arranged, row_count, math.ceil(rows_per_file * _FILE_SLACK))
+    rewrite(by_date, loads, arranged, row_count, math.ceil(rows_per_file * _FILE_SLACK))
     table.publish()
     return by_date.read()
 
 
-def _rewrite(
-    table: StoredTable, loads: list[Load], rows: DataFrame, expected: int, rows_per_file: int | None = None
+def retire_ids(warehouse: Warehouse, events: DataFrame, at_most: int) -> None:
+    """Have later loads treat the ids of `at_most` raw rows as stored, even after the rows are gone."""
+    ids = events.select("event_id").dropna()
+    warehouse.retired_ids.append(without_stored_keys(ids, warehouse.retired_ids.read(), "event_id", at_most))
+
+
+def rewrite(
+    table: StoredTable,
+    loads: list[Load],
+    rows: DataFrame,
+    expected: int,
+    rows_per_file: int | None = None,
+    load_id: str | None = None,
 ) -> None:
     """Replace the table's `loads` with the `expected` number of `rows`.
 
-    The rewrite takes over the newest load's id, which a restarted stream and the live tables will ask for, so
-    that they find it even after the old version has been removed.
+    Without a `load_id` the rewrite takes over the newest load's, which tells later jobs how far the table had come.
     """
 
     def verify(written: DataFrame) -> None:
@@ -84,4 +94,4 @@ def _rewrite(
         if table.loads() != loads:
             raise RewriteAborted(f"{table.folder.path} was loaded while it was being rewritten")
 
-    table.replace(rows, loads[-1].load_id, rows_per_file=rows_per_file, verify=verify)
+    table.replace(rows, load_id or loads[-1].load_id, rows_per_file=rows_per_file, verify=verify)

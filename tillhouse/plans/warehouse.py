@@ -34,7 +34,9 @@ MART_CHECKS = (
 )
 
 MESSAGE_OUTCOME = schema.struct_of(partition_no="long", log_offset="long", event_id="string", outcome="string")
-REJECTED_USER = schema.struct_of(user_key="long", run_at="timestamp", reason="string")
+DAILY_TOTAL = schema.struct_of(
+    date_key="date", product_key="long", event_type="string", events="long", units="long", amount="double"
+)
 
 
 class Warehouse:
@@ -48,18 +50,23 @@ class Warehouse:
         self.spark = spark
         self.location = Folder(spark, location).path
         self.catalog_prefix = catalog_prefix
+        self._tables: dict[str, StoredTable] = {}
 
         self.raw_events = self.table("raw", "events", schema.EVENT)
         self.event_mirror = self.table("raw", "event_mirror", schema.EVENT)
         self.quarantined_messages = self.table("raw", "quarantined_messages", schema.MESSAGE)
         self.quarantined_events = self.table("raw", "quarantined_events", schema.EVENT)
         self.message_outcomes = self.table("raw", "message_outcomes", MESSAGE_OUTCOME)
+        self.retired_ids = self.table("raw", "retired_ids", schema.struct_of(event_id="string"))
+        self.erased_users = self.table("raw", "erased_users", schema.struct_of(user_key="long"))
+        self.expired_totals = self.table("raw", "expired_totals", DAILY_TOTAL)
+        self.expiring_totals = self.table("raw", "expiring_totals", DAILY_TOTAL)
         self.stg_events = self.view("staging", "stg_events")
         self.fact_events = self.table("marts", "fact_events", schema.FACT_EVENT, partition_by="date_key")
         self.dim_product = self.table("marts", "dim_product", schema.PRODUCT)
         self.dim_date = self.table("marts", "dim_date", schema.DATE)
-        self.dim_user_snapshot = self.table("snapshots", "dim_user_snapshot", schema.USER_VERSION)
-        self.rejected_users = self.table("snapshots", "rejected_users", REJECTED_USER)
+        self.dim_user_snapshot = self.history("dim_user_snapshot")
+        self.rejected_users = self.rejections("dim_user_snapshot", "user_key")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -71,10 +78,23 @@ class Warehouse:
 
     def table(self, namespace: str, name: str, columns: StructType, partition_by: str | None = None) -> StoredTable:
         path = f"{self.location}/{namespace}/{name}"
-        return StoredTable(self.spark, path, columns, self.view(namespace, name), partition_by)
+        if path not in self._tables:
+            self._tables[path] = StoredTable(self.spark, path, columns, self.view(namespace, name), partition_by)
+        return self._tables[path]
+
+    def history(self, snapshot: str) -> StoredTable:
+        """The table of a named type-2 history of users."""
+        return self.table("snapshots", snapshot, schema.USER_VERSION)
+
+    def rejections(self, snapshot: str, key: str) -> StoredTable:
+        """The keys that the runs of a history had to leave alone, with each run's time and the reason."""
+        name = "users" if (snapshot, key) == ("dim_user_snapshot", "user_key") else f"{snapshot}_by_{key}"
+        columns = schema.struct_of(StructType([schema.USER[key]]), run_at="timestamp", reason="string")
+        return self.table("snapshots", f"rejected_{name}", columns)
 
-    def live_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/live/{name}", columns, keys, self.view("live", name))
+    def live_table(self, name: str, columns: StructType, keys: Sequence[str], sort_by: str | None = None) -> KeyedTable:
+        path = f"{self.location}/live/{name}"
+        return KeyedTable(self.spark, path, columns, keys, self.view("live", name), sort_by=sort_by)
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream into this warehouse keeps its position by default."""
@@ -102,8 +122,8 @@ class Warehouse:
 
     def publish(self) -> None:
         """Enter the existing tables and the staging view in this session's catalog, if it does not persist them."""
-        for table in vars(self).values():
-            if isinstance(table, StoredTable) and table.exists():
+        for table in self._tables.values():
+            if table.exists():
                 table.publish()
         self.publish_staging(self.raw_events)
 

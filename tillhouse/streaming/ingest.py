@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.messages import decode_events
 from tillhouse.operators.joins import semi_join
-from tillhouse.plans.loading import EventSink, Follower, LoadReport, Offer, TableSink, load_events
+from tillhouse.plans.loading import EventSink, Follower, LoadReport, Offer, TableSink, load_events, warehouse_sink
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import ARRIVAL_ORDER, MESSAGE_POSITION
 from tillhouse.session import cached
@@ -55,7 +55,7 @@ def quarantining_sink(warehouse: Warehouse, followers: Sequence[Follower] = ())
             diverted = diverted.join(held, list(ARRIVAL_ORDER), "left_anti")
         quarantine.append(diverted, offer.load_id)
 
-    return TableSink(warehouse.raw_events, followers, divert)
+    return warehouse_sink(warehouse, followers, divert)
 
 
 def outcome_follower(warehouse: Warehouse) -> Follower:

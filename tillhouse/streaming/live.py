@@ -2,11 +2,14 @@
 
 Each is a follower of the raw table's sink, so it sees every event id once. Its state is the stored table and
 not a state store: a watermark would drop late events, and without one a state store would keep every session
-and cart on the executors for good. A batch looks up the rows it touches and writes only those.
+and cart on the executors for good. A batch looks up the rows it touches and writes only those. The lookups
+of timed tables are limited, in the scan, to the periods in which the batch has events.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.analytics.journeys import SHOPPER_AND_PRODUCT, journey_events, with_next_purchase
 from tillhouse.analytics.sessions import SESSION_GAP_MS
-from tillhouse.functions.clock import HOUR_MS, event_date, event_time, floor_div, hour_start
+from tillhouse.functions.clock import DAY_MS, HOUR_MS, event_date, event_time, floor_div, hour_start
 from tillhouse.functions.events import timed_events
 from tillhouse.functions.measures import ACTIVITY, activity, revenue, sums
 from tillhouse.history.segments import with_reporting_segment
@@ -29,6 +32,23 @@ from tillhouse.sources.tables import ParquetTable
 
 _ACTIVITY_TYPES = {name: "double" if name == "revenue" else "long" for name in ACTIVITY}
 
+# A batch's times are described by at most this many periods; beyond that they are drawn more coarsely.
+MAX_PERIODS = 64
+
+
+def busy_periods(events: DataFrame) -> list[tuple[int, int]]:
+    """The first and last `event_ts` of a few periods that together hold all `events`, however late some are."""
+    time, width = F.col("event_ts"), DAY_MS
+    while True:
+        periods = events.groupBy(floor_div(time, width)).agg(F.min(time), F.max(time)).take(MAX_PERIODS + 1)
+        if len(periods) <= MAX_PERIODS:
+            return sorted((first, last) for _, first, last in periods)
+        width *= 16
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
 
 class LiveTable(ABC):
     """A keyed table in a warehouse's live namespace. Pass it to a sink as one of its followers."""
@@ -36,17 +56,18 @@ class LiveTable(ABC):
     name: ClassVar[str]
     schema: ClassVar[StructType]
     keys: ClassVar[tuple[str, ...]]
+    sort_by: ClassVar[str | None] = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.live_table(self.name, self.schema, self.keys)
+        self.table = warehouse.live_table(self.name, self.schema, self.keys, self.sort_by)
 
     def __call__(self, offer: Offer, inserted: DataFrame) -> None:
         self.undo_abandoned_update(offer.load_id)
         if not self.table.has_update(offer.load_id):
             self.add(inserted, offer.size, offer.load_id)
 
-    def undo_abandoned_update(self, current_id: str) -> None:
+    def undo_abandoned_update(self, current_id: str | None = None) -> None:
         """Take back the update of a load that failed before it reached the raw table and is not being retried."""
         last_id = self.table.last_update()
         if last_id not in (None, current_id) and not self.warehouse.raw_events.has_load(last_id):
@@ -148,7 +169,7 @@ class TrendingProducts(LiveTable):
         super().__init__(warehouse)
         self.counts = WindowViews(warehouse)
 
-    def undo_abandoned_update(self, current_id: str) -> None:
+    def undo_abandoned_update(self, current_id: str | None = None) -> None:
         super().undo_abandoned_update(current_id)
         self.counts.undo_abandoned_update(current_id)
 
@@ -202,19 +223,29 @@ class Sessions(LiveTable):
     name = "sessions"
     schema = struct_of(user_key="long", session_start="timestamp", session_end="timestamp", **_ACTIVITY_TYPES)
     keys = ("user_key", "session_start")
+    sort_by = "session_end"
 
     def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
         usable = timed_events(events, "user_key")
-        stored = self.table.lookup(usable, ["user_key"], at_most).withColumn("is_new", F.lit(False))
+        stored = self.within_reach(usable, at_most).withColumn("is_new", F.lit(False))
         pieces = self._with_merged_start(stored.unionByName(self._new_pieces(usable)))
         changed = (
             pieces.groupBy("user_key", F.col("merged_start").alias("session_start"))
             .agg(F.max("session_end").alias("session_end"), *sums(*ACTIVITY), F.bool_or("is_new").alias("changed"))
             .where("changed")
         )
-        absorbed = pieces.where("NOT is_new AND session_start <> merged_start").select(*self.keys)
+        absorbed = pieces.where("NOT is_new AND session_start <> merged_start").select(*self.keys, "session_end")
         self.table.upsert(changed, load_id, deleted_keys=absorbed)
 
+    def within_reach(self, events: DataFrame, at_most: int) -> DataFrame:
+        """The stored sessions that `events` could extend. An end only moves later, and stays on a deleted session."""
+        near = _any(
+            (F.col("session_end") >= F.timestamp_millis(F.lit(first - SESSION_GAP_MS)))
+            & (F.col("session_start") <= F.timestamp_millis(F.lit(last + SESSION_GAP_MS)))
+            for first, last in (busy_periods(events) if self.table.exists() else ())
+        )
+        return self.table.lookup(events, ["user_key"], at_most, near)
+
     def _new_pieces(self, events: DataFrame) -> DataFrame:
         """One session per user and slot as long as the gap, within which events always belong together."""
         slots = events.groupBy("user_key", floor_div(F.col("event_ts"), SESSION_GAP_MS)).agg(
@@ -249,6 +280,7 @@ class CartConversions(LiveTable):
         period="long",
     )
     keys = ("cart_id",)
+    sort_by = "period"
     within_ms = HOUR_MS
 
     def add(self, events: DataFrame, at_most: int, load_id: str | None) -> None:
@@ -259,9 +291,13 @@ class CartConversions(LiveTable):
             return rows.withColumn("period", F.explode(F.array(period, period + neighbour)))
 
         carts, purchases = journey_events(events, CART), journey_events(events, PURCHASE)
-        stored_purchases = journey_events(self.warehouse.raw_events.read(), PURCHASE).withColumn("period", period)
+        stored_purchases = self.purchases_after(carts).withColumn("period", period)
         earlier_arrivals = semi_join(stored_purchases, in_periods(carts, 1), place, 2 * at_most).drop("period")
-        reopened = self.table.lookup(in_periods(purchases, -1), place, 2 * at_most)
+        before_purchases = _any(
+            F.col("period").between(first // self.within_ms - 1, last // self.within_ms)
+            for first, last in (busy_periods(purchases) if self.table.exists() else ())
+        )
+        reopened = self.table.lookup(in_periods(purchases, -1), place, 2 * at_most, before_purchases)
 
         # A stored cart near a new purchase is matched again, with its present match among the candidates.
         cart_ms = F.unix_millis("cart_ts")
@@ -273,6 +309,13 @@ class CartConversions(LiveTable):
             renamed = {"cart_id": F.col("event_id"), "cart_ts": F.timestamp_millis("event_ts"), "period": period}
             self.table.upsert(matched.withColumns(renamed), load_id)
 
+    def purchases_after(self, carts: DataFrame) -> DataFrame:
+        """The raw table's purchases from the periods in which one could follow any of `carts` in time."""
+        raw = self.warehouse.raw_events
+        periods = busy_periods(carts) if raw.exists() else ()
+        in_time = _any(F.col("event_ts").between(first, last + self.within_ms) for first, last in periods)
+        return journey_events(raw.read().where(in_time), PURCHASE)
+
     def read(self) -> DataFrame:
         return self.table.read().drop("period")
 

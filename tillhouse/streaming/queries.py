@@ -5,6 +5,7 @@ Each job gets an empty warehouse in scratch space and returns what it stored, as
 """
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import instant
 from tillhouse.functions.measures import revenue
 from tillhouse.functions.messages import decode_events, encode_events
-from tillhouse.plans.loading import EventSink, TableSink
-from tillhouse.plans.marts import update_marts
+from tillhouse.plans.erasure import departed_users, erase_users
+from tillhouse.plans.loading import EventSink, TableSink, warehouse_sink
+from tillhouse.plans.marts import rebuild_fact, update_marts
+from tillhouse.plans.models import stage
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import EVENT_FIELDS, MESSAGE, MESSAGE_POSITION
 from tillhouse.session import scratch_folder
-from tillhouse.sources.inputs import RAW_EVENTS, TOPIC_MESSAGES, USER_HISTORY
+from tillhouse.sources.inputs import RAW_EVENTS, TOPIC_MESSAGES, USER_EXTRACTS, USER_HISTORY
 from tillhouse.sources.tables import ParquetTable
 from tillhouse.sources.topics import MessageFolder, Topic
 from tillhouse.streaming import live
 from tillhouse.streaming.catch_up import ingest_and_refresh
 from tillhouse.streaming.ingest import outcome_follower, quarantining_sink, start_ingest
 from tillhouse.streaming.monitor import fault_table, start_monitor
+from tillhouse.streaming.recovery import recover_quarantine
 from tillhouse.streaming.runner import start_batches
 
 RESTART_AT = datetime(2024, 3, 20, tzinfo=timezone.utc)
@@ -168,3 +172,27 @@ def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("date_key", "category", "day_type")
         .agg(F.count("*").alias("events"), F.count_distinct("product_key").alias("products"), revenue())
     )
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each message that the ingest quarantined when it is read again with repairs."""
+    warehouse = _holding_raw_events(spark, data_dir)
+    _ingest_from_earliest(spark, data_dir, quarantining_sink(warehouse))
+    return recover_quarantine(warehouse)
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each remaining user's stored rows, after erasing those whom the latest extract lacks and ingesting the topic."""
+    warehouse = _holding_raw_events(spark, data_dir)
+    raw, history = warehouse.raw_events, warehouse.dim_user_snapshot
+    rebuild_fact(warehouse, stage(raw.read()))
+    history.append(USER_HISTORY.read(spark, data_dir))
+
+    erase_users(warehouse, departed_users(history.read(), USER_EXTRACTS.read(spark, data_dir)))
+    _ingest_from_earliest(spark, data_dir, warehouse_sink(warehouse))
+    rebuild_fact(warehouse, stage(raw.read()))
+
+    tables = {"raw_rows": raw, "fact_rows": warehouse.fact_events, "versions": history}
+    rows = (table.read().select("user_key", F.lit(name).alias("table")) for name, table in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, rows).groupBy("user_key").agg(*counts)
