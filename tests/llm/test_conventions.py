@@ -19,7 +19,9 @@ from tillhouse.llm.simhash_dedup import group_near_duplicates
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.url_filter import filter_urls
 
-SCHEMA = "doc_id long, page_id long, text string, html string, lang string, source string, url string, fetched_at timestamp"
+SCHEMA = (
+    "doc_id long, page_id long, text string, html string, lang string, source string, url string, fetched_at timestamp"
+)
 TEXT = "All rights reserved. " + " ".join(f"word{number}" for number in range(30))
 FULL = (1, 1, TEXT, f"<p>{TEXT}", "en", "a.example", "http://a.example/1", utc(2024, 1, 1))
 ROWS = [FULL, FULL, (2, 2, *FULL[2:]), (None,) * 8, *(FULL[:at] + (None,) + FULL[at + 1 :] for at in range(8))]
@@ -45,7 +47,12 @@ WITHOUT_PYTHON = {"licenses", "lines", "urls"}
 def test_nulls_repeats_foreign_columns_and_an_empty_table(spark, monkeypatch, name):
     operator, rows = OPERATORS[name], frame(spark, ROWS, SCHEMA)
     plans, materialize = [], documents.materialize
-    monkeypatch.setattr(documents, "materialize", lambda step, label: plans.append(plan_of(step)) or materialize(step, label))
+
+    def recording(step, label):
+        plans.append(plan_of(step))
+        return materialize(step, label)
+
+    monkeypatch.setattr(documents, "materialize", recording)
     plain = operator(rows)
     expected = rows_of(plain)
     assert len(expected) == len(ROWS)

@@ -1,5 +1,6 @@
 import random
 import re
+from operator import itemgetter
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_documents
 from tillhouse.llm import queries
@@ -19,15 +20,16 @@ def plain_base(text):
 
 def spans_of(spark, texts, **options):
     rows = by_id(scan_licenses(documents(spark, texts), **options))
-    return [[(span["start"], span["end"], span["label"], span["similarity"]) for span in row["licenses"]] for row in rows]
+    return [list(map(itemgetter("start", "end", "label", "similarity"), row["licenses"])) for row in rows]
 
 
 def test_phrases_equal_brute_force(spark, sample_data, tmp_path):
     texts = [row["text"] for row in by_id(DOCUMENTS.read(spark, sample_data))] + ODD_TEXTS
-    texts += ["cc", "CC-BY", "cc cc by cc by by", "écc by", "cc by", "All_rights\nRESERVED all rights", "cc by " * 3000]
+    texts += ["cc", "CC-BY", "cc cc by cc by by", "écc by", "cc\xa0by"]
+    texts += ["All_rights\nRESERVED all rights", "cc by " * 3000]
     found = by_id(queries.license_scan(spark, write_documents(tmp_path, texts)))
     for row, text in zip(found, texts, strict=True):
-        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["base_labels"]) == plain_base(text)
+        assert itemgetter("n_words", "n_base", "first_word", "last_word", "base_labels")(row) == plain_base(text)
         labels = set(row["labels"].split(","))
         assert set(row["base_labels"].split(",")) - {""} <= labels and (row["score"] > 0) == bool(row["labels"])
         assert ("mit" in labels) == ("under the MIT License" in (text or ""))

@@ -12,7 +12,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tillhouse.llm.tables import DOCUMENTS
 
-FRAGMENTS = [*"ab é\t\n▁ﬁ①㍿Ｋ漢😀🧿\0 ​́¨", "  ", "the", "é", "ｶﾞ", "한", "<s>", "①②"]
+FRAGMENTS = [*"ab é\t\n▁ﬁ①㍿Ｋ漢😀🧿\0\xa0\u200b\u0301¨", "  ", "the", "e\u0301", "ｶﾞ", "\u1112\u1161\u11ab", "<s>", "①②"]
 
 
 def field(number, payload):
@@ -75,5 +75,6 @@ def test_query_equals_the_library(spark, sample_data, stock, tmp_path):
     texts = [row["text"] for row in by_id(DOCUMENTS.read(spark, sample_data))] + ODD_TEXTS + FRAGMENTS
     for row, text in zip(by_id(queries.piece_round_trip(spark, write_documents(tmp_path, texts))), texts, strict=True):
         ids = library.encode(text or "", add_eos=True)
-        digests = [hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), library.decode(ids))]
+        values = " ".join(map(str, ids)), library.decode(ids)
+        digests = [hashlib.sha256(value.encode()).hexdigest() for value in values]
         assert [row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]] == [len(ids), *digests]

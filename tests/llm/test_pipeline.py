@@ -19,7 +19,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     chance = random.Random(16)
 
     def sentence(size):
-        return " ".join("".join(chance.choices(["ta", "ri", "mon", "sel", "ku", "pa", "dor"], k=4)) for _ in range(size))
+        return " ".join("".join(chance.choices("ta ri mon sel ku pa dor".split(), k=4)) for _ in range(size))
 
     original, notice, own, item = sentence(200), sentence(12), sentence(40), sentence(20)
     rewrapped = "\n".join(" ".join(original.split()[start : start + 20]) for start in range(0, 200, 20))

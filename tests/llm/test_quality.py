@@ -46,7 +46,7 @@ def test_only_a_host_with_enough_evidence_loses_its_clean_documents(spark, as_if
     clean = " ".join(prose(random.Random(9), 40))
     hosts = {f"good{number}.example": (40, 2 + number % 5) for number in range(60)}
     hosts |= {"https://WWW.Junk.example/a": (100, 80), "junk.example": (100, 90), "new.example": (3, 2), None: (50, 49)}
-    rows = [(host, "short" if row < failures else clean) for host, (size, failures) in hosts.items() for row in range(size)]
+    rows = [(host, "short" if n < failed else clean) for host, (size, failed) in hosts.items() for n in range(size)]
     docs = frame(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, source string, text string")
     found = by_id(judge_quality(docs))
     assert not any(row["kept"] for row in found if row["failed_rules"] == ["too_short"])

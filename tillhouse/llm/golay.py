@@ -27,7 +27,8 @@ def nearby_codewords(word: Column) -> Column:
         for check in range(CHECK_BITS)
     )
     corrections = F.from_json(F.lit(json.dumps(_index_corrections())), "array<array<long>>")
-    return F.transform(corrections[reduce(add, parities)], lambda flips: F.shiftright(word, CHECK_BITS).bitwiseXOR(flips))
+    upper = F.shiftright(word, CHECK_BITS)
+    return F.transform(corrections[reduce(add, parities)], lambda flips: upper.bitwiseXOR(flips))
 
 
 def _syndrome(word: int) -> int:

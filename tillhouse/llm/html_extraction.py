@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.alignment import common_subsequence
 from tillhouse.llm.batches import annotate, per_text
@@ -37,11 +38,12 @@ def extract_main_text(pages: DataFrame, neighbours_each_side: int = 2) -> DataFr
     gives an empty text.
     """
     key = key_of("page_id", "html", "url")
-    located = pages.select(*key, host_of(F.col("url")).alias("host"), _natural_order(F.col("url")).alias("path"), "html")
+    url = F.col("url")
+    located = pages.select(*key, host_of(url).alias("host"), _natural_order(url).alias("path"), "html")
     schema = "hashes array<long>, kinds array<tinyint>"
     outlines = annotate(located.dropna(subset="host"), schema, per_text(_outline), text_column="html")
     panels = _with_neighbours(store(outlines.drop("html").distinct(), "page-outlines"), neighbours_each_side)
-    template = panels.mapInArrow(partial(_difference, 2 * neighbours_each_side), "doc long, version long, numbers array<int>")
+    template = panels.mapInArrow(partial(_difference, 2 * neighbours_each_side), from_arrow_schema(_TEMPLATE_LINES))
 
     numbers = unused_name(pages, "_numbers")
     marked = attach(pages, store(template, "template-lines"), lambda found: {numbers: found["numbers"]}, key)
@@ -93,5 +95,5 @@ def template_lines(hashes: list[int], kinds: list[int], neighbours: list[list[in
 
 def _main_text(page: bytes, template: list[int] | None) -> tuple[str, int]:
     dropped = set(template or ())
-    lines = (text for number, (text, kind) in enumerate(page_lines(page)) if kind != FURNITURE and number not in dropped)
-    return "\n".join(lines), len(dropped)
+    lines = (line for number, line in enumerate(page_lines(page)) if number not in dropped)
+    return "\n".join(text for text, kind in lines if kind != FURNITURE), len(dropped)

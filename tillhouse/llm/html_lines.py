@@ -118,7 +118,8 @@ class _Reader:
         is_prose = element.landmark > 0 and element.block in PARAGRAPHS
         linked = sum(len(text.strip()) for text, part in content if part.is_link)
         is_menu = 3 * linked > 2 * len(line) and (element.block == "li" or not is_prose)
-        self.lines.append((line, FURNITURE if is_menu or not content else PROSE if is_prose else UNMARKED, element.landmark))
+        kind = FURNITURE if is_menu or not content else PROSE if is_prose else UNMARKED
+        self.lines.append((line, kind, element.landmark))
 
 
 def _inside(parent: _Element, tag: str, attributes: str) -> _Element:

@@ -116,7 +116,11 @@ def _merged(diagonals: DataFrame) -> DataFrame:
 def _verified(bands: DataFrame) -> DataFrame:
     """Spell out the span that a band's votes cover, with a question mark for other words, and compare it."""
     start = F.col("votes")[0]["at"]
-    found = F.aggregate("votes", F.lit(""), lambda text, vote: F.concat(F.rpad(text, vote["at"] - start, "?"), vote["spelled"]))
+
+    def with_vote(text: Column, vote: Column) -> Column:
+        return F.concat(F.rpad(text, vote["at"] - start, "?"), vote["spelled"])
+
+    found = F.aggregate("votes", F.lit(""), with_vote)
     compared = bands.withColumn("found", found).withColumn("distance", F.levenshtein("found", "spelling"))
     span = F.struct(
         start.cast("long").alias("start"),

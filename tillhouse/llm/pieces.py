@@ -51,12 +51,12 @@ class PieceModel:
             *(bool(spec.get(option, True)) for option in (_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES)),
             bool(trainer.get(_SPACE_AS_SUFFIX)),
         )
-        self._piece_bytes = np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces])
+        sizes = [1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces]
+        self._piece_bytes = np.array(sizes)
         # If no merge crosses the start of a word, words can be cut one by one and remembered.
         texts = {piece[_PIECE_TEXT] for piece in pieces}
-        self._by_word = (
-            trainer.get(_MODEL_TYPE) == _BPE and WORD_MARK in texts and all(_WORD.fullmatch(text.decode()) for text in texts)
-        )
+        within_words = all(_WORD.fullmatch(text.decode()) for text in texts)
+        self._by_word = trainer.get(_MODEL_TYPE) == _BPE and WORD_MARK in texts and within_words
 
     @classmethod
     def from_file(cls, path: str) -> "PieceModel":
@@ -64,7 +64,7 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def encode(self, text: bytes, add_bos: bool = False, add_eos: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and one more offset than ids: piece i came from ``text[offsets[i]:offsets[i+1]]``."""
+        """The ids of a UTF-8 text, and the offsets in it at which each piece starts and the last one ends."""
         normalised, origins = self._normaliser.apply(text)
         normalised = normalised.decode()
         words = _WORD.findall(normalised) if self._by_word else [normalised]
@@ -79,10 +79,10 @@ class PieceModel:
         return np.concatenate((before, ids, after)).astype(np.int32), origins[ends].astype(np.int32)
 
     def decode(self, ids: list[int]) -> str | None:
-        """The text of some ids, or None if one is null or outside the vocabulary."""
+        """The text of some ids, or None if one is outside the vocabulary."""
         try:
             return self._decoder.decode(ids)
-        except (IndexError, TypeError):
+        except IndexError:
             return None
 
     @cached_property
@@ -121,13 +121,15 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_bos: bool = False, add
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add `decoded`, the text of each row's `ids`. It is null if the list or an id in it is null or unknown."""
 
+    def text_of(ids: pa.Array | None) -> str | None:
+        return None if ids is None or ids.null_count else model.decode(ids.to_numpy().tolist())
+
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), DECODE_ROWS):
                 lists = (ids.values for ids in batch[start : start + DECODE_ROWS])
-                texts = [None if ids is None or ids.null_count else model.decode(ids.to_numpy().tolist()) for ids in lists]
-                yield pa.array(texts, pa.string())
+                yield pa.array(map(text_of, lists), pa.string())
 
     return rows.withColumn("decoded", decoded("ids"))
 

@@ -57,7 +57,8 @@ def judge_quality(
     judged = store(measured.distinct().withColumn("failed_rules", broken.cast("array<string>")), "quality-signals")
 
     failed = F.size("failed_rules") > 0
-    hosts = judged.dropna(subset="host").groupBy("host").agg(F.count("*").alias("size"), F.count_if(failed).alias("failures"))
+    by_host = judged.dropna(subset="host").groupBy("host")
+    hosts = by_host.agg(F.count("*").alias("size"), F.count_if(failed).alias("failures"))
     verdicts = judged.join(_host_verdicts(store(hosts, "host-failures"), max_host_rate), "host", "left")
     verdicts = verdicts.fillna({"host_kept": True}).withColumn("kept", F.col("host_kept") & ~failed).drop("host")
     added = [name for name in verdicts.columns if name not in KEY]

@@ -30,7 +30,8 @@ def build_automaton(text: bytes) -> np.ndarray:
             while state >= 0 and moves[state].get(byte) == target:
                 moves[state][byte] = clone
                 state = links[state]
-    return np.array([(state, *move) for state, row in enumerate(moves) for move in row.items()], np.int32).reshape(-1, 3)
+    transitions = [(state, *move) for state, row in enumerate(moves) for move in row.items()]
+    return np.array(transitions, np.int32).reshape(-1, 3)
 
 
 def count_phrases(automaton: np.ndarray, pieces: np.ndarray) -> np.ndarray:

@@ -60,7 +60,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     # A capture is identified by its time and URL, so repeated captures are judged once.
     key = [F.coalesce(_micros("fetched_at"), F.lit(NULL_ID)).alias("doc"), F.xxhash64("url").alias("version")]
-    urls = captures.select(*key, F.split(host_of(F.col("url")), r"\.").alias("labels"), _segments(F.col("url")).alias("segments"))
+    url = F.col("url")
+    urls = captures.select(*key, F.split(host_of(url), r"\.").alias("labels"), _segments(url).alias("segments"))
     probes = _patterns(urls, *(depth or 0 for depth in deepest)).withColumn("instant", F.col("doc"))
     listed = probes.join(store(intervals.select(*_LISTING).distinct(), "listings"), "pattern").distinct()
     latest = as_of_join(store(listed, "listed-captures"), intervals, _LISTING, "instant", "entry")
