@@ -10,7 +10,13 @@ from tillhouse.operators.sequences import Running, Sequences, running_max, runni
 
 
 def running_as_of(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, forward: bool = False, **columns: Running
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    forward: bool = False,
+    slice_rows: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add to each probe the aggregates of its key's facts at or before its `time`; at or after it if `forward`.
 
@@ -29,11 +35,18 @@ def running_as_of(
     )
     merged = positioned(probes, True).unionByName(values, allowMissingColumns=True)
     over_values = {name: replace(run, value=F.col(name)) for name, run in columns.items()}
-    return Sequences.of(merged, keys, order).with_running(**over_values).rows.where("_is_probe").drop(*order)
+    sequences = Sequences.of(merged, keys, order, slice_rows)
+    return sequences.with_running(**over_values).rows.where("_is_probe").drop(*order)
 
 
 def as_of_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, name: str, forward: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    forward: bool = False,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add to each `left` row the struct `name`: the latest `right` row of its key at or before its `time`.
 
@@ -42,4 +55,4 @@ def as_of_join(
     """
     match = F.struct(time, *(column for column in right.columns if column not in (*keys, time)))
     nearest = running_min(match) if forward else running_max(match)
-    return running_as_of(left, right, keys, time, forward, **{name: nearest})
+    return running_as_of(left, right, keys, time, forward, slice_rows, **{name: nearest})

@@ -68,14 +68,18 @@ class Sequences:
     _cuts: _Cuts | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    ) -> "Sequences":
         """Sample `rows` to find and cut the hot keys. Without `keys` all rows form one sequence.
 
         Rows that tie in `order` stay in one slice, so end it with a column that tells rows apart. `rows` is
         evaluated more than once; materialize it first if it is costly, holds floating-point sums, or comes from a
-        join on the keys, whose partitioning Spark would keep.
+        join on the keys, whose partitioning Spark would keep. For rows that are wide or costly, `slice_rows` lowers
+        the smallest slice below the session's setting.
         """
-        cuts = _find_cuts(rows, keys, order)
+        usual = setting(rows.sparkSession, SLICE_ROWS)
+        cuts = _find_cuts(rows, keys, order, min(slice_rows or usual, usual))
         return cls(_number_slices(rows, keys, order, cuts) if cuts else rows, tuple(keys), tuple(order), cuts)
 
     @property
@@ -141,7 +145,7 @@ def _same_key(one: Column, other: Column, keys: Sequence[str]) -> Column:
     return reduce(and_, (one[key].eqNullSafe(other[key]) for key in keys), one.isNotNull())
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> _Cuts | None:
     """Evenly spaced positions within the keys that are larger than a slice, or None if no key is."""
     spark = rows.sparkSession
     most_slices = min(SLICES_PER_TASK * shuffle_tasks(spark), MAX_SLICES)
@@ -150,7 +154,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     # The sampling rate keeps slices from being tiny; one row per hash cell keeps them from being too many.
     fingerprint = F.xxhash64("position")
     sample = (
-        positions.sample(min(1.0, SAMPLES_PER_SLICE / setting(spark, SLICE_ROWS)), seed=0)
+        positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
         .groupBy(F.pmod(fingerprint, F.lit(SAMPLES_PER_SLICE * most_slices)))
         .agg(F.min_by("position", fingerprint).alias("position"))
         .agg(F.sort_array(F.collect_list("position")).alias("sorted"))
