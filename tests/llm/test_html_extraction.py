@@ -82,10 +82,10 @@ def test_copies_recaptures_and_other_hosts_take_nothing_away(spark):
 
 def test_an_article_paragraph_goes_only_if_all_neighbours_have_it(spark):
     def page(number):
-        lines = [f"first {number}", f"second {number}", *["A quotation."] * (number in (1, 2, 3)), "Subscribe today!"]
+        lines = [f"first {number}", f"second {number}", *["A quotation."] * (number > 0), "Subscribe today!"]
         return f"http://a.example/{number}", f"<article>{blocks(*lines, tag='p')}</article>"
 
-    assert extracted(spark, map(page, range(5)))[2] == "first 2\nsecond 2\nA quotation."
+    assert extracted(spark, map(page, range(7)))[3] == "first 3\nsecond 3\nA quotation."
 
 
 def test_query_returns_the_articles_of_the_sample_pages(spark, sample_data):

@@ -27,7 +27,7 @@ from tillhouse.operators.sequences import Sequences, running_sum
 _TEMPLATE_LINES = pa.schema({"doc": pa.int64(), "version": pa.int64(), "numbers": pa.list_(pa.int32())})
 
 
-def extract_main_text(pages: DataFrame, neighbours_each_side: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, neighbours_each_side: int = 3) -> DataFrame:
     """Add `text`, the lines of each page's `html` that are neither template nor furniture, joined by line feeds.
 
     A page is aligned with its host's nearest pages before and after it in the natural order of paths, ties going by
