@@ -21,6 +21,8 @@ from tillhouse.operators.sequences import Sequences
 
 # Where entries tie, the later of these wins.
 ACTIONS = ("allow", "block")
+# The smallest slice into which a busy pattern's timeline is cut.
+SLICE_CAPTURES = 128
 
 _LISTING = ("list_name", "pattern")
 
@@ -64,7 +66,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     urls = captures.select(*key, F.split(host_of(url), r"\.").alias("labels"), _segments(url).alias("segments"))
     probes = _patterns(urls, *(depth or 0 for depth in deepest)).withColumn("instant", F.col("doc"))
     listed = probes.join(store(intervals.select(*_LISTING).distinct(), "listings"), "pattern").distinct()
-    latest = as_of_join(store(listed, "listed-captures"), intervals, _LISTING, "instant", "entry")
+    listed = store(listed, "listed-captures")
+    latest = as_of_join(listed, intervals, _LISTING, "instant", "entry", slice_rows=SLICE_CAPTURES)
     ended = F.coalesce(_micros("entry.valid_to") <= F.col("instant"), F.lit(False))
     active = latest.where(F.col("entry").isNotNull() & ~ended)
 
