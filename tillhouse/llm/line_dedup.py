@@ -7,24 +7,33 @@ The prefixes are joined on pairs of neighbouring words. The lines that share one
 corpus, and their pairs with its square, whereas lines share two by chance far more rarely. Nothing is lost: if two
 sets differ in d words, then one of their first d + 1 common words has the same successor in both.
 
-A line needs only one earlier match, so similar pairs are never listed. Lines whose prefixes meet form a cluster. Each
-is verified against its cluster's earliest line, which settles most near copies, and the rest go through a semi-join.
+A line needs only one earlier match, so similar pairs are never listed. One semi-join on the prefixes finds the lines
+that have a candidate and sorts them into clusters, and a second one, on their words, stops at each line's first match.
 """
 
 import json
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import BLANKS, KEY, attach, keyed_texts, store, text_of
-from tillhouse.operators.joins import broadcast_if_small, possible_matches
+from tillhouse.operators.joins import broadcast_if_small, semi_join
 
 # Words are counted in this many hash cells, which bounds the table of rarities. Any order gives the same result.
 RARITY_CELLS = 1 << 16
 # The most lines of a cluster that one task compares a line with; no result depends on it.
 TILE_LINES = 256
+# A pair of words that about this many tiles of lines share is hot. It is sampled so often per tile to find that out.
+HOT_TILES = SAMPLES_PER_TILE = 4
+
+_PLACE = [*KEY, "number"]
+# Two hashes of a line's text, which its exact copies share.
+_DIGEST = ["hash", "check"]
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: int = TILE_LINES) -> DataFrame:
@@ -38,41 +47,54 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     if not Fraction(1, 2) < similarity <= 1:
         raise ValueError("the threshold must be above 0.5 and at most 1")
     lines = _lines(docs)
-    word_set = _word_set_by_rarity(lines)
-    distinct = store(_distinct_lines(lines, word_set, similarity), "distinct-lines")
-    members = _with_word_sets(_clusters(distinct, similarity, tile_lines), lines, word_set)
-    matched = _with_earlier_match(store(members, "cluster-lines"), similarity)
-
-    copied = distinct.where("copies > 1").select("digest", F.col("place").alias("spared"))
-    verdicts = copied.join(matched, "digest", "left_anti").unionByName(matched, allowMissingColumns=True)
-    removed = lines.join(store(verdicts, "line-verdicts"), "digest").where(~F.col("place").eqNullSafe(F.col("spared")))
+    distinct = store(_distinct_lines(lines, _word_set_by_rarity(docs), similarity), "distinct-lines")
+    members = _clusters(distinct, similarity, tile_lines).join(distinct.select("line_id", "place", "size"), "line_id")
+    matched = _with_earlier_match(_with_texts(store(members, "clusters"), lines), similarity, tile_lines)
+
+    copied = distinct.where("copies > 1").select(*_DIGEST, F.col("place").alias("spared"))
+    verdicts = copied.join(matched, _DIGEST, "left_anti").unionByName(matched, allowMissingColumns=True)
+    verdicts = store(verdicts, "line-verdicts")
+    judged = lines.join(broadcast_if_small(verdicts, 2 * verdicts.count()), _DIGEST)
+    removed = judged.where(~F.col("place").eqNullSafe(F.col("spared")))
     by_document = removed.select("place.*").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     return attach(docs, store(by_document, "removed-lines"), lambda found: _without_lines(found["numbers"]))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` with its `place` in the corpus and a `digest` that its exact copies share."""
+    """Every `line` with its `place` in the corpus and its digest."""
     lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select(F.struct(*KEY, "number").alias("place"), F.unhex(F.md5("line")).alias("digest"), "line")
+    digest = F.xxhash64("line").alias("hash"), F.crc32("line").alias("check")
+    return lines.select(F.struct(*_PLACE).alias("place"), *digest, "line")
+
 
+def _word_set(number: Callable[[Column], Column] | None = None) -> Column:
+    """The distinct words of a `line`, as their hashes or as a `number` made of each hash."""
+    # Splitting at one character is twice as fast as at a class of them, and most lines have no other blanks.
+    has_other_blanks = reduce(or_, (F.col("line").contains(blank) for blank in "\t\v\f\r"))
+    spaced = F.when(has_other_blanks, F.regexp_replace("line", BLANKS, " ")).otherwise(F.col("line"))
+    words, empty = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit(""))
+    if number:
+        words, empty = F.transform(words, number), number(empty)
+    return F.array_remove(F.array_distinct(words), empty)
 
-def _word_set_by_rarity(lines: DataFrame) -> Column:
+
+def _word_set_by_rarity(docs: DataFrame) -> Column:
     """Count all words, and return the expression for a line's distinct words as ascending longs, rarest first."""
-    words = F.array_remove(F.split("line", BLANKS), "")
 
     def cell(word_hash: Column) -> Column:
-        return word_hash.bitwiseAND(RARITY_CELLS - 1).cast("int")
+        return word_hash.bitwiseAND(RARITY_CELLS - 1)
 
-    hashes = lines.select(F.explode(words).alias("word")).select(cell(F.xxhash64("word")).alias("cell"))
-    counts = hashes.groupBy("cell").count().toArrow()
+    # For an order it is close enough to split whole texts at spaces.
+    words = docs.select(F.explode(F.split("text", " ")).alias("word"))
+    counts = words.groupBy(cell(F.xxhash64("word")).alias("cell")).count().toArrow()
     grades = np.zeros(RARITY_CELLS, np.int64)
     grades[counts["cell"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
     grade = F.from_json(F.lit(json.dumps(grades.tolist())), "array<long>")
 
     def graded(word_hash: Column) -> Column:
-        return F.shiftleft(F.get(grade, cell(word_hash)), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        return F.shiftleft(grade[cell(word_hash)], 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), graded))
+    return F.sort_array(_word_set(graded))
 
 
 def _distinct_lines(lines: DataFrame, word_set: Column, similarity: Fraction) -> DataFrame:
@@ -81,11 +103,10 @@ def _distinct_lines(lines: DataFrame, word_set: Column, similarity: Fraction) ->
     # A match lacks at most `own` of the line's words, and the two then differ in at most `differing`.
     own = F.floor(size * (similarity.denominator - similarity.numerator) / similarity.denominator)
     differing = F.floor((size - own) * (similarity.denominator - similarity.numerator) / similarity.numerator)
-    sets = lines.select("digest", "place", word_set.alias("words"))
-    prefixes = sets.select(
-        "digest", "place", size.alias("size"), F.slice("words", 1, (own + differing + 2).cast("int")).alias("prefix")
+    prefixes = lines.withColumn("words", word_set).select(
+        *_DIGEST, "place", size.alias("size"), F.slice("words", 1, (own + differing + 2).cast("int")).alias("prefix")
     )
-    distinct = prefixes.groupBy("digest").agg(
+    distinct = prefixes.groupBy(*_DIGEST).agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
         F.first("size").alias("size"),
@@ -94,87 +115,113 @@ def _distinct_lines(lines: DataFrame, word_set: Column, similarity: Fraction) ->
     return distinct.where("size > 0").withColumn("line_id", F.monotonically_increasing_id())
 
 
+def _prefix_pairs(distinct: DataFrame, similarity: Fraction) -> DataFrame:
+    """The hash of each `pair` of neighbours in each line's prefix, with its `position`."""
+    words = distinct.select("line_id", "size", "prefix", F.posexplode("prefix").alias("position", "word"))
+    successor = F.get("prefix", F.col("position") + 1)
+    # Sets this small may have too few common words for a pair, so their end counts as a word.
+    is_tiny = F.col("size") <= int(1 / (2 * similarity - 1))
+    pair = F.xxhash64("word", successor).alias("pair")
+    return words.where(successor.isNotNull() | is_tiny).select(pair, "line_id", "size", "position")
+
+
 def _clusters(distinct: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
-    """The prefix filter: each line with its clusters, such that any two similar lines share one.
+    """Rows of a `cluster` and a `line_id`, such that any two similar lines are together in some cluster.
 
-    The lines that hold a pair of words belong to the cluster named after the smallest of their ids. Near copies
-    share many pairs but few clusters. `position` is where a line's first pair of the cluster stands in its prefix.
+    The candidates that share a pair of words form a cluster, which is named after the smallest of their ids, so that
+    near copies share many pairs but few clusters. Hot pairs, found in a sample, skip the join: all their lines count.
     """
-    words = distinct.select("line_id", "prefix", F.posexplode("prefix").alias("position", "word"))
-    successor = F.get("prefix", F.col("position") + 1)
-    pairs = words.where(successor.isNotNull() | _is_whole(F.size("prefix"), similarity)).select(
-        F.xxhash64("word", successor).alias("pair"), "line_id", "position"
-    )
-    holders = pairs.groupBy("pair").agg(F.count("*").alias("lines"), F.min("line_id").alias("cluster"))
-    shared = store(holders.where("lines > 1").drop("lines"), "shared-pairs")
-    positions = pairs.join(broadcast_if_small(shared, shared.count()), "pair")
-    positions = positions.groupBy("cluster", "line_id").agg(F.min("position").alias("position"))
-    members = store(positions.join(distinct.select("line_id", "digest", "place", "size"), "line_id"), "clusters")
+    pairs = _prefix_pairs(distinct, similarity)
+    sample = _prefix_pairs(distinct.sample(min(1.0, SAMPLES_PER_TILE / tile_lines), seed=0), similarity)
+    sampled = sample.groupBy("pair").agg(F.count("*").alias("lines"), F.min("line_id").alias("cluster"))
+    hot = store(sampled.where(F.col("lines") >= HOT_TILES * SAMPLES_PER_TILE).drop("lines"), "hot-pairs")
+    hot = broadcast_if_small(hot, hot.count())
 
-    tiles = members.groupBy("cluster").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
-    crowded = store(tiles.where("tiles > 1"), "crowded-clusters")
-    # Most small clusters are chance meetings, which the cheap filters rule out before any words are fetched.
-    small = members.join(crowded, "cluster", "left_anti").withColumn("tiles", F.lit(1))
-    plausible = _same("cluster") & ~_same("line_id") & _passes_filters(similarity)
-    return small.join(_as_other(small), plausible, "left_semi").unionByName(members.join(crowded, "cluster"))
+    usual = pairs.join(hot, "pair", "left_anti")
+    is_candidate = _same("pair") & ~_same("line_id") & _suffices(_largest_overlap(), similarity)
+    candidates = _having(usual, usual.hint("merge"), is_candidate)
+    candidates = candidates.withColumn("cluster", F.min("line_id").over(Window.partitionBy("pair")))
+    return candidates.unionByName(pairs.join(hot, "pair")).select("cluster", "line_id").distinct()
 
 
-def _is_whole(prefix_size: Column, similarity: Fraction) -> Column:
-    """Whether a prefix is so short that it may be a whole set whose only unbroken successor is the set's end."""
-    return prefix_size <= int(1 / (2 * similarity - 1))
+def _largest_overlap() -> Column:
+    """The length and positional filters: the most words that two lines share if this is their first common pair.
 
+    Ahead of that pair every common word is followed by a differing one, in one line or the other.
+    """
+    here, there = F.col("one.position"), F.col("other.position")
+    ahead = F.least(here, there, F.floor((here + there) / 3))
+    return ahead + F.least(F.col("one.size") - here, F.col("other.size") - there)
 
-def _with_word_sets(members: DataFrame, lines: DataFrame, word_set: Column) -> DataFrame:
-    """Add each member's `words`, read again from the corpus, which costs less than storing those of all lines."""
-    members = store(members, "candidates")
-    texts = possible_matches(lines.select("place", "line"), members, "place", members.count())
-    return members.join(texts.distinct(), "place").withColumn("words", word_set).drop("line")
 
+def _with_texts(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each member's `line` and digest, read again from the corpus, which costs less than storing all lines."""
+    wanted = members.select(F.xxhash64("place").alias("wanted"))
+    texts = semi_join(lines.withColumn("wanted", F.xxhash64("place")), wanted, ["wanted"], members.count())
+    texts = texts.select("place.*", *_DIGEST, "line").dropDuplicates(_PLACE)
+    return store(members.select("*", "place.*").join(texts, _PLACE).drop(*_PLACE), "cluster-lines")
 
-def _with_earlier_match(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """The `digest` of each line that is similar to an earlier line of one of its clusters."""
-    overlap = F.size(F.array_intersect("words", "other_words"))
-    has_chance = (F.col("other_place") < F.col("place")) & _passes_filters(similarity)
-    is_match = F.when(has_chance, _suffices(overlap, similarity)).otherwise(False)
 
-    earliest = members.groupBy("cluster").agg(F.min_by(F.struct("*"), "place").alias("line")).select("line.*")
-    against_earliest = members.join(_as_other(store(earliest, "earliest-lines")), _same("cluster") & is_match)
-    settled = store(against_earliest.select("digest").distinct(), "settled-lines")
+def _with_earlier_match(members: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
+    """The digest of each line that is similar to an earlier line of one of its clusters.
 
-    probes = members.join(settled, "digest", "left_anti")
+    A crowded cluster's lines are first verified against its earliest one, which settles most near copies. The others
+    are then held against each tile of the cluster, in separate tasks.
+    """
+    passes_length_filter = _suffices(F.least("one.size", "other.size"), similarity)
+    is_match = F.when(
+        (F.col("other.place") < F.col("one.place")) & passes_length_filter,
+        _suffices(F.size(F.array_intersect("one.words", "other.words")), similarity),
+    )
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
+    tiles = store(sizes.where("tiles > 1"), "crowded-clusters")
+    tiles = broadcast_if_small(tiles, tiles.count())
+
+    small = members.join(tiles, "cluster", "left_anti").withColumn("words", _word_set()).drop("line")
+    # With the same columns in use on both sides of a self-join, Spark computes and shuffles them once.
+    is_another = ~(_same("hash") & _same("check"))
+    in_small = _having(small, small.hint("merge"), _same("cluster") & is_another & is_match)
+
+    crowded = members.join(tiles, "cluster").withColumn("words", _word_set()).drop("line")
+    crowded = store(crowded.withColumn("parities", _parities(F.col("words"))), "crowded-lines")
+    earliest = crowded.groupBy("cluster").agg(F.min_by(F.struct("*"), "place").alias("line")).select("line.*")
+    settled = _having(crowded, store(earliest, "earliest-lines"), _same("cluster") & is_match)
+    settled = store(settled.select(_DIGEST).distinct(), "settled-lines")
+
+    probes = crowded.join(settled, _DIGEST, "left_anti")
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = _as_other(members.withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles"))))
-    found = probes.join(tiled, _same("cluster") & _same("tile") & is_match, "left_semi")
-    return settled.union(store(found.select("digest").distinct(), "matched-lines"))
-
+    tiled = crowded.withColumn("tile", F.pmod("hash", F.col("tiles")))
+    differing = F.bit_count(F.col("one.parities").bitwiseXOR(F.col("other.parities")))
+    has_chance = _suffices(F.floor((F.col("one.size") + F.col("other.size") - differing) / 2), similarity)
+    in_tiles = _having(probes, tiled, _same("cluster") & _same("tile") & F.when(has_chance, is_match))
+    return store(settled.union(in_small.select(_DIGEST)).union(in_tiles.select(_DIGEST)).distinct(), "matched-lines")
 
-def _passes_filters(similarity: Fraction) -> Column:
-    """The length filter, and the positional filter for two lines whose first shared pair is at or after `position`.
 
-    Ahead of that pair every common word is followed by a differing one, so a third of the words there differ.
-    """
-    differing = F.ceil((F.col("position") + F.col("other_position")) / 3)
-    by_position = F.floor((F.col("size") + F.col("other_size") - differing) / 2)
-    return _suffices(F.least("size", "other_size"), similarity) & _suffices(by_position, similarity)
+def _parities(words: Column) -> Column:
+    """A long in which each word flips one bit. Two sets differ in at least as many words as these do in bits."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(words, lambda word: F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda parities, bit: parities.bitwiseXOR(bit))
 
 
 def _suffices(overlap: Column, similarity: Fraction) -> Column:
     """Whether two sets with this many common words reach the similarity, in exact arithmetic."""
-    sizes = F.col("size") + F.col("other_size")
+    sizes = F.col("one.size") + F.col("other.size")
     return overlap.cast("long") * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
 
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.toDF(*(f"other_{name}" for name in members.columns))
+def _having(rows: DataFrame, partners: DataFrame, condition: Column) -> DataFrame:
+    """The `rows` that have a partner; the `condition` calls the two ``one`` and ``other``."""
+    return rows.alias("one").join(partners.alias("other"), condition, "left_semi")
 
 
 def _same(name: str) -> Column:
-    return F.col(name) == F.col(f"other_{name}")
+    return F.col(f"one.{name}") == F.col(f"other.{name}")
 
 
 def _without_lines(numbers: Column) -> dict[str, Column]:
     lines = F.split(text_of(), "\n")
-    kept = F.filter(lines, lambda _, number: F.call_function("array_contains", numbers, number) == F.lit(False))
+    kept = F.filter(lines, lambda _, number: ~F.array_contains(numbers, number))
     return {
         "n_lines": F.size(lines).cast("long"),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
