@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_benchmark_leaks
-from tillhouse.llm.documents import store, text_of
+from tillhouse.llm.documents import store
 from tillhouse.llm.language import identify_languages, learn_languages
 from tillhouse.llm.line_dedup import remove_similar_lines
-from tillhouse.llm.pieces import decode_pieces, encode_pieces
+from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.queries import default_piece_model
 from tillhouse.llm.simhash_dedup import group_near_duplicates
 from tillhouse.llm.tables import BENCHMARK, DOCUMENTS
@@ -45,10 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's piece `ids` and byte `offsets`, and whether decoding the ids gives its text back."""
-    model = default_piece_model()
-    coded = decode_pieces(encode_pieces(docs, model), model)
-    round_trip = (F.col("decoded") == text_of()).alias("round_trip")
-    return coded.select(*COLUMNS, F.size("ids").cast("long").alias("n_tokens"), "ids", "offsets", round_trip)
+    coded = encode_pieces(docs, default_piece_model(), verify=True)
+    return coded.select(*COLUMNS, F.size("ids").cast("long").alias("n_tokens"), "ids", "offsets", "round_trip")
 
 
 STAGES = [

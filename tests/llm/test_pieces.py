@@ -65,6 +65,11 @@ def test_spans_tile_the_original_text_and_ids_decode_to_it(spark, stock):
         assert row["decoded"] == (text or "")
 
 
+def test_verification_notices_text_that_normalisation_changes(spark, stock):
+    rows = by_id(encode_pieces(documents(spark, ["a b", None, "a▁b"]), PieceModel(stock), verify=True))
+    assert [row["round_trip"] for row in rows] == [True, True, False]
+
+
 def test_unusable_ids_decode_to_null(spark, stock):
     rows = frame(spark, enumerate([None, [264, None], [99_999], [-1], [], [264]]), "doc_id long, ids array<int>")
     assert [row["decoded"] for row in by_id(decode_pieces(rows, PieceModel(stock)))] == [None] * 4 + ["", "a"]

@@ -108,14 +108,21 @@ class _Segments(dict):
         return ids
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = True, verify: bool = False
+) -> DataFrame:
     """Add the `ids` of each whole `text`, and their `offsets` in its UTF-8 bytes.
 
     Piece i came from the bytes from ``offsets[i]`` up to ``offsets[i + 1]``. The span is empty for the start and end
     ids, and for all but the last piece of one source character. A null or empty text has only those two ids.
+    With `verify` the same pass decodes the ids again, and adds `round_trip`: whether that gave the text back.
     """
-    encode = per_text(lambda text: model.encode(text, add_bos, add_eos))
-    return annotate(docs, "ids array<int>, offsets array<int>", encode)
+
+    def encoded(text: bytes) -> tuple:
+        ids, offsets = model.encode(text, add_bos, add_eos)
+        return (ids, offsets, model.decode(ids.tolist()).encode() == text) if verify else (ids, offsets)
+
+    return annotate(docs, "ids array<int>, offsets array<int>" + ", round_trip boolean" * verify, per_text(encoded))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
