@@ -10,7 +10,7 @@ from tillhouse.plans import models
 from tillhouse.plans.warehouse import MART_CHECKS, RAW_CHECKS
 from tillhouse.quality import delivery, drift, events, loads
 from tillhouse.schema import EVENT_TYPES
-from tillhouse.session import materialize
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.inputs import EVENT_BATCHES, RAW_EVENTS, TOPIC_MESSAGES
 
 
@@ -21,10 +21,14 @@ def check_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = RA
     that ids are unique and filled, so only these are compared whole. One more scan serves both dimensions.
     """
     raw = RAW_EVENTS.read(spark, data_dir)
-    singles, suspects = split_by_repeats(raw, "event_id")
-    suspects = materialize(suspects, "suspect-events")
+
+    def split() -> tuple[DataFrame, DataFrame]:
+        singles, suspects = split_by_repeats(raw, "event_id")
+        return singles, materialize(suspects, "suspect-events")
+
+    keys = distinct_keys(models.stage(raw), "product_key", "event_date")
+    (singles, suspects), members = run_together(spark, [split, lambda: materialize(keys, "dimension-members")])
     suspect_facts = models.event_fact(models.stage(suspects))
-    members = materialize(distinct_keys(models.stage(raw), "product_key", "event_date"), "dimension-members")
     relations = {
         "raw_events": raw,
         "fact_events": models.fact_rows(models.stage(singles)).union(suspect_facts),
