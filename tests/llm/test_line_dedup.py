@@ -55,10 +55,11 @@ def test_threshold_is_inclusive_and_removed_lines_still_count(spark):
         (1, "a b c d\n\nkeep"),
         (2, "e d c b a\n\nb c d\tx"),
         (3, "a b c d e f\nKeep"),
+        (4, "\n".join(["again"] * 200_000)),
         (None, "keep"),
     ]
     found = [text for _, _, text in outcomes(remove_similar_lines(with_ids(spark, rows)))]
-    assert found == ["a b c d\n\nkeep", "a b c d\n\nkeep", "\nb c d\tx", "Keep", ""]
+    assert found == ["a b c d\n\nkeep", "a b c d\n\nkeep", "\nb c d\tx", "Keep", "again", ""]
 
 
 def test_a_threshold_of_a_half_is_refused(spark):

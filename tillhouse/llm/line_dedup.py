@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import BLANKS, KEY, attach, keyed_texts, store, text_of
+from tillhouse.llm.documents import BLANKS, KEY, attach, keyed_texts, store, text_of, unused_name
 from tillhouse.operators.joins import broadcast_if_small, semi_join
 
 # Words are counted in this many hash cells, which bounds the table of rarities. Any order gives the same result.
@@ -57,7 +57,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     judged = lines.join(broadcast_if_small(verdicts, 2 * verdicts.count()), _DIGEST)
     removed = judged.where(~F.col("place").eqNullSafe(F.col("spared")))
     by_document = removed.select("place.*").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-    return attach(docs, store(by_document, "removed-lines"), lambda found: _without_lines(found["numbers"]))
+    findings, none = store(by_document, "removed-lines"), F.array().cast("array<int>")
+    return _without_lines(attach(docs, findings, lambda found: {"removed_lines": F.coalesce(found["numbers"], none)}))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -219,11 +220,10 @@ def _same(name: str) -> Column:
     return F.col(f"one.{name}") == F.col(f"other.{name}")
 
 
-def _without_lines(numbers: Column) -> dict[str, Column]:
-    lines = F.split(text_of(), "\n")
-    kept = F.filter(lines, lambda _, number: ~F.array_contains(numbers, number))
-    return {
-        "n_lines": F.size(lines).cast("long"),
-        "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
-        "text": F.when(numbers.isNull(), text_of()).otherwise(F.array_join(kept, "\n")),
-    }
+def _without_lines(docs: DataFrame) -> DataFrame:
+    """Cut the `removed_lines` out of each `text`, in time proportional to its length."""
+    name = unused_name(docs, "_lines")
+    lines = F.col(name)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
+    columns = {"n_lines": F.size(lines).cast("long"), "text": F.array_join(F.transform(kept, lambda n: lines[n]), "\n")}
+    return docs.withColumn(name, F.split(text_of(), "\n")).withColumns(columns).drop(name)
