@@ -14,7 +14,7 @@ from tillhouse.llm.language import identify_languages, learn_languages
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.queries import default_piece_model
-from tillhouse.llm.simhash_dedup import group_near_duplicates
+from tillhouse.llm.simhash_dedup import remove_near_duplicates
 from tillhouse.llm.tables import BENCHMARK, DOCUMENTS
 
 COLUMNS = DOCUMENTS.schema.names
@@ -34,8 +34,7 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, once even if its row is repeated."""
-    grouped = group_near_duplicates(docs, shingle_words=3, max_distance=3)
-    return grouped.where(~F.col("is_duplicate")).dropDuplicates(["fingerprint"]).select(COLUMNS)
+    return remove_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

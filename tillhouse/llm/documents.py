@@ -57,6 +57,13 @@ def attach(
     return keyed.join(packed, [doc, version], "left").withColumns(columns(F.col(found))).drop(doc, version, found)
 
 
+def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of each document whose `KEY` is in `chosen`. Merging repeated rows and the join share one shuffle."""
+    key = [unused_name(docs, f"_{name}") for name in KEY]
+    keyed = docs.withColumns(dict(zip(key, key_of("doc_id", "text"))))
+    return keyed.dropDuplicates(key).join(chosen.select(*KEY).toDF(*key), key, "left_semi").drop(*key)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to shared scratch space, and have Spark release the shuffles behind them at once.
 

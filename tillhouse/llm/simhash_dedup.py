@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import annotate
-from tillhouse.llm.documents import KEY, NULL_ID, attach, keyed_texts, store
+from tillhouse.llm.documents import KEY, NULL_ID, attach, keyed_texts, one_row_of_each, store
 from tillhouse.llm.golay import nearby_codewords
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import broadcast_if_small
@@ -45,6 +45,27 @@ def group_near_duplicates(
     group: that with the smallest id, and among equal ids the smallest text hash. Texts without words have the
     fingerprint zero and are linked like any others.
     """
+    rooted, groups = _groups(docs, shingle_words, max_distance, bucket_size)
+    return attach(
+        docs,
+        store(rooted.join(groups, "root"), "grouped"),
+        lambda found: {
+            "fingerprint": found["fingerprint"],
+            "component_id": F.nullif(found["first"]["doc"], F.lit(NULL_ID)),
+            "component_size": found["size"],
+            "is_duplicate": found["first"] != F.struct(*(found[name].alias(name) for name in KEY)),
+        },
+    )
+
+
+def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Only the documents that `group_near_duplicates` does not call duplicates, each in one row and unchanged."""
+    _, groups = _groups(docs, shingle_words, max_distance, BUCKET_SIZE)
+    return one_row_of_each(docs, groups.select("first.*"))
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each document with its `fingerprint` and its group's `root`, and each root's `first` document and `size`."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
     if shingle_words < 1 or bucket_size < 2**MAX_DISTANCE:
@@ -58,16 +79,7 @@ def group_near_duplicates(
     rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = store(rooted, "rooted")
     groups = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("size"))
-    return attach(
-        docs,
-        store(rooted.join(store(groups, "groups"), "root"), "grouped"),
-        lambda found: {
-            "fingerprint": found["fingerprint"],
-            "component_id": F.nullif(found["first"]["doc"], F.lit(NULL_ID)),
-            "component_size": found["size"],
-            "is_duplicate": found["first"] != F.struct(*(found[name].alias(name) for name in KEY)),
-        },
-    )
+    return rooted, store(groups, "groups")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
