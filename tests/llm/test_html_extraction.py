@@ -8,7 +8,7 @@ from tests.llm.corpus import by_id
 from tests.support import frame
 from tillhouse.llm import alignment, queries
 from tillhouse.llm.html_extraction import extract_main_text
-from tillhouse.llm.html_lines import FURNITURE, page_lines
+from tillhouse.llm.html_lines import FURNITURE, read_page
 from tillhouse.llm.tables import PAGES
 
 
@@ -53,7 +53,7 @@ def test_alignment_is_a_longest_common_subsequence(monkeypatch):
     ids=range(10),
 )
 def test_markup_alone(page, lines):
-    assert [text for text, kind in page_lines(page.encode()) if kind != FURNITURE] == lines
+    assert [text for text, kind in read_page(page.encode()).lines if kind != FURNITURE] == lines
 
 
 def test_unmarked_templates_go_by_section_of_a_hot_host(spark, as_if_large):
@@ -65,6 +65,14 @@ def test_unmarked_templates_go_by_section_of_a_hot_host(spark, as_if_large):
     assert extracted(spark, [page(*place) for place in pages]) == [f"title {s} {n}\nstory {n}" for s, n in pages]
 
 
+def test_unmarked_adverts_and_comments_outside_the_headline_box_go(spark):
+    def page(number):
+        story = f"<div><h1>Title {number}</h1></div>" + blocks(f"A long story, the {number}th of its kind.", tag="p")
+        return f"http://a.example/{number}", blocks("<h1>Site</h1>", f"Buy {number}", story, f"Reader {number}: wow")
+
+    assert extracted(spark, map(page, range(4, 7)))[0] == "Title 4\nA long story, the 4th of its kind."
+
+
 def test_copies_recaptures_and_other_hosts_take_nothing_away(spark):
     pages = [
         ("http://a.example/1", blocks("menu", "story")),

@@ -10,6 +10,7 @@ Only hashes of lines take part in the pairing, and a host with many pages is ran
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm.alignment import common_subsequence
 from tillhouse.llm.batches import annotate, per_text
 from tillhouse.llm.documents import KEY, attach, key_of, store, unused_name
-from tillhouse.llm.html_lines import FURNITURE, PROSE, page_lines
+from tillhouse.llm.html_lines import FURNITURE, PROSE, read_page
 from tillhouse.llm.urls import host_of, path_of, query_of
 from tillhouse.operators.sequences import Sequences, running_sum
 
@@ -34,8 +35,8 @@ def extract_main_text(pages: DataFrame, neighbours_each_side: int = 3) -> DataFr
     `page_id`. Other captures of its URL and copies of its content are not asked. A line is template if it lies in the
     longest common subsequence with at least half of the rest. A paragraph of a marked article needs a full set of
     neighbours to agree, and stays if most of the article would go with it. `n_template_lines` counts the lines that
-    went for this reason alone. A page without a host or neighbours loses only its marked furniture, and null `html`
-    gives an empty text.
+    went for this reason alone. If a box then holds the page's own headline and most of its other remaining text, the
+    rest goes as well. A page without a host or neighbours has no template, and null `html` gives an empty text.
     """
     key = key_of("page_id", "html", "url")
     url = F.col("url")
@@ -58,7 +59,7 @@ def _natural_order(url: Column) -> Column:
 
 
 def _outline(page: bytes) -> tuple[list[int], list[int]]:
-    lines = page_lines(page)
+    lines = read_page(page).lines
     return [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines], [kind for _, kind in lines]
 
 
@@ -93,7 +94,13 @@ def template_lines(hashes: list[int], kinds: list[int], neighbours: list[list[in
     return sorted(unmarked + prose if 2 * len(prose) < kinds.count(PROSE) else unmarked)
 
 
-def _main_text(page: bytes, template: list[int] | None) -> tuple[str, int]:
-    dropped = set(template or ())
-    lines = (line for number, line in enumerate(page_lines(page)) if number not in dropped)
-    return "\n".join(text for text, kind in lines if kind != FURNITURE), len(dropped)
+def _main_text(source: bytes, template: list[int] | None) -> tuple[str, int]:
+    page, dropped = read_page(source), set(template or ())
+    own = [text * (kind != FURNITURE and number not in dropped) for number, (text, kind) in enumerate(page.lines)]
+    before = [0, *accumulate(map(len, own))]
+    for headline, box in page.headed_boxes:
+        inside = before[box.stop] - before[box.start]
+        if own[headline] and inside - len(own[headline]) >= before[-1] - inside:
+            own = own[box.start : box.stop]
+            break
+    return "\n".join(filter(None, own)), len(dropped)

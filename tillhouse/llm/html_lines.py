@@ -14,6 +14,7 @@ FURNITURE_BLOCKS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "center", "address", "figure", "details", "summary"}
 LISTS = {"ul", "ol", "dl", "table", "caption", "thead", "tbody", "tfoot", "tr"}
 BLOCKS = PARAGRAPHS | FURNITURE_BLOCKS | CONTAINERS | LISTS
+BOXES = {"div", "td"}
 CONTROLS = {"button", "select", "label", "svg", "template", "object", "canvas", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
@@ -43,6 +44,13 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _LANDMARKS = {"main": 1, "article": 2, "articlebody": 2}
 
 
+class Page(NamedTuple):
+    """A page's `lines` with their kinds, and for each box around an ``h1`` that line's number and the box's lines."""
+
+    lines: list[tuple[str, int]]
+    headed_boxes: list[tuple[int, range]]
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
@@ -51,10 +59,11 @@ class _Element(NamedTuple):
     landmark: int = 0
     is_furniture: bool = False
     is_link: bool = False
+    first_line: int = 0
 
 
-def page_lines(page: bytes) -> list[tuple[str, int]]:
-    """The page's non-empty blocks of text in order, each with its kind.
+def read_page(page: bytes) -> Page:
+    """The page's non-empty blocks of text in order, and its boxes with inner ones first.
 
     Character references are decoded and white space becomes single spaces. A ``br`` ends a line too. If text stands
     in an ``article`` element, or else in a ``main`` element, everything outside of those is furniture.
@@ -72,7 +81,8 @@ def page_lines(page: bytes) -> list[tuple[str, int]]:
     reader.text(source[position:])
     reader.end_line()
     innermost = max((landmark for _, kind, landmark in reader.lines if kind != FURNITURE), default=0)
-    return [(text, kind if landmark == innermost else FURNITURE) for text, kind, landmark in reader.lines]
+    lines = [(text, kind if landmark == innermost else FURNITURE) for text, kind, landmark in reader.lines]
+    return Page(lines, reader.headed_boxes)
 
 
 class _Reader:
@@ -80,6 +90,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self.lines: list[tuple[str, int, int]] = []
+        self.headed_boxes: list[tuple[int, range]] = []
+        self._headline = -1
         self._stack = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[tuple[str, _Element]] = []
@@ -95,16 +107,18 @@ class _Reader:
         while tag in BLOCKS and (self._stack[-1].block == "p" or self._stack[-1].block in SIBLINGS.get(tag, ())):
             self.close(self._stack[-1].block)
         if tag not in VOID and not (tag not in BLOCKS and tag != "a" and attributes.endswith("/")):
-            self._stack.append(_inside(self._stack[-1], tag, attributes))
+            self._stack.append(_inside(self._stack[-1], tag, attributes, len(self.lines)))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         while self._open_tags[tag] and (tag in BLOCKS or tag in CONTROLS or self._stack[-1].tag not in BLOCKS):
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in BOXES and closed.first_line <= self._headline:
+                self.headed_boxes.append((self._headline, range(closed.first_line, len(self.lines))))
+            if closed.tag == tag:
                 break
 
     def end_line(self) -> None:
@@ -119,10 +133,12 @@ class _Reader:
         linked = sum(len(text.strip()) for text, part in content if part.is_link)
         is_menu = 3 * linked > 2 * len(line) and (element.block == "li" or not is_prose)
         kind = FURNITURE if is_menu or not content else PROSE if is_prose else UNMARKED
+        if element.block == "h1" and kind != FURNITURE:
+            self._headline = len(self.lines)
         self.lines.append((line, kind, element.landmark))
 
 
-def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
+def _inside(parent: _Element, tag: str, attributes: str, first_line: int) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     landmark = _LANDMARKS.get(tag) or _LANDMARKS.get(values.get("role") or values.get("itemprop"), 0)
     marks = _furniture_marks(values) if values and tag not in ("html", "body", "main") else set()
@@ -136,6 +152,7 @@ def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
         max(landmark, parent.landmark),
         bool(marks) or (parent.is_furniture and landmark != _LANDMARKS["main"]),
         parent.is_link or (tag == "a" and "href" in values),
+        first_line,
     )
 
 
