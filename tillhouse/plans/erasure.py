@@ -12,7 +12,7 @@ from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.plans.upkeep import retire_ids, rewrite
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import StoredTable, new_load_id
 
 log = logging.getLogger(__name__)
 
@@ -62,19 +62,20 @@ def erase_users(
     for table, unwanted in purges:
         if table.exists():
             name = table.folder.path.removeprefix(f"{warehouse.location}/")
-            removed[name] = _purge(table, unwanted)
+            # The fact's newest load id says how far it was built, and must stay.
+            removed[name] = _purge(table, unwanted, None if table is warehouse.fact_events else new_load_id())
             log.info("%d rows erased from %s", removed[name], name)
         table.discard_own_superseded()
         copies += table.superseded()
     return ErasureReport(removed, copies)
 
 
-def _purge(table: StoredTable, unwanted: DataFrame) -> int:
+def _purge(table: StoredTable, unwanted: DataFrame, load_id: str | None) -> int:
     """Rewrite a table without the rows that match the one column of `unwanted`, if there are any, and count them."""
     loads, rows = table.loads(), table.read()
     owned = decode_repaired(rows) if "payload" in rows.columns else rows
     kept = owned.join(unwanted, unwanted.columns, "left_anti")
     n_rows, n_kept = rows.count(), kept.count()
     if n_kept < n_rows:
-        rewrite(table, loads, kept, n_kept)
+        rewrite(table, loads, kept, n_kept, load_id=load_id)
     return n_rows - n_kept
