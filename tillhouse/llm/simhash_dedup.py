@@ -26,6 +26,7 @@ from tillhouse.llm.documents import KEY, NULL_ID, attach, keyed_texts, one_row_o
 from tillhouse.llm.golay import nearby_codewords
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.session import shuffle_tasks
 
 HASH_SEED = 42
 MAX_DISTANCE = 3
@@ -74,7 +75,10 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size:
         keyed_texts(docs), "fingerprint long", lambda texts: [[simhash(text, shingle_words) for text in texts]]
     )
     prints = store(printed.select(*KEY, "fingerprint").distinct(), "fingerprints")
-    links = close_fingerprints(prints.select("fingerprint").distinct(), max_distance, bucket_size)
+    # Spark would size the tasks by the few bytes that they read, not by the many keys that they produce.
+    distinct = prints.select("fingerprint").distinct().withColumn("task", F.xxhash64("fingerprint"))
+    spread = distinct.repartition(shuffle_tasks(docs.sparkSession), "task").drop("task")
+    links = close_fingerprints(spread, max_distance, bucket_size)
     roots = smallest_connected(links).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = store(rooted, "rooted")
