@@ -1,6 +1,6 @@
 """How operators name a document while they work, and how their findings get back to its rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +64,21 @@ def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(key).join(chosen.select(*KEY).toDF(*key), key, "left_semi").drop(*key)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, tuning: Mapping[str, str] | None = None) -> DataFrame:
     """Write `rows` to shared scratch space, and have Spark release the shuffles behind them at once.
 
     A job of several steps then needs the executors' disks for its largest step only, not for the sum of them.
+    `tuning` holds further settings for this step alone.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    settings, wanted = rows.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", **(tuning or {})}
+    before = {name: settings.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            settings.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)

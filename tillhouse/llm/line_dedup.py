@@ -12,7 +12,6 @@ that have a candidate and sorts them into clusters, and a second one, on their w
 """
 
 import json
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -21,9 +20,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.llm.documents import BLANKS, KEY, attach, keyed_texts, store, text_of, unused_name
-from tillhouse.operators.joins import broadcast_if_small, semi_join
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
 
+# A word is known by this many bits of its hash. They need only tell apart the words of two lines.
+WORD_BITS = 40
+# And a pair of words by this many. Where pairs collide, there are only more candidates.
+PAIR_BITS = 48
 # Words are counted in this many hash cells, which bounds the table of rarities. Any order gives the same result.
 RARITY_CELLS = 1 << 16
 # The most lines of a cluster that one task compares a line with; no result depends on it.
@@ -31,9 +35,10 @@ TILE_LINES = 256
 # A pair of words that about this many tiles of lines share is hot. It is sampled so often per tile to find that out.
 HOT_TILES = SAMPLES_PER_TILE = 4
 
-_PLACE = [*KEY, "number"]
-# Two hashes of a line's text, which its exact copies share.
-_DIGEST = ["hash", "check"]
+# Has Parquet store only the bits that numbers use.
+_BIT_PACKING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Lets Spark join by hashing rather than sorting, once it has measured that every partition is below this size.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: int = TILE_LINES) -> DataFrame:
@@ -46,103 +51,103 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     similarity = Fraction(threshold).limit_denominator(10_000)
     if not Fraction(1, 2) < similarity <= 1:
         raise ValueError("the threshold must be above 0.5 and at most 1")
-    lines = _lines(docs)
-    distinct = store(_distinct_lines(lines, _word_set_by_rarity(docs), similarity), "distinct-lines")
-    members = _clusters(distinct, similarity, tile_lines).join(distinct.select("line_id", "place", "size"), "line_id")
-    matched = _with_earlier_match(_with_texts(store(members, "clusters"), lines), similarity, tile_lines)
-
-    copied = distinct.where("copies > 1").select(*_DIGEST, F.col("place").alias("spared"))
-    verdicts = copied.join(matched, _DIGEST, "left_anti").unionByName(matched, allowMissingColumns=True)
-    verdicts = store(verdicts, "line-verdicts")
-    judged = lines.join(broadcast_if_small(verdicts, 2 * verdicts.count()), _DIGEST)
-    removed = judged.where(~F.col("place").eqNullSafe(F.col("spared")))
+    lines = store(_word_sets(docs), "word-sets", _BIT_PACKING)
+    copies, distinct = _split_off_copies(lines)
+    clusters = store(_clusters(distinct, similarity, tile_lines), "clusters", _HASH_JOINS)
+    removed = copies.union(_with_earlier_match(lines, clusters, similarity, tile_lines))
     by_document = removed.select("place.*").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     findings, none = store(by_document, "removed-lines"), F.array().cast("array<int>")
+    if fits_broadcast(docs.sparkSession, *findings.agg(F.count("*"), total(4 * F.size("numbers"))).first()):
+        findings = F.broadcast(findings)
     return _without_lines(attach(docs, findings, lambda found: {"removed_lines": F.coalesce(found["numbers"], none)}))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` with its `place` in the corpus and its digest."""
-    lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    digest = F.xxhash64("line").alias("hash"), F.crc32("line").alias("check")
-    return lines.select(F.struct(*_PLACE).alias("place"), *digest, "line")
+def _word_sets(docs: DataFrame) -> DataFrame:
+    """Each line that has a word: its `line_id`, `place` in the corpus, distinct `words`, their `size` and a digest."""
 
+    def number(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 64 - WORD_BITS)
 
-def _word_set(number: Callable[[Column], Column] | None = None) -> Column:
-    """The distinct words of a `line`, as their hashes or as a `number` made of each hash."""
+    lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     # Splitting at one character is twice as fast as at a class of them, and most lines have no other blanks.
     has_other_blanks = reduce(or_, (F.col("line").contains(blank) for blank in "\t\v\f\r"))
     spaced = F.when(has_other_blanks, F.regexp_replace("line", BLANKS, " ")).otherwise(F.col("line"))
-    words, empty = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit(""))
-    if number:
-        words, empty = F.transform(words, number), number(empty)
-    return F.array_remove(F.array_distinct(words), empty)
+    sets = lines.select(
+        # The ids also keep the filter from being pushed down, where it would compute every set a second time.
+        F.monotonically_increasing_id().alias("line_id"),
+        F.struct(*KEY, "number").alias("place"),
+        F.array_remove(F.array_distinct(F.transform(F.split(spaced, " "), number)), number(F.lit(""))).alias("words"),
+        F.xxhash64("line").alias("hash"),
+        F.crc32("line").alias("check"),
+    )
+    return sets.withColumn("size", F.size("words").cast("long")).where("size > 0")
 
 
-def _word_set_by_rarity(docs: DataFrame) -> Column:
-    """Count all words, and return the expression for a line's distinct words as ascending longs, rarest first."""
+def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `place` of each exact copy of an earlier line, and one row of `lines` for each distinct line."""
+    digest = ["hash", "check"]
+    repeated = store(lines.groupBy(digest).count().where("count > 1").drop("count"), "repeated-lines")
+    copied = lines.join(broadcast_if_small(repeated, repeated.count()), digest, "left_semi")
+    firsts = store(copied.groupBy(digest).agg(F.min(F.struct("place", "line_id")).alias("first")), "first-copies")
+    surplus = copied.join(firsts, digest).where("line_id != first.line_id")
+    # A repeated row of the first copy's document is surplus too, but not later.
+    surplus = store(surplus.selectExpr("line_id", "place", "place > first.place AS is_later"), "surplus-lines")
+    if fits_broadcast(lines.sparkSession, surplus.count()):
+        distinct = lines.join(F.broadcast(surplus.select("line_id")), "line_id", "left_anti")
+    else:
+        distinct = store(lines.join(surplus, "line_id", "left_anti"), "distinct-lines", _BIT_PACKING)
+    return surplus.where("is_later").select("place"), distinct
 
-    def cell(word_hash: Column) -> Column:
-        return word_hash.bitwiseAND(RARITY_CELLS - 1)
 
-    # For an order it is close enough to split whole texts at spaces.
-    words = docs.select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(cell(F.xxhash64("word")).alias("cell")).count().toArrow()
-    grades = np.zeros(RARITY_CELLS, np.int64)
-    grades[counts["cell"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
-    grade = F.from_json(F.lit(json.dumps(grades.tolist())), "array<long>")
+def _by_rarity(lines: DataFrame) -> Column:
+    """Count the lines that hold each word, and return the expression for `words` as ascending longs, rarest first."""
 
-    def graded(word_hash: Column) -> Column:
-        return F.shiftleft(grade[cell(word_hash)], 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    def cell(word: Column) -> Column:
+        return word.bitwiseAND(RARITY_CELLS - 1)
 
-    return F.sort_array(_word_set(graded))
+    counted = lines.select(F.explode("words").alias("word")).groupBy(cell(F.col("word"))).count().toArrow()
+    counts = np.bincount(*(column.to_numpy() for column in counted.columns), RARITY_CELLS)
+    grades = F.from_json(F.lit(json.dumps((4 * np.log2(counts + 1)).astype(int).tolist())), "array<long>")
 
+    def graded(word: Column) -> Column:
+        # Spark sorts longs much faster if it can see that none is null.
+        return F.coalesce(F.shiftleft(grades[cell(word)], WORD_BITS).bitwiseOR(word), F.lit(0))
 
-def _distinct_lines(lines: DataFrame, word_set: Column, similarity: Fraction) -> DataFrame:
-    """Each distinct line that has a word: its `line_id`, first `place`, `copies`, set `size` and `prefix`."""
-    size = F.size("words").cast("long")
-    # A match lacks at most `own` of the line's words, and the two then differ in at most `differing`.
-    own = F.floor(size * (similarity.denominator - similarity.numerator) / similarity.denominator)
-    differing = F.floor((size - own) * (similarity.denominator - similarity.numerator) / similarity.numerator)
-    prefixes = lines.withColumn("words", word_set).select(
-        *_DIGEST, "place", size.alias("size"), F.slice("words", 1, (own + differing + 2).cast("int")).alias("prefix")
-    )
-    distinct = prefixes.groupBy(*_DIGEST).agg(
-        F.min("place").alias("place"),
-        F.count("*").alias("copies"),
-        F.first("size").alias("size"),
-        F.first("prefix").alias("prefix"),
-    )
-    return distinct.where("size > 0").withColumn("line_id", F.monotonically_increasing_id())
+    return F.sort_array(F.transform("words", graded))
 
 
-def _prefix_pairs(distinct: DataFrame, similarity: Fraction) -> DataFrame:
+def _prefix_pairs(lines: DataFrame, ordered_words: Column, similarity: Fraction) -> DataFrame:
     """The hash of each `pair` of neighbours in each line's prefix, with its `position`."""
-    words = distinct.select("line_id", "size", "prefix", F.posexplode("prefix").alias("position", "word"))
-    successor = F.get("prefix", F.col("position") + 1)
-    # Sets this small may have too few common words for a pair, so their end counts as a word.
-    is_tiny = F.col("size") <= int(1 / (2 * similarity - 1))
-    pair = F.xxhash64("word", successor).alias("pair")
-    return words.where(successor.isNotNull() | is_tiny).select(pair, "line_id", "size", "position")
+    size, shortfall = F.col("size"), similarity.denominator - similarity.numerator
+    # A match lacks at most `own` of the line's words, and the two then differ in at most `differing`.
+    own = F.floor(size * shortfall / similarity.denominator)
+    differing = F.floor((size - own) * shortfall / similarity.numerator)
+    # Very small sets may have too few common words for a pair, so their end counts as a word.
+    last = F.when(size <= int(1 / (2 * similarity - 1)), size - 1).otherwise(size - 2)
+    positions = F.explode(F.sequence(F.lit(0), F.least(own + differing, last).cast("int")))
+    pair = F.xxhash64(F.get("words", "position"), F.get("words", F.col("position") + 1))
+    pairs = lines.withColumn("words", ordered_words).withColumn("position", positions)
+    return pairs.select(F.shiftleft(pair, 64 - PAIR_BITS).alias("pair"), "position", "line_id", "size")
 
 
-def _clusters(distinct: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
+def _clusters(lines: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
     """Rows of a `cluster` and a `line_id`, such that any two similar lines are together in some cluster.
 
     The candidates that share a pair of words form a cluster, which is named after the smallest of their ids, so that
-    near copies share many pairs but few clusters. Hot pairs, found in a sample, skip the join: all their lines count.
+    near copies share many pairs but few clusters. The lines of a hot pair, found in a sample, all count as candidates.
+    They get their cluster beforehand and a key of their own, which spreads them evenly and matches only themselves.
     """
-    pairs = _prefix_pairs(distinct, similarity)
-    sample = _prefix_pairs(distinct.sample(min(1.0, SAMPLES_PER_TILE / tile_lines), seed=0), similarity)
+    ordered_words = _by_rarity(lines)
+    sample = _prefix_pairs(lines.sample(min(1.0, SAMPLES_PER_TILE / tile_lines), seed=0), ordered_words, similarity)
     sampled = sample.groupBy("pair").agg(F.count("*").alias("lines"), F.min("line_id").alias("cluster"))
     hot = store(sampled.where(F.col("lines") >= HOT_TILES * SAMPLES_PER_TILE).drop("lines"), "hot-pairs")
-    hot = broadcast_if_small(hot, hot.count())
 
-    usual = pairs.join(hot, "pair", "left_anti")
-    is_candidate = _same("pair") & ~_same("line_id") & _suffices(_largest_overlap(), similarity)
-    candidates = _having(usual, usual.hint("merge"), is_candidate)
-    candidates = candidates.withColumn("cluster", F.min("line_id").over(Window.partitionBy("pair")))
-    return candidates.unionByName(pairs.join(hot, "pair")).select("cluster", "line_id").distinct()
+    pairs = _prefix_pairs(lines, ordered_words, similarity).join(broadcast_if_small(hot, hot.count()), "pair", "left")
+    key = F.when(F.col("cluster").isNull(), F.col("pair")).otherwise(F.xxhash64("pair", "line_id"))
+    pairs = pairs.withColumn("pair", key)
+    is_candidate = F.col("other.cluster").isNotNull() | (~_same("line_id") & _suffices(_largest_overlap(), similarity))
+    cluster = F.coalesce("cluster", F.min("line_id").over(Window.partitionBy("pair")))
+    return _having(pairs, pairs, _same("pair") & is_candidate).select(cluster.alias("cluster"), "line_id").distinct()
 
 
 def _largest_overlap() -> Column:
@@ -155,16 +160,8 @@ def _largest_overlap() -> Column:
     return ahead + F.least(F.col("one.size") - here, F.col("other.size") - there)
 
 
-def _with_texts(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each member's `line` and digest, read again from the corpus, which costs less than storing all lines."""
-    wanted = members.select(F.xxhash64("place").alias("wanted"))
-    texts = semi_join(lines.withColumn("wanted", F.xxhash64("place")), wanted, ["wanted"], members.count())
-    texts = texts.select("place.*", *_DIGEST, "line").dropDuplicates(_PLACE)
-    return store(members.select("*", "place.*").join(texts, _PLACE).drop(*_PLACE), "cluster-lines")
-
-
-def _with_earlier_match(members: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
-    """The digest of each line that is similar to an earlier line of one of its clusters.
+def _with_earlier_match(lines: DataFrame, clusters: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
+    """The `place` of each line that is similar to an earlier line of one of its clusters.
 
     A crowded cluster's lines are first verified against its earliest one, which settles most near copies. The others
     are then held against each tile of the cluster, in separate tasks.
@@ -174,28 +171,28 @@ def _with_earlier_match(members: DataFrame, similarity: Fraction, tile_lines: in
         (F.col("other.place") < F.col("one.place")) & passes_length_filter,
         _suffices(F.size(F.array_intersect("one.words", "other.words")), similarity),
     )
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
     tiles = store(sizes.where("tiles > 1"), "crowded-clusters")
     tiles = broadcast_if_small(tiles, tiles.count())
 
-    small = members.join(tiles, "cluster", "left_anti").withColumn("words", _word_set()).drop("line")
+    members = lines.drop("hash", "check").join(broadcast_if_small(clusters, clusters.count()), "line_id")
+    members = store(members, "cluster-lines", _BIT_PACKING)
+    small = members.join(tiles, "cluster", "left_anti")
     # With the same columns in use on both sides of a self-join, Spark computes and shuffles them once.
-    is_another = ~(_same("hash") & _same("check"))
-    in_small = _having(small, small.hint("merge"), _same("cluster") & is_another & is_match)
+    in_small = _having(small, small, _same("cluster") & is_match)
 
-    crowded = members.join(tiles, "cluster").withColumn("words", _word_set()).drop("line")
-    crowded = store(crowded.withColumn("parities", _parities(F.col("words"))), "crowded-lines")
+    crowded = store(members.join(tiles, "cluster").withColumn("parities", _parities(F.col("words"))), "crowded-lines")
     earliest = crowded.groupBy("cluster").agg(F.min_by(F.struct("*"), "place").alias("line")).select("line.*")
     settled = _having(crowded, store(earliest, "earliest-lines"), _same("cluster") & is_match)
-    settled = store(settled.select(_DIGEST).distinct(), "settled-lines")
+    settled = store(settled.select("line_id", "place"), "settled-lines")
 
-    probes = crowded.join(settled, _DIGEST, "left_anti")
+    probes = crowded.join(settled, "line_id", "left_anti")
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = crowded.withColumn("tile", F.pmod("hash", F.col("tiles")))
+    tiled = crowded.withColumn("tile", F.pmod(F.xxhash64("line_id"), F.col("tiles")))
     differing = F.bit_count(F.col("one.parities").bitwiseXOR(F.col("other.parities")))
     has_chance = _suffices(F.floor((F.col("one.size") + F.col("other.size") - differing) / 2), similarity)
     in_tiles = _having(probes, tiled, _same("cluster") & _same("tile") & F.when(has_chance, is_match))
-    return store(settled.union(in_small.select(_DIGEST)).union(in_tiles.select(_DIGEST)).distinct(), "matched-lines")
+    return reduce(DataFrame.union, (found.select("place") for found in (in_small, settled, in_tiles)))
 
 
 def _parities(words: Column) -> Column:
@@ -225,5 +222,6 @@ def _without_lines(docs: DataFrame) -> DataFrame:
     name = unused_name(docs, "_lines")
     lines = F.col(name)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
-    columns = {"n_lines": F.size(lines).cast("long"), "text": F.array_join(F.transform(kept, lambda n: lines[n]), "\n")}
+    cut = F.when(F.size("removed_lines") > 0, F.array_join(F.transform(kept, lambda number: lines[number]), "\n"))
+    columns = {"n_lines": F.size(lines).cast("long"), "text": cut.otherwise(text_of())}
     return docs.withColumn(name, F.split(text_of(), "\n")).withColumns(columns).drop(name)
