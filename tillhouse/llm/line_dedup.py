@@ -224,4 +224,5 @@ def _without_lines(docs: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     cut = F.when(F.size("removed_lines") > 0, F.array_join(F.transform(kept, lambda number: lines[number]), "\n"))
     columns = {"n_lines": F.size(lines).cast("long"), "text": cut.otherwise(text_of())}
-    return docs.withColumn(name, F.split(text_of(), "\n")).withColumns(columns).drop(name)
+    # Filters stop at a generator. Pushed further, one on the result would split the text again for each of its lines.
+    return docs.withColumn(name, F.explode_outer(F.array(F.split(text_of(), "\n")))).withColumns(columns).drop(name)
