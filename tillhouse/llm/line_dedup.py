@@ -29,7 +29,7 @@ WORD_BITS = 40
 # And a pair of words by this many. Where pairs collide, there are only more candidates.
 PAIR_BITS = 48
 # Words are counted in this many hash cells, which bounds the table of rarities. Any order gives the same result.
-RARITY_CELLS = 1 << 16
+RARITY_CELLS = 1 << 18
 # The most lines of a cluster that one task compares a line with; no result depends on it.
 TILE_LINES = 256
 # A pair of words that about this many tiles of lines share is hot. It is sampled so often per tile to find that out.
@@ -175,10 +175,10 @@ def _with_earlier_match(lines: DataFrame, clusters: DataFrame, similarity: Fract
     tiles = store(sizes.where("tiles > 1"), "crowded-clusters")
     tiles = broadcast_if_small(tiles, tiles.count())
 
-    members = lines.drop("hash", "check").join(broadcast_if_small(clusters, clusters.count()), "line_id")
-    members = store(members, "cluster-lines", _BIT_PACKING)
+    members = lines.join(broadcast_if_small(clusters, clusters.count()), "line_id")
+    members = store(members.select("cluster", "line_id", "place", "size", "words"), "cluster-lines", _BIT_PACKING)
     small = members.join(tiles, "cluster", "left_anti")
-    # With the same columns in use on both sides of a self-join, Spark computes and shuffles them once.
+    # With the same columns in the same order on both sides of a self-join, Spark computes and shuffles them once.
     in_small = _having(small, small, _same("cluster") & is_match)
 
     crowded = store(members.join(tiles, "cluster").withColumn("parities", _parities(F.col("words"))), "crowded-lines")
