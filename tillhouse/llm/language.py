@@ -20,7 +20,6 @@ from tillhouse.llm.batches import annotate
 from tillhouse.llm.documents import store
 from tillhouse.llm.suffix_automaton import PADDING, build_automaton, count_phrases
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 # The bound on all references together. Their automata, which are broadcast, take at most 36 times as much.
@@ -42,12 +41,12 @@ class Language(NamedTuple):
 def learn_languages(labelled: DataFrame, sample_texts: int = 512, reference_bytes: int = 1 << 16) -> list[Language]:
     """Learn each value of `lang` from a bounded sample of its `text`s. Rows without a label or a letter are ignored.
 
-    Per language, the `sample_texts` distinct texts with the smallest hashes give equal shares of a reference of at
-    most `reference_bytes`. So the result depends on neither ids, row order nor copies.
+    Per language, one text from each of `sample_texts` hash cells gives an equal share of a reference of at most
+    `reference_bytes`. So the result depends on neither ids, row order nor copies.
     """
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = texts.select("lang", "text", F.xxhash64("lang", "text").alias("draw"))
-    drawn = store(top_per_group(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_texts), "drawn")
+    drawn = store(texts.groupBy("lang", F.pmod("draw", F.lit(sample_texts))).agg(F.min("draw").alias("draw")), "drawn")
     n_languages, n_drawn = drawn.agg(F.count_distinct("lang"), F.count("*")).first()
     if n_languages * reference_bytes > MAX_REFERENCE_BYTES:
         raise ValueError(f"{n_languages} languages allow references of {MAX_REFERENCE_BYTES // n_languages} bytes")
