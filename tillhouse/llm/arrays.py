@@ -31,10 +31,14 @@ def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """A hash of every `length` consecutive words, built from the hashes of two halves that may overlap."""
-    if length == 1:
-        return words
-    halves, shift = window_hashes(words, (length + 1) // 2, seed), length // 2
-    return combine(halves[:-shift], halves[shift:], seed)
+
+    def weighted_sums(size: int) -> np.ndarray:
+        if size == 1:
+            return words
+        halves, shift = weighted_sums((size + 1) // 2), size // 2
+        return halves[:-shift] * np.uint64(xxhash.xxh3_64_intdigest(b"%d" % size, seed) | 1) + halves[shift:]
+
+    return scramble(weighted_sums(length) + np.uint64(seed))
 
 
 def bounds_of(sizes: Iterable[int]) -> np.ndarray:

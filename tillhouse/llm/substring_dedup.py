@@ -10,6 +10,7 @@ once however often it holds it, so no bucket is hot, and windows travel as packe
 """
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -22,11 +23,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import annotate, per_text, slices
 from tillhouse.llm.documents import KEY, attach, keyed_texts, store
-from tillhouse.session import shuffle_tasks
 
-# These bound a task's memory; no result depends on them.
+# The text in a block, and so the windows in a bucket. This bounds a task's memory; no result depends on it.
 BLOCK_BYTES = 4 << 20
-BUCKET_WINDOWS = 1 << 19
 BYTES_PER_WORD = 5
 
 # Shorter windows repeat by chance too often to rule much out.
@@ -41,6 +40,7 @@ _OFFERS = "bucket long, block long, tags binary, places binary, docs binary, twi
 _ANSWERS = "block long, windows binary, memo binary"
 _LEVEL = "block long, length long, documents binary, gaps binary, names binary, later binary, candidates long"
 _SPANS = "array<struct<start:long,end:long>>"
+_REPEATS = f"doc long, version long, length long, spans {_SPANS}"
 _IS_BLANK = np.array([bytes([code]).isspace() for code in range(256)])
 
 
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, block_byte
         raise ValueError("a window needs at least one word")
     levels = _levels(keyed_texts(docs), window_words, block_bytes)
     deciding = reduce(DataFrame.union, levels).where(F.col("length") >= window_words)
-    repeats = deciding.mapInArrow(partial(_repeats, window_words), f"doc long, version long, length long, spans {_SPANS}")
+    repeats = deciding.mapInArrow(partial(_repeats, window_words), _REPEATS)
     findings = repeats.groupBy(*KEY).agg(F.max("length").alias("longest"), F.first("spans", True).alias("spans"))
     marked = attach(
         docs,
@@ -79,7 +79,7 @@ def _levels(texts: DataFrame, window_words: int, block_bytes: int) -> Iterator[D
         length //= 2
 
     def buckets_for(windows: int) -> int:
-        return max(windows // BUCKET_WINDOWS + 1, min(4 * shuffle_tasks(texts.sparkSession), windows // 4096 + 1))
+        return windows * BYTES_PER_WORD // block_bytes + 1
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tag_bytes = SHORT_TAG if length < window_words else FULL_TAG
@@ -126,14 +126,15 @@ def _offer(
 ) -> Iterator[pa.RecordBatch]:
     """One row per bucket with the block's first window of each sequence.
 
-    The first row also carries the block's memo to itself: its documents, and the windows that it did not offer.
+    One row also carries the block's memo to itself: its documents, and the windows that it did not offer. Below the
+    deciding level it does not matter which window is earlier, so document ids are left out there.
     """
     if not len(places):
         return
     order = np.argsort(tags, kind="stable")
     places, buckets, tags = places[order].astype("<u4"), buckets[order].astype(np.int64), tags[order]
     rows = _rows_at(documents, places)
-    docs = documents["doc"][rows]
+    docs = documents["doc"][rows] if tag_bytes == FULL_TAG else np.zeros(len(rows), np.int64)
     heads = arrays.run_heads(tags)
     firsts, copies = np.flatnonzero(heads), np.flatnonzero(~heads)
     originals = firsts[np.cumsum(heads)[copies] - 1]
@@ -143,6 +144,8 @@ def _offer(
     twice = np.append(~heads[1:], False)
     firsts = firsts[np.argsort(buckets[firsts] << 32 | places[firsts])]
     bounds = np.append(np.flatnonzero(arrays.run_heads(buckets[firsts])), len(firsts))
+    memos = [None] * (len(bounds) - 1)
+    memos[zlib.crc32(memo) % len(memos)] = memo
     yield pa.record_batch(
         {
             "bucket": buckets[firsts[bounds[:-1]]],
@@ -151,7 +154,7 @@ def _offer(
             "places": _packed(places[firsts], bounds),
             "docs": _packed(docs[firsts], bounds),
             "twice": _packed(twice[firsts], bounds),
-            "memo": pa.array([memo] + [None] * (len(bounds) - 2), pa.binary()),
+            "memo": pa.array(memos, pa.binary()),
         }
     )
 
