@@ -67,6 +67,25 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[index] == wanted, index, -1)
 
 
+def encode_gaps(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-empty ascending runs of non-negative `values` as varints of their gaps, and the runs' bounds in bytes."""
+    gaps = np.diff(values.astype(np.int64), prepend=0)
+    gaps[bounds[:-1]] = values[bounds[:-1]]
+    sizes = np.searchsorted(1 << np.arange(7, 63, 7), gaps, side="right") + 1
+    edges = bounds_of(sizes)
+    coded = (np.repeat(gaps, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes)).astype(np.uint8) | 128
+    coded[edges[1:] - 1] &= 127
+    return coded, edges[bounds]
+
+
+def decode_gaps(coded: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The values that `encode_gaps` was given along with these `bounds`."""
+    edges = np.append(0, np.flatnonzero(coded < 128) + 1)
+    sizes = np.diff(edges)
+    totals = bounds_of((coded & 127) << 7 * ranges(np.zeros_like(sizes), sizes))[edges]
+    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+
+
 def bits_of(hashes: np.ndarray) -> np.ndarray:
     """One row of 64 bits per hash, lowest first."""
     return np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)

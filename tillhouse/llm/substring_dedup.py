@@ -6,7 +6,7 @@ So each later level looks only at such pairs, never at the text again, and the l
 
 A level is two shuffles. Blocks of whole documents offer their distinct windows to hash buckets, the buckets answer
 which of them repeat and which start earlier elsewhere, and the blocks gather the answers. A block offers a sequence
-once however often it holds it, so no bucket is hot, and windows travel as packed arrays of about ten bytes each.
+once however often it holds it, so no bucket is hot, and windows travel as packed arrays of about eight bytes each.
 """
 
 import pickle
@@ -16,6 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ _LEVEL = "block long, length long, documents binary, gaps binary, names binary,
 _SPANS = "array<struct<start:long,end:long>>"
 _REPEATS = f"doc long, version long, length long, spans {_SPANS}"
 _IS_BLANK = np.array([bytes([code]).isspace() for code in range(256)])
+# All levels stay on disk until the last is done, and names compress only under entropy coding.
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -88,7 +91,7 @@ def _levels(texts: DataFrame, window_words: int, block_bytes: int) -> Iterator[D
     offer = partial(_offer_all_windows, length, block_bytes, buckets_for(text_bytes // BYTES_PER_WORD), tag_bytes)
     offers = ordered.mapInArrow(offer, _OFFERS)
     while True:
-        level = store(_exchange(offers, length, tag_bytes), f"windows-{length}")
+        level = store(_exchange(offers, length, tag_bytes), f"windows-{length}", _COMPACT)
         yield level
         candidates = level.agg(F.sum("candidates")).first()[0]
         if not candidates:
@@ -151,7 +154,7 @@ def _offer(
             "bucket": buckets[firsts[bounds[:-1]]],
             "block": np.full(len(bounds) - 1, block),
             "tags": _packed(tags[firsts].view(np.uint8).reshape(-1, FULL_TAG)[:, :tag_bytes], bounds),
-            "places": _packed(places[firsts], bounds),
+            "places": _packed(*arrays.encode_gaps(places[firsts], bounds)),
             "docs": _packed(docs[firsts], bounds),
             "twice": _packed(twice[firsts], bounds),
             "memo": pa.array(memos, pa.binary()),
@@ -171,9 +174,10 @@ def _answer(offers: pa.Table, tag_bytes: int) -> pa.Table:
     repeated = np.flatnonzero((blocks_holding[sequences] > 1) | _unpacked(offers["twice"], bool))
     sequences = sequences[repeated]
     names = sequences + (offers["bucket"][0].as_py() << 32)
-    places = _unpacked(offers["places"], "<u4")[repeated]
+    offered = arrays.bounds_of(pc.binary_length(offers["twice"]).to_numpy())
+    places = arrays.decode_gaps(_unpacked(offers["places"], np.uint8), offered)[repeated]
     windows = np.rec.fromarrays([places, names, docs[repeated] > first_doc[sequences]], dtype=_WINDOW)
-    bounds = np.searchsorted(repeated, arrays.bounds_of([len(flags) for flags in offers["twice"].to_pylist()]))
+    bounds = np.searchsorted(repeated, offered)
     answers = pa.table({"block": offers["block"], "windows": _packed(windows, bounds), "memo": offers["memo"]})
     return answers.filter((np.diff(bounds) > 0) | offers["memo"].is_valid().to_numpy())
 
