@@ -25,6 +25,9 @@ from tillhouse.llm.html_lines import FURNITURE, PROSE, read_page
 from tillhouse.llm.urls import host_of, path_of, query_of
 from tillhouse.operators.sequences import Sequences, running_sum
 
+# The smallest slice into which a large host is cut. A page carries all its line hashes, so slices are short.
+SLICE_PAGES = 32
+
 _TEMPLATE_LINES = pa.schema({"doc": pa.int64(), "version": pa.int64(), "numbers": pa.list_(pa.int32())})
 
 
@@ -65,7 +68,8 @@ def _outline(page: bytes) -> tuple[list[int], list[int]]:
 
 def _with_neighbours(outlines: DataFrame, each_side: int) -> DataFrame:
     """One row per page, with the list `pages`: its own outline, at `distance` 0, and those of its neighbours."""
-    ranked = Sequences.of(outlines, ["host"], ["path", *KEY]).with_running(rank=running_sum(F.lit(1))).rows
+    by_path = Sequences.of(outlines, ["host"], ["path", *KEY], SLICE_PAGES)
+    ranked = by_path.with_running(rank=running_sum(F.lit(1))).rows
     offered = ranked.withColumn("distance", F.explode(F.sequence(F.lit(-each_side), F.lit(each_side))))
     page = F.struct("distance", *KEY, "path", "hashes", F.when(F.col("distance") == 0, F.col("kinds")).alias("kinds"))
     panels = offered.groupBy("host", F.col("rank") + F.col("distance")).agg(F.collect_list(page).alias("pages"))
