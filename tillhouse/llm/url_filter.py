@@ -64,9 +64,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     key = [F.coalesce(_micros("fetched_at"), F.lit(NULL_ID)).alias("doc"), F.xxhash64("url").alias("version")]
     url = F.col("url")
     urls = captures.select(*key, F.split(host_of(url), r"\.").alias("labels"), _segments(url).alias("segments"))
-    probes = _patterns(urls, *(depth or 0 for depth in deepest)).withColumn("instant", F.col("doc"))
-    listed = probes.join(store(intervals.select(*_LISTING).distinct(), "listings"), "pattern").distinct()
-    listed = store(listed, "listed-captures")
+    probes = _patterns(urls.distinct(), *(depth or 0 for depth in deepest)).withColumn("instant", F.col("doc"))
+    # Spark can split a hot pattern only if nothing after the join relies on its partitioning.
+    listed = store(probes.join(store(intervals.select(*_LISTING).distinct(), "listings"), "pattern"), "listed-captures")
     latest = as_of_join(listed, intervals, _LISTING, "instant", "entry", slice_rows=SLICE_CAPTURES)
     ended = F.coalesce(_micros("entry.valid_to") <= F.col("instant"), F.lit(False))
     active = latest.where(F.col("entry").isNotNull() & ~ended)
