@@ -86,7 +86,22 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, rad
     expected = [np.sum(fingerprint(text) != fingerprint(" ".join(item))) <= radius for text in texts]
     items = benchmark(spark, [" ".join(item)])
     found = by_id(find_benchmark_leaks(documents(spark, texts), items, threshold=0.1, radius=radius))
-    assert [row["contaminated"] for row in found] == expected and 20 < sum(expected) < 380
+    assert [bool(row["leaks"]) for row in found] == expected and 20 < sum(expected) < 380
+    assert all(row["contaminated"] for row in found)
+
+
+def test_every_run_of_thirteen_words_is_found_but_not_a_shared_instruction(spark):
+    chance = random.Random(15)
+    instruction, item, passage = prose(chance, 30), prose(chance, 48), prose(chance, 60)
+    items = [item, item] + [lead + prose(chance, 40) for lead in [passage] * 2 + [instruction] * 6]
+    quotes = [item[start : start + 13] for start in range(36)] + [item[:38], passage[5:35], instruction, item[:9], item]
+    texts = [" ".join(prose(chance, 20) + quote + prose(chance, 20)) for quote in quotes]
+    found = by_id(find_benchmark_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))))
+    assert [[span["item_id"] for span in row["excerpts"]] for row in found] == [[0, 1]] * 37 + [[2, 3], [], [], []]
+    assert [row["contaminated"] for row in found] == [True] * 38 + [False, False, True]
+    for row, quote in zip(found, quotes):
+        for span in row["excerpts"]:
+            assert 0 <= 20 - span["start"] <= 2 and 0 <= span["end"] - 20 - len(quote) <= 2 and span["similarity"] == 1
 
 
 def test_an_empty_benchmark_finds_nothing(spark):

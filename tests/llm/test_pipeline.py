@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, write_documents
+from tests.llm.corpus import by_id, prose, write_documents
 from tests.support import frame
 from tillhouse.llm.documents import store
 from tillhouse.llm.tables import DOCUMENTS
@@ -40,6 +40,16 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert last["n_tokens"] == len(last["ids"]) > 40
 
 
+def test_an_item_is_still_found_after_line_dedup_took_one_of_its_lines(spark, tmp_path):
+    chance = random.Random(17)
+    first, second, before, after = (" ".join(prose(chance, size)) for size in (10, 30, 40, 40))
+    write_benchmark(tmp_path, [f"{first}\n{second}"])
+    data_dir = write_documents(tmp_path, [first, "\n".join([before, first, second, after])])
+    docs = store(corpus_pipeline.drop_similar_lines(spark, DOCUMENTS.read(spark, data_dir), data_dir), "lines")
+    assert [row["text"] for row in by_id(docs)] == [first, "\n".join([before, second, after])]
+    assert [row["doc_id"] for row in by_id(corpus_pipeline.drop_contaminated(spark, docs, data_dir))] == [0]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_benchmark(tmp_path, [])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []

@@ -1,4 +1,4 @@
-"""Finding benchmark items in training texts by SimHash over windows of each item's size.
+"""Finding benchmark items in training texts by SimHash over windows of the size of each item and of its excerpts.
 
 1. Shingles are weighted by their rarity among the items, so that an instruction shared by many items counts little.
 2. Each window with as many shingles as some item gets a weighted SimHash. Windows with too little weight in shingles
@@ -6,12 +6,13 @@
 3. A multi-index (Norouzi, Punjani and Fleet, 2012) returns every item of that size within the Hamming radius: one of
    the fingerprint's blocks must be within the radius divided by the number of blocks, and all such values are probed.
 4. The exact weighted Jaccard similarity of the two shingle bags decides.
+5. Steps 2 to 4 are repeated with every short excerpt of every item, which finds items that are quoted only in part.
 
 The corpus is scanned without a shuffle. A benchmark beyond the size of one broadcast is applied in several parts.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -27,10 +28,12 @@ from tillhouse.llm import arrays
 from tillhouse.llm.batches import annotate
 from tillhouse.llm.documents import store, unused_name
 
-# About the most item shingles in one broadcast, at 48 bytes each.
-PART_SHINGLES = 2_000_000
+# About the most item shingles in one broadcast, at some 190 bytes each with their excerpts.
+PART_SHINGLES = 500_000
 BLOCKS, BLOCK_BITS = 5, 13
 WINDOWS_AT_ONCE = 128
+# Probes return a share of all fingerprints, so fewer windows are looked up at once for each this many of them.
+CROWDED_INDEX = 100_000
 
 _LEAKS = "array<struct<start:long,end:long,item_id:long,similarity:double>>"
 _ASCII_WORDS_ONLY = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -38,22 +41,24 @@ _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
 
 class _Index(NamedTuple):
-    """Some of the benchmark's items, arranged for the scan."""
+    """Entries, which are either items of the benchmark or excerpts of them, arranged for the scan."""
 
     item_ids: list[int | None]
-    # The shingles of all items end to end, and where each item's begin.
+    # The shingles of all items end to end, and each entry's item, first shingle and number of shingles.
     shingles: np.ndarray
-    bounds: np.ndarray
-    # The ascending distinct pairs of a shingle and the size of an item that holds it, with the shingle's weight.
+    items: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    # The ascending distinct pairs of a shingle and the size of an entry that holds it, with the shingle's weight.
     known: np.ndarray
     known_sizes: np.ndarray
     known_weights: np.ndarray
     # The weight of a shingle that no two items share.
     full_weight: int
     fingerprints: np.ndarray
-    # The ascending keys of all blocks of all fingerprints, and the item of each.
+    # The ascending keys of all blocks of all fingerprints, and the entry of each.
     block_keys: np.ndarray
-    block_items: np.ndarray
+    block_entries: np.ndarray
 
 
 def find_benchmark_leaks(
@@ -63,26 +68,36 @@ def find_benchmark_leaks(
     threshold: float = 0.8,
     radius: int = 19,
     part_shingles: int = PART_SHINGLES,
+    excerpt_words: int = 13,
 ) -> DataFrame:
-    """Add `leaks`, the passages of `text` that resemble an item of `benchmark`, and `contaminated` if there are any.
+    """Add `leaks`, the passages of `text` that resemble an item of `benchmark`, `excerpts` and `contaminated`.
 
     A leak has a `start` and an exclusive `end` in words from 0, the `item_id` and a `similarity` of at least
     `threshold`. Of an item's overlapping windows the most similar is listed, or at a tie the first. Case, punctuation
     and spacing are ignored. Fingerprints at a similarity of 0.8 differ in about 10 of 64 bits, and in more than the
     default `radius` about once in a thousand times. Items with equal texts are all listed, repeated rows once. A null
     text, or one shorter than a shingle, is no evidence and matches nothing on either side.
+
+    `excerpts` has the same fields and lists the passages, outside that item's leaks, that are as similar to some run
+    of `excerpt_words` words of an item. Overlapping ones are joined and keep their best similarity. Wording that k
+    different items share counts a k-th towards that length, so a common instruction must be quoted at far greater
+    length than an item's own words. A text with a leak or an excerpt is `contaminated`.
     """
+    excerpt_shingles = max(excerpt_words - shingle_words + 1, 1)
     items, full_weight = _weighted_items(benchmark, shingle_words)
     n_parts = (items.agg(F.sum(F.size("shingles"))).first()[0] or 0) // part_shingles + 1
     probes = _bit_flips(radius // BLOCKS)
-    found = unused_name(docs, "_found")
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    found = {name: unused_name(docs, f"_{name}") for name in ("leaks", "excerpts")}
+    schema = ", ".join(f"{new} {_LEAKS}" for new in found.values())
+    docs = docs.withColumns({name: F.array().cast(_LEAKS) for name in found})
     for part in range(n_parts):
         chosen = items.where(F.pmod("item", F.lit(n_parts)) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(chosen, full_weight)))
-        docs = annotate(docs, f"{found} {_LEAKS}", partial(_scan, index, shingle_words, threshold, radius, probes))
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+        indexes = [tuple(index) for index in _build_indexes(chosen, full_weight, excerpt_shingles)]
+        shared = docs.sparkSession.sparkContext.broadcast(indexes)
+        docs = annotate(docs, schema, partial(_scan, shared, shingle_words, threshold, radius, probes))
+        docs = docs.withColumns({name: F.sort_array(F.concat(name, new)) for name, new in found.items()})
+        docs = docs.drop(*found.values())
+    return docs.withColumn("contaminated", F.size("leaks") + F.size("excerpts") > 0)
 
 
 def shingles_of(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +109,7 @@ def shingles_of(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
-    """Each item with its bag of `shingles`, pairs of a hash and a whole-numbered weight, and the largest weight."""
+    """Each item with its `shingles` (place, hash, whole-numbered weight, wordings with it), and the top weight."""
 
     def shingled(texts: list[bytes]) -> list[list[np.ndarray]]:
         shingles, bounds = shingles_of(texts, shingle_words)
@@ -102,58 +117,100 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     items = annotate(items.withColumn("item", F.xxhash64("item_id", "text")), "shingles array<long>", shingled)
-    held = store(items.select("item", "item_id", F.explode("shingles").alias("hash")), "item-shingles")
+    items = items.withColumn("wording", F.xxhash64("shingles"))
+    held = items.select("item", "item_id", "wording", F.posexplode("shingles").alias("place", "hash"))
+    held = store(held, "item-shingles")
     n_items = held.select("item").distinct().count()
     full_weight = round(16 * np.log1p(n_items))
     weight = F.least(F.round(16 * F.log1p(n_items / F.count_distinct("item"))), F.lit(full_weight)).cast("long")
-    weighted = held.join(store(held.groupBy("hash").agg(weight.alias("weight")), "shingle-weights"), "hash")
-    bags = weighted.groupBy("item", "item_id").agg(F.collect_list(F.struct("hash", "weight")).alias("shingles"))
-    return store(bags, "weighted-items"), full_weight
-
-
-def _build_index(items: pa.Table, full_weight: int) -> _Index:
-    bags = items["shingles"].combine_chunks()
-    sizes = bags.value_lengths().to_numpy().astype(np.int64)
-    bounds = arrays.bounds_of(sizes)
-    shingles, weights = (field.to_numpy() for field in bags.flatten().flatten())
-    known = np.unique(np.stack((shingles, np.repeat(sizes, sizes), weights), axis=1), axis=0).T.copy()
-    spans = map(slice, bounds[:-1], bounds[1:])
-    votes = [_votes(shingles[span], weights[span]).sum(axis=0) for span in spans]
-    fingerprints = arrays.from_bits(np.array(votes) > 0)
-    keys = _block_keys(fingerprints, sizes).ravel()
-    order = np.argsort(keys)
-    item_ids = items["item_id"].to_pylist()
-    return _Index(item_ids, shingles, bounds, *known, full_weight, fingerprints, keys[order], order // BLOCKS)
+    weights = held.groupBy("hash").agg(weight.alias("weight"), F.count_distinct("wording").alias("holders"))
+    weighted = held.join(store(weights, "shingle-weights"), "hash")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "hash", "weight", "holders")))
+    return store(weighted.groupBy("item", "item_id").agg(in_order.alias("shingles")), "weighted-items"), full_weight
+
+
+def _build_indexes(items: pa.Table, full_weight: int, excerpt_shingles: int) -> Iterator[_Index]:
+    """The index of the whole items, then that of their excerpts."""
+    bags, item_ids = items["shingles"].combine_chunks(), items["item_id"].to_pylist()
+    bounds = arrays.bounds_of(bags.value_lengths().to_numpy())
+    _, shingles, weights, holders = (field.to_numpy() for field in bags.flatten().flatten())
+    for starts, sizes in ((bounds[:-1], np.diff(bounds)), _excerpt_spans(bounds, holders, excerpt_shingles)):
+        fingerprints, held = np.zeros(len(starts), np.uint64), [np.empty((0, 3), np.int64)]
+        for size in np.unique(sizes).tolist():
+            entries = np.flatnonzero(sizes == size)
+            covered = _covered(starts[entries], size)
+            held.append(np.stack((shingles[covered], np.full(len(covered), size), weights[covered]), axis=1))
+            for some in np.split(entries, range(WINDOWS_AT_ONCE, len(entries), WINDOWS_AT_ONCE)):
+                fingerprints[some] = _window_fingerprints(shingles, weights, starts[some], size)
+        known = np.unique(np.concatenate(held), axis=0).T.copy()
+        keys = _block_keys(fingerprints, sizes).ravel()
+        order, owners = np.argsort(keys), np.searchsorted(bounds, starts, side="right") - 1
+        yield _Index(
+            item_ids, shingles, owners, starts, sizes, *known, full_weight, fingerprints, keys[order], order // BLOCKS
+        )
+
+
+def _excerpt_spans(bounds: np.ndarray, holders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the shortest runs in each item worth `length` shingles, each split among its holders."""
+    unit = 1 << 30
+    totals = arrays.bounds_of(-(-unit // holders))
+    ends = np.searchsorted(totals, totals[:-1] + length * unit)
+    is_shortest = np.diff(ends, append=-1) != 0
+    starts = np.flatnonzero(is_shortest & (ends <= np.repeat(bounds[1:], np.diff(bounds))))
+    return starts, ends[starts] - starts
 
 
 def _scan(
     shared: Broadcast, shingle_words: int, threshold: float, radius: int, probes: np.ndarray, texts: list[bytes]
 ) -> list[list[list[tuple]]]:
-    index = _Index(*shared.value)
+    of_items, of_excerpts = (_Index(*fields) for fields in shared.value)
     shingles, bounds = shingles_of(texts, shingle_words)
-    hits = np.flatnonzero(arrays.find(index.known, shingles) >= 0)
-    leaks: list[list[tuple]] = [[] for _ in texts]
+    hits = np.flatnonzero(arrays.find(of_items.known, shingles) >= 0)
+    columns: list[list[list[tuple]]] = [[[] for _ in texts] for _ in shared.value]
     for row in np.unique(np.searchsorted(bounds, hits, side="right") - 1):
         own = shingles[bounds[row] : bounds[row + 1]]
         scored = [
-            (_similarity(index, item, own[start:end]), start, end, item)
-            for start, end, item in _candidates(index, own, threshold, radius, probes)
+            (entry, start, end, _similarity(of_items, entry, own[start:end]))
+            for start, end, entry in _candidates(of_items, own, threshold, radius, probes)
         ]
-        taken: dict[int, set[int]] = {}
-        for similarity, start, end, item in sorted(scored, key=lambda match: (-match[0], match[1])):
-            if similarity >= threshold and taken.setdefault(item, set()).isdisjoint((start, end - 1)):
+        leaks = []
+        taken: dict[int, set[int]] = defaultdict(set)
+        for item, start, end, similarity in sorted(scored, key=lambda match: (-match[3], match[1])):
+            if similarity >= threshold and taken[item].isdisjoint((start, end - 1)):
                 taken[item].update(range(start, end))
-                leaks[row].append((start, end + shingle_words - 1, index.item_ids[item], similarity))
-    return [leaks]
+                leaks.append((item, start, end, similarity))
+        scored = [
+            (of_excerpts.items[entry], start, end, _similarity(of_excerpts, entry, own[start:end]))
+            for start, end, entry in _candidates(of_excerpts, own, threshold, radius, probes)
+            if taken[of_excerpts.items[entry]].isdisjoint((start, end - 1))
+        ]
+        excerpts = _joined([match for match in scored if match[3] >= threshold])
+        for column, matches in zip(columns, (leaks, excerpts)):
+            for item, start, end, similarity in matches:
+                column[row].append((start, end + shingle_words - 1, of_items.item_ids[item], similarity))
+    return columns
+
+
+def _joined(matches: list[tuple]) -> list[tuple]:
+    """Matches of an item, a start, an end and a similarity, with each item's overlapping ones made one."""
+    joined: list[tuple] = []
+    for item, start, end, similarity in sorted(matches):
+        if joined and joined[-1][0] == item and start < joined[-1][2]:
+            _, start, reached, best = joined.pop()
+            end, similarity = max(end, reached), max(similarity, best)
+        joined.append((item, start, end, similarity))
+    return joined
 
 
 def _candidates(
     index: _Index, shingles: np.ndarray, threshold: float, radius: int, probes: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
-    """The start, end and item of each window of one text whose fingerprint is within `radius` of the item's."""
+    """The start, end and entry of each window of one text whose fingerprint is within `radius` of the entry's."""
+    at_once = max(WINDOWS_AT_ONCE // (len(index.fingerprints) // CROWDED_INDEX + 1), 1)
     first, beyond = (np.searchsorted(index.known, shingles, side) for side in ("left", "right"))
     places = np.repeat(np.arange(len(shingles)), beyond - first)
     entries = arrays.ranges(first, beyond - first)
+    present = np.unique(shingles[places])
     for size in np.unique(index.known_sizes[entries]).tolist():
         of_size = index.known_sizes[entries] == size
         known = np.zeros(len(shingles), np.int64)
@@ -162,11 +219,15 @@ def _candidates(
         width = min(size, len(shingles))
         known_sums, sums = (totals[width:] - totals[:-width] for totals in map(arrays.bounds_of, (known, weights)))
         hopeful = np.flatnonzero(known_sums / sums >= threshold)
-        for offset in range(0, len(hopeful), WINDOWS_AT_ONCE):
-            starts = hopeful[offset : offset + WINDOWS_AT_ONCE]
+        for offset in range(0, len(hopeful), at_once):
+            starts = hopeful[offset : offset + at_once]
             fingerprints = _window_fingerprints(shingles, weights, starts, width)
-            for window, item in _within_radius(index, fingerprints, size, radius, probes):
-                yield int(starts[window]), int(starts[window]) + width, item
+            windows, close = _within_radius(index, fingerprints, size, radius, probes)
+            # Most entries that are close by chance have no shingle of the text at all.
+            theirs = index.shingles[arrays.ranges(index.starts[close], index.sizes[close])]
+            related = (arrays.find(present, theirs) >= 0).reshape(-1, size).any(axis=1)
+            for start, entry in set(zip(starts[windows[related]].tolist(), close[related].tolist())):
+                yield start, start + width, entry
 
 
 def _votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -174,16 +235,21 @@ def _votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.where(arrays.bits_of(shingles), weights[:, None], -weights[:, None])
 
 
+def _covered(starts: np.ndarray, width: int) -> np.ndarray:
+    """The places that lie in any of the windows at some ascending `starts`."""
+    return arrays.ranges(starts, np.minimum(np.diff(starts, append=starts[-1] + width), width))
+
+
 def _window_fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The SimHash of each window, from running sums over only the shingles that some window covers."""
-    covered = arrays.ranges(starts, np.minimum(np.diff(starts, append=starts[-1] + width), width))
+    covered = _covered(starts, width)
     totals = np.cumsum(np.pad(_votes(shingles[covered], weights[covered]), ((1, 0), (0, 0))), axis=0)
     firsts = np.searchsorted(covered, starts)
     return arrays.from_bits(totals[firsts + width] > totals[firsts])
 
 
 def _block_keys(fingerprints: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    """Per fingerprint and block, one number made of the item size, the block and its bits."""
+    """Per fingerprint and block, one number made of the entry's size, the block and its bits."""
     blocks = np.arange(BLOCKS)
     bits = (fingerprints[:, None] >> (blocks * BLOCK_BITS).astype(np.uint64)).astype(np.int64) & (2**BLOCK_BITS - 1)
     return (np.reshape(sizes, (-1, 1)) * BLOCKS + blocks) << BLOCK_BITS | bits
@@ -196,21 +262,21 @@ def _bit_flips(most: int) -> np.ndarray:
 
 def _within_radius(
     index: _Index, fingerprints: np.ndarray, size: int, radius: int, probes: np.ndarray
-) -> set[tuple[int, int]]:
-    """All pairs of one of `fingerprints` and an item of `size` shingles that differ in at most `radius` bits."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of one of `fingerprints` and an entry of `size` shingles that differ in at most `radius` bits."""
     keys = (_block_keys(fingerprints, size)[:, :, None] ^ probes).ravel()
     first = arrays.find(index.block_keys, keys)
     present = np.flatnonzero(first >= 0)
     counts = np.searchsorted(index.block_keys, keys[present], "right") - first[present]
     windows = np.repeat(present // (BLOCKS * len(probes)), counts)
-    items = index.block_items[arrays.ranges(first[present], counts)]
-    close = np.bitwise_count(fingerprints[windows] ^ index.fingerprints[items]) <= radius
-    return set(zip(windows[close].tolist(), items[close].tolist()))
+    entries = index.block_entries[arrays.ranges(first[present], counts)]
+    close = np.bitwise_count(fingerprints[windows] ^ index.fingerprints[entries]) <= radius
+    return windows[close], entries[close]
 
 
-def _similarity(index: _Index, item: int, window: np.ndarray) -> float:
-    """The weighted Jaccard similarity of an item's and a window's bags; shingles foreign to the item weigh in full."""
-    own = index.shingles[index.bounds[item] : index.bounds[item + 1]]
+def _similarity(index: _Index, entry: int, window: np.ndarray) -> float:
+    """The weighted Jaccard similarity of an entry's and a window's bags; shingles not in the entry weigh in full."""
+    own = index.shingles[index.starts[entry] : index.starts[entry] + index.sizes[entry]]
     weights = dict(zip(own.tolist(), index.known_weights[np.searchsorted(index.known, own)].tolist()))
     one, other = Counter(own.tolist()), Counter(window.tolist())
     common, either = (

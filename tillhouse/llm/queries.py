@@ -104,9 +104,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds benchmark items, which ones, and the best similarity."""
+    """Per document, whether it holds benchmark items in whole or in part, which ones, and the best similarity."""
     scanned = find_benchmark_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
-    return scanned.select(
+    return scanned.withColumn("leaks", F.concat("leaks", "excerpts")).select(
         "doc_id",
         "contaminated",
         F.size("leaks").cast("long").alias("n_leaks"),
