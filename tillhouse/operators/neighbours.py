@@ -1,20 +1,31 @@
-"""Approximate nearest neighbours of unit vectors, from sorted random-hyperplane codes (Charikar, 2002).
+"""Nearest neighbours of unit vectors at a measured recall, from sorted random-hyperplane codes (Charikar, 2002).
 
 Vectors that point the same way fall on the same side of most hyperplanes, so they tend to be close in the order of such
 codes. Each order is cut into buckets of equal size, which leaves none hot even if all vectors are equal.
+
+How many orders it takes depends on the number and spread of the vectors. So the true neighbours of a sample are found
+by comparing it with all vectors, block by block, and orders are added until the search finds enough of those.
 """
 
-import json
+import logging
+import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import Sequences, running_sum
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
+
+# Recall is measured on about this many vectors, which tells it to within a hundredth or so.
+RECALL_SAMPLE = 1000
 
 _CODE_BITS = 32
+_ROUNDING = 1e-9
+
+log = logging.getLogger(__name__)
 
 
 def dot(one: Column, other: Column, dimensions: int) -> Column:
@@ -22,28 +33,99 @@ def dot(one: Column, other: Column, dimensions: int) -> Column:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, key: str, dimensions: int, places: int, orders: int = 24, bucket_size: int = 48, seed: int = 0
+    vectors: DataFrame,
+    key: str,
+    dimensions: int,
+    places: int,
+    orders: int = 8,
+    bucket_size: int = 1024,
+    seed: int = 0,
+    recall: float = 0.95,
 ) -> DataFrame:
     """For each `key`, its nearest others by `vector` as rows of `place`, `neighbour` and cosine `similarity`.
 
-    More `orders` or a larger `bucket_size` miss fewer true neighbours, at proportionally more work.
+    The search adds `orders` at a time until it has the share `recall` of a sample's true neighbours. As soon as that
+    would be as much work as comparing all pairs, as it is from the start for a few thousand vectors, it is exact.
     """
-    normals = np.random.default_rng(seed).normal(size=(orders, _CODE_BITS, dimensions)).round(3)
-    planes = F.from_json(F.lit(json.dumps(normals.tolist())), "array<array<array<double>>>")
+    vectors = materialize(vectors.select(F.col(key).alias("key"), F.col("vector").cast("array<double>")), "vectors")
+    count = vectors.count()
+    blocks = count // bucket_size + 1
+    if blocks > orders:
+        sample = vectors.where(F.pmod(F.xxhash64("key"), F.lit(max(count // RECALL_SAMPLE, 1))) == 0)
+        truth = _exact(sample, math.ceil(RECALL_SAMPLE / bucket_size), vectors, blocks, places)
+        truth = truth.groupBy("key").agg(F.min("similarity").alias("least"), F.count("*").alias("wanted"))
+        truth = materialize(truth, "true-neighbours")
+        wanted = truth.agg(F.sum("wanted")).first()[0]
+        chance, found = np.random.default_rng(seed), None
+        for used in range(orders, blocks, orders):
+            more = _in_buckets(vectors, chance.normal(size=(orders, dimensions, _CODE_BITS)), bucket_size, places)
+            found = materialize(_closest(found.drop("place").union(more) if found else more, places), "neighbours")
+            hits = found.join(truth, "key").where(F.col("similarity") >= F.col("least") - _ROUNDING).count()
+            log.info("%d orders find %d of the sample's %s true neighbours", used, hits, wanted)
+            if wanted and hits >= recall * wanted:
+                return found.withColumnRenamed("key", key)
+    found = materialize(_exact(vectors, blocks, vectors, blocks, places), "neighbours")
+    return found.withColumnRenamed("key", key)
+
+
+def _exact(asking: DataFrame, asking_blocks: int, offered: DataFrame, offered_blocks: int, places: int) -> DataFrame:
+    """The true neighbours of `asking` among `offered`; each block of the one meets each block of the other."""
+
+    def own(blocks: int) -> Column:
+        return F.pmod(F.hash("key"), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    asking = asking.select("*", own(asking_blocks), every(offered_blocks), F.lit(True), F.lit(False))
+    offered = offered.select("*", every(asking_blocks), own(offered_blocks), F.lit(False), F.lit(True))
+    members = asking.union(offered).toDF("key", "vector", "row", "column", "asks", "is_offered")
+    return _closest(_within_groups(members, ["row", "column"], places), places)
 
-    def with_bit(code: Column, normal: Column) -> Column:
-        return 2 * code + (dot(normal, F.col("vector"), dimensions) > 0).cast("long")
 
-    codes = F.transform(planes, lambda of_order: F.aggregate(of_order, F.lit(0).cast("long"), with_bit))
-    coded = materialize(vectors.select(key, "vector", F.posexplode(codes).alias("order", "code")), "vector-codes")
-    ranked = Sequences.of(coded, ["order"], ["code", key]).with_running(rank=running_sum(F.lit(1))).rows
+def _in_buckets(vectors: DataFrame, normals: np.ndarray, bucket_size: int, places: int) -> DataFrame:
+    """Each vector's nearest in its bucket of each order. `normals` has one matrix of hyperplanes per order."""
+
+    @F.arrow_udf("array<long>")
+    def codes(batch: pa.Array) -> pa.Array:
+        points, bits = batch.flatten().to_numpy().reshape(-1, normals.shape[1]), 1 << np.arange(normals.shape[2])
+        coded = np.stack([(points @ planes > 0) @ bits for planes in normals], axis=1)
+        return pa.array(coded.tolist(), pa.list_(pa.int64()))
+
+    coded = materialize(vectors.select("*", F.posexplode(codes("vector")).alias("order", "code")), "vector-codes")
+    ranked = Sequences.of(coded, ["order"], ["code", "key"]).with_running(rank=running_sum(F.lit(1))).rows
     # Each order is cut at other ranks, so that no vector is always left over.
-    bucket = F.floor((F.col("rank") + F.col("order")) / bucket_size).alias("bucket")
-    members = materialize(ranked.select("order", bucket, key, "vector"), "vector-buckets")
-
-    pairs = members.join(members.toDF("order", "bucket", "neighbour", "other"), ["order", "bucket"])
-    similarity = dot(F.col("vector"), F.col("other"), dimensions).alias("similarity")
-    scored = pairs.where(F.col(key) != F.col("neighbour")).select("order", "bucket", key, "neighbour", similarity)
-    closest_first = [F.desc("similarity"), "neighbour"]
-    found = top_per_group(scored, ["order", "bucket", key], closest_first, places)
-    return top_per_group(found.select(key, "neighbour", "similarity").distinct(), [key], closest_first, places)
+    bucket = F.floor(F.col("rank") / bucket_size + F.col("order") / len(normals))
+    members = ranked.withColumns({"bucket": bucket, "asks": F.lit(True), "is_offered": F.lit(True)})
+    return _within_groups(members.drop("code", "rank"), ["order", "bucket"], places)
+
+
+def _within_groups(members: DataFrame, group: list[str], places: int) -> DataFrame:
+    """For each member that `asks`, the nearest of its group that are offered, at a tie those with smaller keys."""
+
+    def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        sides = [table.filter(table[role]) for role in ("asks", "is_offered")]
+        keys, others = (side["key"] for side in sides)
+        if not len(keys) or not len(others):
+            return pa.table({"key": keys[:0], "neighbour": others[:0], "similarity": pa.array([], pa.float64())})
+        here, there = (side["vector"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in sides)
+        scores, rows, picks = here @ there.T, np.arange(len(keys)), []
+        scores[keys.to_numpy()[:, None] == others.to_numpy()] = -np.inf
+        for _ in range(places):
+            best = scores.argmax(axis=1)
+            picks.append(np.stack((rows, best))[:, scores[rows, best] > -np.inf])
+            scores[rows, best] = -np.inf
+        one, other = np.concatenate(picks, axis=1)
+        # A matrix product rounds differently from group to group, whereas this sum is the same wherever a pair meets.
+        similarity = (here[one] * there[other]).sum(axis=1)
+        return pa.table({"key": keys.take(one), "neighbour": others.take(other), "similarity": similarity})
+
+    schema = members.select("key", F.col("key").alias("neighbour"), F.lit(0.0).alias("similarity")).schema
+    # Groups are few bytes but much work, so Spark must not merge their partitions by size.
+    spread = members.repartition(shuffle_tasks(members.sparkSession), *group)
+    return spread.groupBy(*group).applyInArrow(search, schema.toNullable())
+
+
+def _closest(pairs: DataFrame, places: int) -> DataFrame:
+    return top_per_group(pairs.repartition("key").distinct(), ["key"], [F.desc("similarity"), "neighbour"], places)
