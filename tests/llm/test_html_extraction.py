@@ -88,6 +88,21 @@ def test_copies_recaptures_and_other_hosts_take_nothing_away(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_farther_pages_take_the_place_of_recaptures_and_copies(spark, as_if_large):
+    def article(number):
+        return f"<article>{blocks(f'first {number}', f'second {number}', 'Subscribe today!', tag='p')}</article>"
+
+    cases = [(f"http://{host}.example/99", blocks("menu", "another"), "another") for host in "abc"]
+    cases += [("http://a.example/1", blocks("menu", "story", f"at {n}"), f"story\nat {n}") for n in range(20)]
+    cases += [(f"http://b.example/{n}", f"<nav>{n}</nav>" + blocks("menu", "story"), "story") for n in range(20)]
+    cases += [("http://c.example/0", blocks("menu", "story"), "story")]
+    cases += [(f"http://c.example/{n}", blocks("menu", "story", f"reply {n}"), f"reply {n}") for n in range(1, 20)]
+    articles = [(f"http://d.example/{n}", article(n)) for n in [0, 1, 2, 4, 5, 6] + [3] * 20]
+    found = extracted(spark, [case[:2] for case in cases] + articles)
+    assert found[: len(cases)] == [text for _, _, text in cases]
+    assert found[-20:] == ["first 3\nsecond 3"] * 20
+
+
 def test_an_article_paragraph_goes_only_if_all_neighbours_have_it(spark):
     def page(number):
         lines = [f"first {number}", f"second {number}", *["A quotation."] * (number > 0), "Subscribe today!"]

@@ -4,12 +4,13 @@ Pages that are neighbours by path come from the same template. What they have in
 template, whatever its markup looks like. Markup is consulted only where differencing cannot know: it drops adverts and
 comments that change from page to page, and it protects an article's paragraph that one neighbour happens to quote.
 
-Only hashes of lines take part in the pairing, and a host with many pages is ranked in slices.
+Only hashes of lines take part in the pairing, and a host with many pages is ranked in slices. All captures of a URL,
+and all adjacent URLs with the same content, share one rank, so that any number of them is passed in a single step.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -23,20 +24,27 @@ from tillhouse.llm.batches import annotate, per_text
 from tillhouse.llm.documents import KEY, attach, key_of, store, unused_name
 from tillhouse.llm.html_lines import FURNITURE, PROSE, read_page
 from tillhouse.llm.urls import host_of, path_of, query_of
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import Sequences, running_sum
 
-# The smallest slice into which a large host is cut. A page carries all its line hashes, so slices are short.
+# The smallest slice into which a large host is cut.
 SLICE_PAGES = 32
+# A page that still lacks neighbours on one side looks this many times as far in its next step.
+WIDENING = 8
 
+_ALIGNMENTS = pa.schema(
+    {**dict.fromkeys(KEY, pa.int64()), "side": pa.int32(), "distance": pa.int32(), "shared": pa.list_(pa.int32())}
+)
 _TEMPLATE_LINES = pa.schema({"doc": pa.int64(), "version": pa.int64(), "numbers": pa.list_(pa.int32())})
 
 
 def extract_main_text(pages: DataFrame, neighbours_each_side: int = 3) -> DataFrame:
     """Add `text`, the lines of each page's `html` that are neither template nor furniture, joined by line feeds.
 
-    A page is aligned with its host's nearest pages before and after it in the natural order of paths, ties going by
-    `page_id`. Other captures of its URL and copies of its content are not asked. A line is template if it lies in the
-    longest common subsequence with at least half of the rest. A paragraph of a marked article needs a full set of
+    A page is aligned with its host's nearest pages before and after it in the natural order of paths. Other captures
+    of its URL and pages with all of its content are not asked, and farther ones take their place. A URL is asked in
+    its first capture by `page_id` that has content, and adjacent copies once. A line is template if it lies in the
+    longest common subsequence with at least half of those asked. A paragraph of a marked article needs a full set of
     neighbours to agree, and stays if most of the article would go with it. `n_template_lines` counts the lines that
     went for this reason alone. If a box then holds the page's own headline and most of its other remaining text, the
     rest goes as well. A page without a host or neighbours has no template, and null `html` gives an empty text.
@@ -44,9 +52,10 @@ def extract_main_text(pages: DataFrame, neighbours_each_side: int = 3) -> DataFr
     key = key_of("page_id", "html", "url")
     url = F.col("url")
     located = pages.select(*key, host_of(url).alias("host"), _natural_order(url).alias("path"), "html")
-    schema = "hashes array<long>, kinds array<tinyint>"
+    schema = "hashes array<long>, kinds array<tinyint>, content long"
     outlines = annotate(located.dropna(subset="host"), schema, per_text(_outline), text_column="html")
-    panels = _with_neighbours(store(outlines.drop("html").distinct(), "page-outlines"), neighbours_each_side)
+    ranked = _ranked(store(outlines.drop("html").distinct(), "page-outlines"))
+    panels = _witnesses(ranked, neighbours_each_side).join(ranked.select(*KEY, "kinds"), list(KEY))
     template = panels.mapInArrow(partial(_difference, 2 * neighbours_each_side), from_arrow_schema(_TEMPLATE_LINES))
 
     numbers = unused_name(pages, "_numbers")
@@ -61,37 +70,79 @@ def _natural_order(url: Column) -> Column:
     return F.regexp_replace(padded, r"0*(\d{12,})", "$1")
 
 
-def _outline(page: bytes) -> tuple[list[int], list[int]]:
+def _outline(page: bytes) -> tuple[list[int], list[int], int | None]:
+    """The hash and kind of each line, and one hash of all lines but the furniture, if there are any."""
+
+    def hashed(text: str) -> int:
+        return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
     lines = read_page(page).lines
-    return [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines], [kind for _, kind in lines]
+    content = "\n".join(text for text, kind in lines if kind != FURNITURE)
+    return [hashed(text) for text, _ in lines], [kind for _, kind in lines], hashed(content) if content else None
+
+
+def _ranked(outlines: DataFrame) -> DataFrame:
+    """Each outline with the `rank` of its run of paths with equal content, which one of them `represents`."""
+    first = F.min(F.struct(F.isnull("content").alias("is_empty"), *KEY, "content")).alias("first")
+    paths = store(outlines.groupBy("host", "path").agg(first).select("host", "path", "first.*"), "first-captures")
+    by_path = Sequences.of(paths, ["host"], ["path"], SLICE_PAGES).with_previous("previous", "content")
+    by_path = by_path.with_column("opens", F.expr("previous IS NULL OR NOT previous.content <=> content"))
+    runs = by_path.with_running(rank=running_sum(F.col("opens").cast("long"))).rows
+    runs = store(runs.select("host", "path", "rank", F.when(F.col("opens"), F.struct(*KEY)).alias("first")), "ranks")
+    represents = F.col("first").eqNullSafe(F.struct(*KEY)).alias("represents")
+    ranked = outlines.join(runs, ["host", "path"])
+    return store(ranked.select(*KEY, "host", "rank", "hashes", "kinds", "content", represents), "ranked-outlines")
+
+
+def _witnesses(ranked: DataFrame, each_side: int) -> DataFrame:
+    """Per page that shares any line, its `witnesses`: the lines shared with each nearest page that differs from it.
+
+    Each side of a page is searched outwards until it has given `each_side` such pages or the host ends.
+    """
+    offered = ranked.where("represents").select("host", "rank", F.col("hashes").alias("other"))
+    sides = ranked.dropna(subset="content").withColumn("side", F.explode(F.lit([-1, 1])))
+    side, asking, steps, reached, reach = [*KEY, "side"], sides, [], 0, each_side
+    while True:
+        wanted = asking.withColumn("distance", F.explode(F.sequence(F.lit(reached + 1), F.lit(reach))))
+        pairs = wanted.withColumn("rank", F.expr("rank + side * distance")).join(offered, ["host", "rank"])
+        pairs = pairs.select(*side, "distance", "hashes", "kinds", "other")
+        steps.append(store(pairs.mapInArrow(_align, from_arrow_schema(_ALIGNMENTS)), "alignments"))
+        aligned = reduce(DataFrame.union, steps)
+        is_short = (F.max("distance") == reach) & (F.count("shared") < each_side)
+        short = store(aligned.groupBy(side).agg(is_short.alias("is_short")).where("is_short"), "short-sides")
+        if short.isEmpty():
+            break
+        asking, reached, reach = sides.join(short, side, "left_semi"), reach, WIDENING * reach
+    nearest = top_per_group(aligned.dropna(subset="shared"), side, ["distance"], each_side)
+    panels = nearest.groupBy(*KEY).agg(F.collect_list("shared").alias("witnesses"))
+    return panels.where(F.size(F.flatten("witnesses")) > 0)
 
 
-def _with_neighbours(outlines: DataFrame, each_side: int) -> DataFrame:
-    """One row per page, with the list `pages`: its own outline, at `distance` 0, and those of its neighbours."""
-    by_path = Sequences.of(outlines, ["host"], ["path", *KEY], SLICE_PAGES)
-    ranked = by_path.with_running(rank=running_sum(F.lit(1))).rows
-    offered = ranked.withColumn("distance", F.explode(F.sequence(F.lit(-each_side), F.lit(each_side))))
-    page = F.struct("distance", *KEY, "path", "hashes", F.when(F.col("distance") == 0, F.col("kinds")).alias("kinds"))
-    panels = offered.groupBy("host", F.col("rank") + F.col("distance")).agg(F.collect_list(page).alias("pages"))
-    return panels.select("pages").where(F.array_contains("pages.distance", 0))
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        outlines = zip(batch["hashes"], batch["kinds"], batch["other"])
+        shared = [shared_lines(*(part.values.to_numpy().tolist() for part in pair)) for pair in outlines]
+        yield pa.record_batch([*(batch[name] for name in _ALIGNMENTS.names[:-1]), shared], schema=_ALIGNMENTS)
+
+
+def shared_lines(hashes: list[int], kinds: list[int], other: list[int]) -> list[int] | None:
+    """The numbers of a page's lines, other than furniture, that align with `other`, or None if all of them do."""
+    content = {number for number, kind in enumerate(kinds) if kind != FURNITURE}
+    shared = content.intersection(common_subsequence(hashes, other))
+    return None if shared == content else sorted(shared)
 
 
 def _difference(full_set: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for panel in batch["pages"]:
-            page, *others = sorted(panel.as_py(), key=lambda member: abs(member["distance"]))
-            neighbours = [other["hashes"] for other in others if other["path"] != page["path"]]
-            if numbers := template_lines(page["hashes"], page["kinds"], neighbours, full_set):
+        for page in (row.as_py() for row in batch.to_struct_array()):
+            if numbers := template_lines(page["kinds"], page["witnesses"], full_set):
                 found.append({"doc": page["doc"], "version": page["version"], "numbers": numbers})
         yield pa.RecordBatch.from_pylist(found, _TEMPLATE_LINES)
 
 
-def template_lines(hashes: list[int], kinds: list[int], neighbours: list[list[int]], full_set: int) -> list[int]:
-    """The numbers of a page's lines, other than furniture, that its neighbours show to be template."""
-    content = {number for number, kind in enumerate(kinds) if kind != FURNITURE}
-    alignments = (content.intersection(common_subsequence(hashes, other)) for other in neighbours)
-    witnesses = [shared for shared in alignments if shared != content]
+def template_lines(kinds: list[int], witnesses: list[list[int]], full_set: int) -> list[int]:
+    """The numbers of a page's lines that are template, given those that it shares with each of its neighbours."""
     votes = Counter(number for shared in witnesses for number in shared)
     unmarked = [number for number, count in votes.items() if kinds[number] != PROSE and 2 * count >= len(witnesses)]
     prose = [number for number, count in votes.items() if kinds[number] == PROSE and count == full_set]
