@@ -73,6 +73,12 @@ def test_unmarked_adverts_and_comments_outside_the_headline_box_go(spark):
     assert extracted(spark, map(page, range(4, 7)))[0] == "Title 4\nA long story, the 4th of its kind."
 
 
+def test_the_headline_box_takes_nothing_from_a_marked_article(spark):
+    body = f"<div><h1>T</h1><p>{'a' * 600}</p></div><div><p>{'b' * 500}</p>end</div>"
+    pages = [(f"http://{tag}.example/", f"<{tag}>{body}</{tag}>") for tag in ("article", "main")]
+    assert extracted(spark, pages) == [f"T\n{'a' * 600}\n{'b' * 500}\nend"] * 2
+
+
 def test_copies_recaptures_and_other_hosts_take_nothing_away(spark):
     pages = [
         ("http://a.example/1", blocks("menu", "story")),

@@ -46,8 +46,9 @@ def extract_main_text(pages: DataFrame, neighbours_each_side: int = 3) -> DataFr
     its first capture by `page_id` that has content, and adjacent copies once. A line is template if it lies in the
     longest common subsequence with at least half of those asked. A paragraph of a marked article needs a full set of
     neighbours to agree, and stays if most of the article would go with it. `n_template_lines` counts the lines that
-    went for this reason alone. If a box then holds the page's own headline and most of its other remaining text, the
-    rest goes as well. A page without a host or neighbours has no template, and null `html` gives an empty text.
+    went for this reason alone. If no article or main part is marked and a box then holds the page's own headline and
+    most of its other remaining text, the rest goes as well. A page without a host or neighbours has no template, and
+    null `html` gives an empty text.
     """
     key = key_of("page_id", "html", "url")
     url = F.col("url")

@@ -66,7 +66,8 @@ def read_page(page: bytes) -> Page:
     """The page's non-empty blocks of text in order, and its boxes with inner ones first.
 
     Character references are decoded and white space becomes single spaces. A ``br`` ends a line too. If text stands
-    in an ``article`` element, or else in a ``main`` element, everything outside of those is furniture.
+    in an ``article`` element, or else in a ``main`` element, everything outside of those is furniture. Such a page
+    has said where its text is, so no boxes are listed for it.
     """
     source, reader, position = page.decode("utf-8-sig", errors="replace"), _Reader(), 0
     for markup in _MARKUP.finditer(source):
@@ -82,7 +83,7 @@ def read_page(page: bytes) -> Page:
     reader.end_line()
     innermost = max((landmark for _, kind, landmark in reader.lines if kind != FURNITURE), default=0)
     lines = [(text, kind if landmark == innermost else FURNITURE) for text, kind, landmark in reader.lines]
-    return Page(lines, reader.headed_boxes)
+    return Page(lines, [] if innermost else reader.headed_boxes)
 
 
 class _Reader:
