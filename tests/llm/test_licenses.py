@@ -51,6 +51,24 @@ def test_edited_notices_are_merged_from_neighbouring_diagonals_and_verified(spar
     ]
 
 
+def test_one_edit_counts_once_wherever_it_falls(spark):
+    notices = [(f"of{size}", prose(random.Random(size), size)) for size in (5, 8, 20)]
+    cases = [
+        (label, len(words), ["lead", "in", *words[:at], *added, *words[at + removed :], "and", "out"])
+        for label, words in notices
+        for at in range(1, len(words))
+        for added, removed in ((["x"], 0), (["x"], 1), ([], 1))
+    ]
+    texts, notices = [" ".join(case[2]) for case in cases], [(label, " ".join(words)) for label, words in notices]
+    found = spans_of(spark, texts, phrases=[], notices=notices)
+    assert [[span[2:] for span in spans] for spans in found] == [[(label, 1 - 1 / size)] for label, size, _ in cases]
+
+
+def test_a_notice_with_an_edit_near_its_end_is_located_whole(spark):
+    texts = ["Licensed under the Apache License 2.0", "Licensed under Apache License, Version 2.0"]
+    assert spans_of(spark, texts) == [[(0, 7, "apache-2.0", 0.875)]] * 2
+
+
 def test_each_notice_gets_its_own_label_and_not_that_of_a_relative(spark):
     found = spans_of(spark, [text for _, text in NOTICES], phrases=[])
     assert [{span[2] for span in spans} for spans in found] == [{label} for label, _ in NOTICES]

@@ -3,9 +3,10 @@
 Every run of a few words in a document is joined, by its hash, to the places where a template has the same run. A match
 votes for a diagonal: its place in the document less its place in the template. A copy of the template puts all its
 votes on one diagonal, and each inserted or missing word moves the rest to a neighbouring one. So each diagonal that
-outvotes its neighbours takes in their votes, and the span that they cover is verified by its edit distance.
+outvotes its neighbours takes in their votes, and the document's words around them are verified by edit distance.
 
-The join happens during the scan. Only votes are shuffled, and no group is larger than one document.
+The join happens during the scan, and no group is larger than one document. Votes alone prove a verbatim copy, so only
+documents with enough votes for an edited one are split into words again, and only their text is ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, attach, keyed_texts, store, text_of
 from tillhouse.llm.license_texts import NOTICES, PHRASES
+from tillhouse.operators.joins import possible_matches
 from tillhouse.schema import struct_of
 from tillhouse.session import local_rows
 
@@ -38,14 +40,15 @@ def scan_licenses(
 
     A span has a `start` and an exclusive `end` in words from 0, a `label`, `is_phrase` and a `similarity`. Case of A
     to Z and ASCII punctuation are ignored. `phrases` are reported at every place where their words stand in a row.
-    `notices` need `min_similarity`: one less the word edits per template word, where only runs of `GRAM_WORDS` words
-    count as unedited. A notice gives way to a more similar one that covers most of it; ties both stay.
+    `notices` need `min_similarity`: one less the word edits per template word. A notice gives way to a more similar
+    one that covers most of it; ties both stay.
     """
     templates = [(*phrase, True) for phrase in phrases] + [(*notice, False) for notice in notices]
     if sum(len(text) for _, text, _ in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates of over {MAX_TEMPLATE_CHARS} characters need several scans")
     spelled = _spelled(docs.sparkSession, templates, min_similarity)
-    spans = _verified(_merged(_diagonals(docs, spelled).join(F.broadcast(spelled.drop("words")), "template")))
+    bands = _merged(_diagonals(docs, spelled).join(F.broadcast(spelled.drop("words", "spelling")), "template"))
+    spans = _verified(docs, store(bands, "license-bands"), spelled)
     listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
     return attach(
         docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(_WORD)).cast("long")),
@@ -59,26 +62,33 @@ def _words() -> Column:
 
 
 def _spelled(spark: SparkSession, templates: list[tuple[str, str, bool]], min_similarity: float) -> DataFrame:
-    """Each template's `words`, the `edits` that it allows, and its `spelling`, which has one character per word."""
+    """Each template's `words`, their `length`, its allowed `edits`, its `spelling` and the `width` of its runs."""
     schema = struct_of(template="integer", label="string", text="string", is_phrase="boolean")
     rows = local_rows(spark, [(number, *template) for number, template in enumerate(templates)], schema)
-
-    def character(word: Column) -> Column:
-        return F.decode(F.unhex(F.lpad(F.hex(0x10000 + F.array_position("words", word)), 8, "0")), "UTF-32")
-
     edits = F.floor(F.round(F.size("words") * (1 - min_similarity), 9))
     rows = rows.select("template", "label", "is_phrase", _words().alias("words")).where(F.size("words") > 0)
-    return rows.withColumns(
+    rows = rows.withColumns(
         {
-            "spelling": F.array_join(F.transform("words", character), ""),
-            "edits": F.when(F.col("is_phrase"), 0).otherwise(edits),
+            "spelling": _spelling(F.col("words")),
+            "length": F.size("words"),
+            "edits": F.when(F.col("is_phrase"), 0).otherwise(edits).cast("int"),
         }
     )
+    # Wherever the edits fall, they leave a run of this many words whole.
+    return rows.withColumn("width", F.expr(f"int(greatest(1, least({GRAM_WORDS}, length DIV (edits + 1))))"))
+
+
+def _spelling(passage: Column) -> Column:
+    """One character per word of `passage`, for its first place among a template's `words`, if any."""
+
+    def character(word: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(0x10000 + F.array_position("words", word)), 8, "0")), "UTF-32")
+
+    return F.array_join(F.transform(passage, character), "")
 
 
 def _diagonals(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per document, template and diagonal, the `votes`: where each matching run is `at`, and how it is spelled."""
-    templates = templates.withColumn("width", F.least(F.size("words"), F.lit(GRAM_WORDS)))
+    """Per document, template and diagonal, the `votes`: where each matching run is `at`, and its template `place`."""
     widths = sorted({GRAM_WORDS, *(row.width for row in templates.select("width").collect())})
 
     def gram_hashes(place: str) -> list[Column]:
@@ -91,18 +101,17 @@ def _diagonals(docs: DataFrame, templates: DataFrame) -> DataFrame:
         "template",
         "place",
         F.slice("words", F.col("place") + 1, F.col("width")).alias("gram"),
-        F.substr("spelling", F.col("place") + 1, "width").alias("spelled"),
     )
     words = keyed_texts(docs).select(*KEY, _words().alias("words"))
     rolling = words.select("*", F.posexplode_outer("words").alias("at", "word"))
     matches = rolling.withColumn("hash", F.explode_outer(F.array(*gram_hashes("at")))).join(F.broadcast(wanted), "hash")
     matches = matches.where(F.slice("words", F.col("at") + 1, F.size("gram")) == F.col("gram"))
     by_diagonal = matches.groupBy(*KEY, "template", (F.col("at") - F.col("place")).alias("diagonal"))
-    return by_diagonal.agg(F.collect_set(F.struct("at", "spelled")).alias("votes"))
+    return by_diagonal.agg(F.collect_set(F.struct("at", "place")).alias("votes"))
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """The diagonals with the most votes among those within `edits` of them, each with all those votes in order."""
+    """The diagonals with the most votes among those within `edits` of them, with the `first` and `last` such vote."""
     # A frame has one width for all templates, so diagonals are measured in units of their template's reach.
     scaled = F.col("diagonal") / (F.col("edits") + 0.5)
     neighbours = Window.partitionBy(*KEY, "template").orderBy(scaled).rangeBetween(-1, 1)
@@ -110,28 +119,64 @@ def _merged(diagonals: DataFrame) -> DataFrame:
     merged = diagonals.withColumns(
         {"is_peak": strength == F.max(strength).over(neighbours), "band": F.collect_list("votes").over(neighbours)}
     )
-    return merged.where("is_peak").withColumn("votes", F.sort_array(F.flatten("band")))
-
-
-def _verified(bands: DataFrame) -> DataFrame:
-    """Spell out the span that a band's votes cover, with a question mark for other words, and compare it."""
-    start = F.col("votes")[0]["at"]
-
-    def with_vote(text: Column, vote: Column) -> Column:
-        return F.concat(F.rpad(text, vote["at"] - start, "?"), vote["spelled"])
-
-    found = F.aggregate("votes", F.lit(""), with_vote)
-    compared = bands.withColumn("found", found).withColumn("distance", F.levenshtein("found", "spelling"))
+    runs, votes = F.expr("length - width + 1"), F.flatten("band")
+    # An edit spoils at most `width` runs.
+    peaks = merged.where(F.col("is_peak") & (F.size(votes) >= runs - F.col("width") * F.col("edits")))
+    is_verbatim = F.size("votes") == runs
+    votes = F.when(is_verbatim, F.col("votes")).otherwise(votes)
+    ends = F.array_min(votes).alias("first"), F.array_max(votes).alias("last")
+    return peaks.select(*KEY, "template", *ends, is_verbatim.alias("is_verbatim"))
+
+
+def _verified(docs: DataFrame, bands: DataFrame, templates: DataFrame) -> DataFrame:
+    """The `span` of each band that is within `edits` of its template."""
+    verbatim = bands.where("is_verbatim").join(F.broadcast(templates), "template")
+    verbatim = verbatim.selectExpr("*", "first.at AS start", "last.at + width AS end", "0 AS distance")
+    edited = _compared(docs, bands.where("NOT is_verbatim"), templates)
     span = F.struct(
-        start.cast("long").alias("start"),
-        (start + F.length("found")).cast("long").alias("end"),
+        F.col("start").cast("long").alias("start"),
+        F.col("end").cast("long").alias("end"),
         "label",
         "is_phrase",
-        (1 - F.col("distance") / F.length("spelling")).alias("similarity"),
+        (1 - F.col("distance") / F.col("length")).alias("similarity"),
     )
+    compared = verbatim.union(edited.select(verbatim.columns))
     return compared.where(F.col("distance") <= F.col("edits")).select(*KEY, span.alias("span"))
 
 
+def _compared(docs: DataFrame, bands: DataFrame, templates: DataFrame) -> DataFrame:
+    """Extend each band to the `start` and `end` that fit its template best, and add the edit `distance` of the two."""
+    listed = bands.groupBy(*KEY).agg(F.collect_list(F.struct(*bands.drop(*KEY).columns)).alias("bands"))
+    texts = possible_matches(keyed_texts(docs), bands, "version", bands.count()).join(listed, list(KEY))
+    rows = texts.select(*KEY, "bands", _words().alias("own")).select(*KEY, "own", F.inline("bands"))
+    rows = rows.join(F.broadcast(templates), "template")
+
+    def spelled(start: Column, end: Column) -> Column:
+        start = F.greatest(start, F.lit(0))
+        return _spelling(F.slice("own", start + 1, end - start))
+
+    def best_length(found: str, wanted: str) -> Column:
+        def fit(size: Column) -> Column:
+            return F.array(F.levenshtein(F.left(found, size), wanted), size)
+
+        sizes = F.sequence(F.greatest(F.length(wanted) - F.col("edits"), F.lit(0)), F.length(found))
+        return F.array_min(F.transform(sizes, fit))[1]
+
+    voted_start, voted_end = F.col("first.at"), F.col("last.at") + F.col("width")
+    # What lies ahead of the votes is read backwards, so that both ends are extended alike.
+    outside = {
+        "head": F.reverse(F.left("spelling", F.col("first.place"))),
+        "tail": F.substr("spelling", F.expr("last.place + width + 1")),
+        "before": F.reverse(spelled(F.expr("first.at - first.place - edits"), voted_start)),
+        "after": spelled(voted_end, F.expr("last.at - last.place + length + edits")),
+    }
+    ends = {"start": voted_start - best_length("before", "head"), "end": voted_end + best_length("after", "tail")}
+    rows = rows.withColumns(outside).withColumns(ends)
+    # Filters stop at a generator. Pushed further, one on the distance would repeat all of the above.
+    distance = F.levenshtein(spelled(F.col("start"), F.col("end")), "spelling")
+    return rows.withColumn("distance", F.explode_outer(F.array(distance)))
+
+
 def _without_beaten(spans: Column) -> Column:
     """Related licenses differ in a word or two, so a passage keeps only the notices that fit it best."""
 
