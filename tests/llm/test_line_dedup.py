@@ -62,6 +62,14 @@ def test_threshold_is_inclusive_and_removed_lines_still_count(spark):
     assert found == ["a b c d\n\nkeep", "a b c d\n\nkeep", "\nb c d\tx", "Keep", "again", ""]
 
 
+def test_words_that_agree_in_their_shortened_hashes_stay_apart(spark):
+    # Two addresses made up for the test, whose hashes have the same first 40 bits.
+    one, other = "https://example.com/item/56582", "https://example.com/item/2381448"
+    texts = [one, other, f"a b c d e f {one}", f"a b c d e f {other}", f"{one} {other}", f"{other} {one}"]
+    found = [text for _, _, text in outcomes(remove_similar_lines(documents(spark, texts)))]
+    assert found == [*texts[:-1], ""]
+
+
 def test_a_threshold_of_a_half_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, ["a"]), 0.5)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.llm.documents import BLANKS, KEY, attach, keyed_texts, store, text_of, unused_name
-from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, possible_matches
 
-# A word is known by this many bits of its hash. They need only tell apart the words of two lines.
+# Candidates are sought by this many bits of each word's hash. Matches are confirmed on all 64.
 WORD_BITS = 40
-# And a pair of words by this many. Where pairs collide, there are only more candidates.
+# A pair of words is known by this many. Where pairs collide, there are only more candidates.
 PAIR_BITS = 48
 # Words are counted in this many hash cells, which bounds the table of rarities. Any order gives the same result.
 RARITY_CELLS = 1 << 18
@@ -54,7 +54,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     lines = store(_word_sets(docs), "word-sets", _BIT_PACKING)
     copies, distinct = _split_off_copies(lines)
     clusters = store(_clusters(distinct, similarity, tile_lines), "clusters", _HASH_JOINS)
-    removed = copies.union(_with_earlier_match(lines, clusters, similarity, tile_lines))
+    members = store(_members(docs, lines, clusters), "cluster-lines", _BIT_PACKING)
+    removed = copies.union(_with_earlier_match(members, clusters, similarity, tile_lines))
     by_document = removed.select("place.*").groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     findings, none = store(by_document, "removed-lines"), F.array().cast("array<int>")
     if fits_broadcast(docs.sparkSession, *findings.agg(F.count("*"), total(4 * F.size("numbers"))).first()):
@@ -62,21 +63,27 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, tile_lines: in
     return _without_lines(attach(docs, findings, lambda found: {"removed_lines": F.coalesce(found["numbers"], none)}))
 
 
+def _word_hashes(line: Column) -> Column:
+    """The distinct 64-bit hashes of a line's words."""
+    # Splitting at one character is twice as fast as at a class of them, and most lines have no other blanks.
+    has_other_blanks = reduce(or_, (line.contains(blank) for blank in "\t\v\f\r"))
+    spaced = F.when(has_other_blanks, F.regexp_replace(line, BLANKS, " ")).otherwise(line)
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def _word_sets(docs: DataFrame) -> DataFrame:
     """Each line that has a word: its `line_id`, `place` in the corpus, distinct `words`, their `size` and a digest."""
 
-    def number(word: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(word), 64 - WORD_BITS)
+    def shortened(word: Column) -> Column:
+        return F.shiftrightunsigned(word, 64 - WORD_BITS)
 
     lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    # Splitting at one character is twice as fast as at a class of them, and most lines have no other blanks.
-    has_other_blanks = reduce(or_, (F.col("line").contains(blank) for blank in "\t\v\f\r"))
-    spaced = F.when(has_other_blanks, F.regexp_replace("line", BLANKS, " ")).otherwise(F.col("line"))
     sets = lines.select(
         # The ids also keep the filter from being pushed down, where it would compute every set a second time.
         F.monotonically_increasing_id().alias("line_id"),
         F.struct(*KEY, "number").alias("place"),
-        F.array_remove(F.array_distinct(F.transform(F.split(spaced, " "), number)), number(F.lit(""))).alias("words"),
+        F.transform(_word_hashes(F.col("line")), shortened).alias("words"),
         F.xxhash64("line").alias("hash"),
         F.crc32("line").alias("check"),
     )
@@ -160,7 +167,30 @@ def _largest_overlap() -> Column:
     return ahead + F.least(F.col("one.size") - here, F.col("other.size") - there)
 
 
-def _with_earlier_match(lines: DataFrame, clusters: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
+def _members(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The rows of `clusters` with their line's `place`, `size` and whole hashes of `words`, read again from its text.
+
+    Among millions of words some agree in their shortened hashes, and the search brings just those lines together.
+    """
+    count = clusters.count()
+    placed = lines.join(broadcast_if_small(clusters, count), "line_id").select("place.*", "line_id", "size", "cluster")
+    by_line = placed.groupBy(*KEY, "number", "line_id", "size").agg(F.collect_list("cluster").alias("clusters"))
+    wanted = by_line.groupBy(*KEY).agg(F.collect_list(F.struct("number", "line_id", "size", "clusters")).alias("own"))
+    wanted = store(wanted, "wanted-lines")
+    n_documents = wanted.count()
+    if fits_broadcast(docs.sparkSession, n_documents + count):
+        texts = keyed_texts(docs).join(F.broadcast(wanted), list(KEY))
+    else:
+        texts = possible_matches(keyed_texts(docs), wanted, "doc", n_documents).join(wanted, list(KEY))
+    rows = texts.select(*KEY, "own", F.split("text", "\n").alias("lines")).select(*KEY, "lines", F.inline("own"))
+    rows = rows.withColumn("line", F.col("lines")[F.col("number")]).withColumn("words", _word_hashes(F.col("line")))
+    place = F.struct(*KEY, "number").alias("place")
+    # A document whose row is repeated gives each of its lines as often.
+    rows = rows.select("clusters", "line_id", place, "size", "words").dropDuplicates(["line_id"])
+    return rows.select(F.explode("clusters").alias("cluster"), "line_id", "place", "size", "words")
+
+
+def _with_earlier_match(members: DataFrame, clusters: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
     """The `place` of each line that is similar to an earlier line of one of its clusters.
 
     A crowded cluster's lines are first verified against its earliest one, which settles most near copies. The others
@@ -175,8 +205,6 @@ def _with_earlier_match(lines: DataFrame, clusters: DataFrame, similarity: Fract
     tiles = store(sizes.where("tiles > 1"), "crowded-clusters")
     tiles = broadcast_if_small(tiles, tiles.count())
 
-    members = lines.join(broadcast_if_small(clusters, clusters.count()), "line_id")
-    members = store(members.select("cluster", "line_id", "place", "size", "words"), "cluster-lines", _BIT_PACKING)
     small = members.join(tiles, "cluster", "left_anti")
     # With the same columns in the same order on both sides of a self-join, Spark computes and shuffles them once.
     in_small = _having(small, small, _same("cluster") & is_match)
