@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_ids, words_of
+from tests.support import plan_of
 from tillhouse.llm import queries
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.tables import DOCUMENTS
+from tillhouse.session import materialize
 
 
 def plain_dedup(texts, threshold):
@@ -70,6 +72,20 @@ def test_words_that_agree_in_their_shortened_hashes_stay_apart(spark):
     assert found == [*texts[:-1], ""]
 
 
+def test_the_table_of_rarities_is_copied_into_neither_plans_nor_rows(spark, monkeypatch):
+    plans = {}
+
+    def recording(step, label):
+        plans[label] = plan_of(step)
+        return materialize(step, label)
+
+    monkeypatch.setattr("tillhouse.llm.documents.materialize", recording)
+    texts = ["a b c d e", "e d c b a\nother"]
+    assert outcomes(remove_similar_lines(documents(spark, texts))) == list(plain_dedup(texts, 0.8))
+    assert max(map(len, plans.values())) < 50_000
+    assert [label for label, plan in plans.items() if "AS grades" in plan and label != "rarities"] == []
+
+
 def test_a_threshold_of_a_half_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, ["a"]), 0.5)
