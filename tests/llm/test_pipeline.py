@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose, write_documents
@@ -50,6 +51,24 @@ def test_an_item_is_still_found_after_line_dedup_took_one_of_its_lines(spark, tm
     assert [row["doc_id"] for row in by_id(corpus_pipeline.drop_contaminated(spark, docs, data_dir))] == [0]
 
 
+def test_line_dedup_broadcasts_no_row_per_line(spark, tmp_path, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def recording(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    chance = random.Random(18)
+    lines = [" ".join(prose(chance, 10)) for _ in range(2000)]
+    old, new = lines[::2], lines[1::2]
+    texts = ["\n".join(part) for part in (old, lines, [f"{line} edited" for line in old])]
+    data_dir = write_documents(tmp_path, texts)
+    kept = corpus_pipeline.drop_similar_lines(spark, DOCUMENTS.read(spark, data_dir), data_dir)
+    assert [row["text"].split("\n") for row in by_id(kept)] == [old, new]
+    assert max(sizes) < len(old) / 10
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_benchmark(tmp_path, [])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
