@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -86,6 +87,20 @@ def test_the_table_of_rarities_is_copied_into_neither_plans_nor_rows(spark, monk
     assert [label for label, plan in plans.items() if "AS grades" in plan and label != "rarities"] == []
 
 
+def test_candidates_are_read_again_without_sorting_or_shuffling_whole_texts(spark, monkeypatch, capsys):
+    def explaining(step, label):
+        step.explain("formatted")
+        return materialize(step, label)
+
+    monkeypatch.setattr("tillhouse.llm.documents.materialize", explaining)
+    texts = ["a b c d e", "\n".join("e d c b a" if number == 70 else f"own{number}" for number in range(200))]
+    docs = materialize(documents(spark, texts), "documents")
+    assert outcomes(remove_similar_lines(docs)) == list(plain_dedup(texts, 0.8))
+    moved = re.findall(r"\) (?:Sort|Exchange)\nInput (.*)", capsys.readouterr().out)
+    assert moved
+    assert [columns for columns in moved if "text#" in columns] == []
+
+
 def test_a_threshold_of_a_half_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, ["a"]), 0.5)

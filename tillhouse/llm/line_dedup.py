@@ -193,17 +193,28 @@ def _members(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFram
     Among millions of words some agree in their shortened hashes, and the search brings just those lines together.
     """
     by_line = clusters.groupBy("line_id").agg(F.collect_list("cluster").alias("clusters"))
-    placed = lines.select("line_id", "place.*", "size").join(by_line, "line_id")
-    wanted = placed.groupBy(*KEY).agg(F.collect_list(F.struct("number", "line_id", "size", "clusters")).alias("own"))
+    wanted = store(lines.select("line_id", "place.*", "size").join(by_line, "line_id"), "wanted-lines", _HASH_JOINS)
+    place = [*KEY, "number"]
     # Merging a document's repeated rows and the join share one shuffle.
-    texts = keyed_texts(docs).dropDuplicates(list(KEY)).join(store(wanted, "wanted-lines", _HASH_JOINS), list(KEY))
-    rows = texts.select(*KEY, "own", F.split("text", "\n").alias("lines")).select(*KEY, "lines", F.inline("own"))
-    rows = rows.withColumn("line", F.col("lines")[F.col("number")]).withColumn("words", _word_hashes(F.col("line")))
-    place = F.struct(*KEY, "number").alias("place")
-    rows = store(rows.select("clusters", "line_id", place, "size", "words"), "cluster-lines", _BIT_PACKING)
+    rows = _lines_including(docs, wanted).dropDuplicates(place).join(wanted.hint("merge"), place)
+    rows = rows.withColumns({"place": F.struct(*place), "words": _word_hashes(F.col("line"))})
+    rows = store(rows.select("clusters", "line_id", "place", "size", "words"), "cluster-lines", _BIT_PACKING)
     return rows.select(F.explode("clusters").alias("cluster"), "line_id", "place", "size", "words")
 
 
+def _lines_including(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `KEY`, `number` and `line` of all `wanted` lines, and of those a multiple of 64 lines away from one.
+
+    One long marks them for a whole document. While these can be broadcast, the other lines never leave the scan.
+    """
+    document, bit = F.xxhash64(*KEY), _bit(F.col("number"))
+    marks = store(wanted.groupBy(document.alias("document")).agg(F.bit_or(bit).alias("marks")), "marked-documents")
+    texts = keyed_texts(docs).withColumn("document", document)
+    texts = texts.join(broadcast_if_small(marks, marks.count()), "document")
+    lines = texts.select(*KEY, "marks", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return lines.where(F.col("marks").bitwiseAND(bit) != 0).drop("marks")
+
+
 def _with_earlier_match(members: DataFrame, clusters: DataFrame, similarity: Fraction, tile_lines: int) -> DataFrame:
     """The `place` of each line that is similar to an earlier line of one of its clusters.
 
